@@ -86,7 +86,8 @@ def days_of_cover(
         till_sales.where(recent.covers("event_time")),
     )
     level, units = F.col("stock_level"), F.col("units_28d")
-    cover = F.when(units > 0, _on_hand(level).cast("bigint") * recent.day_count / units)
+    days = _on_hand(level).cast("bigint") * recent.day_count / units
+    cover = F.when(level.isNotNull() & (units > 0), days)
     status = (
         F.when(level.isNull(), "uncounted")
         .when(level <= 0, "out")
