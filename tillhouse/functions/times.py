@@ -1,6 +1,6 @@
 """Event times and selections of days.
 
-Days are those of the session's time zone, which `tillhouse.session.use_utc` sets to UTC.
+Days are those of the session's time zone, which `tillhouse.session.prepare_session` sets to UTC.
 """
 
 from __future__ import annotations

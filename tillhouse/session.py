@@ -19,9 +19,14 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Make days UTC days, so that a sale's date doesn't depend on the host that reads it."""
+def prepare_session(spark: SparkSession) -> None:
+    """Apply the settings that the jobs count on to a session that was started elsewhere."""
+    # Days are UTC days, so that a sale's date doesn't depend on the host that reads it.
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # By default Spark lists a table with one task per day, which is slower than one per core.
+    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(listing_tasks, None) is None:
+        spark.conf.set(listing_tasks, spark.sparkContext.defaultParallelism)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.schemas import TableSpec
-from tillhouse.session import use_utc
+from tillhouse.session import prepare_session
 from tillhouse.sources import files
 from tillhouse.sources.iceberg import IcebergTable
 from tillhouse.sources.journal import Journal
@@ -38,7 +38,7 @@ class Lakehouse:
             raise ValueError(f"The table format must be one of {TABLE_FORMATS}: {table_format!r}")
         if not re.fullmatch(r"\w+", catalog + prefix):
             raise ValueError("Catalog and prefix may hold only letters, digits and underscores.")
-        use_utc(spark)
+        prepare_session(spark)
         self.spark = spark
         self.warehouse = files.absolute(spark, warehouse)
         self.catalog = catalog

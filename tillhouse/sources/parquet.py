@@ -222,6 +222,9 @@ class ParquetTable(Table):
             # Under the same number, this write would also commit what a killed one left behind.
             "mapreduce.job.application.attempt.id": str(secrets.randbits(31)),
         }
+        if self.day_filter_column:
+            # Every day costs a file, so even a small write is worth sharing between tasks.
+            settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1k"
         with scoped_settings(arranged.sparkSession, settings):
             arranged.write.insertInto(self.name, overwrite=overwrite is not None)
 

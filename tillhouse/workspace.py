@@ -17,7 +17,7 @@ from tillhouse import schemas
 from tillhouse.functions.times import ALL_DAYS, Days, Period
 from tillhouse.operators.marts import daily_sales, wide_daily_sales
 from tillhouse.schemas import Columns, TableSpec, as_ddl
-from tillhouse.session import use_utc
+from tillhouse.session import prepare_session
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.tables import Table
 from tillhouse.sources.topics import FolderTopic, Topic
@@ -139,7 +139,7 @@ class ExtractWorkspace(Workspace):
     def __init__(
         self, spark: SparkSession, folder: str, as_of: date | None = None, waves: int = 2
     ) -> None:
-        use_utc(spark)
+        prepare_session(spark)
         self.as_of = as_of or DEFAULT_EXTRACT_DATE
         self._spark = spark
         self._folder = folder
