@@ -4,7 +4,9 @@ from pathlib import Path
 
 import pytest
 
-from tillhouse.session import build_session
+from tests.samples import awkward_tables, write_extract
+from tillhouse.operators.timeline import HOT_KEY_ROWS_SETTING
+from tillhouse.session import build_session, scoped_settings
 from tillhouse.sources.lakehouse import Lakehouse
 
 
@@ -39,3 +41,15 @@ def data_dir() -> Path:
 @pytest.fixture
 def lake(spark) -> Lakehouse:
     return Lakehouse.scratch(spark)
+
+
+@pytest.fixture(scope="session")
+def awkward_extract(tmp_path_factory) -> str:
+    return write_extract(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture
+def hot_keys(spark):
+    """Treat even small keys as hot, so that the plans for skewed data are the ones that run."""
+    with scoped_settings(spark, {HOT_KEY_ROWS_SETTING: "5"}):
+        yield

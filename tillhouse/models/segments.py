@@ -52,8 +52,9 @@ def assign_segments(shares: DataFrame, segments: int = 5, seed: int = 0) -> Data
     # K-means draws its start by position, so a rerun needs the same rows in the same places.
     ordered = profiles.repartition(profile_count // _PROFILES_PER_TASK + 1, "profile")
     ordered = ordered.sortWithinPartitions("profile").withColumn("features", _as_vector("profile"))
-    k_means = KMeans(k=segments, seed=seed, maxIter=50, weightCol="count", predictionCol="segment")
-    model = k_means.fit(ordered)
+    model = KMeans(
+        k=segments, seed=seed, maxIter=50, solver="row", weightCol="count", predictionCol="segment"
+    ).fit(ordered)
     assigned = model.transform(customers.withColumn("features", _as_vector("profile")))
     return assigned.select("customer_id", "purchase_count", "segment", F.inline("shares"))
 
