@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from tests.failures import Outage, fail_on_insert
 from tests.samples import at, frame, messages, tuples
 from tillhouse import maintenance
+from tillhouse.plans.marts import audit_sales_mart, build_wide_sales_mart
 from tillhouse.plans.quality import compact_table
 from tillhouse.plans.warehouse import init_lakehouse_tables, table_load_check
 from tillhouse.schemas import NARROW, POS_TRANSACTIONS, TILL_TRANSACTIONS, WIDE
@@ -79,3 +80,14 @@ def test_the_load_check_holds_every_message_twice(spark, awkward_extract):
     facts = {(row.has_ts, row.table_rows, row.listed_tables) for row in preview}
     assert facts == {(True, 2 * sent.count(), "load_check")}
     assert preview[0].table_location.endswith("retail/load_check")
+
+
+def test_the_audit_finds_the_day_that_a_late_row_made_stale(spark, lake):
+    work, raw = LiveWorkspace(lake), lake.table(POS_TRANSACTIONS)
+    raw.append(frame(spark, WIDE.columns, [{}, {"event_time": at("2024-03-01")}]))
+    build_wide_sales_mart(spark, work)
+    raw.append(frame(spark, WIDE.columns, [{"event_time": at("2024-03-01"), "total_amount": 2.0}]))
+    assert tuples(audit_sales_mart(spark, work)) == [
+        (None, 1, 1, 0.0, 0.0, True),
+        (at("2024-03-01").date(), 2, 1, 2.0, 0.0, False),
+    ]

@@ -1,10 +1,11 @@
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import at, frame, messages, tuples
 from tillhouse.operators.messages import decode, decode_either_shape, encode, validate
-from tillhouse.plans.ingest import publish_till_events
+from tillhouse.plans.ingest import publish_inventory_events, publish_till_events
 from tillhouse.schemas import NARROW, WIDE
 
 # Payloads damaged on purpose, made up for these tests.
@@ -82,9 +83,14 @@ def test_encoding_writes_strict_json_with_six_fraction_digits(spark):
     }
 
 
-def test_published_rows_come_back_unchanged(spark, awkward_extract):
-    source = spark.read.parquet(f"{awkward_extract}/till_transactions.parquet")
-    sent = source.replace(float("nan"), None, ["price", "total_amount"]).drop("time_text")
-    published = publish_till_events(spark, awkward_extract)
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(publish_till_events, "till_transactions"), (publish_inventory_events, "inventory_updates")],
+)
+def test_published_rows_come_back_unchanged(spark, awkward_extract, job, table):
+    source = spark.read.parquet(f"{awkward_extract}/{table}.parquet")
+    doubles = [name for name, kind in source.dtypes if kind == "double"]
+    sent = source.withColumns({name: F.nanvl(name, F.lit(None)) for name in doubles})
+    published = job(spark, awkward_extract)
     received = published.withColumn("event_time", F.col("time_text").cast("timestamp"))
-    assert tuples(received, *sent.columns) == tuples(sent)
+    assert tuples(received.drop("payload", "time_text")) == tuples(sent.drop("time_text"))

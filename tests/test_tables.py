@@ -67,12 +67,18 @@ def test_a_new_catalog_finds_the_stored_rows(spark, lake, table):
 
 
 def test_a_warehouse_path_may_hold_odd_characters(spark, rows, tmp_path):
-    table = Lakehouse(spark, str(tmp_path / "it's a lake"), prefix="odd_path_").table(EVENTS)
-    table.append(rows)
+    lake = Lakehouse(spark, str(tmp_path / "it's a lake"), prefix="odd_path_")
+    lake.table(EVENTS).append(rows)
+    table = lake.table(EVENTS)
     table.update(date_and_count_up, days(spark, None, MONDAY))
     assert tuples(table.read()) == DATED_AND_COUNTED
 
 
+def test_a_name_that_another_warehouse_uses_is_refused(spark, lake, table, tmp_path):
+    with pytest.raises(ValueError, match="another warehouse"):
+        Lakehouse(spark, str(tmp_path), prefix=lake.prefix).table(EVENTS)
+
+
 def test_overwriting_drops_the_days_that_are_absent(spark, table):
     table.overwrite(frame(spark, EVENTS.columns, [(WEDNESDAY, 3)]))
     assert tuples(table.read()) == [(WEDNESDAY, 3)]

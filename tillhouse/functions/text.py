@@ -30,12 +30,10 @@ def store_number(store_id: str) -> Column:
 
 def canonical_name(name: str) -> Column:
     """One spelling for names that differ only in case, spacing or accent composition."""
+    text = F.col(name)
     # Spark has no Unicode normalisation function, but ships the ICU library that has one.
-    composed = F.reflect(
-        F.lit("com.ibm.icu.text.Normalizer"),
-        F.lit("compose"),
-        F.coalesce(F.col(name), F.lit("")),
-        F.lit(False),
-    )
+    normalizer = (F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"))
+    beyond_ascii = F.octet_length(text) > F.length(text)
+    composed = F.when(beyond_ascii, F.reflect(*normalizer, text, F.lit(False))).otherwise(text)
     spaced = F.regexp_replace(F.lower(composed), r"[ \t\r\n\u00a0]+", " ")
     return F.nullif(F.trim(spaced), F.lit(""))

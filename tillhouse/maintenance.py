@@ -42,6 +42,7 @@ def merge_transactions(raw: Table, messages: DataFrame) -> DataFrame:
         raw.read()
         .join(latest, "transaction_id", "left_semi")
         .select("transaction_id", F.to_date("event_time").alias("day"))
+        .distinct()
     )
     replaced_ids = outdated.select("transaction_id").distinct()
     raw.update(
@@ -49,7 +50,7 @@ def merge_transactions(raw: Table, messages: DataFrame) -> DataFrame:
         DaySet.of(outdated, "day"),
     )
     updated = replaced_ids.withColumn("merge_action", F.lit("updated"))
-    return (
+    return materialize(
         latest.select("transaction_id")
         .join(updated, "transaction_id", "left")
         .fillna("inserted", "merge_action")

@@ -12,7 +12,7 @@ from tillhouse.sources.files import materialize
 
 # Categories are hashed to this many dimensions, which bounds the model however dirty they are.
 _DIMENSIONS = 1 << 14
-_PROFILES_PER_TASK = 100_000
+_PROFILES_PER_TASK = 25_000
 
 
 def category_shares(transactions: DataFrame) -> DataFrame:

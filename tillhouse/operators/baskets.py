@@ -10,7 +10,7 @@ import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import all_present
@@ -19,7 +19,7 @@ from tillhouse.operators.graphs import page_rank
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.files import materialize
 
-TILE_PRODUCTS = 128
+LARGE_BASKET = 32
 
 
 def baskets(transactions: DataFrame) -> DataFrame:
@@ -109,35 +109,50 @@ def _without_rare_products(all_baskets: DataFrame, popular: DataFrame) -> DataFr
     """Thin out the large baskets. For small ones that would cost more than their pairs do."""
     size = F.size("products")
     thinned = (
-        all_baskets.where(size > TILE_PRODUCTS)
+        all_baskets.where(size > LARGE_BASKET)
         .select("_metadata.file_path", "_metadata.row_index", F.explode("products").alias("product"))
         .join(popular, "product", "left_semi")
         .groupBy("file_path", "row_index")
         .agg(F.sort_array(F.collect_list("product")).alias("products"))
     )
-    return all_baskets.where(size.between(2, TILE_PRODUCTS)).union(thinned.select("products"))
+    return all_baskets.where(size.between(2, LARGE_BASKET)).union(thinned.select("products"))
 
 
 def _pairs(rows: DataFrame) -> DataFrame:
-    """Replace the sorted `products` of each row by their pairs, `product_a` before `product_b`."""
+    """Replace the `products` of each row by their pairs, `product_a` before `product_b`."""
     products = F.col("products")
-    size = F.size(products)
-    small = rows.where(size <= TILE_PRODUCTS).withColumns({"firsts": products, "seconds": products})
-    tile = F.lit(TILE_PRODUCTS)
-    tiles = (
-        rows.where(size > TILE_PRODUCTS)
-        .withColumn("top", F.explode(F.sequence(F.lit(1), size, tile)))
-        .withColumn("left", F.explode(F.sequence("top", size, tile)))
-        .withColumn("firsts", F.slice(products, F.col("top"), tile))
-        .withColumn("seconds", F.slice(products, F.col("left"), tile))
-        .drop("products", "top", "left")
-        .repartition(shuffle_partitions(rows.sparkSession))
-    )
+    is_large = F.size(products) > LARGE_BASKET
+    whole = rows.where(~is_large).withColumns({"firsts": products, "seconds": products})
     return (
-        small.drop("products")
-        .unionByName(tiles)
+        whole.drop("products")
+        .unionByName(_tiles(rows.where(is_large)))
         .withColumn("product_a", F.explode("firsts"))
         .withColumn("product_b", F.explode("seconds"))
         .where(F.col("product_a") < F.col("product_b"))
         .drop("firsts", "seconds")
     )
+
+
+def _tiles(rows: DataFrame) -> DataFrame:
+    """Split `products` into blocks by hash, and give every two blocks a row and a task.
+
+    Blocks are the same for all baskets, so one task sees all occurrences of a pair.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+
+    def block_of(product: Column) -> Column:
+        return F.pmod(F.xxhash64(product), F.lit(3 * math.isqrt(tasks)))
+
+    blocks = F.transform(
+        F.array_distinct(F.transform("products", block_of)),
+        lambda block: F.filter("products", lambda product: block_of(product) == block),
+    )
+    tile = [block_of(F.col(side)[0]) for side in ("firsts", "seconds")]
+    return (
+        rows.withColumn("blocks", blocks)
+        .withColumn("firsts", F.explode("blocks"))
+        .withColumn("seconds", F.explode("blocks"))
+        .drop("products", "blocks")
+        .repartition(tasks, *tile)
+        .sortWithinPartitions(*tile)
+    )

@@ -1,6 +1,6 @@
 """Figures from sketches and samples, whose memory doesn't grow with the size of a group."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents, from_cents
@@ -8,6 +8,7 @@ from tillhouse.functions.text import all_present, has_text
 from tillhouse.functions.times import micros_between
 from tillhouse.operators.marts import sale_date
 from tillhouse.operators.ranking import top_per_group
+from tillhouse.sources.files import materialize
 
 # 2**14 HyperLogLog registers: at most 8 KB a sketch, with a standard error of 0.8%.
 _CUSTOMER_SKETCH_BITS = 14
@@ -85,25 +86,33 @@ def sample_per_store(transactions: DataFrame, size: int = 50, seed: int = 0) ->
     times the next comes after an exponential wait divided by n.
     """
     columns = transactions.columns
+    fingerprint = F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
+    rows = transactions.withColumn("fingerprint", fingerprint)
     copies = F.col("count")
 
-    def wait(turn):
+    def wait(turn: Column) -> Column:
         bits = F.shiftrightunsigned(F.xxhash64("fingerprint", turn), 11)
         return -F.log((bits + 0.5) / 2**53) / (copies - turn + 1)
 
     arrival = F.aggregate(F.sequence(F.lit(1), "turn"), F.lit(0.0), lambda t, turn: t + wait(turn))
     candidates = (
-        transactions.groupBy(*columns)
+        rows.groupBy("store_id", "fingerprint")
         .count()
-        .withColumn("fingerprint", F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns)))
         .withColumn("turn", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)))))
-        .withColumn("arrival", arrival)
+        .withColumn("arrival", F.when(copies == 1, wait(F.col("turn"))).otherwise(arrival))
     )
-    drawn = top_per_group(candidates, ["store_id"], ["arrival"], size, "place")
-    stores = transactions.groupBy(F.col("store_id").alias("store")).agg(
-        F.count("*").alias("store_rows")
+    # Only fingerprints are shuffled. The few rows that they stand for are fetched afterwards.
+    winners = top_per_group(candidates, ["store_id"], ["arrival"], size, "place")
+    stores = rows.groupBy(F.col("store_id").alias("store")).agg(F.count("*").alias("store_rows"))
+    same_store = F.col("store_id").eqNullSafe(F.col("store"))
+    drawn = materialize(
+        winners.join(stores, same_store).select("store", "store_rows", F.col("fingerprint").alias("won"))
     )
+    is_drawn = same_store & (F.col("fingerprint") == F.col("won"))
     weight = F.col("store_rows") / F.least("store_rows", F.lit(size))
-    return drawn.join(stores, F.col("store_id").eqNullSafe(F.col("store"))).select(
-        *columns, "store_rows", weight.alias("sample_weight")
+    return (
+        rows.join(drawn, is_drawn, "left_semi")
+        .distinct()
+        .join(drawn, is_drawn)
+        .select(*columns, "store_rows", weight.alias("sample_weight"))
     )

@@ -24,27 +24,28 @@ def page_rank(links: DataFrame, iterations: int = 10, damping: float = 0.85) ->
 
     `links` lists every undirected link once, as `node`, `other` and `weight`.
     """
-    edges = _both_ways(materialize(links), "weight")
+    named_edges = _both_ways(materialize(links), "weight")
     nodes = materialize(
-        edges.groupBy("node").agg(F.sum("weight").alias("strength"), F.count("*").alias("neighbours"))
+        named_edges.groupBy("node")
+        .agg(F.sum("weight").alias("strength"), F.count("*").alias("neighbours"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    even_share = 1 / max(nodes.count(), 1)
-    ranked = nodes.withColumn("score", F.lit(even_share))
+    # Every iteration scans the edges, so they are stored once with numbers for names.
+    sources = nodes.select("node", "id", "strength")
+    targets = nodes.select(F.col("node").alias("other"), F.col("id").alias("target"))
+    edges = materialize(
+        named_edges.join(sources, "node")
+        .join(targets, "other")
+        .select("id", "target", (F.col("weight") / F.col("strength")).alias("share"))
+    )
+
+    even_score = 1 / max(nodes.count(), 1)
+    next_score = (1 - damping) * even_score + damping * F.sum(F.col("score") * F.col("share"))
+    scores = nodes.select("id", F.lit(even_score).alias("score"))
     for _ in range(iterations):
-        offers = ranked.select(
-            F.col("node").alias("other"), (F.col("score") / F.col("strength")).alias("offer")
-        )
-        received = F.sum(F.col("offer") * F.col("weight"))
-        ranked = (
-            edges.join(offers, "other")
-            .groupBy("node")
-            .agg(
-                F.sum("weight").alias("strength"),
-                F.count("*").alias("neighbours"),
-                ((1 - damping) * even_share + damping * received).alias("score"),
-            )
-        )
-    return ranked.drop("strength")
+        flows = edges.join(scores, "id").groupBy(F.col("target").alias("id"))
+        scores = flows.agg(next_score.alias("score"))
+    return nodes.join(scores, "id").select("node", "neighbours", "score")
 
 
 def _both_ways(links: DataFrame, *carried: str) -> DataFrame:
@@ -64,7 +65,7 @@ def _pointing_down(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node that it knows."""
-    smallest = links.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("smallest"))
+    smallest = _smallest_neighbours(links).withColumnRenamed("node", "other")
     return links.join(smallest, "other", "left").select(
         "node", F.coalesce("smallest", "other").alias("other")
     )
@@ -72,13 +73,17 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    smallest = links.groupBy("node").agg(F.min("other").alias("smallest"))
-    relinked = links.join(smallest, "node").select(
+    relinked = links.join(_smallest_neighbours(links), "node").select(
         F.explode(F.array("node", "other")).alias("node"), F.col("smallest").alias("other")
     )
     return _pointing_down(relinked)
 
 
+def _smallest_neighbours(links: DataFrame) -> DataFrame:
+    """Stored, because Spark can't split a hub's join while one side is an aggregate on its key."""
+    return materialize(links.groupBy("node").agg(F.min("other").alias("smallest")))
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that points at another has no further link."""
     return (

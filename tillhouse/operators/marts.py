@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tillhouse.functions.money import money_sum
+from tillhouse.functions.money import MONEY, money_sum
 from tillhouse.functions.text import canonical_name, store_number
 
 TILL_MART_KEYS = ("store_id", "product", "sale_date")
@@ -64,3 +64,24 @@ def unified_daily_sales(transactions: DataFrame, till_sales: DataFrame) -> DataF
         )
         .transform(money_as_double)
     )
+
+
+def balance_by_day(transactions: DataFrame, mart: DataFrame) -> DataFrame:
+    """Each day's transactions and sales by the wide raw table and by its mart, side by side."""
+    raw_side = transactions.groupBy(sale_date()).agg(
+        F.count("*").alias("raw_transactions"), money_sum("total_amount").alias("raw_sales")
+    )
+    mart_side = mart.select(
+        "sale_date",
+        F.col("transaction_count").alias("mart_transactions"),
+        F.col("total_sales").cast(MONEY).alias("mart_sales"),
+    )
+    figures = ("raw_transactions", "mart_transactions", "raw_sales", "mart_sales")
+    same_count = F.col("raw_transactions") == F.col("mart_transactions")
+    return (
+        raw_side.unionByName(mart_side, allowMissingColumns=True)
+        .groupBy("sale_date")
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures))
+        .withColumn("is_balanced", same_count & (F.col("raw_sales") == F.col("mart_sales")))
+        .transform(money_as_double)
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import cents, from_cents, money_sum
+from tillhouse.functions.money import cents, from_cents, money_sum, sum_cents
 from tillhouse.functions.text import all_present, has_text, text_or_null
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.ranking import with_running_totals
@@ -57,6 +57,30 @@ def abc_classes(transactions: DataFrame, a_percent: int = 80, b_percent: int = 9
     )
 
 
+def return_rates(transactions: DataFrame) -> DataFrame:
+    """The share of each product's lines that are returns.
+
+    `assured_rate` is the lower end of that share's 95% Wilson interval. Sorting by it puts the
+    products that are reliably returned first, not those with one return among two lines.
+    """
+    is_return = F.col("quantity") < 0
+    lines, returns, z = F.col("line_count"), F.col("return_count"), 1.96
+    margin = z * F.sqrt(returns * (1 - F.col("return_rate")) + z**2 / 4)
+    assured = F.greatest((returns + z**2 / 2 - margin) / (lines + z**2), F.lit(0.0))
+    refunded = F.coalesce(-sum_cents(F.when(is_return, cents("total_amount"))), F.lit(0))
+    return (
+        transactions.where(has_text("product_id") & (F.col("quantity") != 0))
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(is_return).alias("return_count"),
+            refunded.cast("double").alias("refunded"),
+        )
+        .withColumn("return_rate", returns / lines)
+        .withColumn("assured_rate", assured)
+    )
+
+
 def price_history(till_sales: DataFrame) -> DataFrame:
     """The periods during which a store charged one price for a product, with the units sold.
 
@@ -65,9 +89,10 @@ def price_history(till_sales: DataFrame) -> DataFrame:
     shelf = ("store_id", "product")
     sales = till_sales.where(all_present(*shelf, "event_time", "price") & (F.col("quantity") > 0))
     instants = (
-        sales.groupBy(*shelf, "event_time")
-        .agg(F.max(cents("price")).alias("cents"), F.sum(_priced_quantity()).alias("quantity"))
+        sales.withColumn("cents", cents("price"))
         .where(F.isnotnull("cents"))
+        .groupBy(*shelf, "event_time")
+        .agg(F.max("cents").alias("cents"), F.sum("quantity").alias("quantity"))
     )
     timeline = Timeline.of(sales, shelf)
     compared = timeline.greatest_before(instants, "previous", F.struct("event_time", "cents"))
@@ -87,7 +112,7 @@ def identity_groups(transactions: DataFrame) -> DataFrame:
     )
     # Linking each code to its name's smallest code connects as much as linking all pairs would.
     named = namings.where(has_text("product_name"))
-    hubs = named.groupBy("product_name").agg(F.min("product_id").alias("other"))
+    hubs = materialize(named.groupBy("product_name").agg(F.min("product_id").alias("other")))
     links = named.join(hubs, "product_name").select(F.col("product_id").alias("node"), "other")
     roots = connected_components(links).withColumnRenamed("node", "product_id")
 
@@ -97,11 +122,6 @@ def identity_groups(transactions: DataFrame) -> DataFrame:
         .join(roots, "product_id", "left")
         .withColumn("group_id", F.coalesce("root", "product_id"))
     )
-    groups = members.groupBy("group_id").agg(
-        F.count("*").alias("group_size"), F.sum("rows").alias("group_rows")
-    )
+    sizes = (F.count("*").alias("group_size"), F.sum("rows").alias("group_rows"))
+    groups = materialize(members.groupBy("group_id").agg(*sizes))
     return members.join(groups, "group_id").select("product_id", *groups.columns)
-
-
-def _priced_quantity() -> Column:
-    return F.when(cents("price").isNotNull(), F.col("quantity"))

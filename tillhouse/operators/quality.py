@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,15 @@ from tillhouse.operators.marts import sale_date
 from tillhouse.operators.messages import json_object, payload_text
 from tillhouse.schemas import TOPIC_SHAPES
 
+# JSON types by the first letters of the SQL type that Spark gives them. The others are numbers.
+_JSON_TYPES = {
+    "STRI": "string",
+    "BOOL": "boolean",
+    "VOID": "null",
+    "OBJE": "object",
+    "ARRA": "array",
+}
+
 
 def stack_topics(rows_by_topic: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of several topics as one table, with the `topic` in front."""
@@ -25,16 +35,9 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     spark = messages.sparkSession
     objects = messages.select("topic", "broker_time", json_object(payload_text()).alias("body"))
     fields = objects.lateralJoin(spark.tvf.variant_explode(F.col("body").outer()))
-    # A JSON value's first character tells its type.
-    first = F.substring(F.to_json("value"), 1, 1)
-    json_type = (
-        F.when(first == '"', "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first == "n", "null")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
+    kind = F.substring(F.schema_of_variant("value"), 1, 4)
+    json_types = F.create_map(*map(F.lit, chain.from_iterable(_JSON_TYPES.items())))
+    json_type = F.coalesce(json_types[kind], F.lit("number"))
     declared = [f"{topic}.{key}" for topic, shape in TOPIC_SHAPES.items() for key in shape.keys]
     return (
         fields.groupBy("topic", F.col("key").alias("field_name"), json_type.alias("json_type"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents, from_cents, line_cents, money_sum
-from tillhouse.functions.text import all_present, has_text, text_or_null
+from tillhouse.functions.text import all_present, has_text
 from tillhouse.functions.times import DAY_US, Period, micros_between, midnight, week_start
 from tillhouse.operators.marts import money_as_double, sale_date, sales_totals
 from tillhouse.operators.ranking import top_per_group
@@ -74,23 +74,38 @@ def subtotals(transactions: DataFrame) -> DataFrame:
 
     `total_level` adds 4, 2 and 1 for a row that totals over store, category and month.
     """
-    dimensions = ("store_id", "category", "sale_month")
+    level_bits = {"store_id": 4, "category": 2, "sale_month": 1}
+    cell = ("total_level", *level_bits)
     measures = ("total_quantity", "total_sales", "transaction_count")
-    # The cube copies its input eight times, so it runs on customers' totals, not on rows.
-    per_customer = transactions.groupBy(
-        "store_id",
-        "category",
-        F.trunc(F.to_date("event_time"), "month").alias("sale_month"),
-        text_or_null("customer_id").alias("customer_id"),
-    ).agg(*sales_totals(), F.count("*").alias("transaction_count"))
+
+    def on_every_level(rows: DataFrame) -> DataFrame:
+        level = F.col("total_level")
+        return rows.withColumn("total_level", F.explode(F.lit(list(range(8))))).withColumns(
+            {name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in level_bits.items()}
+        )
+
+    lines = transactions.withColumn("sale_month", F.trunc(F.to_date("event_time"), "month"))
+    sums = lines.groupBy(*level_bits).agg(*sales_totals(), F.count("*").alias("transaction_count"))
+    # A cube would shuffle eight copies of each customer's rows. With those rows in one task, the
+    # copies are made distinct where they arise. The number of cells bounds any customer's rows.
+    customers = (
+        lines.where(has_text("customer_id"))
+        .select("customer_id", *level_bits)
+        .distinct()
+        .repartition("customer_id")
+        .transform(on_every_level)
+        .distinct()
+        .groupBy(*cell)
+        .count()
+    )
     return (
-        per_customer.cube(*dimensions)
+        on_every_level(sums)
+        .unionByName(customers, allowMissingColumns=True)
+        .groupBy(*cell)
         .agg(
-            F.grouping_id().cast("int").alias("total_level"),
             *(F.sum(measure).alias(measure) for measure in measures),
-            F.count_distinct("customer_id").alias("customer_count"),
+            F.coalesce(F.sum("count"), F.lit(0)).alias("customer_count"),
         )
-        .select("total_level", *dimensions, *measures, "customer_count")
         .transform(money_as_double)
     )
 

@@ -3,6 +3,7 @@
 A reading states the units on hand, not a change, and holds until the next reading.
 """
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -99,72 +100,76 @@ def days_of_cover(
         movements.groupBy(*SHELF)
         .agg(
             F.max(_reading_if_any())["new_stock_level"].alias("stock_level"),
-            _units(F.col("quantity")).alias("units_28d"),
+            _units().alias("units_28d"),
         )
         .withColumns({"days_of_cover": cover, "stock_status": status})
     )
 
 
+def reorder_list(cover: DataFrame, target_days: int = 14) -> DataFrame:
+    """From `days_of_cover`, the units that bring each counted product up to the target cover."""
+    wanted = F.ceil(F.col("units_28d") * target_days / RATE_OF_SALE_DAYS)
+    return (
+        cover.where(F.isnotnull("stock_level"))
+        .select(*SHELF, "stock_level", wanted.alias("target_level"))
+        .withColumn("order_units", F.col("target_level") - _on_hand(F.col("stock_level")))
+        .where(F.col("order_units") > 0)
+    )
+
+
 def reconcile_with_sales(till_sales: DataFrame, updates: DataFrame) -> DataFrame:
     """For every two consecutive readings, the change in stock that sales don't explain.
 
     A positive remainder suggests a delivery, a negative one a loss.
     """
     timeline, ledger = _ledger(updates, till_sales)
-    change = F.col("closing.new_stock_level").cast("bigint") - F.col("opening_level")
+    change = F.col("closing_level").cast("bigint") - F.col("opening_level")
+    # The instants after a reading, up to and including the next one, share it as their opening.
     return (
         timeline.greatest_before(ledger, "opening", _reading_if_any())
         .where(F.isnotnull("opening"))
-        .groupBy(
-            *SHELF,
-            F.col("opening.event_time").alias("from_time"),
-            F.col("opening.new_stock_level").alias("opening_level"),
-        )
+        .groupBy(*SHELF, F.col("opening.event_time").alias("from_time"))
         .agg(
-            F.struct(
-                F.max("event_time").alias("event_time"),
-                F.max("new_stock_level").alias("new_stock_level"),
-            ).alias("closing"),
-            _units(F.col("quantity")).alias("units_sold"),
-        )
-        .where(F.isnotnull("closing.new_stock_level"))
-        .select(
-            *SHELF,
-            "from_time",
-            F.col("closing.event_time").alias("to_time"),
-            "opening_level",
-            F.col("closing.new_stock_level").alias("closing_level"),
-            "units_sold",
-            (change + F.col("units_sold")).alias("unexplained_units"),
+            F.max("event_time").alias("to_time"),
+            F.max("opening.new_stock_level").alias("opening_level"),
+            F.max("new_stock_level").alias("closing_level"),
+            _units().alias("units_sold"),
         )
+        .where(F.isnotnull("closing_level"))
+        .withColumn("unexplained_units", change + F.col("units_sold"))
     )
 
 
 def turnover(till_sales: DataFrame, updates: DataFrame, period: Period) -> DataFrame:
-    """Units sold in the period against the time-weighted average stock.
+    """Units sold in the period against the time-weighted average stock."""
+    return (
+        _counted_ledger(till_sales, updates, period)
+        .groupBy(*SHELF)
+        .agg(_mean_over_time(_on_hand).alias("average_stock"), _units().alias("units_sold"))
+        .withColumn("turnover", F.try_divide("units_sold", "average_stock"))
+    )
+
 
-    A product that is first counted during the period is measured from that reading on.
+def lost_sales(till_sales: DataFrame, updates: DataFrame, period: Period) -> DataFrame:
+    """For products that ran out in the period, the units that would probably have sold meanwhile.
+
+    That is the rate of sale while in stock times the time out of stock, less what sold anyway. It
+    is null for a product that was never in stock.
     """
-    start, end = midnight(period.first), midnight(period.last + timedelta(1))
-    timeline, ledger = _ledger(
-        updates.where(Period(last=period.last).covers("event_time")),
-        till_sales.where(period.covers("event_time")),
-    )
-    is_reading = F.isnotnull("new_stock_level")
-    # A reading changes the level by a step that lasts to the period's end, so the area under
-    # the level is the sum of each step times the time that is left.
-    time_left = F.when(is_reading, micros_between(F.greatest("event_time", start), end))
-    step = _on_hand(F.col("new_stock_level")) - _on_hand(F.col("previous.new_stock_level"))
-    area = F.sum(step * time_left.cast("decimal(18,0)"))
+    in_stock = F.coalesce("new_stock_level", "previous.new_stock_level") > 0
+    availability = F.col("availability")
+    expected = F.try_divide(F.col("units_in_stock") * (1 - availability), availability)
+    missed = expected - F.col("units_out_of_stock")
     return (
-        timeline.greatest_before(ledger, "previous", _reading_if_any())
-        .where(is_reading | F.isnotnull("previous"))
+        _counted_ledger(till_sales, updates, period)
         .groupBy(*SHELF)
         .agg(
-            (area.cast("double") / F.max(time_left)).alias("average_stock"),
-            _units(F.col("quantity")).alias("units_sold"),
+            _mean_over_time(lambda level: F.when(level > 0, 1).otherwise(0)).alias("availability"),
+            _units(in_stock).alias("units_in_stock"),
+            _units(~in_stock).alias("units_out_of_stock"),
         )
-        .withColumn("turnover", F.try_divide("units_sold", "average_stock"))
+        .where(availability < 1)
+        .withColumn("lost_units", F.when(missed < 0, 0.0).otherwise(missed))
     )
 
 
@@ -193,6 +198,36 @@ def _ledger(updates: DataFrame, till_sales: DataFrame | None = None) -> tuple[Ti
     return Timeline.of(movements, SHELF), ledger
 
 
+def _counted_ledger(till_sales: DataFrame, updates: DataFrame, period: Period) -> DataFrame:
+    """The period's ledger from each product's first reading on, with the `previous` reading.
+
+    Readings also get `time_left`, the microseconds of the period that come after them.
+    """
+    start, end = midnight(period.first), midnight(period.last + timedelta(1))
+    timeline, ledger = _ledger(
+        updates.where(Period(last=period.last).covers("event_time")),
+        till_sales.where(period.covers("event_time")),
+    )
+    is_reading = F.isnotnull("new_stock_level")
+    time_left = micros_between(F.greatest("event_time", start), end)
+    return (
+        timeline.greatest_before(ledger, "previous", _reading_if_any())
+        .where(is_reading | F.isnotnull("previous"))
+        .withColumn("time_left", F.when(is_reading, time_left))
+    )
+
+
+def _mean_over_time(value: Callable[[Column], Column]) -> Column:
+    """Aggregate a counted ledger to the time-weighted mean of a value that depends on the level.
+
+    A reading changes the value by a step that lasts to the period's end, so the area under it is
+    the sum of each step times the time left. The value of a null level must be 0.
+    """
+    step = value(F.col("new_stock_level")) - value(F.col("previous.new_stock_level"))
+    area = F.sum(step * F.col("time_left").cast("decimal(18,0)"))
+    return area.cast("double") / F.max("time_left")
+
+
 def _reading() -> Column:
     return F.struct("event_time", "new_stock_level")
 
@@ -206,5 +241,7 @@ def _on_hand(level: Column) -> Column:
     return F.greatest(level, F.lit(0))
 
 
-def _units(quantity: Column) -> Column:
+def _units(where: Column | None = None) -> Column:
+    """Aggregate the units sold, 0 if there are none."""
+    quantity = F.col("quantity") if where is None else F.when(where, F.col("quantity"))
     return F.coalesce(F.sum(quantity), F.lit(0))

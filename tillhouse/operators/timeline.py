@@ -17,11 +17,11 @@ from tillhouse.functions.text import all_present
 from tillhouse.session import shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.tillhouse.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 2_000_000
+DEFAULT_HOT_KEY_ROWS = 250_000
 
 _KEY_BUCKETS = 1 << 16
-# A slice spans 2**24 positions, which for times is 17 seconds.
-_SLICE_BITS = 24
+# A slice spans 2**27 positions, which for times is a little over two minutes.
+_SLICE_BITS = 27
 
 
 @dataclass(frozen=True, eq=False)

@@ -10,7 +10,7 @@ from tillhouse.operators.messages import decode, decode_either_shape, encode, va
 from tillhouse.operators.quality import stack_topics
 from tillhouse.sources.files import materialize
 from tillhouse.streaming.ingest import land_without_copies
-from tillhouse.workspace import Source, open_workspace
+from tillhouse.workspace import Source, Workspace, open_workspace
 
 
 def ingest_pos_stream(spark: SparkSession, source: Source) -> DataFrame:
@@ -74,9 +74,21 @@ def unify_message_shapes(spark: SparkSession, source: Source) -> DataFrame:
 def publish_till_events(
     spark: SparkSession, source: Source, *, to_topic: str = "till_events"
 ) -> DataFrame:
-    """Publish the till transactions as JSON messages, and read the topic back as the ingest would."""
+    """Publish the till transactions as JSON messages, and return them as read from the topic."""
     work = open_workspace(spark, source)
+    return _publish(work, work.read(schemas.TILL_TRANSACTIONS), schemas.NARROW, to_topic)
+
+
+def publish_inventory_events(
+    spark: SparkSession, source: Source, *, to_topic: str = "inventory_events"
+) -> DataFrame:
+    """Publish the stock readings as JSON messages, and return them as read from the topic."""
+    work = open_workspace(spark, source)
+    return _publish(work, work.read(schemas.INVENTORY_UPDATES), schemas.STOCK, to_topic)
+
+
+def _publish(work: Workspace, rows: DataFrame, shape: schemas.Shape, to_topic: str) -> DataFrame:
     topic = work.topic(to_topic)
-    topic.publish(encode(work.read(schemas.TILL_TRANSACTIONS), schemas.NARROW))
-    published = decode(topic.replay(spark), schemas.NARROW, keep=["payload"])
+    topic.publish(encode(rows, shape))
+    published = decode(topic.replay(rows.sparkSession), shape, keep=["payload"])
     return published.withColumn("payload", F.col("payload").cast("string")).drop("event_time")

@@ -26,6 +26,13 @@ def build_wide_sales_mart(spark: SparkSession, source: Source) -> DataFrame:
     return work.replace(schemas.DAILY_SALES_SUMMARY, summary)
 
 
+def audit_sales_mart(spark: SparkSession, source: Source) -> DataFrame:
+    """Check day by day that the wide mart adds up to the raw table, to find days gone stale."""
+    work = open_workspace(spark, source)
+    mart = work.read(schemas.DAILY_SALES_SUMMARY)
+    return marts.balance_by_day(work.read(schemas.POS_TRANSACTIONS), mart)
+
+
 def unified_daily_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Rebuild one daily mart over both kinds of till, with stores and spellings brought in line."""
     work = open_workspace(spark, source)

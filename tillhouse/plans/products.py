@@ -29,6 +29,11 @@ def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
     return products.abc_classes(open_workspace(spark, source).read(POS_TRANSACTIONS))
 
 
+def product_return_rates(spark: SparkSession, source: Source) -> DataFrame:
+    """How often each product comes back, to find faulty or badly described ones."""
+    return products.return_rates(open_workspace(spark, source).read(POS_TRANSACTIONS))
+
+
 def price_history(spark: SparkSession, source: Source) -> DataFrame:
     """The periods during which each store charged one price for a product."""
     return products.price_history(open_workspace(spark, source).read(TILL_TRANSACTIONS))

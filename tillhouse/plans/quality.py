@@ -60,7 +60,7 @@ def dedupe_transactions(spark: SparkSession, source: Source) -> DataFrame:
 
 def repair_event_time(spark: SparkSession, source: Source) -> DataFrame:
     """Date the undated till rows from their time text, move them to their day and list them."""
-    raw = open_workspace(spark, source).editable_table(schemas.TILL_TRANSACTIONS)
+    raw = open_workspace(spark, source).loaded_table(schemas.TILL_TRANSACTIONS)
     return maintenance.repair_event_times(raw).withColumn("event_date", F.to_date("event_time"))
 
 
@@ -70,7 +70,7 @@ def merge_replayed_transactions(spark: SparkSession, source: Source) -> DataFram
     The table is returned with a `merge_action` on each row: inserted, updated or kept.
     """
     work = open_workspace(spark, source)
-    raw = work.editable_table(schemas.POS_TRANSACTIONS)
+    raw = work.loaded_table(schemas.POS_TRANSACTIONS)
     actions = maintenance.merge_transactions(raw, work.messages(schemas.POS_TOPIC))
     return raw.read().join(actions, "transaction_id", "left").fillna("kept", "merge_action")
 
@@ -79,5 +79,5 @@ def compact_table(
     spark: SparkSession, source: Source, *, table: str = "raw.pos_transactions", file_mb: int = 128
 ) -> DataFrame:
     """Merge the small files that a stream leaves in a day-partitioned table. No row changes."""
-    stored = open_workspace(spark, source).editable_table(schemas.table_named(table))
+    stored = open_workspace(spark, source).loaded_table(schemas.table_named(table))
     return maintenance.compact_and_report(stored, file_bytes=file_mb * 1024 * 1024)

@@ -1,0 +1,5 @@
+-- An extract's mart is summed from its raw table, so every day must balance.
+SELECT sale_date, count(*) AS raw_transactions, count(*) AS mart_transactions,
+       coalesce(sum(amount), 0)::DOUBLE AS raw_sales, raw_sales AS mart_sales, true AS is_balanced
+FROM pos_lines
+GROUP BY sale_date

@@ -39,6 +39,11 @@ def stock_days_of_cover(spark: SparkSession, source: Source, *, low_days: int =
     return stock.days_of_cover(sales, work.read(INVENTORY_UPDATES), work.as_of, low_days)
 
 
+def stock_reorder_list(spark: SparkSession, source: Source, *, target_days: int = 14) -> DataFrame:
+    """What each store must order for its stock to last the target number of days."""
+    return stock.reorder_list(stock_days_of_cover(spark, source), target_days)
+
+
 def stock_sales_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Each change in stock against the units sold meanwhile, revealing deliveries and losses."""
     work = open_workspace(spark, source)
@@ -50,3 +55,11 @@ def stock_turnover(spark: SparkSession, source: Source) -> DataFrame:
     work = open_workspace(spark, source)
     month = Period.month_to(work.as_of)
     return stock.turnover(work.read(TILL_TRANSACTIONS, month), work.read(INVENTORY_UPDATES), month)
+
+
+def stockout_lost_sales(spark: SparkSession, source: Source) -> DataFrame:
+    """How much of the report period each product was in stock, and what running out cost."""
+    work = open_workspace(spark, source)
+    period = work.report_period
+    sales = work.read(TILL_TRANSACTIONS, period)
+    return stock.lost_sales(sales, work.read(INVENTORY_UPDATES), period)

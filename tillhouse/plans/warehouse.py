@@ -1,6 +1,7 @@
 """Setting up the warehouse and opening it to SQL."""
 
 from collections.abc import Mapping
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,14 @@ from tillhouse.functions.times import Period
 from tillhouse.operators.marts import wide_daily_sales
 from tillhouse.operators.messages import decode
 from tillhouse.sources import releases
+from tillhouse.sources.tables import Table
 from tillhouse.workspace import Source, open_workspace
 
+CORE_TABLES = (schemas.POS_TRANSACTIONS, schemas.DAILY_SALES_SUMMARY)
 QUERYABLE_TABLES = (
-    schemas.POS_TRANSACTIONS,
+    *CORE_TABLES,
     schemas.TILL_TRANSACTIONS,
     schemas.INVENTORY_UPDATES,
-    schemas.DAILY_SALES_SUMMARY,
     schemas.DAILY_TILL_SALES,
 )
 
@@ -45,10 +47,14 @@ def init_lakehouse_tables(spark: SparkSession, source: Source) -> DataFrame:
     Loaded rows are kept, so this is safe to run with every deployment.
     """
     work = open_workspace(spark, source)
-    specs = (schemas.POS_TRANSACTIONS, schemas.DAILY_SALES_SUMMARY)
-    work.lake.table(schemas.DAILY_SALES_SUMMARY)
-    work.editable_table(schemas.POS_TRANSACTIONS)
-    return reduce(DataFrame.union, (work.lake.table(spec).describe() for spec in specs))
+
+    def create_tables() -> list[Table]:
+        return [work.lake.table(spec) for spec in CORE_TABLES]
+
+    # The second creation runs over loaded rows, and so proves on every run that they are kept.
+    create_tables()
+    work.loaded_table(schemas.POS_TRANSACTIONS)
+    return reduce(DataFrame.union, (table.describe() for table in create_tables()))
 
 
 def table_load_check(spark: SparkSession, source: Source, *, loads: int = 2) -> DataFrame:
@@ -85,7 +91,7 @@ def register_in_external_catalog(spark: SparkSession, source: Source) -> DataFra
     see: the rows per table and day.
     """
     work = open_workspace(spark, source)
-    raw_spec, mart_spec = schemas.POS_TRANSACTIONS, schemas.DAILY_SALES_SUMMARY
+    raw_spec, mart_spec = CORE_TABLES
     raw = releases.publish(work.lake, raw_spec, work.read(raw_spec))
     mart = releases.publish(work.lake, mart_spec, wide_daily_sales(raw.read()))
     listings = (
@@ -102,13 +108,23 @@ def register_in_external_catalog(spark: SparkSession, source: Source) -> DataFra
 
 
 def adhoc_sql(
-    spark: SparkSession, source: Source, *, text: str, param: Mapping[str, object] | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    text: str,
+    param: Mapping[str, object] | None = None,
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
-    """Run any SQL over the raw tables and sales marts by name, with `:name` parameters."""
+    """Run any SQL over the raw tables and sales marts, with `:name` parameters.
+
+    Each table that the text names becomes a view, such as `pos_transactions`. With `start` or
+    `end` the views hold only those days, and other partitions are not even listed.
+    """
     work = open_workspace(spark, source)
     for spec in QUERYABLE_TABLES:
         if spec.name in text.lower():
-            work.read(spec).createOrReplaceTempView(spec.name)
+            work.read(spec, Period(start, end)).createOrReplaceTempView(spec.name)
     return spark.sql(text, args=dict(param or {}))
 
 
@@ -117,4 +133,6 @@ def adhoc_sql_payment_mix(spark: SparkSession, source: Source) -> DataFrame:
     work = open_workspace(spark, source)
     month = Period.month_to(work.as_of)
     dates = {"start_date": month.first, "end_date": month.last}
-    return adhoc_sql(spark, work, text=PAYMENT_MIX_SQL, param=dates)
+    return adhoc_sql(
+        spark, work, text=PAYMENT_MIX_SQL, param=dates, start=month.first, end=month.last
+    )

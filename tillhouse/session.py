@@ -9,7 +9,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the following step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column slows the building of plans severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

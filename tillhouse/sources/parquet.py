@@ -44,6 +44,8 @@ class ParquetTable(Table):
 
     def create(self) -> None:
         if self.spark.catalog.tableExists(self.name):
+            if (elsewhere := files.absolute(self.spark, self.location())) != self.path:
+                raise ValueError(f"{self.name} belongs to another warehouse: {elsewhere}")
             return
         partition = self.day_filter_column
         columns = {**self.spec.columns, partition: "date"} if partition else self.spec.columns

@@ -65,6 +65,14 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
+    """Stored messages. Parsing costs far more than a shuffle, so few files go to all cores."""
+    messages = spark.read.schema(as_ddl(MESSAGE_COLUMNS)).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    is_narrow = len(messages.inputFiles()) < cores
+    return messages.repartition(cores, "msg_offset") if is_narrow else messages
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A folder that Parquet files of messages are added to, by one producer at a time."""
@@ -80,7 +88,7 @@ class FolderTopic:
 
     def replay(self, spark: SparkSession) -> DataFrame:
         files.make_folder(spark, self.path)
-        return spark.read.schema(as_ddl(MESSAGE_COLUMNS)).parquet(self.path)
+        return read_messages(spark, self.path)
 
     def publish(self, payloads: DataFrame) -> None:
         (last_offset,) = self.replay(payloads.sparkSession).agg(F.max("msg_offset")).first()

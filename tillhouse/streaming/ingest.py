@@ -39,9 +39,9 @@ def land_without_copies(messages: DataFrame, settings: StreamSettings, table: Ta
     """
 
     def append_new(rows: DataFrame, batch: Batch) -> None:
-        identified = rows.where(has_text("transaction_id"))
-        stored = table.read(DaySet.of(identified, "event_time"))
-        suspects = stored.join(identified, "transaction_id", "left_semi")
+        identified = rows.where(has_text("transaction_id")).distinct()
+        ids = rows.where(has_text("transaction_id")).select("transaction_id").distinct()
+        suspects = table.read(DaySet.of(rows, "event_time")).join(ids, "transaction_id", "left_semi")
         anonymous = rows.where(~has_text("transaction_id"))
         table.append(identified.subtract(suspects).unionByName(anonymous), batch)
 

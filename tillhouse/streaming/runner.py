@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -30,29 +31,32 @@ class StreamSettings:
 
 def start_stream(rows: DataFrame, handle: BatchHandler, settings: StreamSettings) -> StreamingQuery:
     """Hand each micro-batch to `handle`. After a failure the last batch is handed over again."""
-    _fix_starting_point(rows, settings)
+    stream_id = _enrol(rows, settings)
 
     def handle_batch(batch_rows: DataFrame, number: int) -> None:
-        # The query's id belongs to its checkpoint, so a new checkpoint can start again at 0.
-        context = batch_rows.sparkSession.sparkContext
-        batch = Batch(context.getLocalProperty("sql.streaming.queryId"), number)
         batch_rows.persist()
         try:
-            handle(batch_rows, batch)
+            handle(batch_rows, Batch(stream_id, number))
         finally:
             batch_rows.unpersist()
 
     return _start(rows, handle_batch, settings.checkpoint, settings.interval)
 
 
-def _fix_starting_point(rows: DataFrame, settings: StreamSettings) -> None:
-    """On a first start that skips the backlog, move the checkpoint past it without reading it."""
-    marker = f"{settings.checkpoint}/has_started"
-    if files.exists(rows.sparkSession, marker):
-        return
+def _enrol(rows: DataFrame, settings: StreamSettings) -> str:
+    """The id by which tables know this stream, given at its first start.
+
+    It is kept in the checkpoint, so a new checkpoint can number its batches from 0 again. A first
+    start that skips the backlog moves the checkpoint past it beforehand, without reading it.
+    """
+    spark, path = rows.sparkSession, f"{settings.checkpoint}/stream_id"
+    if stream_id := files.read_text(spark, path):
+        return stream_id
     if settings.skip_backlog:
         _start(rows, lambda *_: None, settings.checkpoint, interval=None).awaitTermination()
-    files.write_text(rows.sparkSession, marker, "")
+    stream_id = uuid4().hex
+    files.write_text(spark, path, stream_id)
+    return stream_id
 
 
 def _start(

@@ -20,7 +20,7 @@ from tillhouse.schemas import Columns, TableSpec, as_ddl
 from tillhouse.session import prepare_session
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.tables import Table
-from tillhouse.sources.topics import FolderTopic, Topic
+from tillhouse.sources.topics import FolderTopic, Topic, read_messages
 from tillhouse.streaming.ingest import land
 from tillhouse.streaming.runner import DEFAULT_INTERVAL, BatchHandler, StreamSettings
 
@@ -75,8 +75,8 @@ class Workspace(ABC):
         self.follow(raw.spec.name, [topic], start, once)
         return raw
 
-    def editable_table(self, spec: TableSpec) -> Table:
-        """A raw table whose existing rows may be changed."""
+    def loaded_table(self, spec: TableSpec) -> Table:
+        """A raw table whose existing rows may be changed. An extract is loaded into it first."""
         return self.lake.table(spec)
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
@@ -158,7 +158,7 @@ class ExtractWorkspace(Workspace):
         return rows.unionByName(self._landed[spec].read(days)) if spec in self._landed else rows
 
     def messages(self, topic: str) -> DataFrame:
-        return self._load(topic, schemas.MESSAGE_COLUMNS)
+        return read_messages(self._spark, self._path(topic))
 
     def topic(self, name: str) -> FolderTopic:
         return FolderTopic(self.lake.topic_path(name))
@@ -173,9 +173,9 @@ class ExtractWorkspace(Workspace):
                 feed.deliver(messages)
             start(*(feed.stream(self._spark) for feed in feeds), settings).awaitTermination()
 
-    def editable_table(self, spec: TableSpec) -> Table:
+    def loaded_table(self, spec: TableSpec) -> Table:
         copy = self.lake.table(spec)
-        copy.overwrite(self._load(spec.name, spec.columns))
+        copy.append(self._load(spec.name, spec.columns))
         return copy
 
     def _landing_table(self, spec: TableSpec) -> Table:
@@ -183,12 +183,16 @@ class ExtractWorkspace(Workspace):
         return self._landed.setdefault(spec, self.lake.table(spec))
 
     def _load(self, name: str, columns: Columns) -> DataFrame:
-        return self._spark.read.schema(as_ddl(columns)).parquet(f"{self._folder}/{name}.parquet")
+        return self._spark.read.schema(as_ddl(columns)).parquet(self._path(name))
+
+    def _path(self, name: str) -> str:
+        return f"{self._folder}/{name}.parquet"
 
     def _cut_into_waves(self, topic: str) -> list[DataFrame]:
         """Cut a topic's messages into equal ranges of offsets."""
         messages, offset = self.messages(topic), F.col("msg_offset")
-        first, last = messages.agg(F.min(offset), F.max(offset)).first()
+        offsets = self._load(topic, schemas.MESSAGE_COLUMNS)
+        first, last = offsets.agg(F.min(offset), F.max(offset)).first()
         if first is None:
             return [messages] * self._waves
         starts = [first + (last - first + 1) * n // self._waves for n in range(self._waves + 1)]
