@@ -97,7 +97,7 @@ _TIMES_OF_DAY = [
     timedelta(days=1, microseconds=-1),
 ]
 _AMOUNTS = [0.0, 0.1 + 0.2, 1.005, 2.675, -2.675, 0.125, 19.99, 4e10, 1e16, -1e18, float("nan")]
-_NAMES = ["tea", "Tea ", "TEA  bags", "café", "café", "～", "\U0001f37f", ""]
+_NAMES = ["tea", "Tea ", "TEA\u00a0 bags", "caf\u00e9", "cafe\u0301", "\uff5e", "\U0001f37f", ""]
 _DAMAGED = [None, b"", b"{}", b"null", b"[{}]", b'{"store_id": 4100', b"\x80\xff", b"lane ok"]
 
 
@@ -119,7 +119,7 @@ def _awkward_row(rng: random.Random, store_type: str) -> dict:
         "time_text": pick(["2024-03-01T23:30:00-05:00", "2024-03-03"], ["2024-02-30", "10:22"]),
         "product": name,
         "product_name": name,
-        "product_id": pick([f"P{rng.randrange(8)}"], ["", "～", "\U0001f37f"]),
+        "product_id": pick([f"P{rng.randrange(8)}"], ["", "\uff5e", "\U0001f37f"]),
         "category": pick(["Drinks", "Snacks"], ["", " Drinks"]),
         "quantity": quantity,
         "price": price,

@@ -29,8 +29,8 @@ def test_every_job_explains_itself(capsys):
 
 
 def test_iceberg_options_become_session_settings():
-    line = "init_lakehouse_tables --warehouse w --format iceberg --catalog-option type=hive --conf a=b=c"
-    settings = cli.session_settings(parse(line))
+    options = "--warehouse w --format iceberg --catalog-option type=hive --conf a=b=c"
+    settings = cli.session_settings(parse(f"init_lakehouse_tables {options}"))
     assert settings["spark.sql.catalog.lakehouse.type"] == "hive"
     assert settings["a"] == "b=c"
 

@@ -28,13 +28,13 @@ def query(extract: str, statement: str):
     return connect(extract).sql(with_shared(statement))
 
 
-def absolute_errors(rows, actual: str, *forecast_columns: str) -> tuple[float, ...]:
+def errors(rows, actual: str, *forecast_columns: str) -> tuple[float, ...]:
     return rows.agg(*(F.sum(F.abs(F.col(c) - F.col(actual))) for c in forecast_columns)).first()
 
 
 def test_the_store_forecast_beats_the_stores_mean(spark, extract):
     rows = forecasts.forecast_store_sales(spark, extract)
-    model, baseline = absolute_errors(rows, "actual_revenue", "predicted_revenue", "baseline_revenue")
+    model, baseline = errors(rows, "actual_revenue", "predicted_revenue", "baseline_revenue")
     assert model <= 0.8 * baseline
 
 
@@ -42,7 +42,8 @@ def test_the_store_forecast_covers_every_store_and_day(spark, awkward_extract):
     rows = forecasts.forecast_store_sales(spark, awkward_extract)
     statement = """
         SELECT store_id, day AS sale_date,
-               coalesce(sum(amount) FILTER (pos_lines.sale_date = day), 0)::DOUBLE AS actual_revenue,
+               coalesce(sum(amount) FILTER (pos_lines.sale_date = day), 0)::DOUBLE
+                   AS actual_revenue,
                coalesce(sum(amount) FILTER (trains), 0)::DOUBLE / 70 AS baseline_revenue
         FROM pos_lines,
              (SELECT sale_date BETWEEN '2024-01-08' AND '2024-03-17' AS trains),
@@ -54,7 +55,7 @@ def test_the_store_forecast_covers_every_store_and_day(spark, awkward_extract):
 
 def test_the_demand_forecast_beats_last_week(spark, extract):
     rows = forecasts.forecast_product_demand(spark, extract)
-    model, baseline = absolute_errors(rows, "actual_units", "predicted_units", "last_week_units")
+    model, baseline = errors(rows, "actual_units", "predicted_units", "last_week_units")
     assert model <= 0.95 * baseline
 
 
@@ -103,7 +104,9 @@ TRAINING = Period.ending(CUTOFF, 56)
         ("pos_transactions", recommendations.recommend, CUTOFF),
     ],
 )
-def test_rows_after_the_cutoff_change_no_prediction(spark, awkward_extract, table, model, learns_from):
+def test_rows_after_the_cutoff_change_no_prediction(
+    spark, awkward_extract, table, model, learns_from
+):
     rows = spark.read.parquet(f"{awkward_extract}/{table}.parquet")
     past = rows.where(F.to_date("event_time") <= CUTOFF).repartition(3)
     assert tuples(model(past, learns_from)) == tuples(model(rows, learns_from)) != []
@@ -142,7 +145,8 @@ def test_recommendations_equal_scoring_every_product(spark, data_dir, awkward_ex
                     GROUP BY ALL) GROUP BY ALL""",
         ).fetchall()
     )
-    ages = f"SELECT customer_id, product_id, DATE '2024-03-17' - max(sale_date) {training} GROUP BY ALL"
+    ages = f"""SELECT customer_id, product_id, DATE '2024-03-17' - max(sale_date)
+               {training} GROUP BY ALL"""
     for customer, product, age in query(extract, ages).fetchall():
         owned[customer].add(product)
         popularity[product] += ceil(1000 * 0.5 ** (age / recommendations.POPULARITY_HALF_LIFE_DAYS))
@@ -166,10 +170,12 @@ def test_recommendations_equal_scoring_every_product(spark, data_dir, awkward_ex
 
 def test_segments_are_tight_and_their_distances_exact(spark, data_dir):
     extract = str(data_dir / "sf0.01")
-    statement = f"SELECT customer_id, category, count(*) AS n {PURCHASES} AND category <> '' GROUP BY ALL"
+    statement = f"""SELECT customer_id, category, count(*) AS n
+                    {PURCHASES} AND category <> '' GROUP BY ALL"""
     counts = query(extract, statement).df().pivot(index="customer_id", columns="category").fillna(0)
     shares = counts.div(counts.sum(axis=1), axis=0)
-    found = customers.customer_segments(spark, extract).toPandas().set_index("customer_id").sort_index()
+    found = customers.customer_segments(spark, extract).toPandas()
+    found = found.set_index("customer_id").sort_index()
     assert found.purchase_count.to_dict() == counts.sum(axis=1).to_dict()
 
     means = shares.groupby(found.segment).mean()
@@ -216,4 +222,5 @@ def test_a_products_own_label_has_no_say_in_its_prediction(spark):
 
 def test_an_unknown_name_gets_the_commonest_category_of_the_others(spark):
     assert predicted_categories(spark, [("tea", "Drinks"), ("soap", None)]) == [None, "Drinks"]
-    assert predicted_categories(spark, [("tea", "Drinks"), ("bun", "Bakery")]) == ["Bakery", "Drinks"]
+    two_kinds = [("tea", "Drinks"), ("bun", "Bakery")]
+    assert predicted_categories(spark, two_kinds) == ["Bakery", "Drinks"]

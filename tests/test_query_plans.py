@@ -37,7 +37,9 @@ def test_a_date_filter_reaches_the_files_of_an_extract(spark, awkward_extract, e
         (dashboard.sales_by_store, r"sale_date#\d+ >= 2024-02-01"),
     ],
 )
-def test_a_date_filter_prunes_the_partitions_of_a_table(spark, lake, explain, job, partition_filter):
+def test_a_date_filter_prunes_the_partitions_of_a_table(
+    spark, lake, explain, job, partition_filter
+):
     plan = explain(job(spark, LiveWorkspace(lake, as_of=date(2024, 3, 31))))
     assert re.search(rf"PartitionFilters: .*{partition_filter}", plan)
 

@@ -1,6 +1,8 @@
 """Parquet tables: what each write does, and that a write cut short at any point can be repeated."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -215,3 +217,17 @@ def test_readers_keep_the_last_release_until_the_next_is_complete(spark, lake, r
     releases.publish(lake, EVENTS, rows.where("n = 2"))
     assert shared() == [(TUESDAY, 2)]
     assert tuples(first.read()) == ROWS
+
+
+def test_writers_of_different_tables_can_share_a_session(spark, lake, rows):
+    monday = rows.where("n = 1")
+
+    def write(name, keeps_other_days):
+        table = lake.table(replace(EVENTS, name=name))
+        table.append(rows)
+        for _ in range(3):
+            (table.overwrite_days if keeps_other_days else table.overwrite)(monday)
+        return table.read().count()
+
+    with ThreadPoolExecutor() as pool:
+        assert list(pool.map(write, "abcd", [True, False, True, False])) == [4, 2, 4, 2]

@@ -70,7 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def session_settings(args: argparse.Namespace) -> dict[str, str]:
     settings = {}
-    if args.format == "iceberg":
+    if args.warehouse and args.format == "iceberg":
         settings |= catalog_settings(_catalog(args), args.warehouse, args.catalog_option)
     if args.metastore:
         settings["spark.sql.catalogImplementation"] = "hive"

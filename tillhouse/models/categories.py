@@ -27,7 +27,8 @@ def predict_categories(transactions: DataFrame) -> DataFrame:
     once per product without it, and makes a disagreement worth a look.
     """
     labels = usual_value(transactions, "category").withColumnRenamed("category", "known_category")
-    products = materialize(usual_value(transactions, "product_name").join(labels, "product_id", "left"))
+    names = usual_value(transactions, "product_name")
+    products = materialize(names.join(labels, "product_id", "left"))
     words = F.regexp_extract_all(canonical_name("product_name"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     mentions = products.withColumn("words", F.array_distinct(words)).select(
         "product_id", "known_category", F.explode("words").alias("word")

@@ -49,7 +49,8 @@ def lapse_scores(transactions: DataFrame, cutoff: date) -> DataFrame:
         return customers.select(*known, F.lit(0.5).alias("lapse_probability"))
     model = LogisticRegression(weightCol="count", regParam=1e-3).fit(examples)
     scored = model.transform(customers.withColumn("features", array_to_vector(_features(later))))
-    return scored.select(*known, vector_to_array(F.col("probability"))[1].alias("lapse_probability"))
+    probability = vector_to_array(F.col("probability"))[1]
+    return scored.select(*known, probability.alias("lapse_probability"))
 
 
 def with_outcome(scores: DataFrame, transactions: DataFrame, cutoff: date) -> DataFrame:

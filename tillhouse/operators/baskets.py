@@ -22,22 +22,23 @@ from tillhouse.sources.files import materialize
 LARGE_BASKET = 32
 
 
-def baskets(transactions: DataFrame) -> DataFrame:
-    """One row per basket with its sorted `products`, of which the range bounds the number."""
-    return (
+def stored_baskets(transactions: DataFrame) -> DataFrame:
+    """One row per `basket` with its `products`. The range bounds their number, not the rows."""
+    return materialize(
         purchases(transactions)
         .where(all_present("store_id", "product_id", "event_time"))
         .groupBy("customer_id", "store_id", F.to_date("event_time"))
-        .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
-        .select("products")
+        .agg(F.collect_set("product_id").alias("products"))
+        .select(F.monotonically_increasing_id().alias("basket"), "products")
     )
 
 
 def pair_affinity(transactions: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Pairs that share enough baskets, with their lift: how much more often than by chance."""
-    all_baskets = materialize(baskets(transactions))
+    all_baskets = stored_baskets(transactions)
     popular = materialize(_popular_products(all_baskets, min_baskets))
-    lift = F.col("pair_baskets") / F.col("baskets_a") * all_baskets.count() / F.col("baskets_b")
+    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
+    lift = F.col("pair_baskets") * float(all_baskets.count()) / by_chance
     return (
         _pairs(_without_rare_products(all_baskets, popular))
         .groupBy("product_a", "product_b")
@@ -60,7 +61,7 @@ def frequent_sets(
     of those make a candidate. Unlike MLlib's FP-growth this holds no tree in memory, and a
     basket with thousands of products can't overflow the stack.
     """
-    all_baskets = materialize(baskets(transactions))
+    all_baskets = stored_baskets(transactions)
     basket_total = all_baskets.count()
     needed = max(min_baskets, math.ceil(basket_total * min_support))
     popular = materialize(_popular_products(all_baskets, needed))
@@ -81,7 +82,7 @@ def frequent_sets(
         branches = (
             candidates.join(levels[-1], ["prefix", "product_b"], "left_semi")
             .groupBy("branch", "prefix")
-            .agg(F.sort_array(F.collect_list("product_b")).alias("products"))
+            .agg(F.collect_list("product_b").alias("products"))
             .where(F.size("products") > 1)
         )
 
@@ -95,7 +96,7 @@ def frequent_sets(
 
 def copurchase_rank(transactions: DataFrame, iterations: int = 10) -> DataFrame:
     """PageRank over products, linked by the number of baskets that they share."""
-    links = _pairs(materialize(baskets(transactions))).groupBy("product_a", "product_b").count()
+    links = _pairs(stored_baskets(transactions)).groupBy("product_a", "product_b").count()
     ranked = page_rank(links.toDF("node", "other", "weight"), iterations)
     return ranked.withColumnsRenamed({"node": "product_id", "neighbours": "linked_products"})
 
@@ -110,12 +111,12 @@ def _without_rare_products(all_baskets: DataFrame, popular: DataFrame) -> DataFr
     size = F.size("products")
     thinned = (
         all_baskets.where(size > LARGE_BASKET)
-        .select("_metadata.file_path", "_metadata.row_index", F.explode("products").alias("product"))
+        .select("basket", F.explode("products").alias("product"))
         .join(popular, "product", "left_semi")
-        .groupBy("file_path", "row_index")
-        .agg(F.sort_array(F.collect_list("product")).alias("products"))
+        .groupBy("basket")
+        .agg(F.collect_list("product").alias("products"))
     )
-    return all_baskets.where(size.between(2, LARGE_BASKET)).union(thinned.select("products"))
+    return all_baskets.where(size.between(2, LARGE_BASKET)).union(thinned)
 
 
 def _pairs(rows: DataFrame) -> DataFrame:

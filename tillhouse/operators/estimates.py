@@ -105,9 +105,8 @@ def sample_per_store(transactions: DataFrame, size: int = 50, seed: int = 0) ->
     winners = top_per_group(candidates, ["store_id"], ["arrival"], size, "place")
     stores = rows.groupBy(F.col("store_id").alias("store")).agg(F.count("*").alias("store_rows"))
     same_store = F.col("store_id").eqNullSafe(F.col("store"))
-    drawn = materialize(
-        winners.join(stores, same_store).select("store", "store_rows", F.col("fingerprint").alias("won"))
-    )
+    won = F.col("fingerprint").alias("won")
+    drawn = materialize(winners.join(stores, same_store).select("store", "store_rows", won))
     is_drawn = same_store & (F.col("fingerprint") == F.col("won"))
     weight = F.col("store_rows") / F.least("store_rows", F.lit(size))
     return (

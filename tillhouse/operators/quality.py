@@ -4,11 +4,11 @@ from collections.abc import Mapping
 from functools import reduce
 from itertools import chain
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents, line_cents, sum_cents
-from tillhouse.functions.text import all_present, has_text
+from tillhouse.functions.text import all_present, has_text, text_or_null
 from tillhouse.functions.times import HOUR_US, hours_between, micros_between, slot_start
 from tillhouse.operators.marts import sale_date
 from tillhouse.operators.messages import json_object, payload_text
@@ -24,9 +24,9 @@ _JSON_TYPES = {
 }
 
 
-def stack_topics(rows_by_topic: Mapping[str, DataFrame]) -> DataFrame:
+def stack_topics(by_topic: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of several topics as one table, with the `topic` in front."""
-    labelled = (rows.select(F.lit(name).alias("topic"), "*") for name, rows in rows_by_topic.items())
+    labelled = (rows.select(F.lit(name).alias("topic"), "*") for name, rows in by_topic.items())
     return reduce(DataFrame.unionByName, labelled)
 
 
@@ -58,7 +58,7 @@ def nightly_completeness(arrivals: DataFrame, run_hour: int = 1) -> DataFrame:
     day_start = F.date_trunc("day", "event_time")
     late = micros_between(day_start, "broker_time") >= (24 + run_hour) * HOUR_US
 
-    def sales_where(condition):
+    def sales_where(condition: Column) -> Column:
         total = sum_cents(F.when(condition, cents("total_amount")))
         return F.coalesce(total.cast("double"), F.lit(0.0))
 
@@ -86,11 +86,10 @@ def quality_report(transactions: DataFrame) -> DataFrame:
     """Per store and day: repeated rows, missing values and totals that don't add up."""
     adds_up = cents("total_amount") == line_cents("quantity", "unit_price")
     copies = F.col("count")
-    faults = {
-        "missing_product": ~has_text("product_id"),
-        "missing_number": adds_up.isNull(),
-        "wrong_total": ~adds_up,
-    }
+
+    def rows_where(fault: Column) -> Column:
+        return F.sum(F.when(fault, copies).otherwise(0))
+
     return (
         transactions.groupBy(*transactions.columns)
         .count()
@@ -98,8 +97,10 @@ def quality_report(transactions: DataFrame) -> DataFrame:
         .agg(
             F.sum(copies).alias("row_count"),
             F.sum(copies - 1).alias("repeated_rows"),
-            F.count_distinct(F.nullif("transaction_id", F.lit(""))).alias("distinct_ids"),
-            *(F.sum(F.when(fault, copies).otherwise(0)).alias(name) for name, fault in faults.items()),
+            F.count_distinct(text_or_null("transaction_id")).alias("distinct_ids"),
+            rows_where(~has_text("product_id")).alias("missing_product"),
+            rows_where(adds_up.isNull()).alias("missing_number"),
+            rows_where(~adds_up).alias("wrong_total"),
         )
     )
 

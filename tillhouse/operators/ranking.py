@@ -29,7 +29,9 @@ def with_running_totals(
     `order` must tell any two rows apart. Rows are split into ranges of that order and summed
     within each. Only one subtotal per range is collected, to tell each range where it starts.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
     sums = [F.sum(weight).alias(name) for name, weight in weights.items()]
     subtotals = {row["_range"]: row for row in ranged.groupBy("_range").agg(*sums).collect()}
     ranges = range(max(subtotals, default=0) + 1)

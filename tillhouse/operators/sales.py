@@ -79,10 +79,11 @@ def subtotals(transactions: DataFrame) -> DataFrame:
     measures = ("total_quantity", "total_sales", "transaction_count")
 
     def on_every_level(rows: DataFrame) -> DataFrame:
-        level = F.col("total_level")
-        return rows.withColumn("total_level", F.explode(F.lit(list(range(8))))).withColumns(
-            {name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in level_bits.items()}
-        )
+        rows = rows.withColumn("total_level", F.explode(F.lit(list(range(8)))))
+        for name, bit in level_bits.items():
+            is_shown = F.col("total_level").bitwiseAND(bit) == 0
+            rows = rows.withColumn(name, F.when(is_shown, F.col(name)))
+        return rows
 
     lines = transactions.withColumn("sale_month", F.trunc(F.to_date("event_time"), "month"))
     sums = lines.groupBy(*level_bits).agg(*sales_totals(), F.count("*").alias("transaction_count"))

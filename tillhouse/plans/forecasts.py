@@ -22,7 +22,9 @@ def smoothed_product_demand(spark: SparkSession, source: Source) -> DataFrame:
     return demand.croston_demand(work.read(TILL_TRANSACTIONS, period), period)
 
 
-def forecast_store_sales(spark: SparkSession, source: Source, *, backtest: bool = True) -> DataFrame:
+def forecast_store_sales(
+    spark: SparkSession, source: Source, *, backtest: bool = True
+) -> DataFrame:
     """Forecast each store's daily revenue for two weeks, from the ten weeks before."""
     work = open_workspace(spark, source)
     cutoff, future = _split(work, backtest, days=14)
@@ -52,7 +54,8 @@ def recommend_products(
     work = open_workspace(spark, source)
     cutoff, future = _split(work, backtest, days=14)
     history = work.read(POS_TRANSACTIONS, Period(last=cutoff))
-    stored = work.replace(schemas.RECOMMENDATIONS, recommendations.recommend(history, cutoff, picks))
+    picked = recommendations.recommend(history, cutoff, picks)
+    stored = work.replace(schemas.RECOMMENDATIONS, picked)
     return recommendations.with_outcome(stored, work.read(POS_TRANSACTIONS, future), future)
 
 

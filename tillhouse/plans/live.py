@@ -55,7 +55,9 @@ def stream_stock_mart_upsert(spark: SparkSession, source: Source) -> DataFrame:
     return mart.read()
 
 
-def stream_low_stock_alerts(spark: SparkSession, source: Source, *, low_level: int = 5) -> DataFrame:
+def stream_low_stock_alerts(
+    spark: SparkSession, source: Source, *, low_level: int = 5
+) -> DataFrame:
     """Raise one alert when a product's stock falls low, and no other until it has recovered."""
     work = open_workspace(spark, source)
     alerts = work.lake.table(schemas.LOW_STOCK_ALERTS)

@@ -5,25 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import schemas
 from tillhouse.functions.times import DaySet
 from tillhouse.operators import dashboard, marts
-from tillhouse.sources.tables import Batch
+from tillhouse.sources.tables import Batch, Table
 from tillhouse.streaming.totals import add_to_totals
-from tillhouse.workspace import Source, open_workspace
+from tillhouse.workspace import SALES_MARTS, Source, Workspace, open_workspace
 
 
 def build_daily_sales_mart(spark: SparkSession, source: Source) -> DataFrame:
     """Rebuild the daily mart of the older tills in full: units and sales per store and product."""
-    work = open_workspace(spark, source)
-    mart = work.lake.table(schemas.DAILY_TILL_SALES)
-    landed = work.lake.table(schemas.TILL_TRANSACTIONS).progress()
-    mart.overwrite(marts.daily_sales(work.read(schemas.TILL_TRANSACTIONS)), landed)
+    mart = _rebuild(open_workspace(spark, source), schemas.DAILY_TILL_SALES)
     return marts.money_as_double(mart.read())
 
 
 def build_wide_sales_mart(spark: SparkSession, source: Source) -> DataFrame:
     """Rebuild the daily mart of the newer tills in full, with product attributes and counts."""
-    work = open_workspace(spark, source)
-    summary = marts.wide_daily_sales(work.read(schemas.POS_TRANSACTIONS))
-    return work.replace(schemas.DAILY_SALES_SUMMARY, summary)
+    return _rebuild(open_workspace(spark, source), schemas.DAILY_SALES_SUMMARY).read()
 
 
 def audit_sales_mart(spark: SparkSession, source: Source) -> DataFrame:
@@ -47,8 +42,7 @@ def nightly_topic_to_report(spark: SparkSession, source: Source) -> DataFrame:
     """
     work = open_workspace(spark, source)
     work.ingest(schemas.TILL_TOPIC, once=True)
-    build_daily_sales_mart(spark, work)
-    return dashboard.revenue_by_store(work.lake.table(schemas.DAILY_TILL_SALES).read())
+    return dashboard.revenue_by_store(_rebuild(work, schemas.DAILY_TILL_SALES).read())
 
 
 def incremental_mart_refresh(spark: SparkSession, source: Source) -> DataFrame:
@@ -58,15 +52,14 @@ def incremental_mart_refresh(spark: SparkSession, source: Source) -> DataFrame:
     is returned with the days that this run `refreshed` marked.
     """
     work = open_workspace(spark, source)
-    mart = work.lake.table(schemas.DAILY_SALES_SUMMARY)
-    if mart.read().isEmpty():
-        build_wide_sales_mart(spark, work)
+    mart = _in_step_with_raw(work, schemas.DAILY_SALES_SUMMARY)
     refreshed = DaySet()
 
-    def refresh(new_rows: DataFrame, _: Batch) -> None:
+    def refresh(new_rows: DataFrame, batch: Batch) -> None:
         nonlocal refreshed
         days = DaySet.of(new_rows, "event_time")
-        mart.overwrite_days(marts.wide_daily_sales(work.read(schemas.POS_TRANSACTIONS, days)))
+        old_and_new = work.read(schemas.POS_TRANSACTIONS, days)
+        mart.overwrite_days(marts.wide_daily_sales(old_and_new), batch)
         refreshed |= days
 
     work.ingest(schemas.POS_TOPIC, then=refresh)
@@ -76,18 +69,30 @@ def incremental_mart_refresh(spark: SparkSession, source: Source) -> DataFrame:
 def stream_daily_mart_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """Land till messages and add each batch to the daily mart, to keep it current during the day.
 
-    This is `ingest_till_stream` with an upsert after every batch, and runs in its place. A mart
-    that lacks batches which the raw table holds is rebuilt first.
+    This is `ingest_till_stream` with an upsert after every batch, and runs in its place.
     """
     work = open_workspace(spark, source)
-    mart = work.lake.table(schemas.DAILY_TILL_SALES)
-    landed = work.lake.table(schemas.TILL_TRANSACTIONS).progress()
-    mart.recover()
-    if mart.progress() != landed or mart.read().isEmpty():
-        build_daily_sales_mart(spark, work)
+    mart = _in_step_with_raw(work, schemas.DAILY_TILL_SALES)
 
     def upsert(new_rows: DataFrame, batch: Batch) -> None:
         add_to_totals(mart, marts.daily_sales(new_rows), marts.TILL_MART_KEYS, batch)
 
     work.ingest(schemas.TILL_TOPIC, then=upsert)
     return marts.money_as_double(mart.read())
+
+
+def _rebuild(work: Workspace, spec: schemas.TableSpec) -> Table:
+    """Replace a sales mart, and note which of the ingest's batches it now includes."""
+    raw, summarize = SALES_MARTS[spec]
+    mart = work.lake.table(spec)
+    mart.overwrite(summarize(work.read(raw)), work.lake.table(raw).progress())
+    return mart
+
+
+def _in_step_with_raw(work: Workspace, spec: schemas.TableSpec) -> Table:
+    """A sales mart, rebuilt first if it is new or lacks batches that its raw table holds."""
+    raw, _ = SALES_MARTS[spec]
+    mart = work.lake.table(spec)
+    mart.recover()
+    is_behind = mart.progress() != work.lake.table(raw).progress() or mart.read().isEmpty()
+    return _rebuild(work, spec) if is_behind else mart

@@ -15,7 +15,7 @@ def build_product_catalog(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def product_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
-    """Tie together the codes of a product that was recoded or renamed, to keep its history whole."""
+    """Tie together the codes of a recoded or renamed product, to keep its history whole."""
     return products.identity_groups(open_workspace(spark, source).read(POS_TRANSACTIONS))
 
 
@@ -46,12 +46,16 @@ def price_elasticity(spark: SparkSession, source: Source) -> DataFrame:
     return demand.price_elasticity(work.read(POS_TRANSACTIONS, period), period)
 
 
-def product_pair_affinity(spark: SparkSession, source: Source, *, min_baskets: int = 3) -> DataFrame:
+def product_pair_affinity(
+    spark: SparkSession, source: Source, *, min_baskets: int = 3
+) -> DataFrame:
     """Pairs of products that are bought together, and how much more often than by chance."""
     return baskets.pair_affinity(open_workspace(spark, source).read(POS_TRANSACTIONS), min_baskets)
 
 
-def frequent_product_sets(spark: SparkSession, source: Source, *, min_baskets: int = 5) -> DataFrame:
+def frequent_product_sets(
+    spark: SparkSession, source: Source, *, min_baskets: int = 5
+) -> DataFrame:
     """All sets of products, of any size, found in at least one basket in two thousand."""
     return baskets.frequent_sets(open_workspace(spark, source).read(POS_TRANSACTIONS), min_baskets)
 

@@ -16,7 +16,9 @@ def message_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     return quality.schema_drift(quality.stack_topics(messages))
 
 
-def nightly_run_completeness(spark: SparkSession, source: Source, *, run_hour: int = 1) -> DataFrame:
+def nightly_run_completeness(
+    spark: SparkSession, source: Source, *, run_hour: int = 1
+) -> DataFrame:
     """How much of each store's day arrives too late for the nightly run, and restates it later."""
     messages = open_workspace(spark, source).messages(schemas.POS_TOPIC)
     return quality.nightly_completeness(decode(messages, schemas.WIDE, ["broker_time"]), run_hour)
@@ -40,7 +42,8 @@ def raw_quality_report(spark: SparkSession, source: Source) -> DataFrame:
 
 def store_feed_gaps(spark: SparkSession, source: Source, *, min_hours: int = 12) -> DataFrame:
     """Long silences in a store's transactions, which point to a closure or to lost data."""
-    return quality.feed_gaps(open_workspace(spark, source).read(schemas.POS_TRANSACTIONS), min_hours)
+    transactions = open_workspace(spark, source).read(schemas.POS_TRANSACTIONS)
+    return quality.feed_gaps(transactions, min_hours)
 
 
 def audit_sample_per_store(

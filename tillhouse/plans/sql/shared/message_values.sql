@@ -22,7 +22,8 @@ WITH typed AS (
     SELECT text,
            TRY_CAST(regexp_replace(text, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
            - coalesce(TRY_CAST(regexp_extract(text, '\+(\d\d:\d\d)$', 1) AS INTERVAL), '0s')
-           + coalesce(TRY_CAST(regexp_extract(text, '-(\d\d:\d\d)$', 1) AS INTERVAL), '0s') AS instant
+           + coalesce(TRY_CAST(regexp_extract(text, '-(\d\d:\d\d)$', 1) AS INTERVAL), '0s')
+               AS instant
     FROM (SELECT wide_time_text AS text FROM typed UNION SELECT time_text FROM typed)
     WHERE regexp_full_match(
         text, '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?'

@@ -24,6 +24,8 @@ def prepare_session(spark: SparkSession) -> None:
     """Apply the settings that the jobs count on to a session that was started elsewhere."""
     # Days are UTC days, so that a sale's date doesn't depend on the host that reads it.
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # The default timestamp encoding has no statistics by which scans could skip row groups.
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     # By default Spark lists a table with one task per day, which is slower than one per core.
     listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     if spark.conf.get(listing_tasks, None) is None:

@@ -54,8 +54,8 @@ class IcebergTable(Table):
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
         self._writer(rows, self.progress() if progress is None else progress).overwrite(F.lit(True))
 
-    def overwrite_days(self, rows: DataFrame) -> None:
-        self._writer(rows, self.progress()).overwritePartitions()
+    def overwrite_days(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        self._writer(rows, self._progress_after(batch)).overwritePartitions()
 
     def update(
         self,

@@ -12,7 +12,7 @@ from tillhouse.sources import files
 
 @dataclass(frozen=True)
 class Write:
-    """What is needed to repeat a write: an append, or an update if it has staged rows."""
+    """A write and the table's progress after it. An update can be repeated from its staged rows."""
 
     id: str
     progress: dict[str, int]

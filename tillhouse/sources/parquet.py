@@ -7,9 +7,10 @@ write half done. What a rerun needs is kept beside the table:
 * An update stages its result before it overwrites anything, so that it can be repeated from there.
 """
 
-import math
 import secrets
+from collections import defaultdict
 from collections.abc import Callable, Mapping
+from itertools import accumulate
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,10 @@ from tillhouse.sources.tables import TARGET_FILE_BYTES, Batch, Progress, Table
 
 PerDay = Mapping[int | None, int]
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+# Every day costs a file, so even a small write is worth sharing between tasks.
+_SHARE_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# Compaction goes through a table in steps of about this size, which bounds the space for staging.
+_COMPACTION_STEP_BYTES = 1 << 40
 
 
 class ParquetTable(Table):
@@ -78,9 +82,10 @@ class ParquetTable(Table):
         with self._journal.recording(write):
             self._insert(self._arrange(rows), overwrite="static")
 
-    def overwrite_days(self, rows: DataFrame) -> None:
+    def overwrite_days(self, rows: DataFrame, batch: Batch | None = None) -> None:
         self.recover()
-        self._insert(self._arrange(rows), overwrite="dynamic")
+        with self._journal.recording(Write(uuid4().hex, self._progress_after(batch))):
+            self._insert(self._arrange(rows), overwrite="dynamic")
 
     def update(
         self,
@@ -95,19 +100,15 @@ class ParquetTable(Table):
 
     def compact(self, file_bytes: int = TARGET_FILE_BYTES) -> None:
         self.recover()
-        wanted_files, expected_rows = {}, {}
-        for day in self.files_per_day().withColumn("day", day_number("day")).collect():
-            if day.files > (wanted := math.ceil(day.bytes / file_bytes)):
-                wanted_files[day.day], expected_rows[day.day] = wanted, day.rows
-        if not wanted_files:
-            return
-        scattered = DaySet(frozenset(wanted_files))
-        staged = self._stage(self.read(scattered))
-        for rows in (self._read_staged(staged.path), self.read(scattered)):
-            if self._rows_per_day(rows) != expected_rows:
-                staged.delete()
-                raise RuntimeError(f"Row counts of {self.name} changed; nothing was compacted.")
-        self._commit(staged, scattered, wanted_files=wanted_files)
+        days = self.files_per_day().withColumns(
+            {"day": day_number("day"), "wanted": F.ceil(F.col("bytes") / file_bytes)}
+        )
+        scattered = days.where(F.col("files") > F.col("wanted")).collect()
+        steps = defaultdict(list)
+        for day, bytes_so_far in zip(scattered, accumulate(day.bytes for day in scattered)):
+            steps[bytes_so_far // _COMPACTION_STEP_BYTES].append(day)
+        for step in steps.values():
+            self._compact_days({d.day: d.wanted for d in step}, {d.day: d.rows for d in step})
 
     def recover(self) -> None:
         write = self._journal.unfinished()
@@ -134,6 +135,16 @@ class ParquetTable(Table):
             )
         )
 
+    def _compact_days(self, wanted_files: PerDay, expected_rows: PerDay) -> None:
+        """Give up the old files only if both they and their copy hold the rows counted before."""
+        days = DaySet(frozenset(wanted_files))
+        staged = self._stage(self.read(days))
+        for rows in (self._read_staged(staged.path), self.read(days)):
+            if self._rows_per_day(rows) != expected_rows:
+                staged.delete()
+                raise RuntimeError(f"Row counts of {self.name} changed; its old files were kept.")
+        self._commit(staged, days, wanted_files=wanted_files)
+
     def _unfinished(self, allowed_id: str | None = None) -> Write | None:
         """The unfinished write with this id. Building on any other would lose or double rows."""
         write = self._journal.unfinished()
@@ -192,8 +203,8 @@ class ParquetTable(Table):
         text = self.spark.sql("SELECT string(date_from_unix_date(?))", args=[day]).first()[0]
         partition = f"PARTITION ({self.day_filter_column} = {repr(text) if text else 'NULL'})"
         others = ", ".join("NULL" for name in self.spec.columns if name != self.day_filter_column)
-        with scoped_settings(self.spark, {_OVERWRITE_MODE: "static"}):
-            self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {others} LIMIT 0")
+        target = f"{self.name} WITH ('partitionOverwriteMode' = 'static') {partition}"
+        self.spark.sql(f"INSERT OVERWRITE {target} SELECT {others} LIMIT 0")
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
 
     def _arrange(self, rows: DataFrame, wanted_files: PerDay | None = None) -> DataFrame:
@@ -216,19 +227,21 @@ class ParquetTable(Table):
     def _insert(
         self, arranged: DataFrame, overwrite: str | None = None, file_prefix: str = "part"
     ) -> None:
-        settings = {
-            _OVERWRITE_MODE: overwrite or "static",
-            # The default timestamp encoding has no statistics for scans to skip row groups by.
-            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        """Append, or overwrite the whole table ("static") or the rows' own days ("dynamic").
+
+        Options go with the statement and not the session, which other streams may be using.
+        """
+        options = {
+            "partitionOverwriteMode": overwrite or "static",
             "mapreduce.output.basename": file_prefix,
             # Under the same number, this write would also commit what a killed one left behind.
-            "mapreduce.job.application.attempt.id": str(secrets.randbits(31)),
+            "mapreduce.job.application.attempt.id": secrets.randbits(31),
         }
-        if self.day_filter_column:
-            # Every day costs a file, so even a small write is worth sharing between tasks.
-            settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1k"
-        with scoped_settings(arranged.sparkSession, settings):
-            arranged.write.insertInto(self.name, overwrite=overwrite is not None)
+        listed = ", ".join(f"'{key}' = '{value}'" for key, value in options.items())
+        target = f"{'OVERWRITE' if overwrite else 'INTO'} {self.name} WITH ({listed})"
+        spark = arranged.sparkSession
+        with scoped_settings(spark, _SHARE_SMALL_WRITES if self.day_filter_column else {}):
+            spark.sql(f"INSERT {target} SELECT * FROM {{rows}}", rows=arranged)
 
     def _register_partitions(self) -> None:
         if self.day_filter_column:

@@ -45,7 +45,7 @@ class Table(ABC):
         """Replace all rows. `progress` names the micro-batches that the new rows include."""
 
     @abstractmethod
-    def overwrite_days(self, rows: DataFrame) -> None:
+    def overwrite_days(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace the days that the rows fall on. The rows must come from other tables."""
 
     @abstractmethod

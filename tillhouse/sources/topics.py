@@ -38,21 +38,24 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream(self, spark: SparkSession, skip_backlog: bool = False) -> DataFrame:
-        options = self._read_options("latest" if skip_backlog else "earliest")
+        options = self._read_options(spark, "latest" if skip_backlog else "earliest")
         return from_kafka_records(spark.readStream.load(format="kafka", **options))
 
     def replay(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.read.load(format="kafka", **self._read_options("earliest")))
+        options = self._read_options(spark, "earliest")
+        return from_kafka_records(spark.read.load(format="kafka", **options))
 
     def publish(self, payloads: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         payloads.select(F.col("payload").alias("value")).write.save(format="kafka", **options)
 
-    def _read_options(self, start: str) -> dict[str, str]:
+    def _read_options(self, spark: SparkSession, start: str) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": start,
+            # Let all cores share the parsing, however few partitions the topic has.
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
             **self.options,
         }
 

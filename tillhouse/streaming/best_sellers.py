@@ -30,7 +30,9 @@ def count_products(
     return start_stream(sales.select("product_id", F.lit(1).alias("messages")), merge, settings)
 
 
-def best_sellers(summary: DataFrame, min_share: float = 0.005, counters: int = COUNTERS) -> DataFrame:
+def best_sellers(
+    summary: DataFrame, min_share: float = 0.005, counters: int = COUNTERS
+) -> DataFrame:
     """Every product with at least this share of all messages, and perhaps some just short of it."""
     total = summary.agg(F.sum("messages")).first()[0] or 0
     could_qualify = F.col("messages") >= total * (min_share - 1 / counters)
@@ -50,4 +52,5 @@ def _shrink(counts: DataFrame, counters: int) -> DataFrame:
     cut = F.lit(first_left_out.messages if first_left_out else 0)
     kept = products.where(messages > cut).withColumn("messages", messages - cut)
     taken_off = F.when(F.isnull("product_id"), messages).otherwise(F.least(messages, cut))
-    return kept.unionByName(counts.agg(F.sum(taken_off).alias("messages")), allowMissingColumns=True)
+    remainder = counts.agg(F.sum(taken_off).alias("messages"))
+    return kept.unionByName(remainder, allowMissingColumns=True)

@@ -28,10 +28,12 @@ def land(
         if then:
             then(rows, batch)
 
-    return start_stream(decode(messages, shape), append, settings)
+    return start_stream(decode(messages, shape), append, settings, cache=then is not None)
 
 
-def land_without_copies(messages: DataFrame, settings: StreamSettings, table: Table) -> StreamingQuery:
+def land_without_copies(
+    messages: DataFrame, settings: StreamSettings, table: Table
+) -> StreamingQuery:
     """Append wide transactions, leaving out exact copies of any that came before.
 
     Copies share their event time, so only the batch's own days are searched, and the table is all
@@ -41,7 +43,8 @@ def land_without_copies(messages: DataFrame, settings: StreamSettings, table: Ta
     def append_new(rows: DataFrame, batch: Batch) -> None:
         identified = rows.where(has_text("transaction_id")).distinct()
         ids = rows.where(has_text("transaction_id")).select("transaction_id").distinct()
-        suspects = table.read(DaySet.of(rows, "event_time")).join(ids, "transaction_id", "left_semi")
+        stored = table.read(DaySet.of(rows, "event_time"))
+        suspects = stored.join(ids, "transaction_id", "left_semi")
         anonymous = rows.where(~has_text("transaction_id"))
         table.append(identified.subtract(suspects).unionByName(anonymous), batch)
 

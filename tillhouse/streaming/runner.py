@@ -29,12 +29,18 @@ class StreamSettings:
     skip_backlog: bool = False
 
 
-def start_stream(rows: DataFrame, handle: BatchHandler, settings: StreamSettings) -> StreamingQuery:
-    """Hand each micro-batch to `handle`. After a failure the last batch is handed over again."""
+def start_stream(
+    rows: DataFrame, handle: BatchHandler, settings: StreamSettings, cache: bool = True
+) -> StreamingQuery:
+    """Hand each micro-batch to `handle`. After a failure the last batch is handed over again.
+
+    With `cache`, a handler that reads its batch several times parses the messages only once.
+    """
     stream_id = _enrol(rows, settings)
 
     def handle_batch(batch_rows: DataFrame, number: int) -> None:
-        batch_rows.persist()
+        if cache:
+            batch_rows.persist()
         try:
             handle(batch_rows, Batch(stream_id, number))
         finally:

@@ -20,7 +20,9 @@ MATCH_WITHIN_US = 10 * MINUTE_US
 _BEFORE_ANY_OFFSET = -(2**63)
 
 
-def keep_current_stock(messages: DataFrame, settings: StreamSettings, mart: Table) -> StreamingQuery:
+def keep_current_stock(
+    messages: DataFrame, settings: StreamSettings, mart: Table
+) -> StreamingQuery:
     """Merge readings into the stock mart by event time, so a late one overwrites no newer one."""
 
     def merge(readings: DataFrame, batch: Batch) -> None:

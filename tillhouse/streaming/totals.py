@@ -23,7 +23,9 @@ def add_to_totals(table: Table, increments: DataFrame, keys: Sequence[str], batc
     table.update(lambda old: old.unionByName(increments).groupBy(*keys).agg(*sums), days, batch)
 
 
-def keep_minute_sales(messages: DataFrame, settings: StreamSettings, table: Table) -> StreamingQuery:
+def keep_minute_sales(
+    messages: DataFrame, settings: StreamSettings, table: Table
+) -> StreamingQuery:
     """Keep transactions, units and sales per store and minute of event time."""
     keys = ("store_id", "window_start")
 
@@ -40,7 +42,9 @@ def keep_minute_sales(messages: DataFrame, settings: StreamSettings, table: Tabl
     return start_stream(sales, add, settings)
 
 
-def keep_window_units(messages: DataFrame, settings: StreamSettings, table: Table) -> StreamingQuery:
+def keep_window_units(
+    messages: DataFrame, settings: StreamSettings, table: Table
+) -> StreamingQuery:
     """Keep each product's units in windows of an hour that start every quarter hour."""
     keys = ("window_start", "product_id")
 

@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from functools import cached_property, partial
+from itertools import pairwise, zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +27,14 @@ from tillhouse.streaming.runner import DEFAULT_INTERVAL, BatchHandler, StreamSet
 
 REPORT_DAYS = 12 * 7
 DEFAULT_EXTRACT_DATE = date(2024, 3, 31)
+# A wave is one micro-batch, and so is kept to about this size.
+WAVE_MESSAGES = 1_000_000_000
 
 StartStream = Callable[..., StreamingQuery]
 """Starts a stream, given one DataFrame of messages per topic and then the `StreamSettings`."""
 
-_MART_DEFINITIONS = {
+# Each daily sales mart with the raw table that it sums and the function that does so.
+SALES_MARTS = {
     schemas.DAILY_TILL_SALES: (schemas.TILL_TRANSACTIONS, daily_sales),
     schemas.DAILY_SALES_SUMMARY: (schemas.POS_TRANSACTIONS, wide_daily_sales),
 }
@@ -132,18 +136,15 @@ class ExtractWorkspace(Workspace):
     """A folder with one `<name>.parquet` per raw table and topic, taken at the end of `as_of`.
 
     The folder is never written to. It serves one job, whose tables go to scratch storage.
-    A stream gets its messages in `waves`, in order of delivery, and is stopped and restarted
+    A stream gets its messages in waves, in order of delivery, and is stopped and restarted
     between them, so a trial run also proves that it resumes correctly.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, as_of: date | None = None, waves: int = 2
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, as_of: date | None = None) -> None:
         prepare_session(spark)
         self.as_of = as_of or DEFAULT_EXTRACT_DATE
         self._spark = spark
         self._folder = folder
-        self._waves = waves
         self._landed: dict[TableSpec, Table] = {}
 
     @cached_property
@@ -151,8 +152,8 @@ class ExtractWorkspace(Workspace):
         return Lakehouse.scratch(self._spark)
 
     def read(self, spec: TableSpec, days: Days = ALL_DAYS) -> DataFrame:
-        if spec in _MART_DEFINITIONS:
-            raw, summarize = _MART_DEFINITIONS[spec]
+        if spec in SALES_MARTS:
+            raw, summarize = SALES_MARTS[spec]
             return summarize(self.read(raw, days))
         rows = self._load(spec.name, spec.columns).where(days.covers(spec.day_column))
         return rows.unionByName(self._landed[spec].read(days)) if spec in self._landed else rows
@@ -168,9 +169,10 @@ class ExtractWorkspace(Workspace):
     ) -> None:
         settings = StreamSettings(self.lake.checkpoint_path(stream), interval=None)
         feeds = [self.topic(f"{stream}/{name}") for name in topics]
-        for wave in zip(*map(self._cut_into_waves, topics)):
+        for wave in zip_longest(*map(self._cut_into_waves, topics)):
             for feed, messages in zip(feeds, wave):
-                feed.deliver(messages)
+                if messages is not None:
+                    feed.deliver(messages)
             start(*(feed.stream(self._spark) for feed in feeds), settings).awaitTermination()
 
     def loaded_table(self, spec: TableSpec) -> Table:
@@ -189,14 +191,15 @@ class ExtractWorkspace(Workspace):
         return f"{self._folder}/{name}.parquet"
 
     def _cut_into_waves(self, topic: str) -> list[DataFrame]:
-        """Cut a topic's messages into equal ranges of offsets."""
+        """Cut a topic's messages into two or more equal ranges of offsets."""
         messages, offset = self.messages(topic), F.col("msg_offset")
-        offsets = self._load(topic, schemas.MESSAGE_COLUMNS)
-        first, last = offsets.agg(F.min(offset), F.max(offset)).first()
-        if first is None:
-            return [messages] * self._waves
-        starts = [first + (last - first + 1) * n // self._waves for n in range(self._waves + 1)]
-        return [messages.where(offset.between(a, b - 1)) for a, b in zip(starts, starts[1:])]
+        stored = self._load(topic, schemas.MESSAGE_COLUMNS)
+        first, last, count = stored.agg(F.min(offset), F.max(offset), F.count("*")).first()
+        if count == 0:
+            return [messages]
+        waves = 2 + count // WAVE_MESSAGES
+        starts = (first + (last - first + 1) * wave // waves for wave in range(waves + 1))
+        return [messages.where(offset.between(start, end - 1)) for start, end in pairwise(starts)]
 
 
 Source = Workspace | str
