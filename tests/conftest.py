@@ -23,7 +23,9 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("default-warehouse")),
+            # On inputs this small, listing files and compiling code would take most of the time.
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+            "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

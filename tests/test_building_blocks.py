@@ -86,7 +86,8 @@ def shopping(spark):
     rng = random.Random(6)
     products = [f"P{n}" for n in range(3000)]
     contents = [rng.sample(products[:9], rng.randint(1, 6)) for _ in range(150)]
-    contents += [rng.sample(products[:400], size) for size in (33, 64, 65, 140)] + [products]
+    contents += [rng.sample(products[:400], size) for size in (33, 64, 65, 140)]
+    contents += [products[-baskets.LARGE_BASKET :], products[-baskets.LARGE_BASKET - 1 :], products]
     sale = {"store_id": "1", "event_time": at("2024-03-01"), "quantity": 1}
     lines = [
         sale | {"customer_id": f"C{number}", "product_id": product}

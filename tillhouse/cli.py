@@ -69,8 +69,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def session_settings(args: argparse.Namespace) -> dict[str, str]:
+    if args.extract:
+        # A trial run must leave no names behind in the cluster's metastore.
+        return {"spark.sql.catalogImplementation": "in-memory"} | args.conf
     settings = {}
-    if args.warehouse and args.format == "iceberg":
+    if args.format == "iceberg":
         settings |= catalog_settings(_catalog(args), args.warehouse, args.catalog_option)
     if args.metastore:
         settings["spark.sql.catalogImplementation"] = "hive"

@@ -19,7 +19,8 @@ from tillhouse.operators.graphs import page_rank
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.files import materialize
 
-LARGE_BASKET = 32
+# A basket with more products than this is thinned out and tiled.
+LARGE_BASKET = 128
 
 
 def stored_baskets(transactions: DataFrame) -> DataFrame:

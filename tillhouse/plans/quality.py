@@ -82,5 +82,8 @@ def compact_table(
     spark: SparkSession, source: Source, *, table: str = "raw.pos_transactions", file_mb: int = 128
 ) -> DataFrame:
     """Merge the small files that a stream leaves in a day-partitioned table. No row changes."""
-    stored = open_workspace(spark, source).loaded_table(schemas.table_named(table))
+    by_day = [name for name, spec in schemas.TABLES.items() if spec.day_column]
+    if table not in by_day:
+        raise ValueError(f"{table!r} is none of the day-partitioned tables: {', '.join(by_day)}")
+    stored = open_workspace(spark, source).loaded_table(schemas.TABLES[table])
     return maintenance.compact_and_report(stored, file_bytes=file_mb * 1024 * 1024)

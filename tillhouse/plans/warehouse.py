@@ -1,5 +1,6 @@
 """Setting up the warehouse and opening it to SQL."""
 
+import re
 from collections.abc import Mapping
 from datetime import date
 from functools import reduce
@@ -16,12 +17,6 @@ from tillhouse.sources.tables import Table
 from tillhouse.workspace import Source, open_workspace
 
 CORE_TABLES = (schemas.POS_TRANSACTIONS, schemas.DAILY_SALES_SUMMARY)
-QUERYABLE_TABLES = (
-    *CORE_TABLES,
-    schemas.TILL_TRANSACTIONS,
-    schemas.INVENTORY_UPDATES,
-    schemas.DAILY_TILL_SALES,
-)
 
 PAYMENT_MIX_SQL = """
 WITH methods AS (
@@ -116,14 +111,14 @@ def adhoc_sql(
     start: date | None = None,
     end: date | None = None,
 ) -> DataFrame:
-    """Run any SQL over the raw tables and sales marts, with `:name` parameters.
+    """Run any SQL over the tables by name, with `:name` parameters.
 
     Each table that the text names becomes a view, such as `pos_transactions`. With `start` or
     `end` the views hold only those days, and other partitions are not even listed.
     """
     work = open_workspace(spark, source)
-    for spec in QUERYABLE_TABLES:
-        if spec.name in text.lower():
+    for spec in work.readable_tables:
+        if re.search(rf"\b{spec.name}\b", text, re.IGNORECASE):
             work.read(spec, Period(start, end)).createOrReplaceTempView(spec.name)
     return spark.sql(text, args=dict(param or {}))
 

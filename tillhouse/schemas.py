@@ -315,10 +315,5 @@ LOAD_CHECK = TableSpec(
     "retail", "load_check", {"id": "bigint", "name": "string", "ts": "timestamp"}
 )
 
-
-def table_named(qualified_name: str) -> TableSpec:
-    """The spec of one of the tables above, such as "raw.pos_transactions"."""
-    specs = {s.qualified_name: s for s in globals().values() if isinstance(s, TableSpec)}
-    if qualified_name not in specs:
-        raise ValueError(f"No table is named {qualified_name!r}. There are: {', '.join(specs)}")
-    return specs[qualified_name]
+# All of the above by name, such as "raw.pos_transactions".
+TABLES = {spec.qualified_name: spec for spec in [*globals().values()] if type(spec) is TableSpec}

@@ -82,7 +82,7 @@ class Table(ABC):
         return self.spec.day_column
 
     def read(self, days: Days = ALL_DAYS) -> DataFrame:
-        """The table's current rows on these days."""
+        """The table's current rows on these days, or all if it isn't partitioned by day."""
         return self._scan(days).select(*self.spec.columns)
 
     def holds(self, batch: Batch | None) -> bool:
@@ -114,7 +114,7 @@ class Table(ABC):
         # Streams and other applications write too, so a cached file listing may be stale.
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
-        return rows if days == ALL_DAYS else rows.where(days.covers(self.day_filter_column))
+        return rows.where(days.covers(self.day_filter_column)) if self.day_filter_column else rows
 
     def _progress_after(self, batch: Batch | None) -> dict[str, int]:
         return {**self.progress(), **({batch.stream_id: batch.number} if batch else {})}

@@ -69,10 +69,10 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Stored messages. Parsing costs far more than a shuffle, so few files go to all cores."""
+    """Stored messages. Parsing costs far more than a shuffle, so a small scan is dealt out."""
     messages = spark.read.schema(as_ddl(MESSAGE_COLUMNS)).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    is_narrow = len(messages.inputFiles()) < cores
+    is_narrow = messages.rdd.getNumPartitions() <= cores
     return messages.repartition(cores, "msg_offset") if is_narrow else messages
 
 

@@ -45,6 +45,7 @@ class Workspace(ABC):
 
     lake: Lakehouse
     as_of: date
+    readable_tables: tuple[TableSpec, ...] = tuple(schemas.TABLES.values())
 
     @property
     def report_period(self) -> Period:
@@ -53,7 +54,7 @@ class Workspace(ABC):
 
     @abstractmethod
     def read(self, spec: TableSpec, days: Days = ALL_DAYS) -> DataFrame:
-        """The rows of a raw table or a daily sales mart on these days."""
+        """The rows of one of the `readable_tables` on these days."""
 
     @abstractmethod
     def messages(self, topic: str) -> DataFrame:
@@ -135,11 +136,13 @@ class LiveWorkspace(Workspace):
 class ExtractWorkspace(Workspace):
     """A folder with one `<name>.parquet` per raw table and topic, taken at the end of `as_of`.
 
-    The folder is never written to. It serves one job, whose tables go to scratch storage.
-    A stream gets its messages in waves, in order of delivery, and is stopped and restarted
-    between them, so a trial run also proves that it resumes correctly.
+    The folder is never written to. It serves one job, whose tables go to scratch storage, and the
+    sales marts that the job reads are summed on the fly. A stream gets its messages in waves, in
+    order of delivery, and is restarted between them, which also proves that it resumes correctly.
     """
 
+    readable_tables = (*schemas.RAW_TABLES.values(), *SALES_MARTS)
+
     def __init__(self, spark: SparkSession, folder: str, as_of: date | None = None) -> None:
         prepare_session(spark)
         self.as_of = as_of or DEFAULT_EXTRACT_DATE
