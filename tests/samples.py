@@ -96,6 +96,7 @@ _TIMES_OF_DAY = [
     *(timedelta(minutes=minutes, microseconds=1) for minutes in (0, 10, 30, 720)),
     timedelta(days=1, microseconds=-1),
 ]
+_STUCK_CLOCKS = [at("1500-06-01"), at("1969-12-31T23:59:59.5"), at("2031-07-19"), at("9999-01-01")]
 _AMOUNTS = [0.0, 0.1 + 0.2, 1.005, 2.675, -2.675, 0.125, 19.99, 4e10, 1e16, -1e18, float("nan")]
 _NAMES = ["tea", "Tea ", "TEA\u00a0 bags", "caf\u00e9", "cafe\u0301", "\uff5e", "\U0001f37f", ""]
 _DAMAGED = [None, b"", b"{}", b"null", b"[{}]", b'{"store_id": 4100', b"\x80\xff", b"lane ok"]
@@ -105,7 +106,7 @@ def _awkward_row(rng: random.Random, store_type: str) -> dict:
     def pick(usual: Sequence, odd: Sequence = ()):
         return rng.choice([*odd, None] if rng.random() < 0.12 else usual)
 
-    time = pick([rng.choice(_DAYS) + rng.choice(_TIMES_OF_DAY)], [at("2031-07-19"), None])
+    time = pick([rng.choice(_DAYS) + rng.choice(_TIMES_OF_DAY)], [*_STUCK_CLOCKS, None, None])
     quantity = pick([1, 1, 2, 3, -1], [0, 1000, 1001, 2**31 - 1, -(2**31)])
     price = pick([1.5, 2.0, 2.25], _AMOUNTS)
     stores = [4100, 4100, 10001, 7]

@@ -6,9 +6,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import DaySet
 from tillhouse.operators.messages import decode
+from tillhouse.operators.timeline import as_of_join
 from tillhouse.plans import customers, dashboard, products, quality, sales, stock
-from tillhouse.schemas import POS_TOPIC, WIDE
+from tillhouse.schemas import POS_TOPIC, POS_TRANSACTIONS, WIDE
+from tillhouse.session import scoped_settings
 from tillhouse.workspace import ExtractWorkspace, LiveWorkspace
 
 
@@ -44,6 +47,31 @@ def test_a_date_filter_prunes_the_partitions_of_a_table(
     assert re.search(rf"PartitionFilters: .*{partition_filter}", plan)
 
 
+def test_a_set_of_days_reaches_the_scan_as_time_ranges(spark, awkward_extract, explain):
+    days = DaySet(frozenset({None, 1, 2, 9}))
+    plan = explain(ExtractWorkspace(spark, awkward_extract).read(POS_TRANSACTIONS, days))
+    (pushed,) = re.findall(r"PushedFilters: .*", plan)
+    assert re.findall(r"1970-01-(\d\d)", pushed) == ["02", "04", "10", "11"]
+    assert "IsNull(event_time)" in pushed
+
+
+def test_an_as_of_join_splits_rows_that_share_one_key_and_instant(spark, hot_keys, explain):
+    stuck = F.when(F.col("id") % 100 == 0, F.col("id")).otherwise(0)
+    rows = spark.range(0, 100_000, 1, 8).select(
+        F.lit("hot").alias("key"), F.timestamp_seconds(stuck).alias("event_time"), "id"
+    )
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with scoped_settings(spark, as_if_large):
+        joined = as_of_join(rows, rows.where("id % 1000 = 0"), ["key"], "fact")
+        assert joined.toArrow().num_rows == 100_000
+    assert "SortMergeJoin(skew=true)" in explain(joined)
+
+
 def test_a_report_reads_only_its_columns(spark, awkward_extract, explain):
     plan = explain(quality.store_feed_gaps(spark, awkward_extract))
     assert "ReadSchema: struct<store_id:string,event_time:timestamp>" in plan

@@ -13,6 +13,7 @@ from tests.failures import Outage, fail_on_insert
 from tests.samples import at, frame, tuples
 from tillhouse.functions.times import DaySet, Period
 from tillhouse.schemas import TableSpec
+from tillhouse.session import scoped_settings
 from tillhouse.sources import files, releases
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.parquet import ParquetTable
@@ -170,6 +171,16 @@ def test_days_outside_pythons_calendar_can_be_updated(spark, lake):
     assert tuples(table.read(), "n") == [(2,)]
 
 
+def test_a_large_day_is_written_by_several_tasks_and_a_small_one_by_one(spark, lake):
+    table = lake.table(EVENTS)
+    time = F.when(F.col("id") % 1000 == 0, TUESDAY).otherwise(MONDAY)
+    rows = spark.range(0, 50_000, 1, 8).select(time.alias("event_time"), F.hash("id").alias("n"))
+    with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        table.append(rows)
+    (_, monday_files), (_, tuesday_files) = tuples(table.files_per_day(), "day", "files")
+    assert monday_files > 1 and tuesday_files == 1
+
+
 def test_compaction_leaves_one_file_a_day_and_the_same_rows(table, rows):
     table.append(rows)
     before = tuples(table.read())
