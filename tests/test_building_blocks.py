@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import timedelta
 from itertools import accumulate, combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,3 +119,21 @@ def test_frequent_sets_equal_an_exhaustive_search(shopping):
     expected = sorted(search([], contents))
     assert max(len(members) for members, _ in expected) >= 5
     assert tuples(baskets.frequent_sets(transactions), "product_ids", "basket_count") == expected
+
+
+def test_ranks_through_large_baskets_equal_those_over_all_their_pairs(shopping):
+    contents, transactions = shopping
+    # Without the basket of everything, some products are in no large basket and some in several.
+    contents = contents[:-1]
+    transactions = transactions.where(F.col("customer_id") != f"C{len(contents)}")
+    products = sorted(set().union(*contents))
+    holds = np.array([[product in basket for product in products] for basket in contents], float)
+    weights = holds.T @ holds
+    np.fill_diagonal(weights, 0)
+    scores = np.full(len(products), 1 / len(products))
+    for _ in range(10):
+        scores = 0.15 / len(products) + 0.85 * weights @ (scores / weights.sum(axis=1))
+
+    names, neighbours, found = zip(*tuples(baskets.copurchase_rank(transactions)))
+    assert (list(names), list(neighbours)) == (products, list((weights > 0).sum(axis=1)))
+    assert found == pytest.approx(scores, rel=1e-9)

@@ -53,6 +53,12 @@ def test_the_store_forecast_covers_every_store_and_day(spark, awkward_extract):
     assert all(0 <= row.predicted_revenue < float("inf") for row in rows.collect())
 
 
+def test_without_a_backtest_the_coming_days_are_forecast(spark, awkward_extract):
+    rows = forecasts.forecast_store_sales(spark, awkward_extract, backtest=False)
+    days = rows.agg(F.min("sale_date"), F.max("sale_date")).first()
+    assert days == (date(2024, 4, 1), date(2024, 4, 14))
+
+
 def test_the_demand_forecast_beats_last_week(spark, extract):
     rows = forecasts.forecast_product_demand(spark, extract)
     model, baseline = errors(rows, "actual_units", "predicted_units", "last_week_units")

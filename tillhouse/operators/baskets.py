@@ -1,9 +1,10 @@
 """Which products are bought together.
 
-A basket is the set of products that one customer bought in one store on one day. Exact counts
-need every pair in a basket, so the work is kept in check in three ways, none of which changes
-the result. Products too rare to qualify leave the baskets first. A large basket is cut into
-tiles that different tasks count. And pairs are summed where they arise, before any shuffle.
+A basket is the set of products that one customer bought in one store on one day. The pairs in an
+ordinary basket are few, and are summed in the task where they arise. But a card that a whole store
+shares can make a basket as large as the range, so large baskets are treated apart, in ways that
+don't change the result: they lose the products that are too rare to qualify, they are looked up
+rather than expanded where that is possible, and otherwise they are cut into tiles for many tasks.
 """
 
 import math
@@ -14,14 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import all_present
+from tillhouse.operators.centrality import page_rank
 from tillhouse.operators.customers import purchases
-from tillhouse.operators.graphs import page_rank
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.files import materialize
 
-# A basket with more products than this is thinned out and tiled.
 LARGE_BASKET = 128
 
+_BITS_IN_BIGINT = 63
+
 
 def stored_baskets(transactions: DataFrame) -> DataFrame:
     """One row per `basket` with its `products`. The range bounds their number, not the rows."""
@@ -35,20 +37,33 @@ def stored_baskets(transactions: DataFrame) -> DataFrame:
 
 
 def pair_affinity(transactions: DataFrame, min_baskets: int = 3) -> DataFrame:
-    """Pairs that share enough baskets, with their lift: how much more often than by chance."""
+    """Pairs that share enough baskets, with their lift: how much more often than by chance.
+
+    The largest `min_baskets - 1` baskets can't qualify a pair by themselves. They are therefore
+    not expanded, and only add to the pairs found elsewhere, through one bit each per product.
+    """
     all_baskets = stored_baskets(transactions)
-    popular = materialize(_popular_products(all_baskets, min_baskets))
+    large = all_baskets.where(_is_large()).orderBy(F.size("products").desc()).select("basket")
+    giants = [row.basket for row in large.take(min(min_baskets - 1, _BITS_IN_BIGINT))]
+    giant_bit = F.lit(0)
+    for number, basket in enumerate(giants):
+        giant_bit = F.when(F.col("basket") == basket, 1 << number).otherwise(giant_bit)
+    popular = _popular_products(all_baskets, min_baskets, F.bit_or(giant_bit).alias("giants"))
+
+    others = all_baskets.where(~F.col("basket").isin(giants))
+    shared_giants = F.bit_count(F.col("giants_a").bitwiseAND(F.col("giants_b")))
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
-    lift = F.col("pair_baskets") * float(all_baskets.count()) / by_chance
     return (
-        _pairs(_without_rare_products(all_baskets, popular))
+        _pairs(_without_rare_products(others, popular))
         .groupBy("product_a", "product_b")
-        .agg(F.count("*").alias("pair_baskets"))
+        .count()
+        .where(F.col("count") >= min_baskets - len(giants))
+        .join(popular.toDF("product_a", "baskets_a", "giants_a"), "product_a")
+        .join(popular.toDF("product_b", "baskets_b", "giants_b"), "product_b")
+        .withColumn("pair_baskets", F.col("count") + shared_giants)
         .where(F.col("pair_baskets") >= min_baskets)
-        .join(popular.toDF("product_a", "baskets_a"), "product_a")
-        .join(popular.toDF("product_b", "baskets_b"), "product_b")
         .select("product_a", "product_b", "pair_baskets", "baskets_a", "baskets_b")
-        .withColumn("lift", lift)
+        .withColumn("lift", F.col("pair_baskets") * float(all_baskets.count()) / by_chance)
     )
 
 
@@ -65,7 +80,7 @@ def frequent_sets(
     all_baskets = stored_baskets(transactions)
     basket_total = all_baskets.count()
     needed = max(min_baskets, math.ceil(basket_total * min_support))
-    popular = materialize(_popular_products(all_baskets, needed))
+    popular = _popular_products(all_baskets, needed)
     no_products = F.array().cast("array<string>")
     branches = _without_rare_products(all_baskets, popular).withColumn("prefix", no_products)
 
@@ -97,45 +112,59 @@ def frequent_sets(
 
 def copurchase_rank(transactions: DataFrame, iterations: int = 10) -> DataFrame:
     """PageRank over products, linked by the number of baskets that they share."""
-    links = _pairs(stored_baskets(transactions)).groupBy("product_a", "product_b").count()
-    ranked = page_rank(links.toDF("node", "other", "weight"), iterations)
+    all_baskets = stored_baskets(transactions)
+    links = _expand(_small_as_one_tile(all_baskets)).groupBy("product_a", "product_b").count()
+    cliques = all_baskets.where(_is_large()).toDF("clique", "nodes")
+    ranked = page_rank(links.toDF("node", "other", "weight"), cliques, iterations)
     return ranked.withColumnsRenamed({"node": "product_id", "neighbours": "linked_products"})
 
 
-def _popular_products(all_baskets: DataFrame, min_baskets: int) -> DataFrame:
-    counts = all_baskets.select(F.explode("products").alias("product")).groupBy("product").count()
-    return counts.where(F.col("count") >= min_baskets)
+def _popular_products(all_baskets: DataFrame, min_baskets: int, *further: Column) -> DataFrame:
+    """Each `product` that enough `baskets` hold, with any further aggregates over those."""
+    return materialize(
+        all_baskets.select("basket", F.explode("products").alias("product"))
+        .groupBy("product")
+        .agg(F.count("*").alias("baskets"), *further)
+        .where(F.col("baskets") >= min_baskets)
+    )
 
 
 def _without_rare_products(all_baskets: DataFrame, popular: DataFrame) -> DataFrame:
     """Thin out the large baskets. For small ones that would cost more than their pairs do."""
-    size = F.size("products")
     thinned = (
-        all_baskets.where(size > LARGE_BASKET)
+        all_baskets.where(_is_large())
         .select("basket", F.explode("products").alias("product"))
         .join(popular, "product", "left_semi")
         .groupBy("basket")
         .agg(F.collect_list("product").alias("products"))
     )
-    return all_baskets.where(size.between(2, LARGE_BASKET)).union(thinned)
+    return all_baskets.where(F.size("products").between(2, LARGE_BASKET)).union(thinned)
+
+
+def _is_large() -> Column:
+    return F.size("products") > LARGE_BASKET
 
 
 def _pairs(rows: DataFrame) -> DataFrame:
     """Replace the `products` of each row by their pairs, `product_a` before `product_b`."""
-    products = F.col("products")
-    is_large = F.size(products) > LARGE_BASKET
-    whole = rows.where(~is_large).withColumns({"firsts": products, "seconds": products})
+    return _expand(_small_as_one_tile(rows).unionByName(_large_as_tiles(rows)))
+
+
+def _expand(tiles: DataFrame) -> DataFrame:
     return (
-        whole.drop("products")
-        .unionByName(_tiles(rows.where(is_large)))
-        .withColumn("product_a", F.explode("firsts"))
+        tiles.withColumn("product_a", F.explode("firsts"))
         .withColumn("product_b", F.explode("seconds"))
         .where(F.col("product_a") < F.col("product_b"))
         .drop("firsts", "seconds")
     )
 
 
-def _tiles(rows: DataFrame) -> DataFrame:
+def _small_as_one_tile(rows: DataFrame) -> DataFrame:
+    small = rows.where(~_is_large()).withColumnRenamed("products", "firsts")
+    return small.withColumn("seconds", F.col("firsts"))
+
+
+def _large_as_tiles(rows: DataFrame) -> DataFrame:
     """Split `products` into blocks by hash, and give every two blocks a row and a task.
 
     Blocks are the same for all baskets, so one task sees all occurrences of a pair.
@@ -151,7 +180,8 @@ def _tiles(rows: DataFrame) -> DataFrame:
     )
     tile = [block_of(F.col(side)[0]) for side in ("firsts", "seconds")]
     return (
-        rows.withColumn("blocks", blocks)
+        rows.where(_is_large())
+        .withColumn("blocks", blocks)
         .withColumn("firsts", F.explode("blocks"))
         .withColumn("seconds", F.explode("blocks"))
         .drop("products", "blocks")

@@ -1,4 +1,4 @@
-"""Graph algorithms as joins and aggregations over a table of links."""
+"""Connected components, as joins and aggregations over a table of links."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,36 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links.withColumnRenamed("other", "root")
 
 
-def page_rank(links: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
-    """Each `node` with its number of `neighbours` and its weighted PageRank `score`.
-
-    `links` lists every undirected link once, as `node`, `other` and `weight`.
-    """
-    named_edges = _both_ways(materialize(links), "weight")
-    nodes = materialize(
-        named_edges.groupBy("node")
-        .agg(F.sum("weight").alias("strength"), F.count("*").alias("neighbours"))
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    # Every iteration scans the edges, so they are stored once with numbers for names.
-    sources = nodes.select("node", "id", "strength")
-    targets = nodes.select(F.col("node").alias("other"), F.col("id").alias("target"))
-    edges = materialize(
-        named_edges.join(sources, "node")
-        .join(targets, "other")
-        .select("id", "target", (F.col("weight") / F.col("strength")).alias("share"))
-    )
-
-    even_score = 1 / max(nodes.count(), 1)
-    next_score = (1 - damping) * even_score + damping * F.sum(F.col("score") * F.col("share"))
-    scores = nodes.select("id", F.lit(even_score).alias("score"))
-    for _ in range(iterations):
-        flows = edges.join(scores, "id").groupBy(F.col("target").alias("id"))
-        scores = flows.agg(next_score.alias("score"))
-    return nodes.join(scores, "id").select("node", "neighbours", "score")
-
-
-def _both_ways(links: DataFrame, *carried: str) -> DataFrame:
+def both_ways(links: DataFrame, *carried: str) -> DataFrame:
+    """Each link once from either end, with the `carried` columns."""
     forward = F.struct("node", "other")
     backward = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
     return links.select(F.inline(F.array(forward, backward)), *carried)
@@ -87,7 +59,7 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that points at another has no further link."""
     return (
-        _both_ways(links)
+        both_ways(links)
         .groupBy("node")
         .agg(F.count("*").alias("degree"), F.bool_or(F.col("other") < F.col("node")).alias("leaf"))
         .where(F.col("leaf") & (F.col("degree") > 1))

@@ -1,7 +1,7 @@
-"""Forecasts and predictions. Each stores its table and returns it beside what really happened.
+"""Forecasts and predictions, each stored in a table of the `models` namespace.
 
-As a `backtest` a job holds the last days before the reporting date out of its training and
-predicts those, so that it can be judged. Otherwise it predicts the days after that date.
+As a `backtest` a job holds the last days before the reporting date out of its training, predicts
+those and sets the result beside what really happened. Otherwise it predicts the days to come.
 """
 
 from datetime import date, timedelta
@@ -32,6 +32,8 @@ def forecast_store_sales(
     history = work.read(POS_TRANSACTIONS, training)
     forecast = demand.store_sales_forecast(history, training, future.day_count)
     stored = work.replace(schemas.STORE_SALES_FORECAST, forecast)
+    if not backtest:
+        return stored
     return demand.with_actual_revenue(stored, work.read(POS_TRANSACTIONS, future))
 
 
@@ -44,6 +46,8 @@ def forecast_product_demand(
     training = Period.ending(cutoff, days=11 * 7)
     forecast = demand.weekly_demand_forecast(work.read(TILL_TRANSACTIONS, training), training)
     stored = work.replace(schemas.PRODUCT_DEMAND_FORECAST, forecast)
+    if not backtest:
+        return stored
     return demand.with_actual_units(stored, work.read(TILL_TRANSACTIONS, future), future)
 
 
@@ -56,6 +60,8 @@ def recommend_products(
     history = work.read(POS_TRANSACTIONS, Period(last=cutoff))
     picked = recommendations.recommend(history, cutoff, picks)
     stored = work.replace(schemas.RECOMMENDATIONS, picked)
+    if not backtest:
+        return stored
     return recommendations.with_outcome(stored, work.read(POS_TRANSACTIONS, future), future)
 
 
@@ -67,6 +73,8 @@ def predict_customer_lapse(
     cutoff, future = _split(work, backtest, lapse.LAPSE_DAYS)
     history = work.read(POS_TRANSACTIONS, lapse.history_period(cutoff))
     stored = work.replace(schemas.LAPSE_SCORES, lapse.lapse_scores(history, cutoff))
+    if not backtest:
+        return stored
     return lapse.with_outcome(stored, work.read(POS_TRANSACTIONS, future), cutoff)
 
 
