@@ -90,7 +90,7 @@ def _members_neighbours(edges: DataFrame, members: DataFrame) -> DataFrame:
     own_links = edges.where(F.col("target") >= 0).join(members, "id", "left_semi")
     return (
         members.join(materialize(bitmaps(members, "pool", "id")), "pool")
-        .drop("pool")
+        .select("id", "bucket", "bits")
         .unionByName(bitmaps(own_links, "id", "target"))
         .groupBy("id", "bucket")
         .agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("reached"))
