@@ -1,3 +1,4 @@
+import re
 import subprocess
 import sys
 from datetime import date
@@ -9,6 +10,8 @@ from tests.samples import messages, tuples
 from tillhouse import cli
 from tillhouse.sources.topics import FolderTopic
 
+REPOSITORY = Path(__file__).parent.parent
+
 
 def parse(line: str):
     return cli.build_parser().parse_args(line.split())
@@ -28,6 +31,11 @@ def test_every_job_explains_itself(capsys):
         assert "--warehouse" in capsys.readouterr().out
 
 
+def test_the_list_of_jobs_is_complete():
+    listed = re.findall(r"^\| `(\w+)`", (REPOSITORY / "docs/jobs.md").read_text(), re.MULTILINE)
+    assert sorted(listed) == sorted(cli.all_jobs())
+
+
 def test_iceberg_options_become_session_settings():
     options = "--warehouse w --format iceberg --catalog-option type=hive --conf a=b=c"
     settings = cli.session_settings(parse(f"init_lakehouse_tables {options}"))
@@ -43,8 +51,7 @@ def test_kafka_topics_can_have_other_names(spark, tmp_path):
 
 def run_process(*arguments: str) -> subprocess.CompletedProcess:
     command = [sys.executable, "-m", "tillhouse", *arguments, "--conf", "spark.ui.enabled=false"]
-    repository = Path(__file__).parent.parent
-    return subprocess.run(command, cwd=repository, capture_output=True, text=True, timeout=300)
+    return subprocess.run(command, cwd=REPOSITORY, capture_output=True, text=True, timeout=300)
 
 
 def test_what_one_process_builds_another_can_query(spark, tmp_path):

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import connect
-from tests.samples import frame, tuples
+from tests.samples import at, frame, tuples
 from tillhouse.operators.estimates import sample_per_store
 from tillhouse.plans import customers, live, quality, sales
 from tillhouse.plans.sql import with_shared
+from tillhouse.schemas import POS_TRANSACTIONS
+from tillhouse.workspace import LiveWorkspace
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -49,6 +51,20 @@ def test_rolling_customers(spark, extract):
     assert sum(error <= max(0.03 * count, 2) for error, count in errors) >= 0.95 * len(rows)
 
 
+def test_earlier_days_count_through_their_stored_sketches(spark, lake):
+    def visits(*days_and_cards):
+        rows = [{"store_id": "1", "event_time": at(d), "customer_id": c} for d, c in days_and_cards]
+        return frame(spark, POS_TRANSACTIONS.columns, rows)
+
+    work = LiveWorkspace(lake)
+    work.replace(POS_TRANSACTIONS, visits(("2024-03-01", "A"), ("2024-03-01", "B")))
+    customers.approx_rolling_customers(spark, work)
+    work.replace(POS_TRANSACTIONS, visits(("2024-03-07", "B"), ("2024-03-08", "B")))
+    rolling = customers.approx_rolling_customers(spark, work, since=at("2024-03-07").date())
+    counts = tuples(rolling.where("store_id = '1'"), "sale_date", "customers_7d")
+    assert [(day.day, count) for day, count in counts] == [(1, 2), (7, 2), (8, 1)]
+
+
 def test_amount_quantiles(spark, extract):
     truth = exact(
         extract,

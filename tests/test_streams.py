@@ -34,6 +34,7 @@ def send(spark, work):
     [
         (ingest.ingest_pos_stream, [POS_TOPIC], 1),
         (ingest.stream_drop_resent_messages, [POS_TOPIC], 1),
+        (ingest.quarantine_bad_messages, [POS_TOPIC], 2),
         (live.stream_store_minute_sales, [POS_TOPIC], 1),
         (live.stream_customer_visits, [POS_TOPIC], 1),
         (live.stream_stock_mart_upsert, [INVENTORY_TOPIC], 1),

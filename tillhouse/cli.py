@@ -8,6 +8,7 @@ import argparse
 import collections.abc
 import importlib
 import inspect
+import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
@@ -29,6 +30,8 @@ Job = Callable[..., DataFrame]
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     job = all_jobs()[args.job]
     spark = build_session(f"tillhouse {args.job}", session_settings(args))
     options = {option.name: getattr(args, option.name) for option in _options(job)}

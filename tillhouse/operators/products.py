@@ -7,6 +7,7 @@ from tillhouse.functions.money import cents, from_cents, money_sum, sum_cents
 from tillhouse.functions.text import all_present, has_text, text_or_null
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.ranking import with_running_totals
+from tillhouse.operators.stock import SHELF
 from tillhouse.operators.timeline import Timeline
 from tillhouse.sources.files import materialize
 
@@ -86,22 +87,20 @@ def price_history(till_sales: DataFrame) -> DataFrame:
 
     Where sales at one instant differ in price, the highest is taken as the shelf price.
     """
-    shelf = ("store_id", "product")
-    sales = till_sales.where(all_present(*shelf, "event_time", "price") & (F.col("quantity") > 0))
-    instants = (
-        sales.withColumn("cents", cents("price"))
-        .where(F.isnotnull("cents"))
-        .groupBy(*shelf, "event_time")
-        .agg(F.max("cents").alias("cents"), F.sum("quantity").alias("quantity"))
+    sales = till_sales.where(all_present(*SHELF, "event_time", "price") & (F.col("quantity") > 0))
+    timeline = Timeline.of(sales, SHELF)
+    instants = timeline.per_instant(
+        sales.withColumn("cents", cents("price")).where(F.isnotnull("cents")),
+        F.max("cents").alias("cents"),
+        F.sum("quantity").alias("quantity"),
     )
-    timeline = Timeline.of(sales, shelf)
     compared = timeline.greatest_before(instants, "previous", F.struct("event_time", "cents"))
     change_time = F.when(F.col("cents") != F.col("previous.cents"), F.col("event_time"))
     return (
         timeline.least_after(compared, "valid_to", change_time)
-        .groupBy(*shelf, "valid_to", from_cents(F.col("cents")).alias("price"))
+        .groupBy(*SHELF, "valid_to", from_cents(F.col("cents")).alias("price"))
         .agg(F.min("event_time").alias("valid_from"), F.sum("quantity").alias("total_quantity"))
-        .select(*shelf, "valid_from", "valid_to", "price", "total_quantity")
+        .select(*SHELF, "valid_from", "valid_to", "price", "total_quantity")
     )
 
 

@@ -1,7 +1,5 @@
 """How healthy the feeds and raw tables are, and what it takes to clean them."""
 
-from collections.abc import Mapping
-from functools import reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,12 +22,6 @@ _JSON_TYPES = {
 }
 
 
-def stack_topics(by_topic: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of several topics as one table, with the `topic` in front."""
-    labelled = (rows.select(F.lit(name).alias("topic"), "*") for name, rows in by_topic.items())
-    return reduce(DataFrame.unionByName, labelled)
-
-
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Per topic, every top-level key and JSON type that was sent, how often and since when."""
     spark = messages.sparkSession

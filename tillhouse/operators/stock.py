@@ -192,10 +192,9 @@ def _movements(updates: DataFrame, till_sales: DataFrame | None) -> DataFrame:
 def _ledger(updates: DataFrame, till_sales: DataFrame | None = None) -> tuple[Timeline, DataFrame]:
     """One row per store, product and instant: the highest level read and the units sold."""
     movements = _movements(updates, till_sales)
-    ledger = movements.groupBy(*SHELF, "event_time").agg(
-        F.max("new_stock_level").alias("new_stock_level"), F.sum("quantity").alias("quantity")
-    )
-    return Timeline.of(movements, SHELF), ledger
+    timeline = Timeline.of(movements, SHELF)
+    highest = F.max("new_stock_level").alias("new_stock_level")
+    return timeline, timeline.per_instant(movements, highest, F.sum("quantity").alias("quantity"))
 
 
 def _counted_ledger(till_sales: DataFrame, updates: DataFrame, period: Period) -> DataFrame:

@@ -50,6 +50,15 @@ class Timeline:
     def is_hot(self) -> Column:
         return _bucket(self.keys).isin(*self.hot_buckets) if self.hot_buckets else F.lit(False)
 
+    def per_instant(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """Aggregate the rows that share a key and an `event_time`, which makes positions unique.
+
+        Without hot keys, one shuffle by key serves both this and the scans that follow.
+        """
+        if not self.hot_buckets:
+            rows = rows.repartition(*self.keys)
+        return rows.groupBy(*self.keys, "event_time").agg(*aggregates)
+
     def greatest_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the greatest non-null value among the key's earlier rows.
 
@@ -118,11 +127,8 @@ def as_of_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], name: str
         return ordinary
 
     # A stuck clock can put most of a hot key on one instant, so each instant is looked up once.
-    instants = (
-        both.where(timeline.is_hot & all_present(*instant))
-        .groupBy(*instant)
-        .agg(F.max("_fact").alias("_fact"))
-    )
+    hot = both.where(timeline.is_hot & all_present(*instant))
+    instants = timeline.per_instant(hot, F.max("_fact").alias("_fact"))
     answers = timeline.greatest_before(instants, "_earlier", F.col("_fact")).select(
         *instant, F.coalesce("_fact", "_earlier").alias(name)
     )

@@ -1,7 +1,10 @@
 """Who the customers are, what they are worth and whether they stay."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.times import Period
 from tillhouse.models import segments
 from tillhouse.operators import customers, estimates
 from tillhouse.schemas import CUSTOMER_SKETCHES, POS_TRANSACTIONS, SEGMENT_PROFILES
@@ -22,11 +25,21 @@ def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     return customers.cohort_retention(work.read(POS_TRANSACTIONS, period), period)
 
 
-def approx_rolling_customers(spark: SparkSession, source: Source) -> DataFrame:
-    """Store a small sketch of each day's customers, and estimate seven-day counts from those."""
+def approx_rolling_customers(
+    spark: SparkSession, source: Source, *, since: date | None = None
+) -> DataFrame:
+    """Store a small sketch of each day's customers, and estimate seven-day counts from those.
+
+    With `since`, only the transactions from that day on are read, and older sketches are kept.
+    """
     work = open_workspace(spark, source)
-    sketches = estimates.daily_customer_sketches(work.read(POS_TRANSACTIONS))
-    return estimates.rolling_customers(work.replace(CUSTOMER_SKETCHES, sketches))
+    stored = work.lake.table(CUSTOMER_SKETCHES)
+    sketches = estimates.daily_customer_sketches(work.read(POS_TRANSACTIONS, Period(first=since)))
+    if since:
+        stored.overwrite_days(sketches)
+    else:
+        stored.overwrite(sketches)
+    return estimates.rolling_customers(stored.read())
 
 
 def customer_segments(spark: SparkSession, source: Source, *, count: int = 5) -> DataFrame:

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.operators.messages import decode, decode_either_shape, encode, validate
-from tillhouse.operators.quality import stack_topics
-from tillhouse.sources.files import materialize
-from tillhouse.streaming.ingest import land_without_copies
+from tillhouse.operators.messages import decode, encode
+from tillhouse.streaming.ingest import land_either_shape, land_validated, land_without_copies
 from tillhouse.workspace import Source, Workspace, open_workspace
 
 
@@ -44,17 +42,13 @@ def replay_topic_backfill(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, source: Source) -> DataFrame:
-    """Load the sound transactions, and set the others aside with their payload and a reason."""
+    """Land the sound transactions, and set the others aside with their payload and a reason."""
     work = open_workspace(spark, source)
-    is_rejected = F.isnotnull("reason")
-    # Both tables must come from one reading of a topic that keeps growing.
-    checked = materialize(
-        validate(work.messages(schemas.POS_TOPIC)).withColumn(
-            "payload", F.when(is_rejected, F.col("payload"))
-        )
-    )
-    work.lake.table(schemas.ACCEPTED_TRANSACTIONS).overwrite(checked.where(~is_rejected))
-    return work.replace(schemas.QUARANTINE, checked.where(is_rejected)).select(
+    accepted = work.lake.table(schemas.ACCEPTED_TRANSACTIONS)
+    quarantine = work.lake.table(schemas.QUARANTINE)
+    start = partial(land_validated, accepted=accepted, quarantine=quarantine)
+    work.follow(accepted.spec.name, [schemas.POS_TOPIC], start)
+    return quarantine.read().select(
         "msg_offset",
         "broker_time",
         "reason",
@@ -63,12 +57,12 @@ def quarantine_bad_messages(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def unify_message_shapes(spark: SparkSession, source: Source) -> DataFrame:
-    """Load both transaction topics into one wide table, reading each message by its own shape."""
+    """Land both transaction topics in one wide table, reading each message by its own shape."""
     work = open_workspace(spark, source)
-    topics = (schemas.POS_TOPIC, schemas.TILL_TOPIC)
-    messages = stack_topics({topic: work.messages(topic) for topic in topics})
-    rows = decode_either_shape(messages, keep=["topic", "msg_offset"])
-    return work.replace(schemas.ALL_TRANSACTIONS, rows)
+    table = work.lake.table(schemas.ALL_TRANSACTIONS)
+    topics = [schemas.POS_TOPIC, schemas.TILL_TOPIC]
+    work.follow(table.spec.name, topics, partial(land_either_shape, table=table))
+    return table.read()
 
 
 def publish_till_events(

@@ -1,5 +1,7 @@
 """Building and refreshing the marts. A rerun of any of these gives the same tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
@@ -9,6 +11,8 @@ from tillhouse.sources.tables import Batch, Table
 from tillhouse.streaming.totals import add_to_totals
 from tillhouse.workspace import SALES_MARTS, Source, Workspace, open_workspace
 
+log = logging.getLogger(__name__)
+
 
 def build_daily_sales_mart(spark: SparkSession, source: Source) -> DataFrame:
     """Rebuild the daily mart of the older tills in full: units and sales per store and product."""
@@ -85,6 +89,7 @@ def _rebuild(work: Workspace, spec: schemas.TableSpec) -> Table:
     """Replace a sales mart, and note which of the ingest's batches it now includes."""
     raw, summarize = SALES_MARTS[spec]
     mart = work.lake.table(spec)
+    log.info("Rebuilding %s from all of %s.", spec.qualified_name, raw.qualified_name)
     mart.overwrite(summarize(work.read(raw)), work.lake.table(raw).progress())
     return mart
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import maintenance, schemas
 from tillhouse.operators import estimates, quality
-from tillhouse.operators.messages import decode
+from tillhouse.operators.messages import decode, stack_topics
 from tillhouse.workspace import Source, open_workspace
 
 
@@ -13,7 +13,7 @@ def message_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Which keys and value types producers really send, and which of them the schemas lose."""
     work = open_workspace(spark, source)
     messages = {topic: work.messages(topic) for topic in schemas.TOPIC_SHAPES}
-    return quality.schema_drift(quality.stack_topics(messages))
+    return quality.schema_drift(stack_topics(messages))
 
 
 def nightly_run_completeness(
@@ -32,7 +32,7 @@ def approx_arrival_lag(spark: SparkSession, source: Source) -> DataFrame:
         topic: decode(work.messages(topic), shape, keep=["broker_time"]).select(*times)
         for topic, shape in schemas.TOPIC_SHAPES.items()
     }
-    return estimates.arrival_lag(quality.stack_topics(arrivals))
+    return estimates.arrival_lag(stack_topics(arrivals))
 
 
 def raw_quality_report(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,6 +7,7 @@ write half done. What a rerun needs is kept beside the table:
 * An update stages its result before it overwrites anything, so that it can be repeated from there.
 """
 
+import logging
 import secrets
 from collections import defaultdict
 from collections.abc import Callable, Mapping
@@ -23,6 +24,8 @@ from tillhouse.sources import files
 from tillhouse.sources.journal import Journal, Write
 from tillhouse.sources.tables import TARGET_FILE_BYTES, Batch, Progress, Table
 
+log = logging.getLogger(__name__)
+
 PerDay = Mapping[int | None, int]
 
 # Every day costs a file, so even a small write is worth sharing between tasks.
@@ -113,6 +116,7 @@ class ParquetTable(Table):
     def recover(self) -> None:
         write = self._journal.unfinished()
         if write and write.staged_path:
+            log.warning("Completing an update of %s from %s.", self.name, write.staged_path)
             self._register_partitions()
             with self._journal.recording(write):
                 self._apply(write, is_retry=True)
@@ -137,6 +141,7 @@ class ParquetTable(Table):
 
     def _compact_days(self, wanted_files: PerDay, expected_rows: PerDay) -> None:
         """Give up the old files only if both they and their copy hold the rows counted before."""
+        log.info("Compacting %d days of %s.", len(wanted_files), self.name)
         days = DaySet(frozenset(wanted_files))
         staged = self._stage(self.read(days))
         for rows in (self._read_staged(staged.path), self.read(days)):
@@ -193,6 +198,7 @@ class ParquetTable(Table):
 
     def _append_once(self, rows: DataFrame, write_id: str, is_retry: bool) -> None:
         if is_retry:
+            log.warning("Adding to %s what the interrupted write %s missed.", self.name, write_id)
             self._register_partitions()
             landed = self._scan().where(F.col("_metadata.file_name").startswith(f"{write_id}-"))
             rows = rows.select(*self.spec.columns).exceptAll(landed.select(*self.spec.columns))

@@ -1,12 +1,13 @@
 """Landing messages in raw tables, each exactly once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.text import has_text
 from tillhouse.functions.times import DaySet
-from tillhouse.operators.messages import decode
-from tillhouse.schemas import WIDE, Shape
+from tillhouse.operators.messages import decode, decode_either_shape, stack_topics, validate
+from tillhouse.schemas import POS_TOPIC, TILL_TOPIC, WIDE, Shape
 from tillhouse.sources.tables import Batch, Table
 from tillhouse.streaming.runner import BatchHandler, StreamSettings, start_stream
 
@@ -49,3 +50,26 @@ def land_without_copies(
         table.append(identified.subtract(suspects).unionByName(anonymous), batch)
 
     return start_stream(decode(messages, WIDE), append_new, settings)
+
+
+def land_validated(
+    messages: DataFrame, settings: StreamSettings, accepted: Table, quarantine: Table
+) -> StreamingQuery:
+    """Append each wide message to one of two tables, by whether there is a reason to reject it."""
+    is_rejected = F.isnotnull("reason")
+
+    def route(rows: DataFrame, batch: Batch) -> None:
+        accepted.append(rows.where(~is_rejected), batch)
+        quarantine.append(rows.where(is_rejected), batch)
+
+    checked = validate(messages).withColumn("payload", F.when(is_rejected, F.col("payload")))
+    return start_stream(checked, route, settings)
+
+
+def land_either_shape(
+    pos_messages: DataFrame, till_messages: DataFrame, settings: StreamSettings, table: Table
+) -> StreamingQuery:
+    """Append both transaction topics to one wide table, reading each message by its own shape."""
+    messages = stack_topics({POS_TOPIC: pos_messages, TILL_TOPIC: till_messages})
+    rows = decode_either_shape(messages, keep=["topic", "msg_offset"])
+    return start_stream(rows, table.append, settings, cache=False)

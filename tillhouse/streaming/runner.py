@@ -1,5 +1,6 @@
 """Starting a stream: its checkpoint, its trigger and the identity of its micro-batches."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from uuid import uuid4
@@ -10,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.sources import files
 from tillhouse.sources.tables import Batch
 
+log = logging.getLogger(__name__)
+
 DEFAULT_INTERVAL = "1 minute"
 
 BatchHandler = Callable[[DataFrame, Batch], None]
@@ -45,6 +48,7 @@ def start_stream(
             handle(batch_rows, Batch(stream_id, number))
         finally:
             batch_rows.unpersist()
+        log.info("Batch %d of %s is stored.", number, settings.checkpoint)
 
     return _start(rows, handle_batch, settings.checkpoint, settings.interval)
 
@@ -59,6 +63,7 @@ def _enrol(rows: DataFrame, settings: StreamSettings) -> str:
     if stream_id := files.read_text(spark, path):
         return stream_id
     if settings.skip_backlog:
+        log.info("First start of %s: skipping the backlog.", settings.checkpoint)
         _start(rows, lambda *_: None, settings.checkpoint, interval=None).awaitTermination()
     stream_id = uuid4().hex
     files.write_text(spark, path, stream_id)
