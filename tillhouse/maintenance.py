@@ -44,12 +44,11 @@ def merge_transactions(raw: Table, messages: DataFrame) -> DataFrame:
         .select("transaction_id", F.to_date("event_time").alias("day"))
         .distinct()
     )
-    replaced_ids = outdated.select("transaction_id").distinct()
     raw.update(
-        lambda stored: stored.join(replaced_ids, "transaction_id", "left_anti").unionByName(latest),
+        lambda stored: stored.join(outdated, "transaction_id", "left_anti").unionByName(latest),
         DaySet.of(outdated, "day"),
     )
-    updated = replaced_ids.withColumn("merge_action", F.lit("updated"))
+    updated = outdated.select("transaction_id", F.lit("updated").alias("merge_action")).distinct()
     return materialize(
         latest.select("transaction_id")
         .join(updated, "transaction_id", "left")

@@ -5,31 +5,37 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
+_REQUIRED_SETTINGS = {
+    # Days are UTC days, so that a sale's date doesn't depend on the host that reads it.
     "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even where that costs the following step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column slows the building of plans severalfold.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The default timestamp encoding has no statistics by which scans could skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, sizing and credentials are left to `spark-submit`."""
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    # Recording the Python call site of every column slows the building of plans.
+    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    prepare_session(spark)
+    return spark
 
 
 def prepare_session(spark: SparkSession) -> None:
-    """Apply the settings that the jobs count on to a session that was started elsewhere."""
-    # Days are UTC days, so that a sale's date doesn't depend on the host that reads it.
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    # The default timestamp encoding has no statistics by which scans could skip row groups.
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    # By default Spark lists a table with one task per day, which is slower than one per core.
-    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    if spark.conf.get(listing_tasks, None) is None:
-        spark.conf.set(listing_tasks, spark.sparkContext.defaultParallelism)
+    """Apply the settings that jobs need, and those they prefer unless the deployment has chosen."""
+    preferred = {
+        # Split a hot join key even where that costs the following step a shuffle.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # By default Spark lists a table with one task per day, which is slower than one per core.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+            spark.sparkContext.defaultParallelism
+        ),
+    }
+    unset = {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
+    for key, value in (unset | _REQUIRED_SETTINGS).items():
+        spark.conf.set(key, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
