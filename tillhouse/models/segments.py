@@ -12,86 +12,96 @@ from tillhouse.sources.files import materialize
 
 # Categories are hashed to this many dimensions, which bounds the model however dirty they are.
 _DIMENSIONS = 1 << 14
-_PROFILES_PER_TASK = 25_000
+_CUSTOMERS_PER_TASK = 50_000
 
 
 def category_shares(transactions: DataFrame) -> DataFrame:
-    """Each customer's `purchase_count`, and the `share` of it in each category they buy."""
-    purchase_count = F.sum("count").over(Window.partitionBy("customer_id"))
+    """Each customer's `purchase_count`, and a `profile` of each `category` with its `share`."""
+
+    def with_share(entry: Column) -> Column:
+        share = entry["count"] / F.col("purchase_count")
+        return F.struct(entry["category"].alias("category"), share.alias("share"))
+
     return (
         purchases(transactions)
         .where(has_text("category"))
         .groupBy("customer_id", "category")
         .count()
-        .withColumn("purchase_count", purchase_count)
-        .withColumn("share", F.col("count") / F.col("purchase_count"))
-        .drop("count")
-    )
-
-
-def assign_segments(shares: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
-    """Add each customer's `segment` to their category shares, by k-means."""
-    dimension = F.pmod(F.xxhash64("category"), F.lit(_DIMENSIONS)).alias("dimension")
-    customers = materialize(
-        shares.groupBy("customer_id", "purchase_count", dimension)
-        .agg(
-            F.sum("share").alias("weight"),
-            F.collect_list(F.struct("category", "share")).alias("shares"),
-        )
-        .groupBy("customer_id", "purchase_count")
+        .groupBy("customer_id")
         .agg(
-            F.sort_array(F.collect_list(F.struct("dimension", "weight"))).alias("profile"),
-            F.flatten(F.collect_list("shares")).alias("shares"),
+            F.sum("count").alias("purchase_count"),
+            F.sort_array(F.collect_list(F.struct("category", "count"))).alias("profile"),
         )
+        .withColumn("profile", F.transform("profile", with_share))
     )
-    profiles = materialize(customers.groupBy("profile").count())
-    profile_count = profiles.count()
-    if profile_count == 0:
-        return shares.withColumn("segment", F.lit(0))
+
+
+def assign_segments(customers: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
+    """Add each customer's `segment`, by k-means over the distinct profiles with their counts."""
+    customers = materialize(customers)
+    customer_count = customers.count()
+    if customer_count == 0:
+        return customers.withColumn("segment", F.lit(0))
 
     # K-means draws its start by position, so a rerun needs the same rows in the same places.
-    ordered = profiles.repartition(profile_count // _PROFILES_PER_TASK + 1, "profile")
-    ordered = ordered.sortWithinPartitions("profile").withColumn("features", _as_vector("profile"))
+    profiles = (
+        customers.groupBy("profile")
+        .count()
+        .repartition(customer_count // _CUSTOMERS_PER_TASK + 1, "profile")
+        .sortWithinPartitions("profile")
+    )
     model = KMeans(
         k=segments, seed=seed, maxIter=50, solver="row", weightCol="count", predictionCol="segment"
-    ).fit(ordered)
-    assigned = model.transform(customers.withColumn("features", _as_vector("profile")))
-    return assigned.select("customer_id", "purchase_count", "segment", F.inline("shares"))
+    ).fit(_with_features(profiles))
+    return materialize(model.transform(_with_features(customers)).drop("features"))
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:
     """Each segment's `mean_share` per category."""
     # A customer's shares add up to 1, so a segment's shares add up to its number of customers.
-    members = F.round(F.sum("total").over(Window.partitionBy("segment")))
+    members = F.rint(F.sum("total").over(Window.partitionBy("segment")))
     return (
-        segmented.groupBy("segment", "category")
+        segmented.select("segment", F.inline("profile"))
+        .groupBy("segment", "category")
         .agg(F.sum(F.col("share").cast("decimal(18,17)")).cast("double").alias("total"))
         .select("segment", "category", (F.col("total") / members).alias("mean_share"))
     )
 
 
 def distance_to_segment(segmented: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row per customer with the squared distance from their segment's mean profile.
+    """Each customer with the squared distance from their segment's mean profile.
 
     It starts from the distance of an empty profile and corrects that for the categories bought.
     """
-    share, mean = F.col("share"), F.col("mean_share")
-    profiles = profiles.withColumn("empty", F.sum(mean * mean).over(Window.partitionBy("segment")))
-    distance = F.max("empty") + F.sum(share * (share - 2 * mean))
-    return (
-        segmented.join(profiles, ["segment", "category"])
-        .groupBy("customer_id", "purchase_count", "segment")
-        .agg(F.round(F.greatest(distance, F.lit(0.0)), 12).alias("squared_distance"))
+
+    def corrected(distance: Column, entry: Column) -> Column:
+        mean = F.col("means")[entry["category"]]
+        return distance + entry["share"] * (entry["share"] - 2 * mean)
+
+    entries = F.sort_array(F.collect_list(F.struct("category", "mean_share")))
+    empty = F.aggregate(F.map_values("means"), F.lit(0.0), lambda total, mean: total + mean * mean)
+    centres = profiles.groupBy("segment").agg(F.map_from_entries(entries).alias("means"))
+    distance = F.greatest(F.aggregate("profile", "empty", corrected), F.lit(0.0))
+    return segmented.join(centres.withColumn("empty", empty), "segment").select(
+        "customer_id", "purchase_count", "segment", distance.alias("squared_distance")
     )
 
 
-def _as_vector(profile: str) -> Column:
-    """A sparse MLlib vector. JSON is the one way to build it without leaving the JVM."""
+def _with_features(rows: DataFrame) -> DataFrame:
+    """Add the profile as a sparse MLlib vector. JSON is the way to build one inside the JVM."""
+
+    def weight_of(dimension: Column) -> Column:
+        parts = F.zip_with("hashes", "profile.share", lambda h, s: F.when(h == dimension, s))
+        return F.aggregate(F.array_compact(parts), F.lit(0.0), lambda total, part: total + part)
+
+    hashes = F.transform("profile.category", lambda c: F.pmod(F.xxhash64(c), F.lit(_DIMENSIONS)))
+    dimensions = F.sort_array(F.array_distinct("hashes"))
     sparse = F.struct(
         F.lit(0).alias("type"),
         F.lit(_DIMENSIONS).alias("size"),
-        F.col(f"{profile}.dimension").alias("indices"),
-        F.col(f"{profile}.weight").alias("values"),
+        dimensions.alias("indices"),
+        F.transform(dimensions, weight_of).alias("values"),
     )
     text = F.to_json(F.struct(sparse.alias("vector")))
-    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+    vector = F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+    return rows.withColumn("hashes", hashes).withColumn("features", vector).drop("hashes")

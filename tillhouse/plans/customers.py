@@ -8,7 +8,6 @@ from tillhouse.functions.times import Period
 from tillhouse.models import segments
 from tillhouse.operators import customers, estimates
 from tillhouse.schemas import CUSTOMER_SKETCHES, POS_TRANSACTIONS, SEGMENT_PROFILES
-from tillhouse.sources.files import materialize
 from tillhouse.workspace import Source, open_workspace
 
 
@@ -46,6 +45,6 @@ def customer_segments(spark: SparkSession, source: Source, *, count: int = 5) ->
     """Cluster customers by the categories they buy, and store each segment's mean profile."""
     work = open_workspace(spark, source)
     shares = segments.category_shares(work.read(POS_TRANSACTIONS))
-    segmented = materialize(segments.assign_segments(shares, count))
+    segmented = segments.assign_segments(shares, count)
     profiles = work.replace(SEGMENT_PROFILES, segments.segment_profiles(segmented))
     return segments.distance_to_segment(segmented, profiles)
