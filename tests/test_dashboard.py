@@ -4,12 +4,15 @@ from datetime import date
 
 import pytest
 
-from tests.samples import at, frame, tuples
+from tests.samples import at, frame, tuples, write_extract
 from tillhouse.functions.times import Period
 from tillhouse.operators import dashboard
 from tillhouse.operators.marts import daily_sales
 from tillhouse.operators.sales import recent_events
-from tillhouse.schemas import NARROW
+from tillhouse.plans import dashboard as jobs
+from tillhouse.plans.marts import build_daily_sales_mart
+from tillhouse.schemas import NARROW, TILL_TRANSACTIONS
+from tillhouse.workspace import LiveWorkspace
 
 SALES = [
     (101, "apple", 2, 1.5, 3.0, None, at("2024-03-01T09:15:00.123456")),
@@ -81,3 +84,19 @@ def test_every_chart_adds_up_to_the_total(mart):
 def test_recent_events_leave_out_the_midnight_itself(sales):
     recent = recent_events(sales, as_of=date(2024, 3, 3))
     assert tuples(recent, "product") == [("apple",), ("bread",), ("bread",)]
+
+
+def test_the_stored_mart_and_an_extract_give_the_same_filtered_widgets(spark, lake, tmp_path):
+    extract = write_extract(tmp_path, {TILL_TRANSACTIONS.name: SALES})
+    work = LiveWorkspace(lake)
+    work.replace(TILL_TRANSACTIONS, frame(spark, NARROW.columns, SALES))
+    build_daily_sales_mart(spark, work)
+    expected = {
+        jobs.dashboard_scorecards: [(101.45, 6, 2)],
+        jobs.sales_over_time: [(date(2024, 3, 2), 101.45)],
+        jobs.sales_by_product: [("apple", 1.5), ("coffee", 99.95)],
+        jobs.sales_by_store: [(101, 1.5), (102, 99.95)],
+    }
+    for job, rows in expected.items():
+        for source in (work, extract):
+            assert tuples(job(spark, source, start=date(2024, 3, 2), stores=[101, 102])) == rows

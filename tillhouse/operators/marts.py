@@ -4,6 +4,8 @@ They filter nothing and trust the reported amounts: repeats count each time, ret
 null keys form groups of their own. A mart therefore always adds up to its raw table.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -29,9 +31,9 @@ def money_as_double(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast("double") for name in exact})
 
 
-def daily_sales(till_sales: DataFrame) -> DataFrame:
-    """Units and exact sales per store, product and day, from narrow transactions."""
-    return till_sales.groupBy("store_id", "product", sale_date()).agg(*sales_totals())
+def daily_sales(till_sales: DataFrame, keys: Sequence[str] = TILL_MART_KEYS) -> DataFrame:
+    """Units and exact sales of narrow transactions per store, product and day, or some of those."""
+    return till_sales.select("*", sale_date()).groupBy(*keys).agg(*sales_totals())
 
 
 def wide_daily_sales(transactions: DataFrame) -> DataFrame:

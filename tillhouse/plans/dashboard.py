@@ -18,7 +18,8 @@ DEFAULT_STORES = (4100, 10001, 10002)
 
 def daily_revenue_by_store(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue per store and day, newest day first."""
-    return dashboard.revenue_by_store(open_workspace(spark, source).read(DAILY_TILL_SALES))
+    mart = open_workspace(spark, source).till_mart(["store_id", "sale_date"])
+    return dashboard.revenue_by_store(mart)
 
 
 def dashboard_scorecards(
@@ -30,7 +31,8 @@ def dashboard_scorecards(
     stores: Sequence[int] = (),
 ) -> DataFrame:
     """The three headline figures: total sales, units sold and number of stores."""
-    return dashboard.scorecards(_mart(open_workspace(spark, source), Period(start, end), stores))
+    mart = open_workspace(spark, source).till_mart(["store_id"], Period(start, end))
+    return dashboard.scorecards(dashboard.apply_filters(mart, stores=stores))
 
 
 def sales_over_time(
@@ -42,8 +44,8 @@ def sales_over_time(
     stores: Sequence[int] = (),
 ) -> DataFrame:
     """Sales per day in order of date, undated sales first."""
-    mart = _mart(open_workspace(spark, source), Period(start, end), stores)
-    return dashboard.sales_by(mart, "sale_date").orderBy("sale_date")
+    work = open_workspace(spark, source)
+    return _chart(work, "sale_date", Period(start, end), stores).orderBy("sale_date")
 
 
 def sales_by_product(
@@ -55,8 +57,7 @@ def sales_by_product(
     stores: Sequence[int] = (),
 ) -> DataFrame:
     """Sales per product."""
-    mart = _mart(open_workspace(spark, source), Period(start, end), stores)
-    return dashboard.sales_by(mart, "product")
+    return _chart(open_workspace(spark, source), "product", Period(start, end), stores)
 
 
 def sales_by_store(
@@ -70,7 +71,7 @@ def sales_by_store(
     """Sales per store, by default since the start of last month."""
     work = open_workspace(spark, source)
     period = Period(start or _last_month(work).first, end)
-    return dashboard.sales_by(_mart(work, period, stores), "store_id")
+    return _chart(work, "store_id", period, stores)
 
 
 def daily_breakdown_filtered(
@@ -84,7 +85,8 @@ def daily_breakdown_filtered(
     """Units and sales per day, store and product, by default in the month so far."""
     work = open_workspace(spark, source)
     period = Period(start, end) if start or end else Period.month_to(work.as_of)
-    return dashboard.daily_breakdown(_mart(work, period, stores))
+    mart = work.read(DAILY_TILL_SALES, period)
+    return dashboard.daily_breakdown(dashboard.apply_filters(mart, stores=stores))
 
 
 def refresh_sales_dashboard(
@@ -109,8 +111,10 @@ def refresh_sales_dashboard(
     return whole.union(picked)
 
 
-def _mart(work: Workspace, period: Period, stores: Sequence[int]) -> DataFrame:
-    return dashboard.apply_filters(work.read(DAILY_TILL_SALES, period), stores=stores)
+def _chart(work: Workspace, dimension: str, period: Period, stores: Sequence[int]) -> DataFrame:
+    keys = sorted({dimension, "store_id"}) if stores else [dimension]
+    mart = dashboard.apply_filters(work.till_mart(keys, period), stores=stores)
+    return dashboard.sales_by(mart, dimension)
 
 
 def _last_month(work: Workspace) -> Period:

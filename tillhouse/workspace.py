@@ -73,6 +73,10 @@ class Workspace(ABC):
         With `once` it always ends when it has caught up.
         """
 
+    def till_mart(self, keys: Sequence[str], days: Days = ALL_DAYS) -> DataFrame:
+        """The narrow daily mart, for a report that tells its rows apart by these keys only."""
+        return self.read(schemas.DAILY_TILL_SALES, days)
+
     def ingest(self, topic: str, then: BatchHandler | None = None, once: bool = False) -> Table:
         """Land a topic in its raw table. All jobs that do so share one checkpoint per topic."""
         raw = self._landing_table(schemas.RAW_TABLES[topic])
@@ -161,6 +165,10 @@ class ExtractWorkspace(Workspace):
         rows = self._load(spec.name, spec.columns).where(days.covers(spec.day_column))
         return rows.unionByName(self._landed[spec].read(days)) if spec in self._landed else rows
 
+    def till_mart(self, keys: Sequence[str], days: Days = ALL_DAYS) -> DataFrame:
+        """Summed by these keys at once, which saves the shuffle of the whole mart."""
+        return daily_sales(self.read(schemas.TILL_TRANSACTIONS, days), keys)
+
     def messages(self, topic: str) -> DataFrame:
         return read_messages(self._spark, self._path(topic))
 
