@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_result, connect
-from tests.samples import frame, tuples
+from tests.samples import at, frame, tuples
 from tillhouse.functions.times import Period
 from tillhouse.models import categories, demand, lapse, recommendations, segments
 from tillhouse.plans import customers, forecasts, products
@@ -17,6 +17,8 @@ from tillhouse.plans.sql import with_shared
 from tillhouse.schemas import WIDE
 
 PURCHASES = "FROM pos_lines WHERE quantity > 0 AND customer_id <> ''"
+CUTOFF = date(2024, 3, 3)
+TRAINING = Period.ending(CUTOFF, 56)
 
 
 @pytest.fixture
@@ -97,8 +99,11 @@ def test_lapse_scores_rank_and_are_calibrated(spark, extract):
     assert scores.lapse_probability.mean() == pytest.approx(scores.lapsed.mean(), abs=0.05)
 
 
-CUTOFF = date(2024, 3, 3)
-TRAINING = Period.ending(CUTOFF, 56)
+@pytest.mark.parametrize("days", [["01-10"], ["01-10", "02-20"], ["02-20"]])
+def test_lapse_scores_exist_even_without_both_outcomes_to_learn_from(spark, days):
+    rows = [{"customer_id": "C1", "quantity": 1, "event_time": at(f"2024-{day}")} for day in days]
+    (score,) = lapse.lapse_scores(frame(spark, WIDE.columns, rows), CUTOFF).collect()
+    assert score.active_days == len(days) and 0 <= score.lapse_probability <= 1
 
 
 @pytest.mark.parametrize(
@@ -138,6 +143,15 @@ def test_recommendations_beat_the_most_popular_products(spark, extract):
     assert hits >= 1.1 * popular_hits
 
 
+def test_a_recommendation_counts_as_bought_only_in_the_held_out_days(spark, data_dir):
+    extract = str(data_dir / "sf0.01")
+    held_out = "sale_date BETWEEN '2024-03-18' AND '2024-03-31'"
+    statement = f"SELECT customer_id, product_id {PURCHASES} AND {held_out}"
+    bought = set(query(extract, statement).fetchall())
+    for row in forecasts.recommend_products(spark, extract).collect():
+        assert row.bought_later == ((row.customer_id, row.product_id) in bought)
+
+
 @pytest.mark.parametrize("source", ["sample", "awkward"])
 def test_recommendations_equal_scoring_every_product(spark, data_dir, awkward_extract, source):
     extract = str(data_dir / "sf0.001") if source == "sample" else awkward_extract
@@ -213,6 +227,20 @@ def test_most_categories_are_predicted_from_names(spark, extract):
     assert rows.where("known_category = predicted_category").count() >= 0.85 * rows.count()
 
 
+def test_a_products_name_and_label_are_its_most_frequent_ones(spark, awkward_extract):
+    def usual(column):
+        return f"""(SELECT product_id, first({column} ORDER BY -n, {column}) AS {column}
+                    FROM (SELECT product_id, {column}, count(*) AS n FROM pos_transactions
+                          WHERE product_id IS NOT NULL AND {column} <> '' GROUP BY ALL)
+                    GROUP BY product_id)"""
+
+    statement = f"""SELECT product_id, product_name, category AS known_category
+                    FROM {usual("product_name")} LEFT JOIN {usual("category")} USING (product_id)"""
+    rows = products.predict_product_category(spark, awkward_extract)
+    assert_same_result(rows.drop("predicted_category"), awkward_extract, statement)
+    assert set(tuples(rows, "predicted_category")) <= {("Drinks",), ("Snacks",)}
+
+
 def predicted_categories(spark, labelled_names):
     columns = {"product_id": "string", "product_name": "string", "category": "string"}
     rows = [(f"P{number}", *values) for number, values in enumerate(labelled_names)]
