@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +86,16 @@ def test_a_name_that_another_warehouse_uses_is_refused(spark, lake, table, tmp_p
 def test_overwriting_drops_the_days_that_are_absent(spark, table):
     table.overwrite(frame(spark, EVENTS.columns, [(WEDNESDAY, 3)]))
     assert tuples(table.read()) == [(WEDNESDAY, 3)]
+    assert spark.read.parquet(table.location()).count() == 1
+
+
+def test_a_rebuild_whose_tasks_fail_leaves_the_old_rows(spark, table, rows):
+    failing = rows.repartition(2).withColumn("n", F.raise_error("no space left").cast("int"))
+    # Without adaptive execution, Spark starts the overwrite before it runs any task.
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        with pytest.raises(Exception, match="no space left"):
+            table.overwrite(failing)
+    assert tuples(table.read()) == ROWS
 
 
 def test_overwriting_days_leaves_the_files_of_other_days_alone(spark, table):
@@ -221,15 +232,26 @@ def test_readers_keep_the_last_release_until_the_next_is_complete(spark, lake, r
     def shared():
         return tuples(spark.table(releases.shared_name(lake, EVENTS)), *EVENTS.columns)
 
-    first = releases.publish(lake, EVENTS, rows)
+    def publish(new_rows):
+        release = releases.write_release(lake, EVENTS, new_rows)
+        releases.switch_to(lake, EVENTS, release)
+        return release
+
+    first = publish(rows)
     with pytest.raises(Outage), fail_on_insert(keep=F.col("n") == 1):
-        releases.publish(lake, EVENTS, rows)
+        publish(rows)
     assert shared() == ROWS
-    releases.publish(lake, EVENTS, rows.where("n = 2"))
+    publish(rows.where("n = 2"))
     assert shared() == [(TUESDAY, 2)]
     assert tuples(first.read()) == ROWS
 
 
+def test_another_engine_can_read_a_release_where_the_catalog_says_it_is(lake, rows):
+    folder = local(releases.write_release(lake, EVENTS, rows).location())
+    statement = f"SELECT n FROM read_parquet('{folder}/*/*.parquet', hive_partitioning = false)"
+    assert sorted(duckdb.sql(statement).fetchall()) == [(n,) for _, n in ROWS]
+
+
 def test_writers_of_different_tables_can_share_a_session(spark, lake, rows):
     monday = rows.where("n = 1")
 

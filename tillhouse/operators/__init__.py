@@ -1 +1,5 @@
-"""DataFrame transformations. They take their input as arguments and know no table or path."""
+"""DataFrame transformations. They take their input as arguments and know no table or topic.
+
+Most only build a plan. Those that iterate, reuse a result or look for hot keys run that part of
+their work when they are called.
+"""

@@ -87,17 +87,21 @@ def register_in_external_catalog(spark: SparkSession, source: Source) -> DataFra
     """
     work = open_workspace(spark, source)
     raw_spec, mart_spec = CORE_TABLES
-    raw = releases.publish(work.lake, raw_spec, work.read(raw_spec))
-    mart = releases.publish(work.lake, mart_spec, wide_daily_sales(raw.read()))
+    raw = releases.write_release(work.lake, raw_spec, work.read(raw_spec))
+    mart = releases.write_release(work.lake, mart_spec, wide_daily_sales(raw.read()))
+    published = {raw_spec: raw, mart_spec: mart}
+    for spec, release in published.items():
+        releases.switch_to(work.lake, spec, release)
+
     listings = (
         spark.table(releases.shared_name(work.lake, spec))
         .groupBy(
             F.lit(f"{releases.SHARED_NAMESPACE}.{spec.name}").alias("table_name"),
-            F.lit(stored.spec.qualified_name).alias("stored_in"),
+            F.lit(release.spec.qualified_name).alias("stored_in"),
             F.to_date(spec.day_column).alias("partition_date"),
         )
         .agg(F.count("*").alias("row_count"))
-        for spec, stored in ((raw_spec, raw), (mart_spec, mart))
+        for spec, release in published.items()
     )
     return reduce(DataFrame.union, listings)
 

@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping
 from itertools import accumulate
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import ALL_DAYS, DaySet, day_number
@@ -80,10 +80,17 @@ class ParquetTable(Table):
                 self._append_once(rows, write_id, is_retry=earlier_attempt is not None)
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Days are swapped only once all new files exist, so a failed job leaves the old ones."""
         self.recover()
         write = Write(uuid4().hex, dict(self.progress() if progress is None else progress))
+        has_days = self.day_filter_column and files.list_names(self.spark, self.path)
         with self._journal.recording(write):
-            self._insert(self._arrange(rows), overwrite="static")
+            self._insert(self._arrange(rows), "dynamic" if has_days else "static", write.id)
+            if has_days:
+                self._register_partitions()
+                outdated = self._scan().where(~_written_by(write.id))
+                for day in DaySet.of(outdated, self.day_filter_column).numbers:
+                    self._drop_day(day)
 
     def overwrite_days(self, rows: DataFrame, batch: Batch | None = None) -> None:
         self.recover()
@@ -200,7 +207,7 @@ class ParquetTable(Table):
         if is_retry:
             log.warning("Adding to %s what the interrupted write %s missed.", self.name, write_id)
             self._register_partitions()
-            landed = self._scan().where(F.col("_metadata.file_name").startswith(f"{write_id}-"))
+            landed = self._scan().where(_written_by(write_id))
             rows = rows.select(*self.spec.columns).exceptAll(landed.select(*self.spec.columns))
         self._insert(self._arrange(rows), file_prefix=write_id)
 
@@ -257,6 +264,11 @@ class ParquetTable(Table):
         return dict(rows.groupBy(day_number(self.spec.day_column)).count().collect())
 
 
+def _written_by(write_id: str) -> Column:
+    """Whether a row's file is named after this write. Spark skips the other files unopened."""
+    return F.col("_metadata.file_name").startswith(f"{write_id}-")
+
+
 def _spread_over_files(staged: DataFrame, day_column: str, wanted_files: PerDay) -> DataFrame:
     """Deal each day's rows to its number of tasks, in runs of neighbours that compress well."""
     day = F.coalesce(day_number(day_column).cast("string"), F.lit(str(None)))

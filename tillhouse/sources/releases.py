@@ -14,26 +14,29 @@ SHARED_NAMESPACE = "shared"
 RELEASE_NAMESPACE = "releases"
 
 
-def publish(lake: Lakehouse, spec: TableSpec, rows: DataFrame) -> Table:
-    """Make `shared.<name>` show these rows in one step, and return the table that stores them.
+def write_release(lake: Lakehouse, spec: TableSpec, rows: DataFrame) -> Table:
+    """Store the rows that `shared.<name>` is to show, without disturbing its readers.
 
-    An Iceberg table commits atomically by itself. On Parquet the rows go to a new, numbered
-    release table, and only then is the shared view pointed at it. A failure leaves the previous
-    release in place. Old releases stay for the queries that are still reading them.
+    On Parquet they go to a new, numbered table. Old releases stay for the queries that are still
+    reading them. An Iceberg table commits atomically, and so is its own shared name.
     """
     if lake.table_format == "iceberg":
-        table = lake.table(replace(spec, namespace=SHARED_NAMESPACE))
-        table.overwrite(rows)
-        return table
+        release = lake.table(replace(spec, namespace=SHARED_NAMESPACE))
+    else:
+        release = lake.table(_next_release(lake, spec))
+    release.overwrite(rows)
+    return release
 
-    release = lake.table(_next_release(lake, spec))
-    release.append(rows)
-    lake.create_namespace(SHARED_NAMESPACE)
+
+def switch_to(lake: Lakehouse, spec: TableSpec, release: Table) -> None:
+    """Point the view `shared.<name>` at a complete release, in one change to the catalog."""
     view = shared_name(lake, spec)
+    if release.name == view:
+        return
+    lake.create_namespace(SHARED_NAMESPACE)
     # Replacing a view drops it first, and a reader could fall into that gap.
     verb = "ALTER" if lake.spark.catalog.tableExists(view) else "CREATE"
     lake.spark.sql(f"{verb} VIEW {view} AS SELECT * FROM {release.name}")
-    return release
 
 
 def shared_name(lake: Lakehouse, spec: TableSpec) -> str:
