@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.samples import at, frame, messages, tuples
 from tillhouse.operators.messages import decode, decode_either_shape, encode, validate
-from tillhouse.plans.ingest import publish_inventory_events, publish_till_events
+from tillhouse.plans import ingest
 from tillhouse.schemas import NARROW
 
 # Payloads damaged on purpose, made up for these tests.
@@ -85,12 +85,17 @@ def test_encoding_writes_strict_json_with_six_fraction_digits(spark):
 
 @pytest.mark.parametrize(
     ("job", "table"),
-    [(publish_till_events, "till_transactions"), (publish_inventory_events, "inventory_updates")],
+    [
+        (ingest.publish_pos_events, "pos_transactions"),
+        (ingest.publish_till_events, "till_transactions"),
+        (ingest.publish_inventory_events, "inventory_updates"),
+    ],
 )
 def test_published_rows_come_back_unchanged(spark, awkward_extract, job, table):
     source = spark.read.parquet(f"{awkward_extract}/{table}.parquet")
     doubles = [name for name, kind in source.dtypes if kind == "double"]
     sent = source.withColumns({name: F.nanvl(name, F.lit(None)) for name in doubles})
-    published = job(spark, awkward_extract)
-    received = published.withColumn("event_time", F.col("time_text").cast("timestamp"))
+    received = job(spark, awkward_extract)
+    if "time_text" in received.columns:
+        received = received.withColumn("event_time", F.col("time_text").cast("timestamp"))
     assert tuples(received.drop("payload", "time_text")) == tuples(sent.drop("time_text"))

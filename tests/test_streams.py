@@ -67,6 +67,14 @@ def test_a_stream_that_failed_mid_write_resumes_to_the_exact_result(
     assert_same_result(job(spark, work), awkward_extract, check_sql(job.__name__))
 
 
+def test_a_large_extract_is_replayed_in_more_waves(spark, awkward_extract, monkeypatch):
+    monkeypatch.setattr("tillhouse.workspace.WAVE_MESSAGES", 200)
+    work = ExtractWorkspace(spark, awkward_extract)
+    alerts = live.stream_low_stock_alerts(spark, work)
+    assert_same_result(alerts, awkward_extract, check_sql("stream_low_stock_alerts"))
+    assert list(work.lake.table(schemas.LOW_STOCK_ALERTS).progress().values()) == [3]
+
+
 @pytest.mark.parametrize("backlog", [[], [{"transaction_id": "old"}]])
 def test_only_the_first_start_skips_the_backlog(spark, lake, send, backlog):
     work = LiveWorkspace(lake, interval=None, skip_backlog=True)

@@ -23,7 +23,7 @@ from tillhouse.sources.iceberg import catalog_settings
 from tillhouse.sources.lakehouse import SESSION_CATALOG, TABLE_FORMATS, Lakehouse
 from tillhouse.sources.topics import FolderTopic, KafkaTopic, Topic
 from tillhouse.streaming.runner import DEFAULT_INTERVAL
-from tillhouse.workspace import ExtractWorkspace, LiveWorkspace, Workspace
+from tillhouse.workspace import DEFAULT_EXTRACT_DATE, ExtractWorkspace, LiveWorkspace, Workspace
 
 Job = Callable[..., DataFrame]
 
@@ -117,7 +117,11 @@ def _shared_options() -> argparse.ArgumentParser:
     where = data.add_mutually_exclusive_group(required=True)
     where.add_argument("--warehouse", help="path or URI of the lakehouse")
     where.add_argument("--extract", help="folder of <name>.parquet files to try the job on")
-    data.add_argument("--as-of", type=date.fromisoformat, help="reporting date (default: today)")
+    data.add_argument(
+        "--as-of",
+        type=date.fromisoformat,
+        help=f"reporting date (default: today, or {DEFAULT_EXTRACT_DATE} for an extract)",
+    )
     data.add_argument("--output", help="new folder for the result (default: print its first rows)")
     data.add_argument("--conf", action=_Pairs, help="Spark setting")
 

@@ -42,6 +42,17 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     )
 
 
+def hourly_traffic(messages: DataFrame) -> DataFrame:
+    """Per `topic` and hour of arrival: messages, bytes, and payloads that are no JSON object."""
+    size = F.coalesce(F.octet_length("payload"), F.lit(0)).cast("bigint")
+    return messages.groupBy("topic", slot_start("broker_time", HOUR_US).alias("hour_start")).agg(
+        F.count("*").alias("message_count"),
+        F.count_if(json_object(payload_text()).isNull()).alias("unreadable_count"),
+        F.sum(size).alias("total_bytes"),
+        F.max(size).alias("largest_bytes"),
+    )
+
+
 def nightly_completeness(arrivals: DataFrame, run_hour: int = 1) -> DataFrame:
     """Per store and day, the sales that arrived in time for the next night's run and the rest.
 

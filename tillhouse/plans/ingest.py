@@ -65,6 +65,14 @@ def unify_message_shapes(spark: SparkSession, source: Source) -> DataFrame:
     return table.read()
 
 
+def publish_pos_events(
+    spark: SparkSession, source: Source, *, to_topic: str = "pos_events"
+) -> DataFrame:
+    """Publish the wide transactions as JSON messages, and return them as read from the topic."""
+    work = open_workspace(spark, source)
+    return _publish(work, work.read(schemas.POS_TRANSACTIONS), schemas.WIDE, to_topic)
+
+
 def publish_till_events(
     spark: SparkSession, source: Source, *, to_topic: str = "till_events"
 ) -> DataFrame:
@@ -85,4 +93,6 @@ def _publish(work: Workspace, rows: DataFrame, shape: schemas.Shape, to_topic: s
     topic = work.topic(to_topic)
     topic.publish(encode(rows, shape))
     published = decode(topic.replay(rows.sparkSession), shape, keep=["payload"])
-    return published.withColumn("payload", F.col("payload").cast("string")).drop("event_time")
+    # A shape that keeps its time's text shows that text, which is what was sent.
+    as_sent = published.drop("event_time") if "time_text" in shape.columns else published
+    return as_sent.withColumn("payload", F.col("payload").cast("string"))

@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from tillhouse import maintenance, schemas
 from tillhouse.operators import estimates, quality
 from tillhouse.operators.messages import decode, stack_topics
-from tillhouse.workspace import Source, open_workspace
+from tillhouse.workspace import Source, Workspace, open_workspace
 
 
 def message_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Which keys and value types producers really send, and which of them the schemas lose."""
-    work = open_workspace(spark, source)
-    messages = {topic: work.messages(topic) for topic in schemas.TOPIC_SHAPES}
-    return quality.schema_drift(stack_topics(messages))
+    return quality.schema_drift(_all_messages(open_workspace(spark, source)))
+
+
+def topic_hourly_traffic(spark: SparkSession, source: Source) -> DataFrame:
+    """Each topic's messages, bytes and unreadable payloads per hour, to size and watch the feed."""
+    return quality.hourly_traffic(_all_messages(open_workspace(spark, source)))
 
 
 def nightly_run_completeness(
@@ -87,3 +90,7 @@ def compact_table(
         raise ValueError(f"{table!r} is none of the day-partitioned tables: {', '.join(by_day)}")
     stored = open_workspace(spark, source).loaded_table(schemas.TABLES[table])
     return maintenance.compact_and_report(stored, file_bytes=file_mb * 1024 * 1024)
+
+
+def _all_messages(work: Workspace) -> DataFrame:
+    return stack_topics({topic: work.messages(topic) for topic in schemas.TOPIC_SHAPES})
