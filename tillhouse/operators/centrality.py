@@ -21,13 +21,11 @@ def page_rank(
     has a unique `clique` number from 0 upwards, and adds 1 to the weight between any two `nodes`.
     """
     direct = both_ways(materialize(links), "weight")
-    seats = cliques.select(
-        (-1 - F.col("clique")).alias("pool"),
-        (F.size("nodes") - 1).alias("weight"),
-        F.explode("nodes").alias("node"),
-    )
+    # The size is taken before the explode, or every seat would carry a copy of its whole clique.
+    pools = cliques.withColumns({"pool": -1 - F.col("clique"), "weight": F.size("nodes") - 1})
+    seats = pools.select("pool", "weight", F.explode("nodes").alias("node"))
     nodes = materialize(_numbered_nodes(direct, seats))
-    members = materialize(seats.join(nodes, "node").select("pool", "id", "strength"))
+    members = materialize(seats.join(nodes, "node").select("pool", "id", "strength", "ties"))
     edges = materialize(_numbered_edges(direct, members, nodes))
     has_pools = not members.isEmpty()
 
@@ -48,11 +46,19 @@ def page_rank(
 
 
 def _numbered_nodes(direct: DataFrame, seats: DataFrame) -> DataFrame:
-    """Each node's `id`, total weight and direct `neighbours`. Ids come in a few dense runs."""
+    """Each node's `id`, total weight and `ties`: its links and cliques. Ids come in dense runs.
+
+    `neighbours` adds up the ties' nodes, and so is too high where a clique overlaps another tie.
+    """
+    reached = F.when(F.isnull("pool"), 1).otherwise(F.col("weight"))
     return (
         direct.unionByName(seats, allowMissingColumns=True)
         .groupBy("node")
-        .agg(F.sum("weight").alias("strength"), F.count("other").alias("neighbours"))
+        .agg(
+            F.sum("weight").alias("strength"),
+            F.count("*").alias("ties"),
+            F.sum(reached).alias("neighbours"),
+        )
         .hint("rebalance")
         .withColumn("id", F.monotonically_increasing_id())
     )
@@ -81,15 +87,16 @@ def _empty_pools(flows: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _members_neighbours(edges: DataFrame, members: DataFrame) -> DataFrame:
-    """Count a member's neighbours in the union of its cliques' and its own links' bitmaps."""
+    """For clique members with further ties, count the neighbours in a union of bitmaps."""
 
     def bitmaps(rows: DataFrame, owner: str, ids: str) -> DataFrame:
         bits = F.bitmap_construct_agg(F.bitmap_bit_position(ids)).alias("bits")
         return rows.groupBy(owner, F.bitmap_bucket_number(ids).alias("bucket")).agg(bits)
 
-    own_links = edges.where(F.col("target") >= 0).join(members, "id", "left_semi")
+    overlapping = members.where(F.col("ties") > 1)
+    own_links = edges.where(F.col("target") >= 0).join(overlapping, "id", "left_semi")
     return (
-        members.join(materialize(bitmaps(members, "pool", "id")), "pool")
+        overlapping.join(materialize(bitmaps(members, "pool", "id")), "pool")
         .select("id", "bucket", "bits")
         .unionByName(bitmaps(own_links, "id", "target"))
         .groupBy("id", "bucket")
