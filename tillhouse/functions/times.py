@@ -16,6 +16,7 @@ MINUTE_US = 60 * 1_000_000
 HOUR_US = 60 * MINUTE_US
 DAY_US = 24 * HOUR_US
 
+_MAX_RANGES = 32
 _ISO_8601 = r"^\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d{1,9})?)?(Z|[+-]\d\d(:?\d\d)?)?)?\z"
 
 
@@ -126,12 +127,21 @@ class DaySet:
         return DaySet(self.numbers | beside)
 
     def covers(self, column: str) -> Column:
-        """A filter on a date or timestamp column, as ranges that a scan can use. Never null."""
+        """A filter on a date or timestamp column. Never null, so it can be negated."""
+        if len(self._runs()) <= _MAX_RANGES:
+            return self.as_ranges(column)
+        return self._or_undated(column, day_number(column).isin(*self.numbers - {None}))
+
+    def as_ranges(self, column: str) -> Column:
+        """The same filter as ranges, which any source can apply but which are slow if many."""
         day = F.col(column).cast("date")
         ranges = [day.between(_date(first), _date(last)) for first, last in self._runs()]
+        return self._or_undated(column, _any_of(ranges))
+
+    def _or_undated(self, column: str, is_chosen: Column) -> Column:
         if None in self.numbers:
-            return F.col(column).isNull() | _any_of(ranges)
-        return F.col(column).isNotNull() & _any_of(ranges)
+            return F.col(column).isNull() | is_chosen
+        return F.col(column).isNotNull() & is_chosen
 
     def _runs(self) -> list[tuple[int, int]]:
         days = self.numbers - {None}

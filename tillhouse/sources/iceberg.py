@@ -65,7 +65,7 @@ class IcebergTable(Table):
     ) -> None:
         if not self.holds(batch):
             rows = change(self.read(ALL_DAYS if days is None else days))
-            replaced = F.lit(True) if days is None else days.covers(self.spec.day_column)
+            replaced = F.lit(True) if days is None else days.as_ranges(self.spec.day_column)
             self._writer(rows, self._progress_after(batch)).overwrite(replaced)
 
     def compact(self, file_bytes: int = TARGET_FILE_BYTES) -> None:
