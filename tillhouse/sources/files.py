@@ -5,6 +5,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import scoped_settings
+
+# Once rows are in shared storage, the shuffles that made them will never be read again.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
@@ -86,6 +91,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Steps:
+    """The stored steps of one job, which give their disk space back when the `with` block ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+
+    def __enter__(self) -> "Steps":
+        self._folder = scratch_folder(self._spark)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._folder.delete()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, for rows that nothing reads after the block."""
+        path = f"{self._folder.path}/{uuid4().hex}"
+        with scoped_settings(self._spark, _RELEASE_SHUFFLES):
+            rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Store rows that outlive the block."""
+        with scoped_settings(self._spark, _RELEASE_SHUFFLES):
+            return materialize(rows)
+
+
 def _checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
