@@ -61,6 +61,15 @@ def split_words(texts: pa.Array) -> Words:
     return encode_pieces(pc.ascii_split_whitespace(texts))
 
 
+def count_words(texts: pa.Array) -> np.ndarray:
+    """How many words `split_words` would find in each text."""
+    data, offsets = text_bytes(texts)
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    may_start = np.append(True, ~in_word)
+    may_start[offsets] = True
+    return item_sums(in_word & may_start[:-1], offsets, np.int64)
+
+
 def encode_pieces(pieces: pa.ListArray) -> Words:
     """Dictionary-encode lists of strings, leaving out the empty strings."""
     flat = pieces.flatten()

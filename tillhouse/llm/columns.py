@@ -1,7 +1,7 @@
 """Column expressions that several corpus operators share."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -26,7 +26,7 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def literal(value: list | dict, data_type: str) -> Column:
+def literal(value: Sequence | Mapping, data_type: str) -> Column:
     """A constant of nested arrays, maps and structs, which Spark parses once while planning."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 

@@ -9,15 +9,25 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import quality
 from tillhouse.llm.columns import literal
+from tillhouse.llm.domains import DomainModel, fit_domains
 from tillhouse.llm.exact_dedup import find_exact_copies
+from tillhouse.llm.jaccard_join import JoinSettings, jaccard_components
 from tillhouse.llm.license_notices import BASE_PHRASES, NOTICES
 from tillhouse.llm.licenses import scan_licenses
+from tillhouse.llm.line_dedup import dedupe_lines
+from tillhouse.llm.mixing import plan_mixture
+from tillhouse.llm.packing import cut_pieces, pack_pieces
+from tillhouse.llm.tokens import read_tokenizer
 from tillhouse.llm.top_k import quantize, top_inner_products
+from tillhouse.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
 from tillhouse.llm.url_filter import ALLOW, BLOCK, judge_urls
 from tillhouse.session import prepare_session
 from tillhouse.sources.files import materialize
 
+TOXICITY_THRESHOLD = 0.7
 QUALITY_THRESHOLD = 0.5
+TOKENIZER, SEQUENCE_LENGTH, END_OF_DOCUMENT_ID = "byte_bpe_50k.json", 1024, 2
+LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.19, "fr": 0.19, "es": 0.12}
 URL_RULES = [
     {"action": BLOCK, "host": "net", "path": "/"},
     {"action": ALLOW, "host": "example.net", "path": "/en/"},
@@ -36,6 +46,68 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    documents = read_table(spark, folder, "documents")
+    return fit_toxicity(documents, _training_labels(spark, folder, "toxic"))
+
+
+def language_classifier(spark: SparkSession, folder: str) -> DomainModel:
+    """Tells the languages of `LANGUAGE_WEIGHTS` apart, from the `lang` of labelled documents."""
+    documents = read_table(spark, folder, "documents")
+    labels = documents.select("doc_id", F.col("lang").alias("label")).join(
+        read_table(spark, folder, "labels").where(~held_out()), "doc_id", "semi"
+    )
+    return fit_domains(documents, materialize(labels), list(LANGUAGE_WEIGHTS))
+
+
+def pack_sequences(docs: DataFrame) -> DataFrame:
+    """The documents' pieces with their token ids and their places in training sequences."""
+    pieces = cut_pieces(docs, read_tokenizer(TOKENIZER), SEQUENCE_LENGTH, END_OF_DOCUMENT_ID)
+    return pack_pieces(pieces, SEQUENCE_LENGTH).select(
+        "doc_id",
+        "piece",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "sequence_id",
+        "offset",
+        "ids",
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether it is rejected as such."""
+    score = toxicity_score("text", toxicity_model(spark, folder))
+    scored = read_table(spark, folder, "documents").select("doc_id", score.alias("score"))
+    return _predictions(scored, TOXICITY_THRESHOLD)
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the sequences, with a checksum of its ids."""
+    return pack_sequences(read_table(spark, folder, "documents")).drop("ids")
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without its lines that are within two edits of an earlier line."""
+    return dedupe_lines(read_table(spark, folder, "documents")).select(
+        "doc_id", "text", F.size("removed_lines").alias("n_removed"), "removed_lines"
+    )
+
+
+def language_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document, at most four times, to meet `LANGUAGE_WEIGHTS`."""
+    model = language_classifier(spark, folder)
+    plan = plan_mixture(read_table(spark, folder, "documents"), model, LANGUAGE_WEIGHTS)
+    posteriors = (F.col("posterior")[k].alias(f"p_{name}") for k, name in enumerate(model.domains))
+    return plan.select("doc_id", "n_tokens", "rate", "copies", *posteriors)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, under links of a Jaccard of 0.9 on three-word shingles."""
+    settings = JoinSettings(width=3, threshold=0.9)
+    return jaccard_components(read_table(spark, folder, "documents"), settings)
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being good prose, and whether it passes as such."""
     statistics = materialize(quality.document_statistics(read_table(spark, folder, "documents")))
