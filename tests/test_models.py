@@ -35,13 +35,13 @@ def errors(rows, actual: str, *forecast_columns: str) -> tuple[float, ...]:
 
 
 def test_the_store_forecast_beats_the_stores_mean(spark, extract):
-    rows = forecasts.forecast_store_sales(spark, extract)
+    rows = forecasts.forecast_store_sales(spark, extract, backtest=True)
     model, baseline = errors(rows, "actual_revenue", "predicted_revenue", "baseline_revenue")
     assert model <= 0.8 * baseline
 
 
 def test_the_store_forecast_covers_every_store_and_day(spark, awkward_extract):
-    rows = forecasts.forecast_store_sales(spark, awkward_extract)
+    rows = forecasts.forecast_store_sales(spark, awkward_extract, backtest=True)
     statement = """
         SELECT store_id, day AS sale_date,
                coalesce(sum(amount) FILTER (pos_lines.sale_date = day), 0)::DOUBLE
@@ -56,13 +56,13 @@ def test_the_store_forecast_covers_every_store_and_day(spark, awkward_extract):
 
 
 def test_without_a_backtest_the_coming_days_are_forecast(spark, awkward_extract):
-    rows = forecasts.forecast_store_sales(spark, awkward_extract, backtest=False)
+    rows = forecasts.forecast_store_sales(spark, awkward_extract)
     days = rows.agg(F.min("sale_date"), F.max("sale_date")).first()
     assert days == (date(2024, 4, 1), date(2024, 4, 14))
 
 
 def test_the_demand_forecast_beats_last_week(spark, extract):
-    rows = forecasts.forecast_product_demand(spark, extract)
+    rows = forecasts.forecast_product_demand(spark, extract, backtest=True)
     model, baseline = errors(rows, "actual_units", "predicted_units", "last_week_units")
     assert model <= 0.95 * baseline
 
@@ -78,12 +78,12 @@ def test_the_demand_forecast_covers_every_product_that_sold(spark, data_dir):
         WHERE store_id IS NOT NULL AND product IS NOT NULL AND quantity BETWEEN 1 AND 1000
           AND sale_date BETWEEN '2024-01-08' AND '2024-03-31'
         GROUP BY ALL HAVING min(sale_date) <= '2024-03-24'"""
-    rows = forecasts.forecast_product_demand(spark, extract)
+    rows = forecasts.forecast_product_demand(spark, extract, backtest=True)
     assert_same_result(rows.drop("predicted_units"), extract, with_shared(statement))
 
 
 def test_lapse_scores_rank_and_are_calibrated(spark, extract):
-    result = forecasts.predict_customer_lapse(spark, extract)
+    result = forecasts.predict_customer_lapse(spark, extract, backtest=True)
     statement = f"""
         SELECT customer_id,
                count(DISTINCT sale_date) FILTER (sale_date <= '2024-03-03') AS active_days,
@@ -139,7 +139,7 @@ def test_recommendations_beat_the_most_popular_products(spark, extract):
                 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY -n, product_id) <= 5)
         """,
     ).fetchall()
-    hits = forecasts.recommend_products(spark, extract).where("bought_later").count()
+    hits = forecasts.recommend_products(spark, extract, backtest=True).where("bought_later").count()
     assert hits >= 1.1 * popular_hits
 
 
@@ -148,7 +148,7 @@ def test_a_recommendation_counts_as_bought_only_in_the_held_out_days(spark, data
     held_out = "sale_date BETWEEN '2024-03-18' AND '2024-03-31'"
     statement = f"SELECT customer_id, product_id {PURCHASES} AND {held_out}"
     bought = set(query(extract, statement).fetchall())
-    for row in forecasts.recommend_products(spark, extract).collect():
+    for row in forecasts.recommend_products(spark, extract, backtest=True).collect():
         assert row.bought_later == ((row.customer_id, row.product_id) in bought)
 
 
@@ -179,7 +179,8 @@ def test_recommendations_equal_scoring_every_product(spark, data_dir, awkward_ex
         return popularity[product] * (1 + alike * rarity / recommendations.PRIOR_PRODUCTS)
 
     picked = defaultdict(list)
-    for customer, _, product, _ in tuples(forecasts.recommend_products(spark, extract)):
+    recommended = forecasts.recommend_products(spark, extract, backtest=True)
+    for customer, _, product, _ in tuples(recommended):
         picked[customer].append(product)
     for customer, products_owned in owned.items():
         eligible = popularity.keys() - products_owned
@@ -216,6 +217,14 @@ def test_segments_do_not_depend_on_the_partitioning(spark, awkward_extract):
     assert first == second
 
 
+def test_distinct_categories_never_share_a_dimension(spark):
+    sales = spark.range(20_000).selectExpr(
+        "string(id % 50) AS customer_id", "'Category ' || id AS category", "1 AS quantity"
+    )
+    dimensions = segments.category_shares(sales).select(F.explode("profile.dimension"))
+    assert tuples(dimensions) == list(zip(range(20_000)))
+
+
 def test_fewer_profiles_than_segments(spark):
     rows = [{"customer_id": card, "category": "Drinks", "quantity": 1} for card in ("C1", "C2")]
     shares = segments.category_shares(frame(spark, WIDE.columns, rows))

@@ -8,30 +8,31 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.text import has_text
 from tillhouse.operators.customers import purchases
+from tillhouse.operators.ranking import with_running_totals
 from tillhouse.sources.files import materialize
 
-# Categories are hashed to this many dimensions, which bounds the model however dirty they are.
-_DIMENSIONS = 1 << 14
 _CUSTOMERS_PER_TASK = 50_000
 
 
 def category_shares(transactions: DataFrame) -> DataFrame:
-    """Each customer's `purchase_count`, and a `profile` of each `category` with its `share`."""
+    """Each customer's `purchase_count`, and a `profile` of each `category` with its `share`.
+
+    Every distinct category has its own `dimension`, numbered from 0 in order of name.
+    """
 
     def with_share(entry: Column) -> Column:
-        share = entry["count"] / F.col("purchase_count")
-        return F.struct(entry["category"].alias("category"), share.alias("share"))
+        return entry.withField("share", entry["count"] / F.col("purchase_count")).dropFields("count")
 
+    bought = purchases(transactions).where(has_text("category"))
+    numbered = with_running_totals(bought.select("category").distinct(), ["category"], n=F.lit(1))
+    dimensions = numbered.select("category", F.col("n_before").cast("int").alias("dimension"))
+    entries = F.collect_list(F.struct("dimension", "category", "count"))
     return (
-        purchases(transactions)
-        .where(has_text("category"))
-        .groupBy("customer_id", "category")
+        bought.groupBy("customer_id", "category")
         .count()
+        .join(materialize(dimensions), "category")
         .groupBy("customer_id")
-        .agg(
-            F.sum("count").alias("purchase_count"),
-            F.sort_array(F.collect_list(F.struct("category", "count"))).alias("profile"),
-        )
+        .agg(F.sum("count").alias("purchase_count"), F.sort_array(entries).alias("profile"))
         .withColumn("profile", F.transform("profile", with_share))
     )
 
@@ -39,7 +40,9 @@ def category_shares(transactions: DataFrame) -> DataFrame:
 def assign_segments(customers: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Add each customer's `segment`, by k-means over the distinct profiles with their counts."""
     customers = materialize(customers)
-    customer_count = customers.count()
+    customer_count, size = customers.agg(
+        F.count("*"), F.max(F.array_max("profile.dimension")) + 1
+    ).first()
     if customer_count == 0:
         return customers.withColumn("segment", F.lit(0))
 
@@ -52,8 +55,8 @@ def assign_segments(customers: DataFrame, segments: int = 5, seed: int = 0) -> D
     )
     model = KMeans(
         k=segments, seed=seed, maxIter=50, solver="row", weightCol="count", predictionCol="segment"
-    ).fit(_with_features(profiles))
-    return materialize(model.transform(_with_features(customers)).drop("features"))
+    ).fit(_with_features(profiles, size))
+    return materialize(model.transform(_with_features(customers, size)).drop("features"))
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:
@@ -87,21 +90,14 @@ def distance_to_segment(segmented: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
+def _with_features(rows: DataFrame, size: int) -> DataFrame:
     """Add the profile as a sparse MLlib vector. JSON is the way to build one inside the JVM."""
-
-    def weight_of(dimension: Column) -> Column:
-        parts = F.zip_with("hashes", "profile.share", lambda h, s: F.when(h == dimension, s))
-        return F.aggregate(F.array_compact(parts), F.lit(0.0), lambda total, part: total + part)
-
-    hashes = F.transform("profile.category", lambda c: F.pmod(F.xxhash64(c), F.lit(_DIMENSIONS)))
-    dimensions = F.sort_array(F.array_distinct("hashes"))
     sparse = F.struct(
         F.lit(0).alias("type"),
-        F.lit(_DIMENSIONS).alias("size"),
-        dimensions.alias("indices"),
-        F.transform(dimensions, weight_of).alias("values"),
+        F.lit(size).alias("size"),
+        F.col("profile.dimension").alias("indices"),
+        F.col("profile.share").alias("values"),
     )
     text = F.to_json(F.struct(sparse.alias("vector")))
     vector = F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
-    return rows.withColumn("hashes", hashes).withColumn("features", vector).drop("hashes")
+    return rows.withColumn("features", vector)

@@ -23,7 +23,7 @@ def smoothed_product_demand(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def forecast_store_sales(
-    spark: SparkSession, source: Source, *, backtest: bool = True
+    spark: SparkSession, source: Source, *, backtest: bool = False
 ) -> DataFrame:
     """Forecast each store's daily revenue for two weeks, from the ten weeks before."""
     work = open_workspace(spark, source)
@@ -38,7 +38,7 @@ def forecast_store_sales(
 
 
 def forecast_product_demand(
-    spark: SparkSession, source: Source, *, backtest: bool = True
+    spark: SparkSession, source: Source, *, backtest: bool = False
 ) -> DataFrame:
     """Forecast a week's units of every product in every store, from the eleven weeks before."""
     work = open_workspace(spark, source)
@@ -52,7 +52,7 @@ def forecast_product_demand(
 
 
 def recommend_products(
-    spark: SparkSession, source: Source, *, picks: int = 5, backtest: bool = True
+    spark: SparkSession, source: Source, *, picks: int = 5, backtest: bool = False
 ) -> DataFrame:
     """Recommend products that a customer hasn't bought yet, for the next two weeks."""
     work = open_workspace(spark, source)
@@ -66,7 +66,7 @@ def recommend_products(
 
 
 def predict_customer_lapse(
-    spark: SparkSession, source: Source, *, backtest: bool = True
+    spark: SparkSession, source: Source, *, backtest: bool = False
 ) -> DataFrame:
     """Predict which known customers will buy nothing for four weeks."""
     work = open_workspace(spark, source)
