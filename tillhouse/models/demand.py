@@ -11,10 +11,7 @@ from tillhouse.functions.text import all_present
 from tillhouse.functions.times import Period
 from tillhouse.operators.marts import money_as_double, sale_date
 from tillhouse.operators.sales import daily_revenue, revenue_on_every_day
-from tillhouse.operators.stock import SHELF
-
-# More units than this on one line are a keying error, not demand.
-MAX_PLAUSIBLE_QUANTITY = 1000
+from tillhouse.operators.stock import MAX_PLAUSIBLE_QUANTITY, SHELF
 
 
 def croston_demand(till_sales: DataFrame, period: Period, smoothing: float = 0.1) -> DataFrame:

@@ -15,6 +15,8 @@ from tillhouse.operators.timeline import Timeline, as_of_join
 
 SHELF = ("store_id", "product")
 RATE_OF_SALE_DAYS = 28
+# More units than this on one line, sold or returned, are a keying error and not demand.
+MAX_PLAUSIBLE_QUANTITY = 1000
 
 
 def current_stock(updates: DataFrame) -> DataFrame:
@@ -106,14 +108,22 @@ def days_of_cover(
     )
 
 
-def reorder_list(cover: DataFrame, target_days: int = 14) -> DataFrame:
-    """From `days_of_cover`, the units that bring each counted product up to the target cover."""
+def reorder_list(
+    till_sales: DataFrame, updates: DataFrame, as_of: date, target_days: int = 14
+) -> DataFrame:
+    """The units that bring each counted product up to the target cover at its recent rate of sale.
+
+    Lines with keying errors are left out of the rate, and counted in `implausible_lines`.
+    """
+    recent = till_sales.where(Period.ending(as_of, RATE_OF_SALE_DAYS).covers("event_time"))
     wanted = F.ceil(F.col("units_28d") * target_days / RATE_OF_SALE_DAYS)
     return (
-        cover.where(F.isnotnull("stock_level"))
+        days_of_cover(recent.where(_is_plausible()), updates, as_of)
+        .where(F.isnotnull("stock_level"))
         .select(*SHELF, "stock_level", wanted.alias("target_level"))
         .withColumn("order_units", F.col("target_level") - _on_hand(F.col("stock_level")))
         .where(F.col("order_units") > 0)
+        .transform(_with_implausible_lines, recent)
     )
 
 
@@ -154,14 +164,15 @@ def lost_sales(till_sales: DataFrame, updates: DataFrame, period: Period) -> Dat
     """For products that ran out in the period, the units that would probably have sold meanwhile.
 
     That is the rate of sale while in stock times the time out of stock, less what sold anyway. It
-    is null for a product that was never in stock.
+    is null for a product that was never in stock. Lines with keying errors are left out, and
+    counted in `implausible_lines`.
     """
     in_stock = F.coalesce("new_stock_level", "previous.new_stock_level") > 0
     availability = F.col("availability")
     expected = F.try_divide(F.col("units_in_stock") * (1 - availability), availability)
     missed = expected - F.col("units_out_of_stock")
     return (
-        _counted_ledger(till_sales, updates, period)
+        _counted_ledger(till_sales.where(_is_plausible()), updates, period)
         .groupBy(*SHELF)
         .agg(
             _mean_over_time(lambda level: F.when(level > 0, 1).otherwise(0)).alias("availability"),
@@ -170,9 +181,20 @@ def lost_sales(till_sales: DataFrame, updates: DataFrame, period: Period) -> Dat
         )
         .where(availability < 1)
         .withColumn("lost_units", F.when(missed < 0, 0.0).otherwise(missed))
+        .transform(_with_implausible_lines, till_sales.where(period.covers("event_time")))
     )
 
 
+def _is_plausible() -> Column:
+    return F.col("quantity").between(-MAX_PLAUSIBLE_QUANTITY, MAX_PLAUSIBLE_QUANTITY)
+
+
+def _with_implausible_lines(report: DataFrame, till_sales: DataFrame) -> DataFrame:
+    errors = till_sales.where(~_is_plausible()).groupBy(*SHELF)
+    counts = errors.agg(F.count("*").alias("implausible_lines"))
+    return report.join(counts, list(SHELF), "left").fillna(0, "implausible_lines")
+
+
 def _usable(updates: DataFrame) -> DataFrame:
     columns = (*SHELF, "event_time", "new_stock_level")
     return updates.where(all_present(*columns)).select(*columns)

@@ -41,7 +41,9 @@ def stock_days_of_cover(spark: SparkSession, source: Source, *, low_days: int =
 
 def stock_reorder_list(spark: SparkSession, source: Source, *, target_days: int = 14) -> DataFrame:
     """What each store must order for its stock to last the target number of days."""
-    return stock.reorder_list(stock_days_of_cover(spark, source), target_days)
+    work = open_workspace(spark, source)
+    sales = work.read(TILL_TRANSACTIONS, Period.ending(work.as_of, stock.RATE_OF_SALE_DAYS))
+    return stock.reorder_list(sales, work.read(INVENTORY_UPDATES), work.as_of, target_days)
 
 
 def stock_sales_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
