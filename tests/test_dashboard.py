@@ -76,7 +76,8 @@ def test_filters_are_optional_and_inclusive(mart, period, stores, expected):
 
 
 def test_every_chart_adds_up_to_the_total(mart):
-    totals = dict(dashboard.all_widgets(mart).groupBy("widget").sum("total_sales").collect())
+    widgets = dashboard.all_widgets(mart).where("view_name = 'all'")
+    totals = dict(widgets.groupBy("widget").sum("total_sales").collect())
     assert totals.pop("total_units") is None and totals.pop("total_stores") is None
     assert list(totals.values()) == pytest.approx([127.2] * 5)
 
@@ -100,3 +101,21 @@ def test_the_stored_mart_and_an_extract_give_the_same_filtered_widgets(spark, la
     for job, rows in expected.items():
         for source in (work, extract):
             assert tuples(job(spark, source, start=date(2024, 3, 2), stores=[101, 102])) == rows
+
+
+def test_no_filter_means_all_stores_and_days_and_an_end_date_works_alone(spark, tmp_path):
+    extract = write_extract(tmp_path, {TILL_TRANSACTIONS.name: [*SALES, {"total_amount": 1.0}]})
+    assert jobs.daily_breakdown_filtered(spark, extract).count() == 7
+    assert jobs.sales_by_store(spark, extract).count() == 4
+    assert tuples(jobs.sales_by_store(spark, extract, end=date(2024, 2, 28))) == [(102, 4.2)]
+    widgets = [row[0] for row in tuples(jobs.refresh_sales_dashboard(spark, extract))]
+    assert widgets.count("all") == widgets.count("picked") == 25
+
+
+def test_a_view_of_nothing_still_has_its_scorecards(mart):
+    picked = dashboard.all_widgets(mart, stores=[999]).where("view_name = 'picked'")
+    assert tuples(picked, "widget", "total_sales", "total_quantity", "total_stores") == [
+        ("total_sales", None, None, None),
+        ("total_stores", None, None, 0),
+        ("total_units", None, None, None),
+    ]

@@ -1,7 +1,6 @@
 """Reports and dashboard widgets over the daily mart of store, product and day."""
 
 from collections.abc import Collection
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,20 +8,25 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import MONEY
 from tillhouse.functions.times import ALL_DAYS, Period
 
-_SCORECARD_COLUMNS = {
-    "total_sales": "total_sales",
-    "total_units": "total_quantity",
-    "total_stores": "total_stores",
+_KEYS = ("sale_date", "store_id", "product")
+_DETAIL_COLUMNS = (*_KEYS, "total_quantity", "total_sales")
+# Each widget with the keys that it groups by and the figures that it shows.
+_WIDGETS = {
+    "total_sales": ((), ["total_sales"]),
+    "total_units": ((), ["total_quantity"]),
+    "total_stores": ((), ["total_stores"]),
+    "sales_over_time": (("sale_date",), ["total_sales"]),
+    "sales_by_product": (("product",), ["total_sales"]),
+    "sales_by_store": (("store_id",), ["total_sales"]),
+    "daily_breakdown": (_KEYS, ["total_quantity", "total_sales"]),
 }
-_DETAIL_COLUMNS = ("sale_date", "store_id", "product", "total_quantity", "total_sales")
 
 
 def apply_filters(
     mart: DataFrame, period: Period = ALL_DAYS, stores: Collection[int] = ()
 ) -> DataFrame:
     """The mart under the dashboard's date range and store picker. No stores means all."""
-    rows = mart.where(period.covers("sale_date"))
-    return rows.where(F.col("store_id").isin(*stores)) if stores else rows
+    return mart.where(_is_picked(period, stores))
 
 
 def revenue_by_store(mart: DataFrame) -> DataFrame:
@@ -36,11 +40,7 @@ def revenue_by_store(mart: DataFrame) -> DataFrame:
 
 def scorecards(mart: DataFrame) -> DataFrame:
     """One row with total sales, units sold and the exact number of stores."""
-    return mart.agg(
-        _sales().alias("total_sales"),
-        F.sum("total_quantity").alias("total_quantity"),
-        F.count_distinct("store_id").alias("total_stores"),
-    )
+    return mart.agg(*_headline_figures())
 
 
 def sales_by(mart: DataFrame, dimension: str) -> DataFrame:
@@ -55,28 +55,60 @@ def daily_breakdown(mart: DataFrame) -> DataFrame:
     )
 
 
-def all_widgets(mart: DataFrame) -> DataFrame:
-    """The rows of all seven widgets, with nulls in the columns that a widget doesn't use."""
-    widget = F.col("widget")
-    cards = (
-        scorecards(mart)
-        .withColumn("widget", F.explode(F.lit(list(_SCORECARD_COLUMNS))))
-        .withColumns(
-            {
-                column: F.when(widget == name, F.col(column))
-                for name, column in _SCORECARD_COLUMNS.items()
-            }
+def all_widgets(
+    mart: DataFrame, period: Period = ALL_DAYS, stores: Collection[int] = ()
+) -> DataFrame:
+    """The rows of all seven widgets in the views "all" and "picked", from one pass over the mart.
+
+    The columns that a widget doesn't use are null.
+    """
+    both_views = F.lit(["all", "picked"])
+    views = F.when(_is_picked(period, stores), both_views).otherwise(F.lit(["all"]))
+    rows = mart.select(F.explode(views).alias("view_name"), "*", F.lit(True).alias("is_real"))
+    # A blank row in each view gives it scorecards even if it has no sales.
+    blanks = mart.sparkSession.range(0, 1, 1, 1).select(F.explode(both_views).alias("view_name"))
+
+    def widget_of(name: str) -> Column:
+        keys, _ = _WIDGETS[name]
+        summed_over = F.lit([int(key not in keys) for key in _KEYS])
+        shows_row = F.col("is_real") if keys else F.lit(True)
+        return F.when((F.col("summed_over") == summed_over) & shows_row, name)
+
+    def shown(figure: str) -> Column:
+        widgets = [name for name, (_, figures) in _WIDGETS.items() if figure in figures]
+        return F.when(F.col("widget").isin(widgets), F.col(figure)).alias(figure)
+
+    groupings = [["view_name", *keys] for keys in dict(_WIDGETS.values())]
+    return (
+        rows.unionByName(blanks, allowMissingColumns=True)
+        .groupingSets(groupings, "view_name", *_KEYS)
+        .agg(
+            *_headline_figures(),
+            F.bool_or("is_real").alias("is_real"),
+            F.array(*(F.grouping(key).cast("int") for key in _KEYS)).alias("summed_over"),
+        )
+        .withColumn("widget", F.explode(F.array(*map(widget_of, _WIDGETS))))
+        .where(F.isnotnull("widget"))
+        .select(
+            "view_name",
+            "widget",
+            *_KEYS,
+            *map(shown, ("total_quantity", "total_sales", "total_stores")),
         )
     )
-    others = {
-        "sales_over_time": sales_by(mart, "sale_date"),
-        "sales_by_product": sales_by(mart, "product"),
-        "sales_by_store": sales_by(mart, "store_id"),
-        "daily_breakdown": daily_breakdown(mart),
-    }
-    labelled = (rows.withColumn("widget", F.lit(name)) for name, rows in others.items())
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled, cards)
-    return stacked.select("widget", *_DETAIL_COLUMNS, "total_stores")
+
+
+def _is_picked(period: Period, stores: Collection[int]) -> Column:
+    in_period = period.covers("sale_date")
+    return in_period & F.col("store_id").isin(*stores) if stores else in_period
+
+
+def _headline_figures() -> list[Column]:
+    return [
+        _sales().alias("total_sales"),
+        F.sum("total_quantity").alias("total_quantity"),
+        F.count_distinct("store_id").alias("total_stores"),
+    ]
 
 
 def _sales() -> Column:

@@ -1,20 +1,19 @@
-"""The sales dashboard, answered from the daily mart of the older tills."""
+"""The sales dashboard, answered from the daily mart of the older tills.
+
+Either end of the date range may be left open, and no selection of stores means all of them.
+"""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.functions.times import Period
 from tillhouse.operators import dashboard
+from tillhouse.operators.marts import TILL_MART_KEYS
 from tillhouse.schemas import DAILY_TILL_SALES
-from tillhouse.sources.files import materialize
 from tillhouse.workspace import Source, Workspace, open_workspace
 
-# The stores that the picker starts with.
-DEFAULT_STORES = (4100, 10001, 10002)
-
 
 def daily_revenue_by_store(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue per store and day, newest day first."""
@@ -68,10 +67,8 @@ def sales_by_store(
     end: date | None = None,
     stores: Sequence[int] = (),
 ) -> DataFrame:
-    """Sales per store, by default since the start of last month."""
-    work = open_workspace(spark, source)
-    period = Period(start or _last_month(work).first, end)
-    return _chart(work, "store_id", period, stores)
+    """Sales per store."""
+    return _chart(open_workspace(spark, source), "store_id", Period(start, end), stores)
 
 
 def daily_breakdown_filtered(
@@ -80,12 +77,10 @@ def daily_breakdown_filtered(
     *,
     start: date | None = None,
     end: date | None = None,
-    stores: Sequence[int] = DEFAULT_STORES,
+    stores: Sequence[int] = (),
 ) -> DataFrame:
-    """Units and sales per day, store and product, by default in the month so far."""
-    work = open_workspace(spark, source)
-    period = Period(start, end) if start or end else Period.month_to(work.as_of)
-    mart = work.read(DAILY_TILL_SALES, period)
+    """Units and sales per day, store and product."""
+    mart = open_workspace(spark, source).read(DAILY_TILL_SALES, Period(start, end))
     return dashboard.daily_breakdown(dashboard.apply_filters(mart, stores=stores))
 
 
@@ -95,27 +90,17 @@ def refresh_sales_dashboard(
     *,
     start: date | None = None,
     end: date | None = None,
-    stores: Sequence[int] = DEFAULT_STORES,
+    stores: Sequence[int] = (),
 ) -> DataFrame:
-    """All seven widgets, over the whole mart and under the filters (by default last month).
+    """All seven widgets, over the whole mart and under the filters.
 
-    They read one copy of the mart, so they agree with each other even if it changes meanwhile.
+    They come from one scan of the mart, so they agree with each other even if it changes meanwhile.
     """
-    work = open_workspace(spark, source)
-    period = Period(start, end) if start or end else _last_month(work)
-    mart = materialize(work.read(DAILY_TILL_SALES))
-    whole, picked = (
-        dashboard.all_widgets(rows).select(F.lit(view).alias("view_name"), "*")
-        for view, rows in (("all", mart), ("picked", dashboard.apply_filters(mart, period, stores)))
-    )
-    return whole.union(picked)
+    mart = open_workspace(spark, source).till_mart(TILL_MART_KEYS)
+    return dashboard.all_widgets(mart, Period(start, end), stores)
 
 
 def _chart(work: Workspace, dimension: str, period: Period, stores: Sequence[int]) -> DataFrame:
     keys = sorted({dimension, "store_id"}) if stores else [dimension]
     mart = dashboard.apply_filters(work.till_mart(keys, period), stores=stores)
     return dashboard.sales_by(mart, dimension)
-
-
-def _last_month(work: Workspace) -> Period:
-    return Period.month_to(work.as_of.replace(day=1) - timedelta(1))

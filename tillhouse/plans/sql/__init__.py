@@ -1,12 +1,21 @@
 """What the jobs return, stated a second time in plain SQL for DuckDB, as a check on them.
 
 The statements read the tables of an extract by name, with 2024-03-31 as the reporting date and
-every option at its default. They are written to be obviously right, not to scale.
+every option at its default but for `FILTERS`. They are written to be obviously right, not to scale.
 """
 
 import re
+from datetime import date
 from importlib.resources import files
 
+# The dashboard filters that three of the statements apply.
+_STORES = (4100, 10001, 10002)
+FILTERS = {
+    "sales_by_store": dict(start=date(2024, 2, 1)),
+    "daily_breakdown_filtered": dict(start=date(2024, 3, 1), end=date(2024, 3, 31), stores=_STORES),
+    "refresh_sales_dashboard": dict(start=date(2024, 2, 1), end=date(2024, 2, 29), stores=_STORES),
+}
+
 # The common table expressions in `shared/`, each listed after those that it reads.
 _SHARED = (
     "pos_lines",
