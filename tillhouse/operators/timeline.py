@@ -20,8 +20,8 @@ HOT_KEY_ROWS_SETTING = "spark.tillhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
 
 _KEY_BUCKETS = 1 << 16
-# A slice spans 2**27 positions, which for times is a little over two minutes.
-_SLICE_BITS = 27
+# A few wrong clocks make a key's range of times useless, so slices span about two minutes at most.
+_WIDEST_SLICE_BITS = 27
 
 
 @dataclass(frozen=True, eq=False)
@@ -31,6 +31,7 @@ class Timeline:
     keys: tuple[str, ...]
     position: Column
     hot_buckets: tuple[int, ...]
+    slice_bits: int = _WIDEST_SLICE_BITS
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], position: Column | None = None) -> Timeline:
@@ -38,13 +39,23 @@ class Timeline:
 
         Keys are counted by hash bucket, so the counts stay few however many keys there are. A
         bucket is hot if it passes the configured size and would alone fill a shuffle partition.
+        Slices are so narrow that evenly spread rows of a hot key give each a quarter of that size.
         """
         spark = rows.sparkSession
+        position = F.unix_micros("event_time") if position is None else position
         limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        large = dict(rows.groupBy(_bucket(keys)).count().where(F.col("count") > limit).collect())
-        fair_share = sum(large.values()) / shuffle_partitions(spark)
-        hot = tuple(bucket for bucket, size in large.items() if size >= fair_share)
-        return cls(tuple(keys), F.unix_micros("event_time") if position is None else position, hot)
+        span = F.max(position).cast("double") - F.min(position)
+        large = (
+            rows.groupBy(_bucket(keys))
+            .agg(F.count("*").alias("size"), span)
+            .where(F.col("size") > limit)
+            .collect()
+        )
+        fair_share = sum(size for _, size, _ in large) / shuffle_partitions(spark)
+        hot = [row for row in large if row.size >= fair_share]
+        widths = [max(1, int(span * limit / (4 * size))) for _, size, span in hot if span]
+        bits = min([_WIDEST_SLICE_BITS, *(width.bit_length() - 1 for width in widths)])
+        return cls(tuple(keys), position, tuple(bucket for bucket, _, _ in hot), bits)
 
     @property
     def is_hot(self) -> Column:
@@ -86,8 +97,8 @@ class Timeline:
         if not self.hot_buckets:
             return rows.withColumn(name, so_far(value, self.position))
 
-        slice_number = F.when(self.is_hot, F.shiftright(self.position, _SLICE_BITS)).otherwise(0)
-        sliced = rows.withColumn("_slice", slice_number)
+        slice_number = F.when(self.is_hot, F.shiftright(self.position, self.slice_bits))
+        sliced = rows.withColumn("_slice", slice_number.otherwise(0))
         carried = (
             sliced.where(self.is_hot)
             .groupBy(*self.keys, "_slice")
