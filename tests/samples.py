@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.money import MONEY
 from tillhouse.schemas import MESSAGE_COLUMNS, RAW_TABLES, TOPIC_SHAPES, Columns, Shape
+from tillhouse.sources.tables import Table
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -58,6 +60,14 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def files_by_day(table: Table) -> dict[str, set[str]]:
+    """The paths of a Parquet table's files, under the text that names their partition."""
+    found = defaultdict(set)
+    for path in Path(table.location().removeprefix("file:")).rglob("*.parquet"):
+        found[path.parent.name.partition("=")[2]].add(str(path))
+    return dict(found)
+
+
 def write_extract(folder: Path, tables: Mapping[str, Iterable[Mapping | Sequence]]) -> str:
     """Write an extract in which the tables that are not given are empty."""
     layouts = {spec.name: spec.columns for spec in RAW_TABLES.values()}

@@ -8,6 +8,7 @@ import pytest
 
 from tests.samples import messages, tuples
 from tillhouse import cli
+from tillhouse.sources.lakehouse import MissingTable
 from tillhouse.sources.topics import FolderTopic
 
 REPOSITORY = Path(__file__).parent.parent
@@ -20,7 +21,8 @@ def parse(line: str):
 def test_keyword_arguments_become_typed_options():
     args = parse("sales_by_store --warehouse w --start 2024-03-01 --stores 1 2")
     assert (args.start, args.end, args.stores) == (date(2024, 3, 1), None, [1, 2])
-    assert parse("forecast_store_sales --warehouse w --no-backtest").backtest is False
+    assert parse("forecast_store_sales --warehouse w --backtest").backtest is True
+    assert parse("forecast_store_sales --warehouse w").backtest is False
 
 
 def test_every_job_explains_itself(capsys):
@@ -68,3 +70,10 @@ def test_what_one_process_builds_another_can_query(spark, tmp_path):
 def test_a_failure_shows_in_the_exit_code(tmp_path):
     process = run_process("build_daily_sales_mart", "--extract", str(tmp_path))
     assert process.returncode == 1 and "PATH_NOT_FOUND" in process.stderr
+
+
+@pytest.mark.parametrize("job", ["build_daily_sales_mart", "sales_by_store", "compact_table"])
+def test_a_mistyped_warehouse_fails_and_is_not_created(spark, tmp_path, job):
+    with pytest.raises(MissingTable):
+        cli.main([job, "--warehouse", str(tmp_path / "mistyped")])
+    assert list(tmp_path.iterdir()) == []

@@ -1,5 +1,7 @@
 """Every job that has a statement in plain SQL returns the same as that statement."""
 
+from datetime import date
+from functools import partial
 from importlib.resources import files
 
 import pytest
@@ -9,9 +11,14 @@ from tests.samples import write_extract
 from tillhouse.cli import all_jobs
 from tillhouse.plans import sql
 
-JOBS = all_jobs()
+OPTIONS = sql.FILTERS | {
+    "archive_raw_days": {"keep_from": date(2024, 3, 1)},
+    "erase_card": {"card": "C1"},
+    "undo_load": {"name": "any"},
+}
+JOBS = {name: partial(job, **OPTIONS.get(name, {})) for name, job in all_jobs().items()}
 CHECKED = sorted(f.name.removesuffix(".sql") for f in files(sql).iterdir() if f.suffix == ".sql")
-UNCHECKED = sorted(set(JOBS) - set(CHECKED) - {"adhoc_sql"})
+UNCHECKED = sorted(set(JOBS) - set(CHECKED) - {"adhoc_sql", "add_later_fields", "load_messages"})
 
 
 @pytest.fixture(scope="module")

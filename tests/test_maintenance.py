@@ -2,12 +2,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.failures import Outage, fail_on_insert
-from tests.samples import at, frame, messages, tuples
+from tests.samples import at, files_by_day, frame, messages, tuples
 from tillhouse import maintenance
 from tillhouse.plans.marts import audit_sales_mart, build_wide_sales_mart
-from tillhouse.plans.quality import compact_table
+from tillhouse.plans.quality import compact_table, merge_replayed_transactions
 from tillhouse.plans.warehouse import init_lakehouse_tables, table_load_check
-from tillhouse.schemas import NARROW, POS_TRANSACTIONS, TILL_TRANSACTIONS, WIDE
+from tillhouse.schemas import NARROW, POS_TOPIC, POS_TRANSACTIONS, TILL_TRANSACTIONS, WIDE
+from tillhouse.sources import files
 from tillhouse.workspace import LiveWorkspace
 
 
@@ -51,6 +52,31 @@ def test_a_merge_moves_rows_between_days_and_can_be_rerun_after_a_stop(spark, la
     ]
 
 
+def test_a_merge_reads_only_new_messages_and_rewrites_only_days_that_differ(spark, lake):
+    def merge(first_offset, *sales):
+        sent = [{"transaction_id": name, "event_time": day, "quantity": n} for name, day, n in sales]
+        work.topic(POS_TOPIC).deliver(messages(spark, sent, first_offset))
+        return tuples(merge_replayed_transactions(spark, work), "quantity", "merge_action")
+
+    work, raw = LiveWorkspace(lake), lake.table(POS_TRANSACTIONS)
+    merge(0, ("A", "2024-03-01", 1), ("B", "2024-03-02", 2), ("C", "2024-03-03", 3))
+    before = files_by_day(raw)
+    actions = merge(3, ("B", "2024-03-02", 2), ("C", "2024-03-03", 4))
+    assert actions == [(1, "kept"), (2, "updated"), (4, "updated")]
+    assert [day for day, paths in files_by_day(raw).items() if paths != before[day]] == ["2024-03-03"]
+
+
+def test_compaction_opens_only_the_scattered_days_of_its_range(spark, lake):
+    raw = lake.table(POS_TRANSACTIONS)
+    for days in (["01", "02", "03"], ["01", "03"]):
+        raw.append(frame(spark, WIDE.columns, [{"event_time": at(f"2024-03-{d}")} for d in days]))
+    for day in ("2024-03-01", "2024-03-02"):
+        for path in files_by_day(raw)[day]:
+            files.write_text(spark, path, "Corrupted on purpose, so that reading it fails.")
+    report = compact_table(spark, LiveWorkspace(lake), start=at("2024-03-02").date())
+    assert tuples(report) == [(at("2024-03-03").date(), 2, None, 0, 2, 1)]
+
+
 def test_compaction_reports_totals_and_files_per_day(spark, lake):
     rows = [{"transaction_id": "A", "quantity": 2}, {"event_time": at("2024-03-01")}]
     for _ in range(3):
@@ -91,3 +117,11 @@ def test_the_audit_finds_the_day_that_a_late_row_made_stale(spark, lake):
         (None, 1, 1, 0.0, 0.0, True),
         (at("2024-03-01").date(), 2, 1, 2.0, 0.0, False),
     ]
+
+
+def test_a_fresh_mart_balances_even_where_doubles_lose_cents(spark, lake):
+    work = LiveWorkspace(lake)
+    amounts = [{"total_amount": 9e14}, {"total_amount": 0.01}]
+    work.replace(POS_TRANSACTIONS, frame(spark, WIDE.columns, amounts))
+    build_wide_sales_mart(spark, work)
+    assert tuples(audit_sales_mart(spark, work), "is_balanced") == [(True,)]

@@ -2,15 +2,16 @@
 
 import re
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import DaySet
 from tillhouse.operators.messages import decode
-from tillhouse.operators.timeline import as_of_join
+from tillhouse.operators.timeline import HOT_KEY_ROWS_SETTING, Timeline, as_of_join
 from tillhouse.plans import customers, dashboard, products, quality, sales, stock
-from tillhouse.schemas import POS_TOPIC, POS_TRANSACTIONS, WIDE
+from tillhouse.schemas import DAILY_TILL_SALES, POS_TOPIC, POS_TRANSACTIONS, TILL_TRANSACTIONS, WIDE
 from tillhouse.session import scoped_settings
 from tillhouse.workspace import ExtractWorkspace, LiveWorkspace
 
@@ -25,7 +26,8 @@ def explain(capsys):
 
 
 def test_a_date_filter_reaches_the_files_of_an_extract(spark, awkward_extract, explain):
-    plan = explain(dashboard.daily_breakdown_filtered(spark, awkward_extract))
+    filters = {"start": date(2024, 3, 1), "end": date(2024, 3, 31), "stores": [1, 2]}
+    plan = explain(dashboard.daily_breakdown_filtered(spark, awkward_extract, **filters))
     (pushed,) = re.findall(r"PushedFilters: .*", plan)
     assert "GreaterThanOrEqual(event_time,2024-03-01" in pushed
     assert "LessThan(event_time,2024-04-01" in pushed
@@ -37,12 +39,14 @@ def test_a_date_filter_reaches_the_files_of_an_extract(spark, awkward_extract, e
     [
         (sales.recent_events, r"event_date#\d+ >= 2024-03-30"),
         (sales.store_sales_trend, r"event_date#\d+ >= 2024-01-08"),
-        (dashboard.sales_by_store, r"sale_date#\d+ >= 2024-02-01"),
+        (partial(dashboard.sales_by_store, start=date(2024, 2, 1)), r"sale_date#\d+ >= 2024-02-01"),
     ],
 )
 def test_a_date_filter_prunes_the_partitions_of_a_table(
     spark, lake, explain, job, partition_filter
 ):
+    for spec in (POS_TRANSACTIONS, TILL_TRANSACTIONS, DAILY_TILL_SALES):
+        lake.table(spec)
     plan = explain(job(spark, LiveWorkspace(lake, as_of=date(2024, 3, 31))))
     assert re.search(rf"PartitionFilters: .*{partition_filter}", plan)
 
@@ -72,6 +76,24 @@ def test_an_as_of_join_splits_rows_that_share_one_key_and_instant(spark, hot_key
     assert "SortMergeJoin(skew=true)" in explain(joined)
 
 
+def test_a_hot_key_of_consecutive_offsets_is_spread_over_tasks(spark):
+    key = F.when(F.col("id") < 10_000, -1).otherwise(F.col("id"))
+    rows = spark.range(30_000).withColumn("key", key)
+    settings = {HOT_KEY_ROWS_SETTING: "1000", "spark.sql.adaptive.enabled": "false"}
+    with scoped_settings(spark, settings):
+        timeline = Timeline.of(rows, ["key"], position=F.col("id"))
+        scanned = timeline.greatest_before(rows, "previous", F.col("id"))
+        hot = scanned.withColumn("task", F.spark_partition_id()).where("key = -1").toPandas()
+    assert hot.task.value_counts().max() < 3_000
+    assert (hot.previous.fillna(-1) == hot.id - 1).all()
+
+
+def test_the_whole_dashboard_scans_the_mart_once(spark, lake, explain):
+    lake.table(DAILY_TILL_SALES)
+    plan = explain(dashboard.refresh_sales_dashboard(spark, LiveWorkspace(lake), stores=[1]))
+    assert len(re.findall(r"\) Scan parquet \S*daily_till_sales", plan)) == 1
+
+
 def test_a_report_reads_only_its_columns(spark, awkward_extract, explain):
     plan = explain(quality.store_feed_gaps(spark, awkward_extract))
     assert "ReadSchema: struct<store_id:string,event_time:timestamp>" in plan

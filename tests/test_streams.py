@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_result
 from tests.failures import fail_on_insert
-from tests.samples import at, messages, tuples
+from tests.samples import at, files_by_day, frame, messages, tuples
 from tillhouse import schemas
-from tillhouse.plans import ingest, live, marts
+from tillhouse.plans import ingest, live, marts, quality
 from tillhouse.plans.sql import check_sql
 from tillhouse.schemas import INVENTORY_TOPIC, POS_TOPIC, TILL_TOPIC
-from tillhouse.streaming import best_sellers
+from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.streaming import best_sellers, increments
 from tillhouse.streaming.ingest import land
 from tillhouse.streaming.runner import StreamSettings
 from tillhouse.workspace import ExtractWorkspace, LiveWorkspace
@@ -134,6 +135,94 @@ def test_an_incremental_refresh_rewrites_only_the_touched_days(spark, work, send
     assert ["2024-03-02" in path for path in before & set(mart.inputFiles())] == [True]
 
 
+def test_a_refresh_after_a_merge_equals_a_full_rebuild(spark, work, send):
+    def sale(amount, day):
+        return {"transaction_id": "A", "total_amount": amount, "event_time": day}
+
+    send(POS_TOPIC, sale(1, "2024-03-01"), sale(10, "2024-03-02"), sale(7, "2024-03-02"))
+    assert tuples(marts.incremental_mart_refresh(spark, work), "total_sales") == [(1,), (17,)]
+    quality.merge_replayed_transactions(spark, work)
+    for refreshed in (True, False):
+        mart = marts.incremental_mart_refresh(spark, work)
+        assert tuples(mart, "total_sales", "refreshed") == [(7, refreshed)]
+
+
+def test_the_live_upsert_follows_a_repair_of_the_raw_table(spark, work, send):
+    undated = frame(spark, schemas.NARROW.columns, [{"time_text": "2024-03-01", "quantity": 1}])
+    work.replace(schemas.TILL_TRANSACTIONS, undated)
+    marts.stream_daily_mart_upsert(spark, work)
+    quality.repair_event_time(spark, work)
+    send(TILL_TOPIC, {"timestamp": "2024-03-01", "quantity": 2})
+    mart = marts.stream_daily_mart_upsert(spark, work)
+    assert tuples(mart, "sale_date", "total_quantity") == [(date(2024, 3, 1), 3)]
+
+
+def test_the_nightly_run_on_an_extract_loads_history_and_replaces_a_filled_mart(
+    spark, awkward_extract, monkeypatch
+):
+    work, rebuild, sizes = ExtractWorkspace(spark, awkward_extract), marts.rebuild, []
+    history, sent = work.read(schemas.TILL_TRANSACTIONS).count(), work.messages(TILL_TOPIC).count()
+
+    def recording(*arguments):
+        sizes.append(work.stored(schemas.TILL_TRANSACTIONS).count())
+        return rebuild(*arguments)
+
+    monkeypatch.setattr(marts, "rebuild", recording)
+    marts.nightly_topic_to_report(spark, work)
+    assert sizes == [history, history + sent]
+
+
+def any_shape(number, time="2024-03-01T10:00:00"):
+    """A message that every topic can read, with keys of its own."""
+    keys = dict.fromkeys(["store_id", "product", "product_id", "customer_id"], number)
+    return keys | {"quantity": 1, "new_stock_level": 1, "event_time": time, "timestamp": time}
+
+
+UPSERTS = [
+    (live.stream_store_minute_sales, POS_TOPIC, schemas.STORE_MINUTE_SALES),
+    (live.stream_trending_products, POS_TOPIC, schemas.PRODUCT_WINDOW_UNITS),
+    (live.stream_customer_visits, POS_TOPIC, schemas.VISITS_BY_DAY),
+    (live.stream_stock_mart_upsert, INVENTORY_TOPIC, schemas.CURRENT_STOCK),
+    (live.stream_low_stock_alerts, INVENTORY_TOPIC, schemas.LAST_ACCEPTED_READINGS),
+    (marts.stream_daily_mart_upsert, TILL_TOPIC, schemas.DAILY_TILL_SALES),
+]
+
+
+@pytest.mark.parametrize(("job", "topic", "spec"), UPSERTS)
+def test_a_late_batch_writes_as_much_into_a_table_ten_times_as_large(
+    spark, work, send, job, topic, spec
+):
+    def stored_files():
+        return set().union(*files_by_day(work.lake.table(spec)).values())
+
+    written = []
+    for size, minute in ((30, 1), (300, 2)):
+        send(topic, *map(any_shape, range(size)))
+        job(spark, work)
+        before = stored_files()
+        send(topic, any_shape(0, f"2024-03-01T10:0{minute}:00"))
+        job(spark, work)
+        assert before <= stored_files()
+        written.append(spark.read.parquet(*stored_files() - before).count())
+    assert written[0] == written[1] <= 4
+
+
+@pytest.mark.parametrize(("job", "topic", "spec"), UPSERTS)
+def test_folding_leaves_one_stored_row_a_key_and_the_same_answer(
+    spark, work, send, monkeypatch, job, topic, spec
+):
+    monkeypatch.setattr(increments, "FOLD_EVERY_BATCHES", 3)
+    sent = [any_shape(0, f"2024-03-01T10:00:0{second}") for second in range(3)]
+    for message in sent:
+        send(topic, message)
+        answer = tuples(job(spark, work))
+    assert tuples(work.lake.table(spec).read()) == tuples(work.stored(spec), *spec.columns)
+
+    at_once = LiveWorkspace(Lakehouse.scratch(spark), interval=None)
+    at_once.topic(topic).publish(messages(spark, sent).coalesce(1))
+    assert tuples(job(spark, at_once)) == answer
+
+
 def test_a_late_sale_joins_two_visits_across_midnight(spark, work, send):
     def sale(time):
         return {"customer_id": "C1", "store_id": "1", "total_amount": 1, "event_time": time}

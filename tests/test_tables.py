@@ -6,7 +6,6 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,10 +14,10 @@ from tests.samples import at, frame, tuples
 from tillhouse.functions.times import DaySet, Period
 from tillhouse.schemas import TableSpec
 from tillhouse.session import scoped_settings
-from tillhouse.sources import files, releases
+from tillhouse.sources import files
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.parquet import ParquetTable
-from tillhouse.sources.tables import Batch
+from tillhouse.sources.tables import OTHER_WRITES, Batch
 
 EVENTS = TableSpec("raw", "events", {"event_time": "timestamp", "n": "int"}, "event_time")
 MONDAY, TUESDAY, WEDNESDAY = (at(f"2024-03-0{day}T12:00") for day in (4, 5, 6))
@@ -89,7 +88,10 @@ def test_overwriting_drops_the_days_that_are_absent(spark, table):
     assert spark.read.parquet(table.location()).count() == 1
 
 
-def test_a_rebuild_whose_tasks_fail_leaves_the_old_rows(spark, table, rows):
+@pytest.mark.parametrize("day_column", ["event_time", None])
+def test_a_rebuild_whose_tasks_fail_leaves_the_old_rows(spark, lake, rows, day_column):
+    table = lake.table(replace(EVENTS, day_column=day_column))
+    table.append(rows)
     failing = rows.repartition(2).withColumn("n", F.raise_error("no space left").cast("int"))
     # Without adaptive execution, Spark starts the overwrite before it runs any task.
     with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
@@ -112,7 +114,7 @@ def test_a_batch_is_applied_once_per_stream(table, rows):
     for _ in range(2):
         table.update(date_and_count_up, batch=Batch("a", 1))
     assert table.read().agg(F.count("*"), F.max("n")).first() == (12, 12)
-    assert table.progress() == {"a": 1, "b": 0}
+    assert table.progress() == {"a": 1, "b": 0, OTHER_WRITES: 1}
 
 
 def test_a_retried_batch_adds_only_what_its_first_attempt_missed(table, rows):
@@ -210,7 +212,7 @@ def test_compaction_splits_a_large_day(spark, lake):
         table.append(large)
     table.compact(file_bytes=table.files_per_day().first().bytes // 4 + 1)
     day = table.files_per_day().first()
-    assert 1 < day.files <= 4 and day.rows == 180_000
+    assert 1 < day.files <= 4 and table.read().count() == 180_000
 
 
 def test_compaction_keeps_the_old_files_if_rows_arrive_meanwhile(table, rows, monkeypatch):
@@ -228,30 +230,6 @@ def test_compaction_keeps_the_old_files_if_rows_arrive_meanwhile(table, rows, mo
     assert table.read().count() == 12
 
 
-def test_readers_keep_the_last_release_until_the_next_is_complete(spark, lake, rows):
-    def shared():
-        return tuples(spark.table(releases.shared_name(lake, EVENTS)), *EVENTS.columns)
-
-    def publish(new_rows):
-        release = releases.write_release(lake, EVENTS, new_rows)
-        releases.switch_to(lake, EVENTS, release)
-        return release
-
-    first = publish(rows)
-    with pytest.raises(Outage), fail_on_insert(keep=F.col("n") == 1):
-        publish(rows)
-    assert shared() == ROWS
-    publish(rows.where("n = 2"))
-    assert shared() == [(TUESDAY, 2)]
-    assert tuples(first.read()) == ROWS
-
-
-def test_another_engine_can_read_a_release_where_the_catalog_says_it_is(lake, rows):
-    folder = local(releases.write_release(lake, EVENTS, rows).location())
-    statement = f"SELECT n FROM read_parquet('{folder}/*/*.parquet', hive_partitioning = false)"
-    assert sorted(duckdb.sql(statement).fetchall()) == [(n,) for _, n in ROWS]
-
-
 def test_writers_of_different_tables_can_share_a_session(spark, lake, rows):
     monday = rows.where("n = 1")
 

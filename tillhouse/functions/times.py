@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,6 +82,17 @@ class Period:
         """The days right after this period."""
         return Period.ending(self.last + timedelta(days), days)
 
+    def within_day_numbers(self, first: float, last: float) -> Period:
+        """Narrowed to these values of `day_number`. One beyond Python's calendar sets no limit."""
+
+        def limits(own: date | None, number: float) -> list[date]:
+            ordinal = date(1970, 1, 1).toordinal() + number
+            other = date.fromordinal(int(ordinal)) if 1 <= ordinal <= date.max.toordinal() else None
+            return [day for day in (own, other) if day]
+
+        starts, ends = limits(self.first, first), limits(self.last, last)
+        return Period(max(starts, default=None), min(ends, default=None))
+
     def each_day(self) -> Column:
         """An array of the period's dates."""
         return F.sequence(F.lit(self.first), F.lit(self.last))
@@ -155,6 +167,26 @@ UNDATED = DaySet(frozenset({None}))
 Days = Period | DaySet
 
 
+def near_times_of(rows: DataFrame, column: str, margin_us: int = 0) -> Column:
+    """A filter that admits at least the times within the margin of the rows', and null if they do.
+
+    It is a few ranges, by which Parquet skips row groups and pages. The calendar bounds the hours
+    that are collected.
+    """
+    micros = F.unix_micros(column)
+    hours = rows.groupBy(slot_start(column, HOUR_US).alias("hour"))
+    spans = hours.agg(F.min(micros) - margin_us, F.max(micros) + margin_us).drop("hour").collect()
+    dated = sorted(span for span in spans if span[0] is not None)
+    conditions = [F.isnull(column)] if len(dated) < len(spans) else []
+    if dated:
+        gaps = [(end, start) for (_, end), (start, _) in pairwise(dated) if end < start]
+        widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1])
+        edges = [dated[0][0], *chain.from_iterable(widest), dated[-1][1]]
+        times = [F.timestamp_micros(F.lit(edge)) for edge in edges]
+        conditions += [F.col(column).between(*span) for span in zip(times[::2], times[1::2])]
+    return _any_of(conditions)
+
+
 def _date(number: int) -> Column:
     return F.date_from_unix_date(F.lit(number))
 

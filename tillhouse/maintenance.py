@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import has_text
-from tillhouse.functions.times import UNDATED, DaySet, parse_iso_time
-from tillhouse.operators.messages import decode
+from tillhouse.functions.times import ALL_DAYS, UNDATED, Days, DaySet, parse_iso_time
+from tillhouse.operators.messages import decode_into
 from tillhouse.schemas import WIDE
-from tillhouse.sources.files import materialize
-from tillhouse.sources.tables import TARGET_FILE_BYTES, Table
+from tillhouse.sources.files import Steps, materialize
+from tillhouse.sources.tables import TARGET_FILE_BYTES, Batch, Table
 
 
 def repair_event_times(raw: Table) -> DataFrame:
@@ -16,59 +16,81 @@ def repair_event_times(raw: Table) -> DataFrame:
 
     Only the undated partition is read and rewritten. The days that receive rows are appended to.
     """
-    raw.recover()
     event_time = parse_iso_time(F.col("time_text"))
-    repaired = materialize(raw.read(UNDATED).withColumn("event_time", event_time))
-    if not repaired.where(F.isnotnull("event_time")).isEmpty():
-        raw.update(lambda _: repaired, UNDATED)
-    return repaired
+    with raw.exclusive():
+        repaired = materialize(raw.read_all_columns(UNDATED).withColumn("event_time", event_time))
+        if not repaired.where(F.isnotnull("event_time")).isEmpty():
+            raw.update(lambda _: repaired, UNDATED)
+    return repaired.select(*raw.spec.columns)
 
 
-def merge_transactions(raw: Table, messages: DataFrame) -> DataFrame:
+def merge_transactions(raw: Table, messages: DataFrame, batch: Batch | None = None) -> DataFrame:
     """Upsert wide messages by transaction id, and return each id with its `merge_action`.
 
     An id's last message replaces all stored rows with that id, on whichever day they lie. Finding
-    them reads two columns of the table; only the days that hold some are rewritten.
+    them reads two columns of the table. Only the days on which that changes a row are rewritten.
     """
-    raw.recover()
-    latest = materialize(
-        decode(messages, WIDE, keep=["msg_offset"])
-        .where(has_text("transaction_id"))
-        .groupBy("transaction_id")
-        .agg(F.max_by(F.struct(*WIDE.columns), "msg_offset").alias("row"))
-        .select("row.*")
-    )
-    outdated = materialize(
-        raw.read()
-        .join(latest, "transaction_id", "left_semi")
-        .select("transaction_id", F.to_date("event_time").alias("day"))
-        .distinct()
-    )
-    raw.update(
-        lambda stored: stored.join(outdated, "transaction_id", "left_anti").unionByName(latest),
-        DaySet.of(outdated, "day"),
-    )
-    updated = outdated.select("transaction_id", F.lit("updated").alias("merge_action")).distinct()
-    return materialize(
-        latest.select("transaction_id")
-        .join(updated, "transaction_id", "left")
-        .fillna("inserted", "merge_action")
-    )
+    key, day = "transaction_id", F.to_date("event_time").alias("day")
+    with raw.exclusive(), Steps(raw.spark) as steps:
+        row = F.struct(*raw.columns()).alias("row")
+        latest = steps.store(
+            decode_into(messages, WIDE, raw.columns(), keep=["msg_offset"])
+            .where(has_text(key))
+            .groupBy(key)
+            .agg(F.max_by(row, "msg_offset").alias("new"))
+        )
+        known = steps.store(raw.read().join(latest, key, "left_semi").select(key, day).distinct())
+        differs = (F.count("*") > 1) | F.bool_or(F.col("row") != F.col("new"))
+        outdated = steps.store(
+            raw.read_all_columns(DaySet.of(known, "day"))
+            .select(key, row)
+            .join(latest, key)
+            .groupBy(key)
+            .agg(differs.alias("differs"))
+            .where("differs")
+        )
+        incoming = latest.join(known, key, "left_anti").union(latest.join(outdated, key, "left_semi"))
+        raw.update(
+            lambda stored: stored.join(outdated, key, "left_anti").union(incoming.select("new.*")),
+            DaySet.of(known.join(outdated, key, "left_semi"), "day"),
+            batch,
+        )
+        updated = known.select(key, F.lit("updated").alias("merge_action")).distinct()
+        actions = latest.select(key).join(updated, key, "left")
+        return steps.keep(actions.fillna("inserted", "merge_action"))
 
 
-def compact_and_report(table: Table, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Compact a table, and list each day's control totals and its files before and after."""
+def compact_and_report(
+    table: Table,
+    file_bytes: int = TARGET_FILE_BYTES,
+    days: Days = ALL_DAYS,
+    list_unchanged: bool = False,
+) -> DataFrame:
+    """Compact these days, and list control totals and files before and after for each one changed.
+
+    Days are chosen by their files' sizes, so no others are read unless `list_unchanged` asks for it.
+    """
     table.recover()
-    before = materialize(table.files_per_day())
-    table.compact(file_bytes)
+    before = materialize(table.files_per_day().select("day", F.col("files").alias("files_before")))
+    table.compact(file_bytes, days)
+    after = table.files_per_day().select("day", F.col("files").alias("files_after"))
+    counts = materialize(
+        before.unionByName(after, allowMissingColumns=True)
+        .where(days.covers("day"))
+        .groupBy("day")
+        .agg(*(F.sum(name).alias(name) for name in ("files_before", "files_after")))
+        .where(F.lit(list_unchanged) | (F.col("files_after") < F.col("files_before")))
+    )
 
     totals = [F.count("*").alias("row_count")]
     if "quantity" in table.spec.columns:
         totals.append(F.sum("quantity").alias("total_quantity"))
     if "transaction_id" in table.spec.columns:
         totals.append(F.count_distinct("transaction_id").alias("distinct_ids"))
-    report = table.read().groupBy(F.to_date(table.spec.day_column).alias("event_date")).agg(*totals)
-    for name, counts in (("files_before", before), ("files_after", table.files_per_day())):
-        counts = counts.select("day", F.col("files").alias(name))
-        report = report.join(counts, F.col("event_date").eqNullSafe(F.col("day"))).drop("day")
-    return report
+    return (
+        table.read(DaySet.of(counts, "day"))
+        .groupBy(F.to_date(table.spec.day_column).alias("event_date"))
+        .agg(*totals)
+        .join(counts, F.col("event_date").eqNullSafe(F.col("day")))
+        .drop("day")
+    )

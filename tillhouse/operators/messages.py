@@ -1,6 +1,6 @@
 """Turning JSON payloads into typed rows and back. Decoding works on batches and streams alike."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import all_present, has_text
 from tillhouse.functions.times import parse_iso_time
-from tillhouse.schemas import MESSAGE_COLUMNS, NARROW, WIDE, Columns, Shape, as_ddl
+from tillhouse.schemas import NARROW, WIDE, Columns, LaterField, Shape, as_ddl
 
 _SUSPECT = "_suspect_text"
 _READ_OPTIONS = {
@@ -47,6 +47,18 @@ def decode(messages: DataFrame, shape: Shape, keep: Sequence[str] = ()) -> DataF
     return _parse(messages, shape.keys).select(*keep, _typed_columns(values, shape))
 
 
+def decode_into(
+    messages: DataFrame, shape: Shape, columns: Collection[str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Like `decode`, with those of the shape's later fields that are among a table's `columns`."""
+    later = {name: field for name, field in shape.later_fields.items() if name in columns}
+    if later:
+        messages = messages.withColumn("body", json_object(payload_text())).withColumns(
+            {name: _strictly_typed(F.col("body"), field) for name, field in later.items()}
+        )
+    return decode(messages, shape, [*keep, *later])
+
+
 def encode(rows: DataFrame, shape: Shape) -> DataFrame:
     """One JSON `payload` per row, which `decode` reads back. JSON has no NaN or infinity."""
 
@@ -65,7 +77,7 @@ def validate(messages: DataFrame) -> DataFrame:
     """Decode wide messages and add the first `reason` to reject each, null for a sound one."""
     values = {key: F.col("fields")[key] for key in WIDE.keys}
     decoded = _parse(messages, WIDE.keys).select(
-        *MESSAGE_COLUMNS, F.isnull("fields").alias("unreadable"), _typed_columns(values, WIDE)
+        *messages.columns, F.isnull("fields").alias("unreadable"), _typed_columns(values, WIDE)
     )
     identified = has_text("transaction_id") & has_text("store_id") & has_text("product_id")
     reason = (
@@ -105,6 +117,17 @@ def _parse(messages: DataFrame, keys: Columns) -> DataFrame:
     return parsed.withColumn("fields", F.when(readable, F.col("parsed")))
 
 
+def _strictly_typed(body: Column, field: LaterField) -> Column:
+    """The field's value; null unless JSON itself gives it that type, where a cast would convert."""
+    value = F.try_variant_get(body, field.path, "variant")
+    typed, json_type = value.try_cast(field.kind), F.schema_of_variant(value)
+    if field.kind == "array<string>":
+        # An empty array, or one of nulls, has no type of element.
+        only_strings = json_type.isin("ARRAY<STRING>", "ARRAY<VOID>")
+        return F.when(only_strings & F.forall(typed, lambda text: text.isNotNull()), typed)
+    return F.when(json_type == {"int": "BIGINT"}.get(field.kind, field.kind.upper()), typed)
+
+
 def _typed_columns(values: Mapping[str, Column], shape: Shape) -> Column:
     """The shape's columns, from the values of its keys.
 

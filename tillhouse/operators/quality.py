@@ -10,7 +10,9 @@ from tillhouse.functions.text import all_present, has_text, text_or_null
 from tillhouse.functions.times import HOUR_US, hours_between, micros_between, slot_start
 from tillhouse.operators.marts import sale_date
 from tillhouse.operators.messages import json_object, payload_text
+from tillhouse.operators.ranking import lower_medians
 from tillhouse.schemas import TOPIC_SHAPES
+from tillhouse.sources.files import materialize
 
 # JSON types by the first letters of the SQL type that Spark gives them. The others are numbers.
 _JSON_TYPES = {
@@ -126,6 +128,43 @@ def feed_gaps(transactions: DataFrame, min_hours: int = 12) -> DataFrame:
     )
 
 
+def clock_offsets(arrivals: DataFrame) -> DataFrame:
+    """Per store, the median lead of `event_time` over `broker_time`, and of the leads above 0.
+
+    The median over all stores stands for a correct clock. `offset_us` is a store's lead over that,
+    and 0 for a store behind it, since a slow clock can't be told from slow delivery.
+    """
+
+    def scope(name: str, store: Column) -> Column:
+        return F.struct(F.lit(name).alias("scope"), store.alias("store_id"))
+
+    def of_scope(name: str, figure: str) -> Column:
+        return F.max(F.when(F.col("scope") == name, F.col(figure)))
+
+    store, no_store = F.col("store_id"), F.lit(None).cast("string")
+    scopes = F.array(scope("store", store), scope("ahead", store), scope("pooled", no_store))
+    counts = (
+        arrivals.where(all_present("store_id", "event_time", "broker_time"))
+        .select(micros_between("broker_time", "event_time").alias("lead"), F.inline(scopes))
+        .where((F.col("scope") != "ahead") | (F.col("lead") > 0))
+        .groupBy("scope", "store_id", "lead")
+        .count()
+    )
+    medians = materialize(lower_medians(counts, ["scope", "store_id"], "lead"))
+    (pooled,) = medians.agg(of_scope("pooled", "median")).first()
+    return (
+        medians.where(store.isNotNull())
+        .groupBy("store_id")
+        .agg(
+            of_scope("store", "count").alias("message_count"),
+            of_scope("store", "median").alias("median_lead_us"),
+            F.greatest(of_scope("store", "median") - (pooled or 0), F.lit(0)).alias("offset_us"),
+            F.coalesce(of_scope("ahead", "count"), F.lit(0)).alias("ahead_count"),
+            of_scope("ahead", "median").alias("ahead_lead_us"),
+        )
+    )
+
+
 def latest_per_transaction(transactions: DataFrame) -> DataFrame:
     """One row per transaction id, the latest, with the number of `copies` that it stands for.
 

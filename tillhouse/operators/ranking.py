@@ -46,3 +46,25 @@ def with_running_totals(
         totals[f"{name}_before"] = start + F.sum(weight).over(through_row) - weight
         totals[f"{name}_in_all"] = F.lit(starts[-1])
     return ranged.withColumns(totals).drop("_range")
+
+
+def lower_medians(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's exact `median`, the lower of two middle values, and its `count`.
+
+    `counts` has one row for each group and value, with the `count` of that value. The values of a
+    large group are ranked by many tasks.
+    """
+    ranked = with_running_totals(counts, [*keys, value], values=F.col("count"))
+    group = F.struct(*keys).alias("group")
+    middles = materialize(
+        ranked.groupBy(group).agg(
+            (F.min("values_before") + F.floor((F.sum("count") - 1) / 2)).alias("middle"),
+            F.sum("count").alias("size"),
+        )
+    )
+    return (
+        ranked.select("*", group)
+        .join(middles, "group")
+        .where((F.col("middle") - F.col("values_before")).between(0, F.col("count") - 1))
+        .select(*keys, F.col(value).alias("median"), F.col("size").alias("count"))
+    )

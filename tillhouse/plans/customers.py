@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.times import Period
 from tillhouse.models import segments
 from tillhouse.operators import customers, estimates
-from tillhouse.schemas import CUSTOMER_SKETCHES, POS_TRANSACTIONS, SEGMENT_PROFILES
+from tillhouse.schemas import CUSTOMER_SCORES, CUSTOMER_SKETCHES, POS_TRANSACTIONS, SEGMENT_PROFILES
 from tillhouse.workspace import Source, open_workspace
 
 
 def customer_value_scores(spark: SparkSession, source: Source) -> DataFrame:
-    """Score every known customer from 1 to 5 on recency, frequency and spend."""
+    """Score every known customer from 1 to 5 on recency, frequency and spend, and store that."""
     work = open_workspace(spark, source)
-    return customers.value_scores(work.read(POS_TRANSACTIONS), work.as_of)
+    scores = customers.value_scores(work.read(POS_TRANSACTIONS), work.as_of)
+    return work.replace(CUSTOMER_SCORES, scores)
 
 
 def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:

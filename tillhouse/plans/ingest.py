@@ -26,6 +26,17 @@ def ingest_inventory_stream(spark: SparkSession, source: Source) -> DataFrame:
     return open_workspace(spark, source).ingest(schemas.INVENTORY_TOPIC).read()
 
 
+def add_later_fields(spark: SparkSession, source: Source) -> DataFrame:
+    """Add the fields that tills began to send later to the wide raw table, and list its columns.
+
+    No stored row changes, and those rows read null there. The ingest fills the new columns from its
+    next start on. Jobs that know only the old columns are not affected.
+    """
+    raw = open_workspace(spark, source).loaded_table(schemas.POS_TRANSACTIONS)
+    raw.add_columns({name: field.kind for name, field in schemas.WIDE.later_fields.items()})
+    return raw.describe()
+
+
 def stream_drop_resent_messages(spark: SparkSession, source: Source) -> DataFrame:
     """Land wide transactions without the exact copies that producers send again."""
     work = open_workspace(spark, source)
@@ -37,8 +48,8 @@ def stream_drop_resent_messages(spark: SparkSession, source: Source) -> DataFram
 def replay_topic_backfill(spark: SparkSession, source: Source) -> DataFrame:
     """Read the transaction topic from its beginning into a table of its own, and end."""
     work = open_workspace(spark, source)
-    rows = decode(work.messages(schemas.POS_TOPIC), schemas.WIDE, keep=["msg_offset"])
-    return work.replace(schemas.POS_BACKFILL, rows)
+    rows = decode(work.messages(schemas.POS_TOPIC), schemas.WIDE, keep=[*schemas.MESSAGE_KEY])
+    return work.replace(schemas.POS_BACKFILL, rows).drop("msg_partition")
 
 
 def quarantine_bad_messages(spark: SparkSession, source: Source) -> DataFrame:
@@ -62,7 +73,7 @@ def unify_message_shapes(spark: SparkSession, source: Source) -> DataFrame:
     table = work.lake.table(schemas.ALL_TRANSACTIONS)
     topics = [schemas.POS_TOPIC, schemas.TILL_TOPIC]
     work.follow(table.spec.name, topics, partial(land_either_shape, table=table))
-    return table.read()
+    return table.read().drop("msg_partition")
 
 
 def publish_pos_events(

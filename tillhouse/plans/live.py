@@ -1,13 +1,16 @@
 """Figures that follow the topics as messages arrive. Each job returns its result when it ends."""
 
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
 from tillhouse.operators.marts import money_as_double
+from tillhouse.operators.visits import whole_visits
 from tillhouse.plans.stock import build_stock_mart
 from tillhouse.schemas import INVENTORY_TOPIC, POS_TOPIC, TILL_TOPIC
+from tillhouse.sources.lakehouse import MissingTable
 from tillhouse.streaming import best_sellers, stock, totals, visits
 from tillhouse.workspace import Source, open_workspace
 
@@ -17,7 +20,7 @@ def stream_store_minute_sales(spark: SparkSession, source: Source) -> DataFrame:
     work = open_workspace(spark, source)
     table = work.lake.table(schemas.STORE_MINUTE_SALES)
     work.follow(table.spec.name, [POS_TOPIC], partial(totals.keep_minute_sales, table=table))
-    return money_as_double(table.read())
+    return money_as_double(work.stored(table.spec))
 
 
 def stream_trending_products(spark: SparkSession, source: Source, *, count: int = 5) -> DataFrame:
@@ -25,7 +28,7 @@ def stream_trending_products(spark: SparkSession, source: Source, *, count: int
     work = open_workspace(spark, source)
     table = work.lake.table(schemas.PRODUCT_WINDOW_UNITS)
     work.follow(table.spec.name, [POS_TOPIC], partial(totals.keep_window_units, table=table))
-    return totals.trending_products(table.read(), count)
+    return totals.trending_products(work.stored(table.spec), count)
 
 
 def approx_stream_best_sellers(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,18 +44,19 @@ def stream_customer_visits(spark: SparkSession, source: Source) -> DataFrame:
     work = open_workspace(spark, source)
     table = work.lake.table(schemas.VISITS_BY_DAY)
     work.follow(table.spec.name, [POS_TOPIC], partial(visits.keep_visits, by_day=table))
-    return money_as_double(visits.whole_visits(table.read()))
+    return money_as_double(whole_visits(work.stored(table.spec)))
 
 
 def stream_stock_mart_upsert(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep the stock mart current. An empty mart is first built from the raw readings."""
+    """Keep the stock mart current. An empty mart is first built from the raw readings, if any."""
     work = open_workspace(spark, source)
     mart = work.lake.table(schemas.CURRENT_STOCK)
     mart.recover()
     if mart.read().isEmpty():
-        build_stock_mart(spark, work)
+        with suppress(MissingTable):
+            build_stock_mart(spark, work)
     work.follow(mart.spec.name, [INVENTORY_TOPIC], partial(stock.keep_current_stock, mart=mart))
-    return mart.read()
+    return work.stored(mart.spec)
 
 
 def stream_low_stock_alerts(
@@ -68,7 +72,7 @@ def stream_low_stock_alerts(
         low_level=low_level,
     )
     work.follow(alerts.spec.name, [INVENTORY_TOPIC], start)
-    return alerts.read()
+    return alerts.read().drop("msg_partition")
 
 
 def stream_sales_stock_match(spark: SparkSession, source: Source) -> DataFrame:
@@ -78,4 +82,4 @@ def stream_sales_stock_match(spark: SparkSession, source: Source) -> DataFrame:
     history = work.lake.table(schemas.MATCH_HISTORY)
     start = partial(stock.match_sales_with_readings, matches=matches, history=history)
     work.follow(matches.spec.name, [TILL_TOPIC, INVENTORY_TOPIC], start)
-    return matches.read()
+    return matches.read().drop("sale_partition", "stock_partition")

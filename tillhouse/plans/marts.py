@@ -1,42 +1,45 @@
 """Building and refreshing the marts. A rerun of any of these gives the same tables."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
-from tillhouse.functions.times import DaySet
+from tillhouse.functions.times import ALL_DAYS
+from tillhouse.mart_upkeep import is_behind, rebuild, refresh
 from tillhouse.operators import dashboard, marts
-from tillhouse.sources.tables import Batch, Table
-from tillhouse.streaming.totals import add_to_totals
+from tillhouse.schemas import DAILY_SALES_SUMMARY, DAILY_TILL_SALES
+from tillhouse.sources.files import materialize
+from tillhouse.sources.tables import Batch
+from tillhouse.streaming.increments import upsert
 from tillhouse.workspace import SALES_MARTS, Source, Workspace, open_workspace
 
-log = logging.getLogger(__name__)
-
 
 def build_daily_sales_mart(spark: SparkSession, source: Source) -> DataFrame:
     """Rebuild the daily mart of the older tills in full: units and sales per store and product."""
-    mart = _rebuild(open_workspace(spark, source), schemas.DAILY_TILL_SALES)
-    return marts.money_as_double(mart.read())
+    return marts.money_as_double(rebuild(open_workspace(spark, source), DAILY_TILL_SALES).read())
 
 
 def build_wide_sales_mart(spark: SparkSession, source: Source) -> DataFrame:
     """Rebuild the daily mart of the newer tills in full, with product attributes and counts."""
-    return _rebuild(open_workspace(spark, source), schemas.DAILY_SALES_SUMMARY).read()
+    return rebuild(open_workspace(spark, source), DAILY_SALES_SUMMARY).read()
 
 
 def audit_sales_mart(spark: SparkSession, source: Source) -> DataFrame:
     """Check day by day that the wide mart adds up to the raw table, to find days gone stale."""
     work = open_workspace(spark, source)
-    mart = work.read(schemas.DAILY_SALES_SUMMARY)
-    return marts.balance_by_day(work.read(schemas.POS_TRANSACTIONS), mart)
+    mart = work.read(DAILY_SALES_SUMMARY)
+    with work.history(schemas.POS_TRANSACTIONS) as raw:
+        return materialize(marts.balance_by_day(raw.read(ALL_DAYS), mart))
 
 
 def unified_daily_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Rebuild one daily mart over both kinds of till, with stores and spellings brought in line."""
     work = open_workspace(spark, source)
-    wide, narrow = work.read(schemas.POS_TRANSACTIONS), work.read(schemas.TILL_TRANSACTIONS)
-    return work.replace(schemas.UNIFIED_DAILY_SALES, marts.unified_daily_sales(wide, narrow))
+    with (
+        work.history(schemas.POS_TRANSACTIONS) as wide,
+        work.history(schemas.TILL_TRANSACTIONS) as narrow,
+    ):
+        rows = marts.unified_daily_sales(wide.read(ALL_DAYS), narrow.read(ALL_DAYS))
+        return work.replace(schemas.UNIFIED_DAILY_SALES, rows)
 
 
 def nightly_topic_to_report(spark: SparkSession, source: Source) -> DataFrame:
@@ -45,59 +48,54 @@ def nightly_topic_to_report(spark: SparkSession, source: Source) -> DataFrame:
     It takes no date: the full rebuild puts late messages on their own, earlier day.
     """
     work = open_workspace(spark, source)
+    _set_up(work, DAILY_TILL_SALES)
     work.ingest(schemas.TILL_TOPIC, once=True)
-    return dashboard.revenue_by_store(_rebuild(work, schemas.DAILY_TILL_SALES).read())
+    return dashboard.revenue_by_store(rebuild(work, DAILY_TILL_SALES).read())
 
 
-def incremental_mart_refresh(spark: SparkSession, source: Source) -> DataFrame:
-    """Land wide transactions and recompute only the mart days that they touch.
+def incremental_mart_refresh(
+    spark: SparkSession, source: Source, *, land: bool = True
+) -> DataFrame:
+    """Recompute only the wide mart's days whose raw rows have changed since its last refresh.
 
-    This is `ingest_pos_stream` with a refresh after every batch, and runs in its place. The mart
+    New messages are landed first, unless an ingest runs beside this job and `land` is off. The mart
     is returned with the days that this run `refreshed` marked.
     """
     work = open_workspace(spark, source)
-    mart = _in_step_with_raw(work, schemas.DAILY_SALES_SUMMARY)
-    refreshed = DaySet()
-
-    def refresh(new_rows: DataFrame, batch: Batch) -> None:
-        nonlocal refreshed
-        days = DaySet.of(new_rows, "event_time")
-        old_and_new = work.read(schemas.POS_TRANSACTIONS, days)
-        mart.overwrite_days(marts.wide_daily_sales(old_and_new), batch)
-        refreshed |= days
-
-    work.ingest(schemas.POS_TOPIC, then=refresh)
-    return mart.read().withColumn("refreshed", refreshed.covers("sale_date"))
+    if land:
+        _set_up(work, DAILY_SALES_SUMMARY)
+        work.ingest(schemas.POS_TOPIC, once=True)
+    else:
+        work.loaded_table(schemas.POS_TRANSACTIONS)
+    refreshed = refresh(work, DAILY_SALES_SUMMARY)
+    return work.stored(DAILY_SALES_SUMMARY).withColumn("refreshed", refreshed.covers("sale_date"))
 
 
 def stream_daily_mart_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """Land till messages and add each batch to the daily mart, to keep it current during the day.
 
-    This is `ingest_till_stream` with an upsert after every batch, and runs in its place.
+    This is `ingest_till_stream` with an upsert after every batch, and runs in its place. Days that
+    another job has corrected in the raw table are summed again.
     """
     work = open_workspace(spark, source)
-    mart = _in_step_with_raw(work, schemas.DAILY_TILL_SALES)
-
-    def upsert(new_rows: DataFrame, batch: Batch) -> None:
-        add_to_totals(mart, marts.daily_sales(new_rows), marts.TILL_MART_KEYS, batch)
+    raw, mart = work.landing_table(schemas.TILL_TRANSACTIONS), work.lake.table(DAILY_TILL_SALES)
 
-    work.ingest(schemas.TILL_TOPIC, then=upsert)
-    return marts.money_as_double(mart.read())
+    def catch_up() -> None:
+        if is_behind(mart, raw):
+            refresh(work, DAILY_TILL_SALES)
 
+    def keep_up(new_rows: DataFrame, batch: Batch) -> None:
+        upsert(mart, marts.daily_sales(new_rows), batch)
+        catch_up()
 
-def _rebuild(work: Workspace, spec: schemas.TableSpec) -> Table:
-    """Replace a sales mart, and note which of the ingest's batches it now includes."""
-    raw, summarize = SALES_MARTS[spec]
-    mart = work.lake.table(spec)
-    log.info("Rebuilding %s from all of %s.", spec.qualified_name, raw.qualified_name)
-    mart.overwrite(summarize(work.read(raw)), work.lake.table(raw).progress())
-    return mart
+    catch_up()
+    work.ingest(schemas.TILL_TOPIC, then=keep_up)
+    return marts.money_as_double(work.stored(DAILY_TILL_SALES))
 
 
-def _in_step_with_raw(work: Workspace, spec: schemas.TableSpec) -> Table:
-    """A sales mart, rebuilt first if it is new or lacks batches that its raw table holds."""
+def _set_up(work: Workspace, spec: schemas.TableSpec) -> None:
+    """On a first run, create the raw table and build the mart from the rows that it starts with."""
     raw, _ = SALES_MARTS[spec]
-    mart = work.lake.table(spec)
-    mart.recover()
-    is_behind = mart.progress() != work.lake.table(raw).progress() or mart.read().isEmpty()
-    return _rebuild(work, spec) if is_behind else mart
+    work.landing_table(raw)
+    if not work.lake.has(spec):
+        rebuild(work, spec)

@@ -1,11 +1,18 @@
 """Watching the feeds, and keeping the raw tables in order."""
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse import maintenance, schemas
+from tillhouse.functions.times import Period
 from tillhouse.operators import estimates, quality
 from tillhouse.operators.messages import decode, stack_topics
+from tillhouse.sources.tables import Batch
+from tillhouse.streaming.runner import StreamSettings, start_stream
 from tillhouse.workspace import Source, Workspace, open_workspace
 
 
@@ -38,6 +45,18 @@ def approx_arrival_lag(spark: SparkSession, source: Source) -> DataFrame:
     return estimates.arrival_lag(stack_topics(arrivals))
 
 
+def store_clock_offsets(spark: SparkSession, source: Source) -> DataFrame:
+    """How far each store's clock runs ahead, judged by when its messages reach the topics."""
+    work = open_workspace(spark, source)
+    arrivals = {
+        topic: decode(work.messages(topic), shape, keep=["broker_time"]).select(
+            F.col("store_id").cast("string"), "broker_time", "event_time"
+        )
+        for topic, shape in schemas.TOPIC_SHAPES.items()
+    }
+    return quality.clock_offsets(stack_topics(arrivals))
+
+
 def raw_quality_report(spark: SparkSession, source: Source) -> DataFrame:
     """Missing values, repeats and totals that don't add up, per store and day."""
     return quality.quality_report(open_workspace(spark, source).read(schemas.POS_TRANSACTIONS))
@@ -73,23 +92,41 @@ def repair_event_time(spark: SparkSession, source: Source) -> DataFrame:
 def merge_replayed_transactions(spark: SparkSession, source: Source) -> DataFrame:
     """Upsert the topic's new, resent and corrected transactions into the raw table by their id.
 
-    The table is returned with a `merge_action` on each row: inserted, updated or kept.
+    Each run merges the messages that came since the last. The table is returned with a
+    `merge_action` on each row: inserted, updated or kept.
     """
     work = open_workspace(spark, source)
     raw = work.loaded_table(schemas.POS_TRANSACTIONS)
-    actions = maintenance.merge_transactions(raw, work.messages(schemas.POS_TOPIC))
+    merged = [raw.read().select("transaction_id", F.lit("").alias("merge_action")).limit(0)]
+
+    def merge(messages: DataFrame, batch: Batch) -> None:
+        merged.append(maintenance.merge_transactions(raw, messages, batch))
+
+    def start(messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        return start_stream(messages, merge, settings, cache=False)
+
+    work.follow("merged_transactions", [schemas.POS_TOPIC], start, once=True)
+    # An id that one batch inserted and a later one updated is new to the table.
+    first_action = F.min("merge_action").alias("merge_action")
+    actions = reduce(DataFrame.union, merged).groupBy("transaction_id").agg(first_action)
     return raw.read().join(actions, "transaction_id", "left").fillna("kept", "merge_action")
 
 
 def compact_table(
-    spark: SparkSession, source: Source, *, table: str = "raw.pos_transactions", file_mb: int = 128
+    spark: SparkSession,
+    source: Source,
+    *,
+    table: str = "raw.pos_transactions",
+    file_mb: int = 128,
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
     """Merge the small files that a stream leaves in a day-partitioned table. No row changes."""
     by_day = [name for name, spec in schemas.TABLES.items() if spec.day_column]
     if table not in by_day:
         raise ValueError(f"{table!r} is none of the day-partitioned tables: {', '.join(by_day)}")
     stored = open_workspace(spark, source).loaded_table(schemas.TABLES[table])
-    return maintenance.compact_and_report(stored, file_bytes=file_mb * 1024 * 1024)
+    return maintenance.compact_and_report(stored, file_mb * 1024 * 1024, Period(start, end))
 
 
 def _all_messages(work: Workspace) -> DataFrame:

@@ -1,8 +1,7 @@
-SELECT 'shared.pos_transactions' AS table_name, 'releases.pos_transactions_v1' AS stored_in,
-       sale_date AS partition_date, count(*) AS row_count
+SELECT 'shared.pos_transactions' AS table_name, sale_date AS partition_date, count(*) AS row_count
 FROM pos_lines
 GROUP BY sale_date
 UNION ALL
-SELECT 'shared.daily_sales_summary', 'releases.daily_sales_summary_v1', sale_date, count(*)
+SELECT 'shared.daily_sales_summary', sale_date, count(*)
 FROM (SELECT DISTINCT store_id, sale_date, product_id, product_name, category FROM pos_lines)
 GROUP BY sale_date

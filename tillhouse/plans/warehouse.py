@@ -1,6 +1,5 @@
 """Setting up the warehouse and opening it to SQL."""
 
-import re
 from collections.abc import Mapping
 from datetime import date
 from functools import reduce
@@ -8,9 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse import schemas
+from tillhouse import mart_upkeep, schemas
+from tillhouse.adhoc import run_sql
 from tillhouse.functions.times import Period
-from tillhouse.operators.marts import wide_daily_sales
 from tillhouse.operators.messages import decode
 from tillhouse.sources import releases
 from tillhouse.sources.tables import Table
@@ -48,7 +47,7 @@ def init_lakehouse_tables(spark: SparkSession, source: Source) -> DataFrame:
 
     # The second creation runs over loaded rows, and so proves on every run that they are kept.
     create_tables()
-    work.loaded_table(schemas.POS_TRANSACTIONS)
+    work.landing_table(schemas.POS_TRANSACTIONS)
     return reduce(DataFrame.union, (table.describe() for table in create_tables()))
 
 
@@ -79,29 +78,31 @@ def table_load_check(spark: SparkSession, source: Source, *, loads: int = 2) ->
 
 
 def register_in_external_catalog(spark: SparkSession, source: Source) -> DataFrame:
-    """Publish the raw transactions and their mart atomically in the `shared` namespace.
+    """Open the raw transactions and their mart to outside tools, which may query at any time.
 
-    Tools that use the session's metastore or Iceberg catalog can then query them at any time. The
-    mart is summed from the published transactions, so the two agree. Returns what those tools
-    see: the rows per table and day.
+    Iceberg tables commit atomically and are shared as they are. Of Parquet tables, the changed days
+    are released to the views in the `shared` namespace, which switch together. Returns what those
+    tools see: the rows per table and day.
     """
     work = open_workspace(spark, source)
-    raw_spec, mart_spec = CORE_TABLES
-    raw = releases.write_release(work.lake, raw_spec, work.read(raw_spec))
-    mart = releases.write_release(work.lake, mart_spec, wide_daily_sales(raw.read()))
-    published = {raw_spec: raw, mart_spec: mart}
-    for spec, release in published.items():
-        releases.switch_to(work.lake, spec, release)
+    lake, (raw_spec, mart_spec) = work.lake, CORE_TABLES
+    raw = work.loaded_table(raw_spec)
+    if lake.table_format == "iceberg":
+        mart_upkeep.refresh(work, mart_spec)
+        namespaces = {spec: spec.namespace for spec in CORE_TABLES}
+    else:
+        with raw.committed() as state:
+            releases.publish(lake, state)
+        namespaces = dict.fromkeys(CORE_TABLES, releases.SHARED_NAMESPACE)
 
     listings = (
-        spark.table(releases.shared_name(work.lake, spec))
+        spark.table(f"{lake.namespace(namespace)}.{spec.name}")
         .groupBy(
-            F.lit(f"{releases.SHARED_NAMESPACE}.{spec.name}").alias("table_name"),
-            F.lit(release.spec.qualified_name).alias("stored_in"),
+            F.lit(f"{namespace}.{spec.name}").alias("table_name"),
             F.to_date(spec.day_column).alias("partition_date"),
         )
         .agg(F.count("*").alias("row_count"))
-        for spec, release in published.items()
+        for spec, namespace in namespaces.items()
     )
     return reduce(DataFrame.union, listings)
 
@@ -117,14 +118,11 @@ def adhoc_sql(
 ) -> DataFrame:
     """Run any SQL over the tables by name, with `:name` parameters.
 
-    Each table that the text names becomes a view, such as `pos_transactions`. With `start` or
-    `end` the views hold only those days, and other partitions are not even listed.
+    A table is named as `raw.pos_transactions` or `pos_transactions`, whatever the prefix, and
+    `current_date` is the reporting date. Only the days that the text's conditions admit are read,
+    and with `start` or `end` only those days.
     """
-    work = open_workspace(spark, source)
-    for spec in work.readable_tables:
-        if re.search(rf"\b{spec.name}\b", text, re.IGNORECASE):
-            work.read(spec, Period(start, end)).createOrReplaceTempView(spec.name)
-    return spark.sql(text, args=dict(param or {}))
+    return run_sql(spark, open_workspace(spark, source), text, param, Period(start, end))
 
 
 def adhoc_sql_payment_mix(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,7 +1,8 @@
 """The message shapes, topics and tables of the lakehouse. Nothing is ever inferred from data."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from tillhouse.functions.money import MONEY
 
@@ -12,12 +13,23 @@ def as_ddl(columns: Columns) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
+class LaterField(NamedTuple):
+    """The type and JSON path of a value that producers began to send after the tables were made."""
+
+    kind: str
+    path: str
+
+
 @dataclass(frozen=True, eq=False)
 class Shape:
-    """A kind of JSON message: its keys with their types, and the key that holds its time."""
+    """A kind of JSON message: its keys with their types, and the key that holds its time.
+
+    Its `later_fields` are landed only once their columns have been added to the raw table.
+    """
 
     keys: Columns
     time_key: str
+    later_fields: Mapping[str, LaterField] = field(default_factory=dict)
 
     @property
     def columns(self) -> Columns:
@@ -30,12 +42,16 @@ class Shape:
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """A table's name and columns, and the date or timestamp by whose day it is partitioned."""
+    """A table's name and columns, and the date or timestamp by whose day it is partitioned.
+
+    Files are `sorted_by` the columns by which a stream looks rows up, so that scans can skip pages.
+    """
 
     namespace: str
     name: str
     columns: Columns
     day_column: str | None = None
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def qualified_name(self) -> str:
@@ -45,6 +61,8 @@ class TableSpec:
 # Messages. Newer tills send wide transactions, older tills narrow ones, and stores stock levels.
 
 MESSAGE_COLUMNS = {"msg_offset": "bigint", "broker_time": "timestamp", "payload": "binary"}
+# Offsets are unique only within a partition of their topic.
+MESSAGE_KEY = {"msg_partition": "int", "msg_offset": "bigint"}
 
 WIDE = Shape(
     keys={
@@ -61,6 +79,11 @@ WIDE = Shape(
         "customer_id": "string",
     },
     time_key="event_time",
+    later_fields={
+        "lane": LaterField("int", "$.device.lane"),
+        "offline": LaterField("boolean", "$.offline"),
+        "tags": LaterField("array<string>", "$.tags"),
+    },
 )
 NARROW = Shape(
     keys={
@@ -93,26 +116,35 @@ RAW_TABLES = {
     TILL_TOPIC: TILL_TRANSACTIONS,
     INVENTORY_TOPIC: INVENTORY_UPDATES,
 }
-POS_BACKFILL = TableSpec(
-    "raw", "pos_backfill", {"msg_offset": "bigint", **WIDE.columns}, "event_time"
-)
+POS_BACKFILL = TableSpec("raw", "pos_backfill", {**MESSAGE_KEY, **WIDE.columns}, "event_time")
 ALL_TRANSACTIONS = TableSpec(
     "raw",
     "all_transactions",
-    {"topic": "string", "msg_offset": "bigint", "shape": "string", **WIDE.columns},
+    {"topic": "string", **MESSAGE_KEY, "shape": "string", **WIDE.columns},
     "event_time",
 )
 
+# Archives: the old days of a raw table, with the number of the run that moved each row.
+
+ARCHIVES = {
+    raw: TableSpec(
+        "archive", f"archived_{raw.name}", {**raw.columns, "archive_run": "bigint"}, raw.day_column
+    )
+    for raw in (POS_TRANSACTIONS, TILL_TRANSACTIONS)
+}
+
 # Clean tables: transactions that were validated or freed of copies.
 
 ACCEPTED_TRANSACTIONS = TableSpec("clean", "accepted_transactions", WIDE.columns, "event_time")
 QUARANTINE = TableSpec(
-    "clean", "quarantine", {**MESSAGE_COLUMNS, "reason": "string"}, "broker_time"
+    "clean", "quarantine", {**MESSAGE_KEY, **MESSAGE_COLUMNS, "reason": "string"}, "broker_time"
 )
 LATEST_TRANSACTIONS = TableSpec(
     "clean", "latest_transactions", {**WIDE.columns, "copies": "bigint"}, "event_time"
 )
-DISTINCT_TRANSACTIONS = TableSpec("clean", "distinct_transactions", WIDE.columns, "event_time")
+DISTINCT_TRANSACTIONS = TableSpec(
+    "clean", "distinct_transactions", WIDE.columns, "event_time", sorted_by=("event_time",)
+)
 
 # Marts. Those that streams add to hold money as decimals, so that no cent is lost on the way.
 
@@ -161,6 +193,7 @@ CURRENT_STOCK = TableSpec(
     "marts",
     "current_stock",
     {"store_id": "int", "product": "string", "new_stock_level": "int", "event_time": "timestamp"},
+    sorted_by=("store_id",),
 )
 DAILY_STOCK = TableSpec(
     "marts",
@@ -188,6 +221,19 @@ PRODUCTS = TableSpec(
         "store_count": "bigint",
     },
 )
+CUSTOMER_SCORES = TableSpec(
+    "marts",
+    "customer_scores",
+    {
+        "customer_id": "string",
+        "recency_days": "int",
+        "active_days": "bigint",
+        "total_spend": "double",
+        "recency_score": "int",
+        "frequency_score": "int",
+        "spend_score": "int",
+    },
+)
 CUSTOMER_SKETCHES = TableSpec(
     "marts",
     "customer_sketches",
@@ -219,7 +265,7 @@ LOW_STOCK_ALERTS = TableSpec(
     "live",
     "low_stock_alerts",
     {
-        "msg_offset": "bigint",
+        **MESSAGE_KEY,
         "store_id": "int",
         "product": "string",
         "event_time": "timestamp",
@@ -227,7 +273,9 @@ LOW_STOCK_ALERTS = TableSpec(
         "previous_level": "int",
     },
 )
-LAST_ACCEPTED_READINGS = TableSpec("live", "last_accepted_readings", CURRENT_STOCK.columns)
+LAST_ACCEPTED_READINGS = TableSpec(
+    "live", "last_accepted_readings", CURRENT_STOCK.columns, sorted_by=("store_id",)
+)
 VISITS_BY_DAY = TableSpec(
     "live",
     "visits_by_day",
@@ -246,19 +294,22 @@ MATCH_HISTORY = TableSpec(
     "match_history",
     {
         "is_sale": "boolean",
-        "msg_offset": "bigint",
+        **MESSAGE_KEY,
         "store_id": "int",
         "product": "string",
         "event_time": "timestamp",
         "units": "int",
     },
     "event_time",
+    sorted_by=("event_time",),
 )
 SALE_STOCK_MATCHES = TableSpec(
     "live",
     "sale_stock_matches",
     {
+        "sale_partition": "int",
         "sale_offset": "bigint",
+        "stock_partition": "int",
         "stock_offset": "bigint",
         "store_id": "int",
         "product": "string",
@@ -315,5 +366,23 @@ LOAD_CHECK = TableSpec(
     "retail", "load_check", {"id": "bigint", "name": "string", "ts": "timestamp"}
 )
 
+# Releases: the two sides on which the shared views' days lie, and which side each day shows.
+
+RELEASED = {
+    spec: {
+        side: TableSpec("releases", f"{spec.name}_{side}", spec.columns, spec.day_column)
+        for side in "ab"
+    }
+    for spec in (POS_TRANSACTIONS, DAILY_SALES_SUMMARY)
+}
+RELEASED_DAYS = TableSpec(
+    "releases", "released_days", {"day": "int", "side": "string", "version": "bigint"}
+)
+
 # All of the above by name, such as "raw.pos_transactions".
-TABLES = {spec.qualified_name: spec for spec in [*globals().values()] if type(spec) is TableSpec}
+TABLES = {
+    spec.qualified_name: spec
+    for group in (dict(globals()), ARCHIVES, *RELEASED.values())
+    for spec in group.values()
+    if type(spec) is TableSpec
+}

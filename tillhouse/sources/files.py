@@ -35,6 +35,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def modification_times(spark: SparkSession, folder: str) -> dict[str, float]:
+    """When each of a folder's entries was last written, in seconds by the file system's clock."""
+    file_system, location = _resolve(spark, folder)
+    return {
+        status.getPath().getName(): status.getModificationTime() / 1000
+        for status in file_system.listStatus(location)
+    }
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """A small file's text, or None if there is no such file."""
     file_system, location = _resolve(spark, path)
@@ -56,8 +65,23 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+class OwnFile:
+    """A new, uniquely named and empty file."""
+
+    def __init__(self, spark: SparkSession, parent: str, suffix: str) -> None:
+        self.name = f"{uuid4().hex}.{suffix}"
+        self._file_system, self._location = _resolve(spark, f"{parent}/{self.name}")
+        self.touch()
+
+    def touch(self) -> None:
+        self._file_system.create(self._location).close()
+
+    def delete(self) -> None:
+        self._file_system.delete(self._location, False)
+
+
 class OwnFolder:
-    """A new, uniquely named folder: the only kind of path that this library ever deletes."""
+    """A new, uniquely named folder. This library deletes no paths but these and `OwnFile`s."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         self.name = uuid4().hex

@@ -5,13 +5,15 @@ These need the Iceberg Spark runtime on the class path and a catalog from `catal
 
 import json
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager, nullcontext
 
-from pyspark.sql import DataFrame, DataFrameWriterV2
+from pyspark.sql import DataFrame, DataFrameWriterV2, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import ALL_DAYS, DaySet
-from tillhouse.schemas import as_ddl
-from tillhouse.sources.tables import TARGET_FILE_BYTES, Batch, Progress, Table
+from tillhouse.functions.times import ALL_DAYS, Days, DaySet
+from tillhouse.schemas import Columns, TableSpec, as_ddl
+from tillhouse.sources.locks import Access, TableLock
+from tillhouse.sources.tables import TARGET_FILE_BYTES, Batch, Committed, Progress, Table
 
 _PROGRESS_PROPERTY = "stream-progress"
 
@@ -37,7 +39,19 @@ def catalog_settings(
 
 
 class IcebergTable(Table):
-    """A table with hidden day partitions. Stream progress is committed along with the rows."""
+    """A table with hidden day partitions. Stream progress is committed along with the rows.
+
+    Readers need no lease. Writers share a `lock`, since each carries on the progress of the last.
+    """
+
+    def __init__(
+        self, spark: SparkSession, spec: TableSpec, name: str, lock: TableLock | None = None
+    ) -> None:
+        super().__init__(spark, spec, name)
+        self._lock = lock
+
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.name)
 
     def create(self) -> None:
         day = self.spec.day_column
@@ -47,15 +61,24 @@ class IcebergTable(Table):
         columns = as_ddl(self.spec.columns)
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING iceberg{layout}")
 
+    def columns(self) -> Columns:
+        return {**self.spec.columns, **dict(self._scan().dtypes)}
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        if not self.holds(batch):
-            self._writer(rows, self._progress_after(batch)).append()
+        with self.exclusive():
+            if not self.holds(batch):
+                self._writer(rows, self._progress_after(batch)).append()
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        self._writer(rows, self.progress() if progress is None else progress).overwrite(F.lit(True))
+        with self.exclusive():
+            self._writer(rows, progress).overwrite(F.lit(True))
 
-    def overwrite_days(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self._writer(rows, self._progress_after(batch)).overwritePartitions()
+    def overwrite_days(
+        self, rows: DataFrame, days: DaySet = DaySet(), progress: Progress | None = None
+    ) -> None:
+        with self.exclusive():
+            days |= DaySet.of(rows, self.spec.day_column)
+            self._writer(rows, progress).overwrite(days.as_ranges(self.spec.day_column))
 
     def update(
         self,
@@ -63,30 +86,39 @@ class IcebergTable(Table):
         days: DaySet | None = None,
         batch: Batch | None = None,
     ) -> None:
-        if not self.holds(batch):
-            rows = change(self.read(ALL_DAYS if days is None else days))
-            replaced = F.lit(True) if days is None else days.as_ranges(self.spec.day_column)
-            self._writer(rows, self._progress_after(batch)).overwrite(replaced)
+        with self.exclusive():
+            if not self.holds(batch):
+                rows = change(self.read_all_columns(ALL_DAYS if days is None else days))
+                replaced = F.lit(True) if days is None else days.as_ranges(self.spec.day_column)
+                self._writer(rows, self._progress_after(batch)).overwrite(replaced)
 
-    def compact(self, file_bytes: int = TARGET_FILE_BYTES) -> None:
+    def compact(self, file_bytes: int = TARGET_FILE_BYTES, days: Days = ALL_DAYS) -> None:
         catalog, table = self.name.split(".", maxsplit=1)
+        column, only = self.spec.day_column, ""
+        if days != ALL_DAYS:
+            span = [F.min("day").cast("string"), F.date_add(F.max("day"), 1).cast("string")]
+            first, end = self._files().where(days.covers("day")).agg(*span).first()
+            if first is None:
+                return
+            only = f""", where => '{column} >= "{first}" AND {column} < "{end}"'"""
         self.spark.sql(
-            f"CALL {catalog}.system.rewrite_data_files(table => '{table}', "
+            f"CALL {catalog}.system.rewrite_data_files(table => '{table}'{only}, "
             f"options => map('target-file-size-bytes', '{file_bytes}', 'min-input-files', '2'))"
         )
 
-    def files_per_day(self) -> DataFrame:
-        listing = self.spark.table(f"{self.name}.data_files")
-        return (
-            listing.select("partition.*", "file_size_in_bytes", "record_count")
-            .toDF("day", "bytes", "rows")
-            .groupBy("day")
-            .agg(
-                F.count("*").alias("files"),
-                F.sum("bytes").alias("bytes"),
-                F.sum("rows").alias("rows"),
-            )
-        )
+    def committed(self) -> AbstractContextManager[Committed]:
+        """The current snapshot, which no writer disturbs."""
+        with self.exclusive():
+            progress = self.progress()
+            current = self.spark.table(f"{self.name}.refs").where("name = 'main'").first()
+            if current is None:
+                scan = self._scan().limit(0)
+            else:
+                scan = self.spark.read.option("versionAsOf", current.snapshot_id).table(self.name)
+            return nullcontext(self._state(scan, self._files(), progress))
+
+    def exclusive(self) -> AbstractContextManager:
+        return self._lock.hold(Access.REWRITE) if self._lock else nullcontext()
 
     def recover(self) -> None:
         """Commits are atomic, so no update is ever half done."""
@@ -102,6 +134,12 @@ class IcebergTable(Table):
         )
         return json.loads(latest.progress) if latest else {}
 
-    def _writer(self, rows: DataFrame, progress: Progress) -> DataFrameWriterV2:
-        writer = rows.select(*self.spec.columns).writeTo(self.name)
-        return writer.option(f"snapshot-property.{_PROGRESS_PROPERTY}", json.dumps(dict(progress)))
+    def _files(self) -> DataFrame:
+        day = "partition.*" if self.spec.day_column else F.lit(None).cast("date")
+        listing = self.spark.table(f"{self.name}.data_files")
+        return listing.select(day, "file_path", "file_size_in_bytes").toDF("day", "path", "bytes")
+
+    def _writer(self, rows: DataFrame, progress: Progress | None) -> DataFrameWriterV2:
+        held = json.dumps(dict(self._progress_after() if progress is None else progress))
+        writer = self._in_stored_columns(rows).writeTo(self.name)
+        return writer.option(f"snapshot-property.{_PROGRESS_PROPERTY}", held)

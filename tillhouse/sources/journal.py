@@ -1,4 +1,4 @@
-"""Two marker files that tell a restarted job whether its last write to a table completed."""
+"""Marker files beside a table: whether its last write completed, and which columns it gained."""
 
 import json
 from collections.abc import Iterator
@@ -18,6 +18,7 @@ class Write:
     progress: dict[str, int]
     staged_path: str | None = None
     replaced_days: list[int | None] | None = None
+    only_appends: bool = False
 
 
 class Journal:
@@ -47,6 +48,24 @@ class Journal:
         yield
         self._write("finished", write)
 
+    def record(self, write: Write) -> None:
+        """Note a write that is already complete."""
+        self._write("started", write)
+        self._write("finished", write)
+
+    def added_columns(self) -> dict[str, str]:
+        """Each has a file that holds its type. One that was cut short was never written to."""
+        folder = f"{self.folder}/columns"
+        kinds = {
+            marker.partition("-")[2]: files.read_text(self._spark, f"{folder}/{marker}")
+            for marker in sorted(files.list_names(self._spark, folder))
+        }
+        return {name: kind.strip() for name, kind in kinds.items() if kind.endswith("\n")}
+
+    def add_column(self, name: str, kind: str) -> None:
+        marker = f"{self.folder}/columns/{len(self.added_columns()):04}-{name}"
+        files.write_text(self._spark, marker, f"{kind}\n")
+
     def _read(self, marker: str) -> Write | None:
         text = files.read_text(self._spark, f"{self.folder}/{marker}.json")
         try:

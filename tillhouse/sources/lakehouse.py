@@ -12,6 +12,7 @@ from tillhouse.session import prepare_session
 from tillhouse.sources import files
 from tillhouse.sources.iceberg import IcebergTable
 from tillhouse.sources.journal import Journal
+from tillhouse.sources.locks import TableLock
 from tillhouse.sources.parquet import ParquetTable
 from tillhouse.sources.tables import Table
 
@@ -19,6 +20,10 @@ SESSION_CATALOG = "spark_catalog"
 TABLE_FORMATS = ("parquet", "iceberg")
 
 
+class MissingTable(LookupError):
+    """A job's input has never been written, or the warehouse is not the intended one."""
+
+
 class Lakehouse:
     """Hands out tables by their spec.
 
@@ -66,18 +71,21 @@ class Lakehouse:
             self.spark.sql(f"{statement} LOCATION :path", args={"path": self.namespace_path(name)})
 
     def table(self, spec: TableSpec) -> Table:
-        """The table, created with its namespace if they are absent."""
-        name = f"{self.namespace(spec.namespace)}.{spec.name}"
-        if self.table_format == "iceberg":
-            table = IcebergTable(self.spark, spec, name)
-        else:
-            folder = f"{self.prefix}{spec.namespace}/{spec.name}"
-            journal = Journal(self.spark, f"{self.warehouse}/journals/{folder}")
-            table = ParquetTable(self.spark, spec, name, f"{self.warehouse}/{folder}", journal)
+        """A table to write to, created with its namespace if they are absent."""
+        table = self._handle(spec)
         self.create_namespace(spec.namespace)
         table.create()
         return table
 
+    def has(self, spec: TableSpec) -> bool:
+        return self._handle(spec).exists()
+
+    def existing_table(self, spec: TableSpec) -> Table:
+        """A table to read from. Nothing is created if it is absent."""
+        if not self.has(spec):
+            raise MissingTable(f"{self.warehouse} has no table {self.prefix}{spec.qualified_name}.")
+        return self.table(spec)
+
     def list_tables(self, namespace: str) -> list[str]:
         """The names of a namespace's permanent tables, in order."""
         listing = self.spark.sql(f"SHOW TABLES IN {self.namespace(namespace)}")
@@ -88,3 +96,12 @@ class Lakehouse:
 
     def checkpoint_path(self, stream: str) -> str:
         return f"{self.warehouse}/checkpoints/{self.prefix}{stream}"
+
+    def _handle(self, spec: TableSpec) -> Table:
+        name = f"{self.namespace(spec.namespace)}.{spec.name}"
+        folder = f"{self.prefix}{spec.namespace}/{spec.name}"
+        journal = Journal(self.spark, f"{self.warehouse}/journals/{folder}")
+        lock = TableLock(self.spark, f"{journal.folder}/leases", name)
+        if self.table_format == "iceberg":
+            return IcebergTable(self.spark, spec, name, lock)
+        return ParquetTable(self.spark, spec, name, f"{self.warehouse}/{folder}", journal, lock)

@@ -1,7 +1,7 @@
 """Plain Parquet tables, written so that any job can be rerun after a stop.
 
-Parquet has no transactions. A table therefore takes one writer at a time, and a reader may see a
-write half done. What a rerun needs is kept beside the table:
+Parquet has no transactions. Leases therefore admit one writer at a time, and keep rewrites away from
+the readers of a `committed` state. What a rerun needs is kept beside the table:
 
 * A micro-batch names its files after itself, so that a retry adds only the rows still missing.
 * An update stages its result before it overwrites anything, so that it can be repeated from there.
@@ -10,19 +10,21 @@ write half done. What a rerun needs is kept beside the table:
 import logging
 import secrets
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from itertools import accumulate
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import ALL_DAYS, DaySet, day_number
-from tillhouse.schemas import TableSpec, as_ddl
+from tillhouse.functions.times import ALL_DAYS, Days, DaySet, day_number
+from tillhouse.schemas import Columns, TableSpec, as_ddl
 from tillhouse.session import scoped_settings, shuffle_partitions
 from tillhouse.sources import files
 from tillhouse.sources.journal import Journal, Write
-from tillhouse.sources.tables import TARGET_FILE_BYTES, Batch, Progress, Table
+from tillhouse.sources.locks import Access, TableLock
+from tillhouse.sources.tables import TARGET_FILE_BYTES, Batch, Committed, Progress, Table
 
 log = logging.getLogger(__name__)
 
@@ -30,72 +32,86 @@ PerDay = Mapping[int | None, int]
 
 # Every day costs a file, so even a small write is worth sharing between tasks.
 _SHARE_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-# Compaction goes through a table in steps of about this size, which bounds the space for staging.
-_COMPACTION_STEP_BYTES = 1 << 40
+# Compaction goes in steps of about this size. That bounds its staging, and how long appends wait.
+_COMPACTION_STEP_BYTES = 1 << 38
 
 
 class ParquetTable(Table):
     """An external table. One that is partitioned by a timestamp's day gains `event_date`."""
 
     def __init__(
-        self, spark: SparkSession, spec: TableSpec, name: str, path: str, journal: Journal
+        self,
+        spark: SparkSession,
+        spec: TableSpec,
+        name: str,
+        path: str,
+        journal: Journal,
+        lock: TableLock,
     ) -> None:
         super().__init__(spark, spec, name)
         self.path = path
         self._journal = journal
+        self._lock = lock
 
     @property
     def day_filter_column(self) -> str | None:
         day = self.spec.day_column
         return "event_date" if day and self.spec.columns[day] == "timestamp" else day
 
+    def exists(self) -> bool:
+        return files.exists(self.spark, self.path)
+
     def create(self) -> None:
         if self.spark.catalog.tableExists(self.name):
             if (elsewhere := files.absolute(self.spark, self.location())) != self.path:
                 raise ValueError(f"{self.name} belongs to another warehouse: {elsewhere}")
+            self._catch_up()
             return
         partition = self.day_filter_column
-        columns = {**self.spec.columns, partition: "date"} if partition else self.spec.columns
         layout = f"PARTITIONED BY ({partition})" if partition else ""
-        has_files = files.exists(self.spark, self.path)
+        has_files = self.exists()
         files.make_folder(self.spark, self.path)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({as_ddl(columns)}) "
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self._stored_schema()}) "
             f"USING parquet {layout} LOCATION :path",
             args={"path": self.path},
         )
         if has_files:
             self._register_partitions()
 
+    def columns(self) -> Columns:
+        return {**self.spec.columns, **self._journal.added_columns()}
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self.recover()
-        if batch is None:
-            self._insert(self._arrange(rows))
-        elif not self.holds(batch):
-            write_id = f"{batch.stream_id}-{batch.number}"
-            earlier_attempt = self._unfinished(allowed_id=write_id)
-            with self._journal.recording(
-                earlier_attempt or Write(write_id, self._progress_after(batch))
-            ):
-                self._append_once(rows, write_id, is_retry=earlier_attempt is not None)
+        with self._using(Access.APPEND):
+            if batch is None:
+                self._unfinished()
+                self._insert(self._arrange(rows))
+                self._journal.record(Write(uuid4().hex, self._progress_after(), only_appends=True))
+            elif not self.holds(batch):
+                write_id = f"{batch.stream_id}-{batch.number}"
+                earlier_attempt = self._unfinished(allowed_id=write_id)
+                write = Write(write_id, self._progress_after(batch), only_appends=True)
+                with self._journal.recording(earlier_attempt or write):
+                    self._append_once(rows, write_id, is_retry=earlier_attempt is not None)
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Days are swapped only once all new files exist, so a failed job leaves the old ones."""
-        self.recover()
-        write = Write(uuid4().hex, dict(self.progress() if progress is None else progress))
-        has_days = self.day_filter_column and files.list_names(self.spark, self.path)
-        with self._journal.recording(write):
-            self._insert(self._arrange(rows), "dynamic" if has_days else "static", write.id)
-            if has_days:
-                self._register_partitions()
-                outdated = self._scan().where(~_written_by(write.id))
-                for day in DaySet.of(outdated, self.day_filter_column).numbers:
-                    self._drop_day(day)
-
-    def overwrite_days(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self.recover()
-        with self._journal.recording(Write(uuid4().hex, self._progress_after(batch))):
-            self._insert(self._arrange(rows), overwrite="dynamic")
+        """Old files go only once all new rows are stored, so a failed job leaves the old ones."""
+        with self.exclusive():
+            progress = dict(self._progress_after() if progress is None else progress)
+            if not files.list_names(self.spark, self.path):
+                with self._journal.recording(write := Write(uuid4().hex, progress)):
+                    self._insert(self._arrange(rows), "static", write.id)
+            elif self.day_filter_column:
+                self._swap_days(rows, ALL_DAYS, progress)
+            else:
+                self._commit(self._stage(rows), None, progress)
+
+    def overwrite_days(
+        self, rows: DataFrame, days: DaySet = DaySet(), progress: Progress | None = None
+    ) -> None:
+        with self.exclusive():
+            self._swap_days(rows, days, self._progress_after() if progress is None else progress)
 
     def update(
         self,
@@ -103,59 +119,122 @@ class ParquetTable(Table):
         days: DaySet | None = None,
         batch: Batch | None = None,
     ) -> None:
-        self.recover()
-        if not self.holds(batch):
-            staged = self._stage(change(self.read(ALL_DAYS if days is None else days)))
-            self._commit(staged, days, batch)
-
-    def compact(self, file_bytes: int = TARGET_FILE_BYTES) -> None:
-        self.recover()
-        days = self.files_per_day().withColumns(
-            {"day": day_number("day"), "wanted": F.ceil(F.col("bytes") / file_bytes)}
+        with self.exclusive():
+            if not self.holds(batch):
+                self._unfinished()
+                stored = self.read_all_columns(ALL_DAYS if days is None else days)
+                self._commit(self._stage(change(stored)), days, self._progress_after(batch))
+
+    def compact(self, file_bytes: int = TARGET_FILE_BYTES, days: Days = ALL_DAYS) -> None:
+        scattered = (
+            self.files_per_day()
+            .where(days.covers("day"))
+            .withColumns({"day": day_number("day"), "wanted": F.ceil(F.col("bytes") / file_bytes)})
+            .where(F.col("files") > F.col("wanted"))
+            .collect()
         )
-        scattered = days.where(F.col("files") > F.col("wanted")).collect()
-        steps = defaultdict(list)
+        steps = defaultdict(dict)
         for day, bytes_so_far in zip(scattered, accumulate(day.bytes for day in scattered)):
-            steps[bytes_so_far // _COMPACTION_STEP_BYTES].append(day)
-        for step in steps.values():
-            self._compact_days({d.day: d.wanted for d in step}, {d.day: d.rows for d in step})
+            steps[bytes_so_far // _COMPACTION_STEP_BYTES][day.day] = day.wanted
+        for wanted_files in steps.values():
+            with self.exclusive():
+                self._compact_days(wanted_files)
+
+    @contextmanager
+    def committed(self) -> Iterator[Committed]:
+        """Appends wait only while the files are listed, and rewrites until the block ends."""
+        with self._using(Access.READ):
+            with self._lock.hold(Access.APPEND):
+                scan = self.spark.read.schema(self._stored_schema()).parquet(self.path)
+                listed, progress, torn = self._files(), self.progress(), self._journal.unfinished()
+            if torn:
+                is_torn = F.col("path").contains(f"/{torn.id}-")
+                if torn.staged_path or not (torn.only_appends or listed.where(is_torn).isEmpty()):
+                    self._unfinished()
+                scan, listed = scan.where(~_written_by(torn.id)), listed.where(~is_torn)
+            yield self._state(scan, listed, progress)
+
+    def exclusive(self) -> AbstractContextManager[None]:
+        return self._using(Access.REWRITE)
 
     def recover(self) -> None:
-        write = self._journal.unfinished()
-        if write and write.staged_path:
-            log.warning("Completing an update of %s from %s.", self.name, write.staged_path)
-            self._register_partitions()
-            with self._journal.recording(write):
-                self._apply(write, is_retry=True)
+        if self._interrupted_update():
+            with self._lock.hold(Access.REWRITE):
+                # What looked interrupted may have been another job's update in progress.
+                if write := self._interrupted_update():
+                    log.warning("Completing an update of %s from %s.", self.name, write.staged_path)
+                    self._catch_up()
+                    with self._journal.recording(write):
+                        self._apply(write, is_retry=True)
+
+    def leftovers(self) -> DataFrame:
+        staged = f"{self._journal.folder}/staged"
+        if not files.list_names(self.spark, staged):
+            return super().leftovers()
+        return self._read_staged(f"{staged}/*").withColumn("path", F.col("_metadata.file_path"))
 
     def progress(self) -> Progress:
         write = self._journal.finished()
         return write.progress if write else {}
 
-    def files_per_day(self) -> DataFrame:
-        per_file = self._scan().groupBy(
-            F.col(self.day_filter_column).alias("day"), "_metadata.file_path", "_metadata.file_size"
-        )
-        return (
-            per_file.count()
-            .groupBy("day")
-            .agg(
-                F.count("*").alias("files"),
-                F.sum("file_size").alias("bytes"),
-                F.sum("count").alias("rows"),
-            )
-        )
+    @contextmanager
+    def _using(self, access: Access) -> Iterator[None]:
+        self.recover()
+        with self._lock.hold(access) as is_new:
+            if is_new and access == Access.REWRITE:
+                self.recover()
+                self._catch_up()
+            yield
+
+    def _catch_up(self) -> None:
+        """Tell this application's catalog of the days and columns that others have added."""
+        self._register_partitions()
+        self._register_columns()
+
+    def _register_columns(self) -> None:
+        self.spark.catalog.refreshTable(self.name)
+        known = self.spark.table(self.name).columns
+        super()._declare({name: kind for name, kind in self.columns().items() if name not in known})
+
+    def _declare(self, new: Columns) -> None:
+        if new:
+            with self._using(Access.APPEND):
+                for name, kind in new.items():
+                    self._journal.add_column(name, kind)
+                self._register_columns()
+
+    def _stored_schema(self) -> str:
+        partition = {self.day_filter_column: "date"} if self.day_filter_column else {}
+        return as_ddl({**self.columns(), **partition})
+
+    def _files(self) -> DataFrame:
+        listed = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        day = F.regexp_extract("path", r"=([^/=]+)/[^/]+$", 1).try_cast("date")
+        return listed.select(day.alias("day"), "path", F.col("length").alias("bytes"))
+
+    def _swap_days(self, rows: DataFrame, days: Days, progress: Progress) -> None:
+        with self._journal.recording(write := Write(uuid4().hex, dict(progress))):
+            self._insert(self._arrange(rows), "dynamic", write.id)
+            if days:
+                outdated = self._scan(days).where(~_written_by(write.id))
+                for day in DaySet.of(outdated, self.day_filter_column).numbers:
+                    self._drop_day(day)
 
-    def _compact_days(self, wanted_files: PerDay, expected_rows: PerDay) -> None:
-        """Give up the old files only if both they and their copy hold the rows counted before."""
+    def _compact_days(self, wanted_files: PerDay) -> None:
+        """Give up the old files only if their copy holds as many rows on every day."""
         log.info("Compacting %d days of %s.", len(wanted_files), self.name)
+        self._unfinished()
         days = DaySet(frozenset(wanted_files))
-        staged = self._stage(self.read(days))
-        for rows in (self._read_staged(staged.path), self.read(days)):
-            if self._rows_per_day(rows) != expected_rows:
-                staged.delete()
-                raise RuntimeError(f"Row counts of {self.name} changed; its old files were kept.")
-        self._commit(staged, days, wanted_files=wanted_files)
+        staged = self._stage(self.read_all_columns(days))
+        copied, stored = map(self._rows_per_day, (self._read_staged(staged.path), self.read(days)))
+        if copied != stored:
+            staged.delete()
+            raise RuntimeError(f"Row counts of {self.name} changed; its old files were kept.")
+        self._commit(staged, days, self.progress(), wanted_files)
+
+    def _interrupted_update(self) -> Write | None:
+        write = self._journal.unfinished()
+        return write if write and write.staged_path else None
 
     def _unfinished(self, allowed_id: str | None = None) -> Write | None:
         """The unfinished write with this id. Building on any other would lose or double rows."""
@@ -165,24 +244,27 @@ class ParquetTable(Table):
         return write
 
     def _stage(self, rows: DataFrame) -> files.OwnFolder:
-        self._unfinished()
-        staged = files.OwnFolder(self.spark, self._journal.folder)
-        typed = [F.col(name).cast(kind) for name, kind in self.spec.columns.items()]
-        rows.select(*typed).write.mode("append").parquet(staged.path)
+        staged = files.OwnFolder(self.spark, f"{self._journal.folder}/staged")
+        try:
+            self._in_stored_columns(rows).write.mode("append").parquet(staged.path)
+        except Exception:
+            staged.delete()
+            raise
         return staged
 
     def _read_staged(self, path: str) -> DataFrame:
-        return self.spark.read.schema(as_ddl(self.spec.columns)).parquet(path)
+        return self.spark.read.schema(as_ddl(self.columns())).parquet(path)
 
     def _commit(
         self,
         staged: files.OwnFolder,
         days: DaySet | None,
-        batch: Batch | None = None,
+        progress: Progress,
         wanted_files: PerDay | None = None,
     ) -> None:
         replaced = None if days is None else list(days.numbers)
-        write = Write(staged.name, self._progress_after(batch), staged.path, replaced)
+        write = Write(staged.name, dict(progress), staged.path, replaced)
+        self._lock.confirm()
         with self._journal.recording(write):
             self._apply(write, is_retry=False, wanted_files=wanted_files)
         staged.delete()
@@ -208,14 +290,14 @@ class ParquetTable(Table):
             log.warning("Adding to %s what the interrupted write %s missed.", self.name, write_id)
             self._register_partitions()
             landed = self._scan().where(_written_by(write_id))
-            rows = rows.select(*self.spec.columns).exceptAll(landed.select(*self.spec.columns))
+            rows = self._in_stored_columns(rows).exceptAll(self._in_stored_columns(landed))
         self._insert(self._arrange(rows), file_prefix=write_id)
 
     def _drop_day(self, day: int | None) -> None:
         """Empty a partition. Dropping it alone would leave an external table's files behind."""
         text = self.spark.sql("SELECT string(date_from_unix_date(?))", args=[day]).first()[0]
         partition = f"PARTITION ({self.day_filter_column} = {repr(text) if text else 'NULL'})"
-        others = ", ".join("NULL" for name in self.spec.columns if name != self.day_filter_column)
+        others = ", ".join("NULL" for name in self.columns() if name != self.day_filter_column)
         target = f"{self.name} WITH ('partitionOverwriteMode' = 'static') {partition}"
         self.spark.sql(f"INSERT OVERWRITE {target} SELECT {others} LIMIT 0")
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
@@ -226,16 +308,16 @@ class ParquetTable(Table):
         Rebalancing splits a large day over as many tasks as its size calls for. `wanted_files`
         sets that number instead, for rows that are read straight from staged files.
         """
-        partition = self.day_filter_column
-        if partition is None:
-            return rows.select(*self.spec.columns)
-        day = F.to_date(self.spec.day_column)
-        if wanted_files is None:
-            rows = rows.withColumn(partition, day).hint("rebalance", partition)
-        else:
+        partition, order = self.day_filter_column, self.spec.sorted_by
+        if wanted_files is not None:
             rows = _spread_over_files(rows, self.spec.day_column, wanted_files)
-            rows = rows.withColumn(partition, day)
-        return rows.select(*(name for name in self.spec.columns if name != partition), partition)
+        rows = self._in_stored_columns(rows)
+        if partition:
+            day = F.to_date(self.spec.day_column).alias(partition)
+            rows = rows.select(*(name for name in rows.columns if name != partition), day)
+            rows = rows.hint("rebalance", partition) if wanted_files is None else rows
+            order = order and (partition, *order)
+        return rows.sortWithinPartitions(*order) if order else rows
 
     def _insert(
         self, arranged: DataFrame, overwrite: str | None = None, file_prefix: str = "part"
@@ -253,6 +335,10 @@ class ParquetTable(Table):
         listed = ", ".join(f"'{key}' = '{value}'" for key, value in options.items())
         target = f"{'OVERWRITE' if overwrite else 'INTO'} {self.name} WITH ({listed})"
         spark = arranged.sparkSession
+        self._lock.confirm()
+        if set(arranged.columns) - {*self.spec.columns, self.day_filter_column}:
+            self._register_columns()
+            spark.catalog.refreshTable(self.name)
         with scoped_settings(spark, _SHARE_SMALL_WRITES if self.day_filter_column else {}):
             spark.sql(f"INSERT {target} SELECT * FROM {{rows}}", rows=arranged)
 

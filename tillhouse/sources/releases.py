@@ -1,50 +1,82 @@
-"""Publishing whole tables for SQL and dashboard tools outside Spark, which may read at any time."""
+"""Publishing Parquet tables for SQL and dashboard tools that take no leases and read at any time.
 
-import re
-from dataclasses import replace
+Every day has a place on each of two sides. A changed day is written to the side that readers don't
+see, and then one change to the catalog switches the transactions and their mart together. So a
+release costs as much as its changed days, and no day is ever kept more than twice.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from typing import NamedTuple
 
-from tillhouse.schemas import TableSpec
-from tillhouse.sources import files
+from tillhouse.functions.times import DaySet
+from tillhouse.operators.marts import wide_daily_sales
+from tillhouse.schemas import (
+    DAILY_SALES_SUMMARY,
+    POS_TRANSACTIONS,
+    RELEASED,
+    RELEASED_DAYS,
+    TableSpec,
+    as_ddl,
+)
 from tillhouse.sources.lakehouse import Lakehouse
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Committed
 
 SHARED_NAMESPACE = "shared"
-RELEASE_NAMESPACE = "releases"
 
 
-def write_release(lake: Lakehouse, spec: TableSpec, rows: DataFrame) -> Table:
-    """Store the rows that `shared.<name>` is to show, without disturbing its readers.
+class _Released(NamedTuple):
+    side: str
+    version: int
 
-    On Parquet they go to a new, numbered table. Old releases stay for the queries that are still
-    reading them. An Iceberg table commits atomically, and so is its own shared name.
-    """
-    if lake.table_format == "iceberg":
-        release = lake.table(replace(spec, namespace=SHARED_NAMESPACE))
-    else:
-        release = lake.table(_next_release(lake, spec))
-    release.overwrite(rows)
-    return release
 
+def publish(lake: Lakehouse, raw: Committed) -> None:
+    """Make the `shared` views show this state of the transactions, and the mart summed from it."""
+    index = lake.table(RELEASED_DAYS)
+    with index.exclusive():
+        released = {day: _Released(side, version) for day, side, version in index.read().collect()}
+        if released:
+            # A run that was stopped may have recorded its release without switching to it.
+            _switch_to(lake, released)
 
-def switch_to(lake: Lakehouse, spec: TableSpec, release: Table) -> None:
-    """Point the view `shared.<name>` at a complete release, in one change to the catalog."""
-    view = shared_name(lake, spec)
-    if release.name == view:
-        return
-    lake.create_namespace(SHARED_NAMESPACE)
-    # Replacing a view drops it first, and a reader could fall into that gap.
-    verb = "ALTER" if lake.spark.catalog.tableExists(view) else "CREATE"
-    lake.spark.sql(f"{verb} VIEW {view} AS SELECT * FROM {release.name}")
+        def place(day: int | None, version: int) -> _Released:
+            side, shown = released.get(day, ("b", None))
+            return _Released(side if shown == version else {"a": "b", "b": "a"}[side], version)
+
+        wanted = {day: place(day, version) for day, version in raw.versions.items()}
+        changed = {day: new.side for day, new in wanted.items() if new != released.get(day)}
+        for side in sorted(set(changed.values())):
+            days = DaySet(frozenset(day for day in changed if changed[day] == side))
+            transactions = lake.table(RELEASED[POS_TRANSACTIONS][side])
+            transactions.overwrite_days(raw.read(days), days)
+            mart = lake.table(RELEASED[DAILY_SALES_SUMMARY][side])
+            mart.overwrite_days(wide_daily_sales(transactions.read(days)), days)
+        rows = [(day, *entry) for day, entry in wanted.items()]
+        index.overwrite(lake.spark.createDataFrame(rows, as_ddl(index.spec.columns)).coalesce(1))
+        _switch_to(lake, wanted)
 
 
 def shared_name(lake: Lakehouse, spec: TableSpec) -> str:
     return f"{lake.namespace(SHARED_NAMESPACE)}.{spec.name}"
 
 
-def _next_release(lake: Lakehouse, spec: TableSpec) -> TableSpec:
-    folders = files.list_names(lake.spark, lake.namespace_path(RELEASE_NAMESPACE))
-    matches = (re.fullmatch(rf"{spec.name}_v(\d+)", folder) for folder in folders)
-    last = max((int(match[1]) for match in matches if match), default=0)
-    return replace(spec, namespace=RELEASE_NAMESPACE, name=f"{spec.name}_v{last + 1}")
+def _switch_to(lake: Lakehouse, released: Mapping[int | None, _Released]) -> None:
+    """Redefine the one view from which both shared views learn each day's side."""
+    lake.create_namespace(SHARED_NAMESPACE)
+    pointer = shared_name(lake, RELEASED_DAYS)
+    rows = "".join(
+        f", ({'NULL' if day is None else day}, '{entry.side}')" for day, entry in released.items()
+    )
+    # Replacing a view drops it first, and a reader could fall into that gap.
+    verb = "ALTER" if lake.spark.catalog.tableExists(pointer) else "CREATE"
+    lake.spark.sql(
+        f"{verb} VIEW {pointer} AS SELECT date_from_unix_date(day) AS day, side "
+        f"FROM VALUES (0, NULL){rows} AS days (day, side) WHERE side IS NOT NULL"
+    )
+    for spec, sides in RELEASED.items():
+        tables = {side: lake.table(copy) for side, copy in sides.items()}
+        shown = " UNION ALL ".join(
+            f"SELECT {', '.join(spec.columns)} FROM {table.name} LEFT SEMI JOIN {pointer} "
+            f"ON day <=> {table.day_filter_column} AND side = '{side}'"
+            for side, table in tables.items()
+        )
+        lake.spark.sql(f"CREATE VIEW IF NOT EXISTS {shared_name(lake, spec)} AS {shown}")

@@ -2,19 +2,26 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import ALL_DAYS, Days, DaySet
-from tillhouse.schemas import TableSpec
+from tillhouse.functions.times import ALL_DAYS, Days, DaySet, day_number
+from tillhouse.schemas import Columns, TableSpec, as_ddl
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 Progress = Mapping[str, int]
 """For each stream that writes to a table, the number of the last micro-batch that it holds."""
 
+# The entry of a table's progress that counts the writes made outside any stream.
+OTHER_WRITES = "other writes"
+
+# Spark and Iceberg both put an id of this form into the names of all the files of one write.
+_WRITE_ID = r"(\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12})[^/]*$"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -24,6 +31,18 @@ class Batch:
     number: int
 
 
+@dataclass(frozen=True)
+class Committed:
+    """One state of a table, with whole writes only.
+
+    `versions` has a number for each stored day, which differs after any write to that day.
+    """
+
+    read: Callable[[Days], DataFrame]
+    progress: Progress = field(default_factory=dict)
+    versions: Mapping[int | None, int] = field(default_factory=dict)
+
+
 class Table(ABC):
     """A table in a Spark catalog. Rows go in and come out with the columns of its spec."""
 
@@ -32,10 +51,18 @@ class Table(ABC):
         self.spec = spec
         self.name = name
 
+    @abstractmethod
+    def exists(self) -> bool:
+        """Whether the table has been created, by this application or another."""
+
     @abstractmethod
     def create(self) -> None:
         """Create the table if the catalog lacks it. Stored rows are kept."""
 
+    @abstractmethod
+    def columns(self) -> Columns:
+        """The columns of the spec, followed by those that were added later."""
+
     @abstractmethod
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows. Without a batch, a second call adds them again."""
@@ -45,8 +72,13 @@ class Table(ABC):
         """Replace all rows. `progress` names the micro-batches that the new rows include."""
 
     @abstractmethod
-    def overwrite_days(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Replace the days that the rows fall on. The rows must come from other tables."""
+    def overwrite_days(
+        self, rows: DataFrame, days: DaySet = DaySet(), progress: Progress | None = None
+    ) -> None:
+        """Replace the days that the rows fall on, and empty the rest of `days`.
+
+        The rows must come from other tables.
+        """
 
     @abstractmethod
     def update(
@@ -57,25 +89,33 @@ class Table(ABC):
     ) -> None:
         """Replace the rows of some days, or of all, by what `change` makes of them.
 
-        Resulting rows that fall on other days are added there.
+        It gets added columns too. Resulting rows that fall on other days are added there.
         """
 
     @abstractmethod
-    def compact(self, file_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Merge each day's small files into files of about this size. No row changes."""
+    def compact(self, file_bytes: int = TARGET_FILE_BYTES, days: Days = ALL_DAYS) -> None:
+        """Merge the small files of these days into files of about this size. No row changes."""
 
     @abstractmethod
-    def files_per_day(self) -> DataFrame:
-        """Each `day` with its number of data `files`, their `bytes` and their `rows`."""
+    def committed(self) -> AbstractContextManager[Committed]:
+        """The table's present state, which stays readable in the block while appends go on."""
+
+    @abstractmethod
+    def exclusive(self) -> AbstractContextManager[None]:
+        """A block for a job that writes what depends on its own earlier reads of the table."""
 
     @abstractmethod
     def recover(self) -> None:
-        """Complete an update that was cut short. Only the table's writer may call this."""
+        """Complete an update that was cut short."""
 
     @abstractmethod
     def progress(self) -> Progress:
         """The micro-batches that the table holds."""
 
+    @abstractmethod
+    def _files(self) -> DataFrame:
+        """The `day`, `path` and `bytes` of each data file, found without opening any."""
+
     @property
     def day_filter_column(self) -> str | None:
         """The column on which a filter by day skips whole partitions."""
@@ -85,9 +125,43 @@ class Table(ABC):
         """The table's current rows on these days, or all if it isn't partitioned by day."""
         return self._scan(days).select(*self.spec.columns)
 
+    def read_all_columns(self, days: Days = ALL_DAYS) -> DataFrame:
+        """Like `read`, with the added columns too. They are null in rows stored without them."""
+        return self._scan(days).select(*self.columns())
+
+    def add_columns(self, added: Columns) -> None:
+        """Declare further columns, unless the table has them. No stored file is touched."""
+        declared = self.columns()
+        if clashes := [name for name in added if declared.get(name, added[name]) != added[name]]:
+            raise ValueError(f"{self.name} has {', '.join(clashes)} with another type.")
+        self._declare({name: kind for name, kind in added.items() if name not in declared})
+
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and self.progress().get(batch.stream_id, -1) >= batch.number
 
+    def files_per_day(self) -> DataFrame:
+        """Each `day` with its `files`, their `bytes`, the `writes` behind them and the largest."""
+        return (
+            self._files()
+            .groupBy("day", F.regexp_extract("path", _WRITE_ID, 1))
+            .agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
+            .groupBy("day")
+            .agg(
+                F.sum("files").alias("files"),
+                F.sum("bytes").alias("bytes"),
+                F.count("*").alias("writes"),
+                F.max("bytes").alias("largest_write_bytes"),
+            )
+        )
+
+    def day_versions(self) -> dict[int | None, int]:
+        """The present `Committed.versions`."""
+        return _versions(self._files())
+
+    def leftovers(self) -> DataFrame:
+        """The rows in working copies that stopped jobs left behind, with the `path` of each."""
+        return self.read().limit(0).withColumn("path", F.lit(""))
+
     def preview(self, order_by: str, row_count: int = 20) -> DataFrame:
         """The first rows in ascending order, for a person to look at."""
         return self.read().orderBy(order_by).limit(row_count)
@@ -99,7 +173,7 @@ class Table(ABC):
 
     def describe(self) -> DataFrame:
         """One row per declared column as the catalog reports it, with the table's row count."""
-        rows = self.read()
+        rows = self.read_all_columns()
         columns = [
             F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("data_type"))
             for name, kind in rows.dtypes
@@ -113,8 +187,34 @@ class Table(ABC):
     def _scan(self, days: Days = ALL_DAYS) -> DataFrame:
         # Streams and other applications write too, so a cached file listing may be stale.
         self.spark.catalog.refreshTable(self.name)
-        rows = self.spark.table(self.name)
+        return self._on_days(self.spark.table(self.name), days)
+
+    def _on_days(self, rows: DataFrame, days: Days) -> DataFrame:
         return rows.where(days.covers(self.day_filter_column)) if self.day_filter_column else rows
 
-    def _progress_after(self, batch: Batch | None) -> dict[str, int]:
-        return {**self.progress(), **({batch.stream_id: batch.number} if batch else {})}
+    def _state(self, scan: DataFrame, files: DataFrame, progress: Progress) -> Committed:
+        def read(days: Days) -> DataFrame:
+            return self._on_days(scan, days).select(*self.spec.columns)
+
+        return Committed(read, progress, _versions(files))
+
+    def _declare(self, new: Columns) -> None:
+        if new:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({as_ddl(new)})")
+
+    def _in_stored_columns(self, rows: DataFrame) -> DataFrame:
+        """The rows with the stored columns and types. Only added columns may be missing."""
+        given = {*rows.columns, *self.spec.columns}
+        columns = self.columns()
+        values = {name: f"`{name}`" if name in given else "NULL" for name in columns}
+        return rows.selectExpr(*(f"CAST({values[n]} AS {columns[n]}) AS `{n}`" for n in columns))
+
+    def _progress_after(self, batch: Batch | None = None) -> dict[str, int]:
+        progress = self.progress()
+        write = batch or Batch(OTHER_WRITES, progress.get(OTHER_WRITES, 0) + 1)
+        return {**progress, write.stream_id: write.number}
+
+
+def _versions(files: DataFrame) -> dict[int | None, int]:
+    name = F.substring_index("path", "/", -1)
+    return dict(files.groupBy(day_number("day")).agg(F.bit_xor(F.xxhash64(name))).collect())

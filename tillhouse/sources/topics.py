@@ -1,4 +1,7 @@
-"""Message topics, on Kafka or in a folder. Both give `msg_offset`, `broker_time` and `payload`."""
+"""Message topics, on Kafka or in a folder.
+
+Both give `msg_partition`, `msg_offset`, `broker_time` and `payload`. A folder is one partition.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -62,6 +65,7 @@ class KafkaTopic:
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     return records.select(
+        F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("broker_time"),
         F.col("value").alias("payload"),
@@ -70,7 +74,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Stored messages. Parsing costs far more than a shuffle, so a small scan is dealt out."""
-    messages = spark.read.schema(as_ddl(MESSAGE_COLUMNS)).parquet(path)
+    messages = _in_one_partition(spark.read.schema(as_ddl(MESSAGE_COLUMNS)).parquet(path))
     cores = spark.sparkContext.defaultParallelism
     is_narrow = messages.rdd.getNumPartitions() <= cores
     return messages.repartition(cores, "msg_offset") if is_narrow else messages
@@ -87,13 +91,13 @@ class FolderTopic:
         """A file source always offers its backlog; `start_stream` skips it when asked to."""
         files.make_folder(spark, self.path)
         reader = spark.readStream.schema(as_ddl(MESSAGE_COLUMNS)).options(**self.options)
-        return reader.parquet(self.path)
+        return _in_one_partition(reader.parquet(self.path))
 
     def replay(self, spark: SparkSession) -> DataFrame:
-        files.make_folder(spark, self.path)
         return read_messages(spark, self.path)
 
     def publish(self, payloads: DataFrame) -> None:
+        files.make_folder(payloads.sparkSession, self.path)
         (last_offset,) = self.replay(payloads.sparkSession).agg(F.max("msg_offset")).first()
         first_offset = 0 if last_offset is None else last_offset + 1
         self.deliver(
@@ -108,3 +112,7 @@ class FolderTopic:
         """Add messages that already have their offsets and arrival times."""
         writer = messages.select(*MESSAGE_COLUMNS).write.mode("append")
         writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self.path)
+
+
+def _in_one_partition(messages: DataFrame) -> DataFrame:
+    return messages.select(F.lit(0).alias("msg_partition"), "*")

@@ -2,5 +2,5 @@
 
 Tills deliver days late and some clocks are years ahead, so any watermark would throw real sales
 away, and without one Spark's state store would grow for ever. These jobs keep their state in
-day-partitioned tables instead, and each micro-batch reads and writes only the days it touches.
+tables instead, to which each micro-batch appends no more than its own rows.
 """

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.text import has_text
-from tillhouse.functions.times import DaySet
-from tillhouse.operators.messages import decode, decode_either_shape, stack_topics, validate
-from tillhouse.schemas import POS_TOPIC, TILL_TOPIC, WIDE, Shape
+from tillhouse.functions.times import DaySet, near_times_of
+from tillhouse.operators.messages import decode, decode_either_shape, decode_into, stack_topics, validate
+from tillhouse.schemas import MESSAGE_KEY, POS_TOPIC, TILL_TOPIC, WIDE, Shape
 from tillhouse.sources.tables import Batch, Table
 from tillhouse.streaming.runner import BatchHandler, StreamSettings, start_stream
 
@@ -29,7 +29,8 @@ def land(
         if then:
             then(rows, batch)
 
-    return start_stream(decode(messages, shape), append, settings, cache=then is not None)
+    decoded = decode_into(messages, shape, raw.columns())
+    return start_stream(decoded, append, settings, cache=then is not None)
 
 
 def land_without_copies(
@@ -37,17 +38,19 @@ def land_without_copies(
 ) -> StreamingQuery:
     """Append wide transactions, leaving out exact copies of any that came before.
 
-    Copies share their event time, so only the batch's own days are searched, and the table is all
+    Copies share their event time, so only the batch's own times are searched, and the table is all
     the memory needed. Messages without a transaction id can't be told from twins and all stay.
     """
 
     def append_new(rows: DataFrame, batch: Batch) -> None:
-        identified = rows.where(has_text("transaction_id")).distinct()
-        ids = rows.where(has_text("transaction_id")).select("transaction_id").distinct()
-        stored = table.read(DaySet.of(rows, "event_time"))
-        suspects = stored.join(ids, "transaction_id", "left_semi")
+        identified = rows.where(has_text("transaction_id"))
+        suspects = (
+            table.read(DaySet.of(identified, "event_time"))
+            .where(near_times_of(identified, "event_time"))
+            .join(identified.select("transaction_id").distinct(), "transaction_id", "left_semi")
+        )
         anonymous = rows.where(~has_text("transaction_id"))
-        table.append(identified.subtract(suspects).unionByName(anonymous), batch)
+        table.append(identified.distinct().subtract(suspects).unionByName(anonymous), batch)
 
     return start_stream(decode(messages, WIDE), append_new, settings)
 
@@ -71,5 +74,5 @@ def land_either_shape(
 ) -> StreamingQuery:
     """Append both transaction topics to one wide table, reading each message by its own shape."""
     messages = stack_topics({POS_TOPIC: pos_messages, TILL_TOPIC: till_messages})
-    rows = decode_either_shape(messages, keep=["topic", "msg_offset"])
+    rows = decode_either_shape(messages, keep=["topic", *MESSAGE_KEY])
     return start_stream(rows, table.append, settings, cache=False)

@@ -5,12 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.text import all_present
-from tillhouse.functions.times import HOUR_US, MINUTE_US, DaySet, micros_between, slot_start
+from tillhouse.functions.times import (
+    HOUR_US,
+    MINUTE_US,
+    DaySet,
+    micros_between,
+    near_times_of,
+    slot_start,
+)
 from tillhouse.operators.messages import decode
 from tillhouse.operators.stock import SHELF, current_stock
 from tillhouse.operators.timeline import Timeline
-from tillhouse.schemas import NARROW, STOCK
+from tillhouse.schemas import MESSAGE_KEY, NARROW, STOCK
 from tillhouse.sources.tables import Batch, Table
+from tillhouse.streaming.increments import upsert
 from tillhouse.streaming.runner import StreamSettings, start_stream
 
 # A reading from further in the future has a wrong clock, and would make all true ones look stale.
@@ -18,6 +26,8 @@ MAX_CLOCK_LEAD_US = HOUR_US
 MATCH_WITHIN_US = 10 * MINUTE_US
 
 _BEFORE_ANY_OFFSET = -(2**63)
+# A batch from more stores than this would skip few pages, so its scan goes unfiltered.
+_MAX_LISTED_STORES = 1000
 
 
 def keep_current_stock(
@@ -26,9 +36,9 @@ def keep_current_stock(
     """Merge readings into the stock mart by event time, so a late one overwrites no newer one."""
 
     def merge(readings: DataFrame, batch: Batch) -> None:
-        mart.update(lambda stock: current_stock(stock.unionByName(readings)), batch=batch)
+        upsert(mart, current_stock(readings), batch)
 
-    return start_stream(decode(messages, STOCK).drop("time_text"), merge, settings)
+    return start_stream(decode(messages, STOCK), merge, settings, cache=False)
 
 
 def raise_low_stock_alerts(
@@ -48,37 +58,36 @@ def raise_low_stock_alerts(
     standing = F.struct("event_time", F.bitwise_not("msg_offset").alias("earliness"), level)
 
     def check(readings: DataFrame, batch: Batch) -> None:
-        def after(remembered: DataFrame) -> DataFrame:
-            first = remembered.withColumn("msg_offset", F.lit(_BEFORE_ANY_OFFSET))
-            return readings.unionByName(first)
-
         last_accepted.recover()
+        remembered = current_stock(_of_the_same_shelves(last_accepted.read(), readings))
+        first = remembered.withColumn("msg_offset", F.lit(_BEFORE_ANY_OFFSET))
+        in_turn = readings.unionByName(first, allowMissingColumns=True)
         timeline = Timeline.of(readings, SHELF, position=F.col("msg_offset"))
         was_fine = (F.col("event_time") > F.col("previous.event_time")) & (
             F.col("previous.new_stock_level") > low_level
         )
         raised = (
-            timeline.greatest_before(after(last_accepted.read()), "previous", standing)
+            timeline.greatest_before(in_turn, "previous", standing)
             .where((F.col("msg_offset") != _BEFORE_ANY_OFFSET) & (level <= low_level))
             .where(F.isnull("previous") | was_fine)
             .withColumn("previous_level", F.col("previous.new_stock_level"))
         )
         # Alerts go first: a retry must find the memory as it was before this batch.
         alerts.append(raised, batch)
-        last_accepted.update(
-            lambda remembered: after(remembered)
-            .groupBy(*SHELF)
+        newer = (
+            in_turn.groupBy(*SHELF)
             .agg(F.max(standing).alias("last"))
-            .select(*SHELF, "last.*"),
-            batch=batch,
+            .select(*SHELF, "last.*")
+            .where(F.col("earliness") != ~_BEFORE_ANY_OFFSET)
         )
+        upsert(last_accepted, newer, batch)
 
     columns = (*SHELF, "event_time", "new_stock_level")
     readings = (
-        decode(messages, STOCK, keep=["msg_offset", "broker_time"])
+        decode(messages, STOCK, keep=[*MESSAGE_KEY, "broker_time"])
         .where(all_present(*columns))
         .where(micros_between("broker_time", "event_time") <= MAX_CLOCK_LEAD_US)
-        .select("msg_offset", *columns)
+        .select(*MESSAGE_KEY, *columns)
     )
     return start_stream(readings, check, settings)
 
@@ -96,7 +105,8 @@ def match_sales_with_readings(
     """
 
     def match(new: DataFrame, batch: Batch) -> None:
-        old = history.read(DaySet.of(new, "event_time").with_neighbours())
+        days = DaySet.of(new, "event_time").with_neighbours()
+        old = history.read(days).where(near_times_of(new, "event_time", MATCH_WITHIN_US))
         found = _readings_after(sales=new, readings=new.unionByName(old))
         # Matches go first: a retry must find the history as it was before this batch.
         matches.append(found.unionByName(_readings_after(sales=old, readings=new)), batch)
@@ -109,17 +119,25 @@ def match_sales_with_readings(
             .select(*history.spec.columns)
         )
 
-    sales = events(decode(till_messages, NARROW, ["msg_offset"]), "quantity", is_sale=True)
-    stock = events(decode(stock_messages, STOCK, ["msg_offset"]), "new_stock_level", is_sale=False)
+    sales = events(decode(till_messages, NARROW, [*MESSAGE_KEY]), "quantity", is_sale=True)
+    stock = events(decode(stock_messages, STOCK, [*MESSAGE_KEY]), "new_stock_level", is_sale=False)
     return start_stream(sales.unionByName(stock), match, settings)
 
 
+def _of_the_same_shelves(stored: DataFrame, readings: DataFrame) -> DataFrame:
+    stores = readings.select("store_id").distinct().take(_MAX_LISTED_STORES + 1)
+    if len(stores) <= _MAX_LISTED_STORES:
+        stored = stored.where(F.col("store_id").isin([store for (store,) in stores]))
+    return stored.join(readings.select(*SHELF).distinct(), list(SHELF), "left_semi")
+
+
 def _readings_after(sales: DataFrame, readings: DataFrame) -> DataFrame:
     """Join on a ten-minute slot as well as the product, so that only neighbours in time meet."""
     slot = F.unix_micros(slot_start("event_time", MATCH_WITHIN_US))
     sales = sales.where("is_sale").select(
         *SHELF,
         slot.alias("slot"),
+        F.col("msg_partition").alias("sale_partition"),
         F.col("msg_offset").alias("sale_offset"),
         F.col("event_time").alias("sale_time"),
         F.col("units").alias("quantity"),
@@ -127,6 +145,7 @@ def _readings_after(sales: DataFrame, readings: DataFrame) -> DataFrame:
     readings = readings.where(~F.col("is_sale")).select(
         *SHELF,
         F.explode(F.array(slot, slot - MATCH_WITHIN_US)).alias("slot"),
+        F.col("msg_partition").alias("stock_partition"),
         F.col("msg_offset").alias("stock_offset"),
         F.col("event_time").alias("reading_time"),
         F.col("units").alias("new_stock_level"),

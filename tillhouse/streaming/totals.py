@@ -1,28 +1,20 @@
-"""Running totals: each micro-batch is summed and added to the stored totals of its days."""
-
-from collections.abc import Sequence
+"""Running totals: each micro-batch is summed and added to the stored totals of its keys."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.text import all_present
-from tillhouse.functions.times import MINUTE_US, DaySet, slot_start
+from tillhouse.functions.times import MINUTE_US, slot_start
 from tillhouse.operators.marts import sales_totals
 from tillhouse.operators.messages import decode
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.schemas import WIDE
 from tillhouse.sources.tables import Batch, Table
+from tillhouse.streaming.increments import upsert
 from tillhouse.streaming.runner import StreamSettings, start_stream
 
 
-def add_to_totals(table: Table, increments: DataFrame, keys: Sequence[str], batch: Batch) -> None:
-    """Add every column but the keys to the table's row with the same keys, nulls included."""
-    sums = [F.sum(name).alias(name) for name in table.spec.columns if name not in keys]
-    days = DaySet.of(increments, table.spec.day_column)
-    table.update(lambda old: old.unionByName(increments).groupBy(*keys).agg(*sums), days, batch)
-
-
 def keep_minute_sales(
     messages: DataFrame, settings: StreamSettings, table: Table
 ) -> StreamingQuery:
@@ -31,7 +23,7 @@ def keep_minute_sales(
 
     def add(sales: DataFrame, batch: Batch) -> None:
         minutes = sales.groupBy(*keys).agg(F.count("*").alias("transaction_count"), *sales_totals())
-        add_to_totals(table, minutes, keys, batch)
+        upsert(table, minutes, batch)
 
     sales = (
         decode(messages, WIDE)
@@ -39,7 +31,7 @@ def keep_minute_sales(
         .withColumn("window_start", slot_start("event_time", MINUTE_US))
         .select(*keys, "quantity", "total_amount")
     )
-    return start_stream(sales, add, settings)
+    return start_stream(sales, add, settings, cache=False)
 
 
 def keep_window_units(
@@ -54,14 +46,14 @@ def keep_window_units(
             .groupBy(*keys)
             .agg(F.sum("quantity").alias("total_quantity"))
         )
-        add_to_totals(table, windows, keys, batch)
+        upsert(table, windows, batch)
 
     sales = (
         decode(messages, WIDE)
         .where(all_present("event_time", "product_id") & (F.col("quantity") > 0))
         .select("event_time", "product_id", "quantity")
     )
-    return start_stream(sales, add, settings)
+    return start_stream(sales, add, settings, cache=False)
 
 
 def trending_products(window_units: DataFrame, count: int = 5) -> DataFrame:

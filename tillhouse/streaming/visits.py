@@ -1,82 +1,22 @@
-"""Store visits: a customer's transactions in one store with no pause of over 30 minutes.
+"""Store visits, kept current as transactions arrive."""
 
-Visits are stored cut at midnight. A late message can then change only its own day, however long
-the visit that it joins, and the parts are put together again when they are read.
-"""
-
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.money import money_sum
 from tillhouse.functions.text import all_present, has_text
-from tillhouse.functions.times import DAY_US, MINUTE_US, DaySet, micros_between, slot_start
 from tillhouse.operators.messages import decode
+from tillhouse.operators.visits import visit_parts
 from tillhouse.schemas import WIDE
 from tillhouse.sources.tables import Batch, Table
+from tillhouse.streaming.increments import upsert
 from tillhouse.streaming.runner import StreamSettings, start_stream
 
-MAX_PAUSE_US = 30 * MINUTE_US
-
-_VISITOR = ("customer_id", "store_id")
-
 
 def keep_visits(messages: DataFrame, settings: StreamSettings, by_day: Table) -> StreamingQuery:
-    """Extend and merge the stored visits of the days that each batch touches."""
+    """Add each batch's parts of visits, which may extend or join those stored before."""
 
     def extend(sales: DataFrame, batch: Batch) -> None:
-        # Sales within one slot of the longest pause are one visit. Summing them first leaves even
-        # a card that the whole store shares with 48 rows a day.
-        new = (
-            sales.groupBy(*_VISITOR, slot_start("event_time", MAX_PAUSE_US))
-            .agg(
-                F.min("event_time").alias("visit_start"),
-                F.max("event_time").alias("visit_end"),
-                F.count("*").alias("transaction_count"),
-                money_sum("total_amount").alias("total_sales"),
-            )
-            .select(*by_day.spec.columns)
-        )
-        by_day.update(
-            lambda stored: _join_up(stored.unionByName(new), F.to_date("visit_start")),
-            DaySet.of(sales, "event_time"),
-            batch,
-        )
-
-    sales = (
-        decode(messages, WIDE)
-        .where(all_present("store_id", "event_time") & has_text("customer_id"))
-        .select(*_VISITOR, "event_time", "total_amount")
-    )
-    return start_stream(sales, extend, settings)
-
-
-def whole_visits(by_day: DataFrame) -> DataFrame:
-    """The stored visits, joined across midnight. Only those that come near it are shuffled."""
-    day_start = slot_start("visit_start", DAY_US)
-    near_midnight = (micros_between(day_start, "visit_start") <= MAX_PAUSE_US) | (
-        micros_between(day_start, "visit_end") >= DAY_US - MAX_PAUSE_US
-    )
-    return by_day.where(~near_midnight).unionByName(_join_up(by_day.where(near_midnight)))
-
+        upsert(by_day, visit_parts(sales), batch)
 
-def _join_up(parts: DataFrame, within: Column | None = None) -> DataFrame:
-    """Merge a visitor's parts that overlap or lie no more than the longest pause apart."""
-    keys = list(_VISITOR)
-    if within is not None:
-        parts = parts.withColumn("scope", within)
-        keys.append("scope")
-    in_order = Window.partitionBy(*keys).orderBy("visit_start")
-    reached = F.max("visit_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        parts.withColumn("is_new", micros_between(reached, "visit_start") > MAX_PAUSE_US)
-        .withColumn("visit", F.count_if("is_new").over(in_order))
-        .groupBy(*keys, "visit")
-        .agg(
-            F.min("visit_start").alias("visit_start"),
-            F.max("visit_end").alias("visit_end"),
-            F.sum("transaction_count").alias("transaction_count"),
-            F.sum("total_sales").alias("total_sales"),
-        )
-        .drop("scope", "visit")
-    )
+    is_known = all_present("store_id", "event_time") & has_text("customer_id")
+    return start_stream(decode(messages, WIDE).where(is_known), extend, settings, cache=False)

@@ -5,7 +5,8 @@ them, which is how a change is tried out on real data before it is deployed.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from datetime import UTC, date, datetime
 from functools import cached_property, partial
 from itertools import pairwise, zip_longest
@@ -17,11 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse import schemas
 from tillhouse.functions.times import ALL_DAYS, Days, Period
 from tillhouse.operators.marts import daily_sales, wide_daily_sales
+from tillhouse.retention import with_archive
 from tillhouse.schemas import Columns, TableSpec, as_ddl
 from tillhouse.session import prepare_session
 from tillhouse.sources.lakehouse import Lakehouse
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Committed, Table
 from tillhouse.sources.topics import FolderTopic, Topic, read_messages
+from tillhouse.streaming.increments import combined
 from tillhouse.streaming.ingest import land
 from tillhouse.streaming.runner import DEFAULT_INTERVAL, BatchHandler, StreamSettings
 
@@ -73,29 +76,54 @@ class Workspace(ABC):
         With `once` it always ends when it has caught up.
         """
 
+    @abstractmethod
     def till_mart(self, keys: Sequence[str], days: Days = ALL_DAYS) -> DataFrame:
-        """The narrow daily mart, for a report that tells its rows apart by these keys only."""
-        return self.read(schemas.DAILY_TILL_SALES, days)
+        """The narrow daily mart for a report that sums it by these keys. A key may have many rows."""
+
+    def require(self, spec: TableSpec) -> None:
+        """Raise if an input is absent, before a job creates any output."""
+        self.read(spec)
+
+    def hides_its_days(self, spec: TableSpec) -> bool:
+        """Whether the table is partitioned by a column that `read` doesn't show."""
+        return False
+
+    @contextmanager
+    def history(self, spec: TableSpec) -> Iterator[Committed]:
+        """One committed state of all rows of a raw table, those in its archive included."""
+        archive = schemas.ARCHIVES.get(spec)
+        with self.lake.existing_table(spec).committed() as raw:
+            if archive and self.lake.has(archive):
+                with self.lake.table(archive).committed() as archived:
+                    yield with_archive(raw, archived)
+            else:
+                yield raw
 
     def ingest(self, topic: str, then: BatchHandler | None = None, once: bool = False) -> Table:
         """Land a topic in its raw table. All jobs that do so share one checkpoint per topic."""
-        raw = self._landing_table(schemas.RAW_TABLES[topic])
+        raw = self.lake.table(schemas.RAW_TABLES[topic])
         start = partial(land, shape=schemas.TOPIC_SHAPES[topic], raw=raw, then=then)
         self.follow(raw.spec.name, [topic], start, once)
         return raw
 
-    def loaded_table(self, spec: TableSpec) -> Table:
-        """A raw table whose existing rows may be changed. An extract is loaded into it first."""
+    def landing_table(self, spec: TableSpec) -> Table:
+        """A raw table with its earlier rows, created if absent. An extract is loaded into it."""
         return self.lake.table(spec)
 
+    def loaded_table(self, spec: TableSpec) -> Table:
+        """Like `landing_table`, for a job that changes existing rows and so needs the table."""
+        self.require(spec)
+        return self.landing_table(spec)
+
     def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table's rows and return it as stored."""
         table = self.lake.table(spec)
         table.overwrite(rows)
         return table.read()
 
-    def _landing_table(self, spec: TableSpec) -> Table:
-        return self.lake.table(spec)
+    def stored(self, spec: TableSpec, days: Days = ALL_DAYS) -> DataFrame:
+        """A table of the lakehouse, with one row a key if a stream keeps it."""
+        return combined(spec, self.lake.existing_table(spec).read(days))
 
 
 class LiveWorkspace(Workspace):
@@ -120,7 +148,13 @@ class LiveWorkspace(Workspace):
         self._skip_backlog = skip_backlog
 
     def read(self, spec: TableSpec, days: Days = ALL_DAYS) -> DataFrame:
-        return self.lake.table(spec).read(days)
+        return self.stored(spec, days)
+
+    def till_mart(self, keys: Sequence[str], days: Days = ALL_DAYS) -> DataFrame:
+        return self.lake.existing_table(schemas.DAILY_TILL_SALES).read(days)
+
+    def hides_its_days(self, spec: TableSpec) -> bool:
+        return self.lake.existing_table(spec).day_filter_column != spec.day_column
 
     def messages(self, topic: str) -> DataFrame:
         return self.topic(topic).replay(self.lake.spark)
@@ -141,8 +175,8 @@ class ExtractWorkspace(Workspace):
     """A folder with one `<name>.parquet` per raw table and topic, taken at the end of `as_of`.
 
     The folder is never written to. It serves one job, whose tables go to scratch storage, and the
-    sales marts that the job reads are summed on the fly. A stream gets its messages in waves, in
-    order of delivery, and is restarted between them, which also proves that it resumes correctly.
+    sales marts that it reads without building them are summed on the fly. A stream gets its
+    messages in waves, in order of delivery, and is restarted between them to prove that it resumes.
     """
 
     readable_tables = (*schemas.RAW_TABLES.values(), *SALES_MARTS)
@@ -152,7 +186,7 @@ class ExtractWorkspace(Workspace):
         self.as_of = as_of or DEFAULT_EXTRACT_DATE
         self._spark = spark
         self._folder = folder
-        self._landed: dict[TableSpec, Table] = {}
+        self._loaded: dict[TableSpec, Table] = {}
 
     @cached_property
     def lake(self) -> Lakehouse:
@@ -161,9 +195,16 @@ class ExtractWorkspace(Workspace):
     def read(self, spec: TableSpec, days: Days = ALL_DAYS) -> DataFrame:
         if spec in SALES_MARTS:
             raw, summarize = SALES_MARTS[spec]
-            return summarize(self.read(raw, days))
-        rows = self._load(spec.name, spec.columns).where(days.covers(spec.day_column))
-        return rows.unionByName(self._landed[spec].read(days)) if spec in self._landed else rows
+            is_stored = raw in self._loaded and self.lake.has(spec)
+            return self.stored(spec, days) if is_stored else summarize(self.read(raw, days))
+        if spec in self._loaded:
+            return self._loaded[spec].read(days)
+        return self._load(spec.name, spec.columns).where(days.covers(spec.day_column))
+
+    def history(self, spec: TableSpec) -> AbstractContextManager[Committed]:
+        if spec in self._loaded:
+            return super().history(spec)
+        return nullcontext(Committed(partial(self.read, spec)))
 
     def till_mart(self, keys: Sequence[str], days: Days = ALL_DAYS) -> DataFrame:
         """Summed by these keys at once, which saves the shuffle of the whole mart."""
@@ -186,14 +227,12 @@ class ExtractWorkspace(Workspace):
                     feed.deliver(messages)
             start(*(feed.stream(self._spark) for feed in feeds), settings).awaitTermination()
 
-    def loaded_table(self, spec: TableSpec) -> Table:
-        copy = self.lake.table(spec)
-        copy.append(self._load(spec.name, spec.columns))
-        return copy
-
-    def _landing_table(self, spec: TableSpec) -> Table:
-        """An empty table, which `read` adds to the extract's rows. That saves copying those."""
-        return self._landed.setdefault(spec, self.lake.table(spec))
+    def landing_table(self, spec: TableSpec) -> Table:
+        if spec not in self._loaded:
+            rows = self._load(spec.name, spec.columns)
+            self._loaded[spec] = self.lake.table(spec)
+            self._loaded[spec].append(rows)
+        return self._loaded[spec]
 
     def _load(self, name: str, columns: Columns) -> DataFrame:
         return self._spark.read.schema(as_ddl(columns)).parquet(self._path(name))
@@ -202,15 +241,16 @@ class ExtractWorkspace(Workspace):
         return f"{self._folder}/{name}.parquet"
 
     def _cut_into_waves(self, topic: str) -> list[DataFrame]:
-        """Cut a topic's messages into two or more equal ranges of offsets."""
-        messages, offset = self.messages(topic), F.col("msg_offset")
-        stored = self._load(topic, schemas.MESSAGE_COLUMNS)
-        first, last, count = stored.agg(F.min(offset), F.max(offset), F.count("*")).first()
-        if count == 0:
-            return [messages]
-        waves = 2 + count // WAVE_MESSAGES
-        starts = (first + (last - first + 1) * wave // waves for wave in range(waves + 1))
-        return [messages.where(offset.between(start, end - 1)) for start, end in pairwise(starts)]
+        count = self._load(topic, schemas.MESSAGE_COLUMNS).count()
+        return cut_by_offset(self.messages(topic), 2 + count // WAVE_MESSAGES if count else 1)
+
+
+def cut_by_offset(messages: DataFrame, parts: int) -> list[DataFrame]:
+    """The messages in this many equal ranges of offsets."""
+    offset = F.col("msg_offset")
+    first, last = messages.agg(F.min(offset), F.max(offset)).fillna(0).first()
+    starts = (first + (last - first + 1) * part // parts for part in range(parts + 1))
+    return [messages.where(offset.between(start, end - 1)) for start, end in pairwise(starts)]
 
 
 Source = Workspace | str
