@@ -6,6 +6,7 @@ the space that it must waste rules out beating the incumbent (Korf, "A New Algor
 Packing", 2002). Pieces of one size are interchangeable, so the search works on counts by size.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import chain
 
@@ -13,16 +14,22 @@ import numpy as np
 
 Bin = tuple[int, ...]
 
+# Passing over a filling costs about this share of the work of trying one.
+_COST_OF_A_SKIP = 1 / 16
 
-def assign_bins(sizes: np.ndarray, capacity: int, spare_fillings: int = 5_000) -> np.ndarray:
+
+def assign_bins(sizes: np.ndarray, capacity: int, spare_fillings: int = 2_000) -> np.ndarray:
     """A bin number for each size from 1 to `capacity`, in as few bins as the search can find.
 
-    It looks at one filling for each bin of best fit and `spare_fillings` more. If it ends sooner
-    the packing is optimal; either way it is whole and no worse than best fit.
+    The search runs once for each of two orders of fillings, which suit different mixes of sizes. It
+    tries one filling for each bin of best fit and `spare_fillings` more. If it ends sooner the
+    packing is optimal; either way it is whole and no worse than best fit.
     """
     counts = np.bincount(sizes, minlength=capacity + 1)
-    incumbent = best_fit(counts)
-    bins = _search(counts, incumbent, len(incumbent) + spare_fillings)
+    bins = best_fit(counts)
+    budget = len(bins) + spare_fillings
+    for spare_small in (False, True):
+        bins = _search(counts, bins, budget, spare_small)
     slot_sizes = np.fromiter(chain.from_iterable(bins), np.int64)
     slot_bins = np.repeat(np.arange(len(bins)), [len(content) for content in bins])
     numbers = np.empty(len(sizes), np.int64)
@@ -55,7 +62,7 @@ def fewest_bins(counts: np.ndarray) -> int:
     return -int(-(counts @ np.arange(capacity + 1) + waste) // capacity)
 
 
-def _search(counts: np.ndarray, incumbent: list[Bin], budget: int) -> list[Bin]:
+def _search(counts: np.ndarray, incumbent: list[Bin], budget: float, spare_small: bool) -> list[Bin]:
     counts, capacity, optimum = counts.copy(), len(counts) - 1, fewest_bins(counts)
     # Each chosen bin, with the number of fillings tried there. Paths are too long for recursion.
     path: list[tuple[Bin, int]] = []
@@ -67,11 +74,13 @@ def _search(counts: np.ndarray, incumbent: list[Bin], budget: int) -> list[Bin]:
         elif len(path) + needed < len(incumbent):
             space = (len(incumbent) - 1 - len(path)) * capacity
             max_waste = space - int(counts @ np.arange(capacity + 1))
-            for number, (content, dominated) in enumerate(_fillings(counts, max_waste), start=1):
-                budget -= 1
+            fillings = _fillings(counts, max_waste, spare_small)
+            for number, (content, dominated) in enumerate(fillings, start=1):
+                is_next = number > tried and not dominated
+                budget -= 1 if is_next else _COST_OF_A_SKIP
                 if budget < 0:
                     return incumbent
-                if number > tried and not dominated:
+                if is_next:
                     chosen = content, number
                     break
         if chosen:
@@ -86,8 +95,12 @@ def _search(counts: np.ndarray, incumbent: list[Bin], budget: int) -> list[Bin]:
     return incumbent
 
 
-def _fillings(counts: np.ndarray, max_waste: int) -> Iterator[tuple[Bin, bool]]:
-    """The bins that hold the largest piece, fullest first, and whether each is dominated."""
+def _fillings(counts: np.ndarray, max_waste: int, spare_small: bool) -> Iterator[tuple[Bin, bool]]:
+    """The bins that hold the largest piece, fullest first, and whether each is dominated.
+
+    Of equally full ones, the first has the largest second piece, or with `spare_small` the largest
+    last piece, which leaves the small ones to later bins.
+    """
     largest = int(np.flatnonzero(counts)[-1])
     room = len(counts) - 1 - largest
     stock = counts[: room + 1] - (np.arange(room + 1) == largest)
@@ -96,9 +109,9 @@ def _fillings(counts: np.ndarray, max_waste: int) -> Iterator[tuple[Bin, bool]]:
         yield (largest, room), False
         return
 
-    sizes = np.flatnonzero(stock).tolist()
+    sizes = sorted(np.flatnonzero(stock).tolist(), reverse=spare_small)
     copies = stock[sizes].tolist()
-    # Bit t of reachable[i] says whether pieces of the i smallest sizes can add up to t.
+    # Bit t of reachable[i] says whether pieces of the first i sizes can add up to t.
     reachable, within_room = [1], (2 << room) - 1
     for size, available in zip(sizes, copies):
         sums = reachable[-1]
@@ -110,14 +123,14 @@ def _fillings(counts: np.ndarray, max_waste: int) -> Iterator[tuple[Bin, bool]]:
         if total == 0:
             yield ()
             return
-        for index in reversed(range(n_sizes)):
-            if not reachable[index + 1] >> total & 1:
-                return
+        fewest_sizes = bisect_left(reachable, 1, key=lambda sums: sums >> total & 1)
+        choices = range(fewest_sizes - 1, n_sizes)
+        for index in choices if spare_small else reversed(choices):
             for taken in range(min(copies[index], total // sizes[index]), 0, -1):
                 rest = total - taken * sizes[index]
                 if reachable[index] >> rest & 1:
-                    for smaller in adding_up_to(rest, index):
-                        yield (sizes[index],) * taken + smaller
+                    for others in adding_up_to(rest, index):
+                        yield (sizes[index],) * taken + others
 
     for waste in range(min(max_waste, room) + 1):
         for filling in adding_up_to(room - waste, len(sizes)):
