@@ -49,6 +49,8 @@ STATISTICS = (
 )
 # Added to each variance, in units of the overall variance, so that covariances can be factored.
 _VARIANCE_FLOOR = 1e-3
+# Added to the totals of which shares are taken, so that a few words can't make an extreme share.
+_EXTRA_WORDS, _EXTRA_BYTES = 20, 120
 
 
 @dataclass(frozen=True)
@@ -160,7 +162,7 @@ def _from_moments(moments: np.ndarray, pooling: float, shrinkage: float) -> Qual
 def _measure(texts: pa.Array) -> np.ndarray:
     """A row of `STATISTICS` for each text."""
     data, byte_offsets = text_bytes(texts)
-    n_bytes = np.maximum(np.diff(byte_offsets), 1)
+    n_bytes = np.diff(byte_offsets) + _EXTRA_BYTES
     byte_class = np.zeros(256, np.uint8)
     for number, members in enumerate(_BYTE_CLASSES.values(), start=1):
         byte_class[list(members)] = number
@@ -171,7 +173,7 @@ def _measure(texts: pa.Array) -> np.ndarray:
     ]
 
     words = split_words(texts)
-    n_words = np.maximum(np.diff(words.offsets), 1)
+    n_words = np.diff(words.offsets)
     lengths = pc.utf8_length(words.vocabulary).to_numpy()[words.codes]
     word_counts = [item_sums(lengths <= 3, words.offsets), *_repetition_counts(words)]
 
@@ -181,10 +183,10 @@ def _measure(texts: pa.Array) -> np.ndarray:
 
     shares = [
         *(count / n_bytes for count in byte_counts),
-        *(count / n_words for count in word_counts),
+        *(count / (n_words + _EXTRA_WORDS) for count in word_counts),
         np.bincount(text, repeated, len(texts)) / n_bytes,
     ]
-    sizes = [np.diff(words.offsets), item_sums(lengths, words.offsets) / n_words]
+    sizes = [n_words, item_sums(lengths, words.offsets) / (n_words + _EXTRA_WORDS)]
     return np.column_stack([*np.log1p(sizes), *np.arcsin(np.sqrt(shares))])
 
 
