@@ -7,7 +7,8 @@ set's content in one of the enumerated pairs of cells (Arasu, Ganti and Kaushik,
 Set-Similarity Joins", 2006).
 
 A fifth more parts are used than that needs. Each set can then leave out its emptiest signatures,
-which unrelated sets would share by chance, and still meet every similar set.
+which unrelated sets would share by chance, and still meet every similar set. The guarantee holds at
+any threshold, but below about 0.7 signatures hold so few features that many such pairs meet too.
 """
 
 import math

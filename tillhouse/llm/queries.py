@@ -124,7 +124,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the one that stays of all with its text, white space aside."""
-    return find_exact_copies(read_table(spark, folder, "documents"))
+    return find_exact_copies(read_table(spark, folder, "documents")).drop("n_chunks")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
