@@ -19,7 +19,8 @@ from tillhouse.llm.line_dedup import dedupe_lines
 @pytest.mark.parametrize("max_edits", [0, 1, 2, 5, 30])
 def test_banded_distance_matches_the_full_table(spark, max_edits):
     rng = random.Random(max_edits)
-    lefts = ["".join(rng.choices("abé😀", k=rng.randint(0, 12 + 2 * max_edits))) for _ in range(800)]
+    lengths = rng.choices(range(13 + 2 * max_edits), k=800)
+    lefts = ["".join(rng.choices("abé😀", k=length)) for length in lengths]
     pairs = [(left, with_typos(rng, left, rng.randint(0, 2 * max_edits + 2))) for left in lefts]
     table = spark.createDataFrame([*pairs, ("a", None), (None, "a")], "l string, r string")
     found = table.select("l", "r", banded_edit_distance(F.col("l"), F.col("r"), max_edits))

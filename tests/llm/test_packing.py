@@ -15,7 +15,8 @@ from tillhouse.llm.packing import cut_pieces, pack_pieces
 from tillhouse.llm.tokens import TextEncoder, read_tokenizer
 
 BYTE_LEVEL = "byte_bpe_50k.json"
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000", "  ", "the", "It", "'s", "'ll", "'", *"aZé1.,!中😀…"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000", "  ", "the", "It", "'s", "'ll", "'"]
+FRAGMENTS += [*"aZé1.,!中😀…", "<|endoftext|>"]
 
 
 @cache
@@ -41,7 +42,7 @@ def optimum(sizes, capacity):
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
 @given(
     texts=st.lists(
-        st.text(max_size=20) | st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"])).map("".join),
+        st.text(max_size=20) | st.lists(st.sampled_from(FRAGMENTS)).map("".join),
         max_size=6,
     )
 )

@@ -34,7 +34,8 @@ def test_a_job_returns_what_its_statement_does(spark, folder, job, statement):
     expected = connection.sql(statement).to_arrow_table()
     found = job(spark, folder).select(expected.column_names).toArrow()
     assert found.schema.types == expected.schema.types
-    assert in_order(zip(*found.to_pydict().values())) == in_order(zip(*expected.to_pydict().values()))
+    found, expected = (in_order(zip(*rows.to_pydict().values())) for rows in (found, expected))
+    assert found == expected
 
 
 @pytest.mark.parametrize(

@@ -60,4 +60,5 @@ def test_quantizing_floors_and_refuses_what_has_no_score(spark):
 
 def test_an_empty_side_gives_no_rows(spark):
     empty, one = vectors(spark, []), vectors(spark, [(1, [1])])
-    assert top_inner_products(empty, one, 3).count() == top_inner_products(one, empty, 3).count() == 0
+    assert top_inner_products(empty, one, 3).count() == 0
+    assert top_inner_products(one, empty, 3).count() == 0

@@ -31,7 +31,8 @@ def model(spark):
 
 def scores(spark, model, texts):
     docs = with_clashing_columns(documents(spark, enumerate(texts)), "score")
-    return np.array([row[1] for row in tuples(docs.select("doc_id", toxicity_score("text", model)))])
+    scored = tuples(docs.select("doc_id", toxicity_score("text", model)))
+    return np.array([score for _, score in scored])
 
 
 def test_held_out_texts_are_told_apart(spark, model):

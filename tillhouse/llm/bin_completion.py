@@ -62,7 +62,9 @@ def fewest_bins(counts: np.ndarray) -> int:
     return -int(-(counts @ np.arange(capacity + 1) + waste) // capacity)
 
 
-def _search(counts: np.ndarray, incumbent: list[Bin], budget: float, spare_small: bool) -> list[Bin]:
+def _search(
+    counts: np.ndarray, incumbent: list[Bin], budget: float, spare_small: bool
+) -> list[Bin]:
     counts, capacity, optimum = counts.copy(), len(counts) - 1, fewest_bins(counts)
     # Each chosen bin, with the number of fillings tried there. Paths are too long for recursion.
     path: list[tuple[Bin, int]] = []

@@ -135,7 +135,8 @@ def _bigram_parity(line: Column) -> Column:
 def _tiled_pairs(probes: DataFrame, index: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
     """Each probing line with the earlier holders of its key that length and sketch allow."""
     blocks = F.ceil(F.col("n_lines") / tile_lines)
-    probes = probes.withColumn("row", deal(blocks, "place")).withColumn("column", each_below(blocks))
+    probes = probes.withColumn("row", deal(blocks, "place"))
+    probes = probes.withColumn("column", each_below(blocks))
     index = index.select(
         "key",
         each_below(blocks).alias("row"),

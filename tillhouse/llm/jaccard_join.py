@@ -35,7 +35,7 @@ _HOT_SIGHTINGS, _MAX_HOT_SIGNATURES = 8, 250_000
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """Two texts link when their sets of `width`-word shingles have a Jaccard of `threshold` or more.
+    """Two texts link when their sets of `width`-word shingles reach a Jaccard of `threshold`.
 
     Words are runs of anything but ASCII white space, with A to Z lower-cased. A text with fewer
     words is one shingle. A null text or one without words has none and links with nothing. Shingles

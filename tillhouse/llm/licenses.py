@@ -28,7 +28,7 @@ _TEMPLATES_TYPE = """array<struct<
 
 @dataclass(frozen=True)
 class Template:
-    """A licence notice. The phrases in [brackets] are mandatory; the rest only adds to the score."""
+    """A licence notice. Phrases in [brackets] are mandatory; the rest only adds to the score."""
 
     label: str
     notice: str

@@ -36,7 +36,8 @@ class Rates:
 
         if not self.steps:
             return F.lit(self.start)
-        return F.aggregate(literal(self.steps, "array<array<double>>"), F.lit(self.start), projected)
+        steps = literal(self.steps, "array<array<double>>")
+        return F.aggregate(steps, F.lit(self.start), projected)
 
 
 def plan_mixture(
@@ -56,7 +57,7 @@ def plan_mixture(
 
     Returns every input row with its columns and `n_tokens`, `posterior` (in the order of
     `model.domains`), `rate` and `copies`; input columns of those names are replaced. `copies` is
-    the rate rounded up or down by a hash of `seed`, `doc_id` and `text`, so that reruns and repeated
+    the rate rounded up or down by a hash of `seed`, `doc_id` and `text`, so reruns and repeated
     rows draw alike. A null or empty text has no tokens and rate 0. An empty table gives no rows.
     """
     shares = np.array([weights.get(domain, 0) for domain in model.domains], float)

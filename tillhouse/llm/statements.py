@@ -39,7 +39,8 @@ WITH RECURSIVE worded AS (
 ), shingles AS (
     SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER run, lead(word, 2) OVER run) AS s
     FROM (
-        SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
+        SELECT doc_id, len(words) AS n, unnest(words) AS word,
+               generate_subscripts(words, 1) AS place
         FROM worded
     )
     WINDOW run AS (PARTITION BY doc_id ORDER BY place)
