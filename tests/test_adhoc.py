@@ -46,7 +46,8 @@ def test_revenue_by_store_from_the_qualified_mart(spark, source):
     text = """
         SELECT store_id, sale_date, SUM(total_sales) as revenue FROM marts.daily_sales_summary
         GROUP BY store_id, sale_date ORDER BY sale_date DESC;"""
-    assert [row.revenue for row in adhoc_sql(spark, source, text=text).collect()] == [1.5, 3, 1.5, 1.5]
+    report = adhoc_sql(spark, source, text=text).collect()
+    assert [row.revenue for row in report] == [1.5, 3, 1.5, 1.5]
     assert adhoc_sql(spark, source, text=text, end=date(2024, 3, 1)).count() == 1
 
 

@@ -54,7 +54,7 @@ def test_a_merge_moves_rows_between_days_and_can_be_rerun_after_a_stop(spark, la
 
 def test_a_merge_reads_only_new_messages_and_rewrites_only_days_that_differ(spark, lake):
     def merge(first_offset, *sales):
-        sent = [{"transaction_id": name, "event_time": day, "quantity": n} for name, day, n in sales]
+        sent = [dict(zip(("transaction_id", "event_time", "quantity"), sale)) for sale in sales]
         work.topic(POS_TOPIC).deliver(messages(spark, sent, first_offset))
         return tuples(merge_replayed_transactions(spark, work), "quantity", "merge_action")
 
@@ -63,7 +63,8 @@ def test_a_merge_reads_only_new_messages_and_rewrites_only_days_that_differ(spar
     before = files_by_day(raw)
     actions = merge(3, ("B", "2024-03-02", 2), ("C", "2024-03-03", 4))
     assert actions == [(1, "kept"), (2, "updated"), (4, "updated")]
-    assert [day for day, paths in files_by_day(raw).items() if paths != before[day]] == ["2024-03-03"]
+    rewritten = [day for day, paths in files_by_day(raw).items() if paths != before[day]]
+    assert rewritten == ["2024-03-03"]
 
 
 def test_compaction_opens_only_the_scattered_days_of_its_range(spark, lake):

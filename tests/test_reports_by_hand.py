@@ -163,7 +163,8 @@ def test_a_class_ends_exactly_at_its_share(run):
 
 
 def test_tied_hours_are_all_peaks(run):
-    times = [NOON, "2024-03-11T12:59:59", "2024-03-10T23:00", "2024-03-10T23:30", "2024-03-04T13:00"]
+    times = [NOON, "2024-03-11T12:59:59", "2024-03-10T23:00", "2024-03-10T23:30"]
+    times.append("2024-03-04T13:00")
     columns = ("week_day", "hour_of_day", "traffic_share", "is_peak")
     assert run(sales.hourly_sales_profile, *columns, pos=map(wide, [*times, None])) == [
         (1, 12, 0.4, True),
@@ -226,9 +227,9 @@ def test_smoothed_demand_after_two_selling_days(run):
 
 def test_halving_the_price_for_four_times_the_units_is_an_elasticity_of_minus_two(run):
     pos = [
-        wide(f"2024-03-{day:02}", product_id=name, unit_price=1.0 + day % 2, quantity=4 - day % 2 * 3)
+        wide(f"2024-03-{n:02}", product_id=name, unit_price=1.0 + n % 2, quantity=4 - n % 2 * 3)
         for name, days in (("ten days", 10), ("nine days", 9))
-        for day in range(1, days + 1)
+        for n in range(1, days + 1)
     ]
     ((name, *fit),) = run(products.price_elasticity, pos=pos)
     assert name == "ten days" and fit == pytest.approx([10, -2, math.log(4)])
@@ -236,7 +237,7 @@ def test_halving_the_price_for_four_times_the_units_is_an_elasticity_of_minus_tw
 
 def test_a_pair_needs_three_baskets(run):
     baskets = ["AB", "ABB", "ABC", "AC", "D", "D"]
-    pos = [wide(customer_id=f"C{n}", product_id=p) for n, items in enumerate(baskets) for p in items]
+    pos = [wide(customer_id=f"C{n}", product_id=p) for n, held in enumerate(baskets) for p in held]
     assert run(products.product_pair_affinity, pos=pos) == [("A", "B", 3, 4, 3, 1.5)]
 
 

@@ -9,7 +9,14 @@ from tests.failures import Outage, fail_on_insert
 from tests.samples import at, files_by_day, frame, messages, tuples
 from tillhouse import schemas
 from tillhouse.plans import ingest, live, marts, quality, retention, warehouse
-from tillhouse.schemas import NARROW, POS_TOPIC, POS_TRANSACTIONS, TILL_TOPIC, TILL_TRANSACTIONS, WIDE
+from tillhouse.schemas import (
+    NARROW,
+    POS_TOPIC,
+    POS_TRANSACTIONS,
+    TILL_TOPIC,
+    TILL_TRANSACTIONS,
+    WIDE,
+)
 from tillhouse.sources.parquet import ParquetTable
 from tillhouse.workspace import LiveWorkspace
 

@@ -49,7 +49,8 @@ def merge_transactions(raw: Table, messages: DataFrame, batch: Batch | None = No
             .agg(differs.alias("differs"))
             .where("differs")
         )
-        incoming = latest.join(known, key, "left_anti").union(latest.join(outdated, key, "left_semi"))
+        unknown = latest.join(known, key, "left_anti")
+        incoming = unknown.union(latest.join(outdated, key, "left_semi"))
         raw.update(
             lambda stored: stored.join(outdated, key, "left_anti").union(incoming.select("new.*")),
             DaySet.of(known.join(outdated, key, "left_semi"), "day"),
@@ -68,7 +69,7 @@ def compact_and_report(
 ) -> DataFrame:
     """Compact these days, and list control totals and files before and after for each one changed.
 
-    Days are chosen by their files' sizes, so no others are read unless `list_unchanged` asks for it.
+    Days are chosen by their files' sizes, so no others are read but for `list_unchanged`.
     """
     table.recover()
     before = materialize(table.files_per_day().select("day", F.col("files").alias("files_before")))

@@ -21,7 +21,8 @@ def category_shares(transactions: DataFrame) -> DataFrame:
     """
 
     def with_share(entry: Column) -> Column:
-        return entry.withField("share", entry["count"] / F.col("purchase_count")).dropFields("count")
+        share = entry["count"] / F.col("purchase_count")
+        return entry.withField("share", share).dropFields("count")
 
     bought = purchases(transactions).where(has_text("category"))
     numbered = with_running_totals(bought.select("category").distinct(), ["category"], n=F.lit(1))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.functions.times import ALL_DAYS, Days, DaySet, Period
+from tillhouse.functions.times import Days, DaySet, Period
 from tillhouse.sources.files import materialize
 from tillhouse.sources.lakehouse import Lakehouse, MissingTable
 from tillhouse.sources.tables import Batch, Committed, Table
@@ -104,8 +104,8 @@ def erase_card(lake: Lakehouse, card: str) -> DataFrame:
 
 def _remove(raw: Table, rows: DataFrame, run: Batch) -> None:
     days = DaySet.of(rows, raw.spec.day_column)
-    is_everything = raw.read(days).count() == rows.count()
-    raw.update(lambda stored: stored.limit(0) if is_everything else stored.exceptAll(rows), days, run)
+    is_all = raw.read(days).count() == rows.count()
+    raw.update(lambda stored: stored.limit(0) if is_all else stored.exceptAll(rows), days, run)
 
 
 def _holds(table: Table, card: str) -> Column:
@@ -138,11 +138,11 @@ def _erase_from(table: Table, card: str) -> DataFrame:
     identifier = "customer_id" if "customer_id" in table.spec.columns else F.lit(None)
     with table.exclusive():
         before = table.day_versions()
-        holding = table.read(ALL_DAYS).where(_holds(table, card))
+        holding = table.read().where(_holds(table, card))
         erased = materialize(holding.groupBy(day).agg(F.count("*").alias("erased_rows")))
         if days := DaySet.of(erased, "event_date"):
             table.update(lambda stored: _without(stored, table, card), days if column else None)
-        rewritten = DaySet(frozenset(day for day, _ in before.items() - table.day_versions().items()))
+        rewritten = DaySet(frozenset(dict(before.items() - table.day_versions().items())))
         counts = [F.count("*").alias("row_count"), F.count(identifier).alias("id_rows")]
         left = materialize(table.read().groupBy(day).agg(*counts))
     figures = ("erased_rows", "row_count", "id_rows")

@@ -1,7 +1,7 @@
 """Plain Parquet tables, written so that any job can be rerun after a stop.
 
-Parquet has no transactions. Leases therefore admit one writer at a time, and keep rewrites away from
-the readers of a `committed` state. What a rerun needs is kept beside the table:
+Parquet has no transactions. Leases therefore admit one writer at a time, and keep rewrites away
+from the readers of a `committed` state. What a rerun needs is kept beside the table:
 
 * A micro-batch names its files after itself, so that a retry adds only the rows still missing.
 * An update stages its result before it overwrites anything, so that it can be repeated from there.

@@ -6,7 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.text import has_text
 from tillhouse.functions.times import DaySet, near_times_of
-from tillhouse.operators.messages import decode, decode_either_shape, decode_into, stack_topics, validate
+from tillhouse.operators.messages import (
+    decode,
+    decode_either_shape,
+    decode_into,
+    stack_topics,
+    validate,
+)
 from tillhouse.schemas import MESSAGE_KEY, POS_TOPIC, TILL_TOPIC, WIDE, Shape
 from tillhouse.sources.tables import Batch, Table
 from tillhouse.streaming.runner import BatchHandler, StreamSettings, start_stream

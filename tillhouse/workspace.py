@@ -78,7 +78,7 @@ class Workspace(ABC):
 
     @abstractmethod
     def till_mart(self, keys: Sequence[str], days: Days = ALL_DAYS) -> DataFrame:
-        """The narrow daily mart for a report that sums it by these keys. A key may have many rows."""
+        """The narrow daily mart for a report that sums it by these keys, so not yet combined."""
 
     def require(self, spec: TableSpec) -> None:
         """Raise if an input is absent, before a job creates any output."""
