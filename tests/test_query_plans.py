@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import DaySet
+from tillhouse.functions.times import DaySet, near_times_of
 from tillhouse.operators.messages import decode
 from tillhouse.operators.timeline import HOT_KEY_ROWS_SETTING, Timeline, as_of_join
 from tillhouse.plans import customers, dashboard, products, quality, sales, stock
@@ -59,6 +59,16 @@ def test_a_set_of_days_reaches_the_scan_as_time_ranges(spark, awkward_extract, e
     assert "IsNull(event_time)" in pushed
 
 
+def test_a_batch_looks_only_at_stored_times_near_its_own(spark, awkward_extract, explain):
+    minutes = spark.range(6_000).select(F.timestamp_seconds(F.col("id") * 60).alias("event_time"))
+    two, scattered = (minutes.where(f"int(event_time) % {n} = 60") for n in (200_040, 7_200))
+    is_near = near_times_of(two, "event_time", margin_us=60_000_000)
+    assert minutes.where(is_near).count() == 6
+    assert scattered.where(near_times_of(scattered, "event_time")).count() == 50
+    plan = explain(ExtractWorkspace(spark, awkward_extract).read(POS_TRANSACTIONS).where(is_near))
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(event_time,1970-01-01 00:02", plan)
+
+
 def test_an_as_of_join_splits_rows_that_share_one_key_and_instant(spark, hot_keys, explain):
     stuck = F.when(F.col("id") % 100 == 0, F.col("id")).otherwise(0)
     rows = spark.range(0, 100_000, 1, 8).select(

@@ -125,6 +125,14 @@ def test_a_retried_batch_adds_only_what_its_first_attempt_missed(table, rows):
     assert tuples(table.read()) == [row for row in ROWS for _ in range(2)]
 
 
+def test_a_batch_retried_after_a_column_was_added_is_not_doubled(table, rows):
+    with pytest.raises(Outage), fail_on_insert(keep=F.col("n") < 2):
+        table.append(rows, Batch("a", 0))
+    table.add_columns({"note": "string"})
+    table.append(rows.withColumn("note", F.lit("new")), Batch("a", 0))
+    assert table.read().count() == 8
+
+
 def test_files_that_a_killed_job_never_committed_stay_out(table, rows):
     folder = local(table.location())
     abandoned = folder / "_temporary/0/task_202401010000_0001_m_000000/event_date=2024-03-05"

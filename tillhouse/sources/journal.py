@@ -18,7 +18,7 @@ class Write:
     progress: dict[str, int]
     staged_path: str | None = None
     replaced_days: list[int | None] | None = None
-    only_appends: bool = False
+    appended_columns: list[str] | None = None
 
 
 class Journal:

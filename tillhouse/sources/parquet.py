@@ -87,12 +87,17 @@ class ParquetTable(Table):
             if batch is None:
                 self._unfinished()
                 self._insert(self._arrange(rows))
-                self._journal.record(Write(uuid4().hex, self._progress_after(), only_appends=True))
+                self._journal.record(Write(uuid4().hex, self._progress_after()))
             elif not self.holds(batch):
                 write_id = f"{batch.stream_id}-{batch.number}"
                 earlier_attempt = self._unfinished(allowed_id=write_id)
-                write = Write(write_id, self._progress_after(batch), only_appends=True)
-                with self._journal.recording(earlier_attempt or write):
+                given = [name for name in self.columns() if name in rows.columns]
+                write = earlier_attempt or Write(
+                    write_id, self._progress_after(batch), appended_columns=given
+                )
+                # Rows with columns that were added meanwhile wouldn't match those that have landed.
+                rows = rows.drop(*set(given) - set(write.appended_columns or given))
+                with self._journal.recording(write):
                     self._append_once(rows, write_id, is_retry=earlier_attempt is not None)
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
@@ -149,7 +154,8 @@ class ParquetTable(Table):
                 listed, progress, torn = self._files(), self.progress(), self._journal.unfinished()
             if torn:
                 is_torn = F.col("path").contains(f"/{torn.id}-")
-                if torn.staged_path or not (torn.only_appends or listed.where(is_torn).isEmpty()):
+                old_files_remain = torn.appended_columns or listed.where(is_torn).isEmpty()
+                if torn.staged_path or not old_files_remain:
                     self._unfinished()
                 scan, listed = scan.where(~_written_by(torn.id)), listed.where(~is_torn)
             yield self._state(scan, listed, progress)
@@ -343,8 +349,10 @@ class ParquetTable(Table):
             spark.sql(f"INSERT {target} SELECT * FROM {{rows}}", rows=arranged)
 
     def _register_partitions(self) -> None:
-        if self.day_filter_column:
-            self.spark.catalog.recoverPartitions(self.name)
+        if stored := {name for name in files.list_names(self.spark, self.path) if "=" in name}:
+            known = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+            if stored - {name for (name,) in known}:
+                self.spark.catalog.recoverPartitions(self.name)
 
     def _rows_per_day(self, rows: DataFrame) -> PerDay:
         return dict(rows.groupBy(day_number(self.spec.day_column)).count().collect())
