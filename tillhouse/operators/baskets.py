@@ -113,7 +113,7 @@ def frequent_sets(
 def copurchase_rank(transactions: DataFrame, iterations: int = 10) -> DataFrame:
     """PageRank over products, linked by the number of baskets that they share."""
     all_baskets = stored_baskets(transactions)
-    links = _expand(_small_as_one_tile(all_baskets)).groupBy("product_a", "product_b").count()
+    links = _pairs_of_small(all_baskets).groupBy("product_a", "product_b").count()
     cliques = all_baskets.where(_is_large()).toDF("clique", "nodes")
     ranked = page_rank(links.toDF("node", "other", "weight"), cliques, iterations)
     return ranked.withColumnsRenamed({"node": "product_id", "neighbours": "linked_products"})
@@ -147,7 +147,7 @@ def _is_large() -> Column:
 
 def _pairs(rows: DataFrame) -> DataFrame:
     """Replace the `products` of each row by their pairs, `product_a` before `product_b`."""
-    return _expand(_small_as_one_tile(rows).unionByName(_large_as_tiles(rows)))
+    return _pairs_of_small(rows).unionByName(_expand(_large_as_tiles(rows)))
 
 
 def _expand(tiles: DataFrame) -> DataFrame:
@@ -159,9 +159,16 @@ def _expand(tiles: DataFrame) -> DataFrame:
     )
 
 
-def _small_as_one_tile(rows: DataFrame) -> DataFrame:
-    small = rows.where(~_is_large()).withColumnRenamed("products", "firsts")
-    return small.withColumn("seconds", F.col("firsts"))
+def _pairs_of_small(rows: DataFrame) -> DataFrame:
+    """Pair each product with those after it in sorted order, so that no pair is made in vain."""
+    later = F.slice("products", F.col("place") + 2, LARGE_BASKET)
+    return (
+        rows.where(~_is_large())
+        .withColumn("products", F.sort_array("products"))
+        .select("*", F.posexplode_outer("products").alias("place", "product_a"))
+        .withColumn("product_b", F.explode(later))
+        .drop("products", "place")
+    )
 
 
 def _large_as_tiles(rows: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def page_rank(
         if has_pools:
             flows = _empty_pools(flows, members)
         score = (1 - damping) * even_score + damping * F.col("flow")
-        scores = flows.select(F.col("target").alias("id"), score.alias("score"))
+        # Stored, because Spark can't split a hub's join while one side is an aggregate on its key.
+        scores = materialize(flows.select(F.col("target").alias("id"), score.alias("score")))
 
     if has_pools:
         nodes = nodes.join(_members_neighbours(edges, members), "id", "left")
