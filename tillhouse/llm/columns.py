@@ -1,10 +1,10 @@
-"""Column expressions that several corpus operators share."""
+"""Small pieces of query plans that several corpus operators share."""
 
 import json
 from collections.abc import Callable, Mapping, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -39,3 +39,8 @@ def each_below(count: Column) -> Column:
 def deal(count: Column, *keys: Column | str) -> Column:
     """One of 0 to `count` - 1 by a hash of the keys, so that a retried task deals alike."""
     return F.pmod(F.xxhash64(*keys), count).cast("int")
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join to be hashed by partition, so the bulky side isn't sorted."""
+    return rows.hint("shuffle_hash")

@@ -9,7 +9,7 @@ index with the few substrings that could be such a segment of a line of about it
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import bind, deal, each_below
+from tillhouse.llm.columns import as_lookup, bind, deal, each_below
 from tillhouse.llm.edit_distance import banded_edit_distance
 from tillhouse.sources.files import Steps
 
@@ -30,13 +30,22 @@ def find_repeats(
     """
     if min_length <= max_edits:
         raise ValueError("min_length must exceed max_edits.")
-    line = F.col("line")
+    with Steps(lines.sparkSession) as steps:
+        exact, postings = _match_hashes(lines, max_edits, min_length, steps)
+        near = _near_repeats(lines, postings, max_edits, tile_lines, steps)
+        return steps.keep(exact.union(near))
+
+
+def _match_hashes(
+    lines: DataFrame, max_edits: int, min_length: int, results: Steps
+) -> tuple[DataFrame, DataFrame]:
+    """The exact repeats, and the postings of the keys that several distinct lines share."""
     with Steps(lines.sparkSession) as steps:
         hashed = steps.store(
             lines.select(
                 "place",
-                F.substring(F.unhex(F.sha2(line, 256)), 1, 16).alias("digest"),
-                _segment_keys(line, max_edits, min_length).alias("keys"),
+                F.substring(F.unhex(F.sha2("line", 256)), 1, 16).alias("digest"),
+                _segment_keys(F.col("line"), max_edits, min_length).alias("keys"),
             )
         )
         distinct = steps.store(
@@ -44,16 +53,20 @@ def find_repeats(
             .agg(F.min(F.struct("place", "keys")).alias("first"), F.count("*").alias("n_copies"))
             .select("digest", "first.*", "n_copies")
         )
-        repeated = distinct.where(F.col("n_copies") > 1)
+        repeated = distinct.where("n_copies > 1").select("digest", F.col("place").alias("source"))
         exact = (
-            hashed.join(repeated.select("digest", F.col("place").alias("source")), "digest")
+            hashed.join(as_lookup(repeated), "digest")
             .where(F.col("source") < F.col("place"))
             .select("place", "source", F.lit(0).alias("edits"))
         )
-        postings = distinct.select("place", F.posexplode_outer("keys").alias("number", "key"))
+        postings = distinct.select("place", F.posexplode("keys").alias("number", "key"))
         postings = postings.select("key", "place", (F.col("number") <= max_edits).alias("indexed"))
-        near = _near_repeats(lines, postings, max_edits, tile_lines, steps)
-        return steps.keep(exact.union(near))
+        shared = steps.store(
+            postings.groupBy("key")
+            .agg(F.count("*").alias("n_lines"), F.bool_or("indexed").alias("is_segment"))
+            .where((F.col("n_lines") > 1) & F.col("is_segment"))
+        )
+        return results.store(exact), results.store(postings.join(as_lookup(shared), "key"))
 
 
 def _segment_keys(line: Column, max_edits: int, min_length: int) -> Column:
@@ -92,30 +105,23 @@ def _near_repeats(
     Each line is first compared with the earliest holder of its keys, which settles a group of near
     copies in linear time. Only the lines that are still unmatched meet the other holders.
     """
-    shared = steps.store(
-        postings.groupBy("key")
-        .agg(F.count("key").alias("n_lines"), F.bool_or("indexed").alias("is_segment"))
-        .where((F.col("n_lines") > 1) & F.col("is_segment"))
-    )
-    postings = steps.store(postings.join(shared, "key"))
-    texts = steps.store(lines.join(postings, "place", "semi").select("place", "line").distinct())
+    suspects = lines.join(as_lookup(postings.select("place")), "place", "semi")
+    texts = steps.store(suspects.select("place", "line").distinct())
     earliest = steps.store(
         postings.where("indexed").groupBy("key").agg(F.min("place").alias("source"))
     )
     later = postings.join(earliest, "key").where(F.col("source") < F.col("place"))
-    settled = steps.store(_verified(later, texts, max_edits, steps))
+    settled = steps.store(_verified(later, texts, max_edits))
 
-    crowded = steps.store(later.where(F.col("n_lines") > 2).drop("source"))
-    sketches = steps.store(
-        texts.join(crowded, "place", "semi").select(
-            "place", F.length("line").alias("length"), _bigram_parity(F.col("line")).alias("parity")
-        )
+    is_crowded = F.col("n_lines") > 2
+    sketches = texts.join(postings.where(is_crowded), "place", "semi").select(
+        "place", F.length("line").alias("length"), _bigram_parity(F.col("line")).alias("parity")
     )
-    crowded = steps.store(crowded.join(sketches, "place"))
+    crowded = steps.store(later.where(is_crowded).drop("source").join(sketches, "place"))
     pairs = _tiled_pairs(
         crowded.join(settled, "place", "anti"), crowded.where("indexed"), max_edits, tile_lines
     )
-    return settled.union(_verified(pairs, texts, max_edits, steps))
+    return settled.union(_verified(pairs, texts, max_edits))
 
 
 def _bigram_parity(line: Column) -> Column:
@@ -152,19 +158,19 @@ def _tiled_pairs(probes: DataFrame, index: DataFrame, max_edits: int, tile_lines
     )
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int, steps: Steps) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
     """For each `place` among the pairs, its earliest `source` that really is near enough."""
-    edits = banded_edit_distance(F.col("line"), F.col("source_line"), max_edits)
-    # Stored, or Spark would work out each distance once to filter and once more to return it.
-    measured = steps.store(
-        steps.store(pairs.select("place", "source").distinct())
-        .join(texts.toDF("source", "source_line"), "source")
-        .join(texts, "place")
-        .select("place", "source", edits.alias("edits"))
+    match = bind(
+        banded_edit_distance(F.col("line"), F.col("source_line"), max_edits),
+        lambda edits: F.when(edits.isNotNull(), F.struct("source", edits.alias("edits"))),
     )
     return (
-        measured.where(F.col("edits").isNotNull())
+        pairs.select("place", "source")
+        .distinct()
+        .join(texts.toDF("source", "source_line"), "source")
+        .join(texts, "place")
         .groupBy("place")
-        .agg(F.min(F.struct("source", "edits")).alias("match"))
+        .agg(F.min(match).alias("match"))
+        .where(F.col("match").isNotNull())
         .select("place", "match.*")
     )
