@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import bind, deal, each_below
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.files import materialize
 
 _DIMENSIONS_A_STEP = 8
@@ -59,15 +60,17 @@ def top_inner_products(
         raise ValueError("k must be at least 1.")
     queries, candidates = _one_vector_an_id(queries), _one_vector_an_id(candidates)
     shards = max(1, math.ceil(candidates.count() / shard_rows))
-    cores = candidates.sparkSession.sparkContext.defaultParallelism
+    spark = candidates.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     blocks = max(math.ceil(queries.count() / block_rows), math.ceil(cores / shards))
+    tasks = 2 * min(blocks * shards, max(cores, shuffle_partitions(spark)))
 
     def cells(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
         return (
             rows.withColumn(own, deal(F.lit(n_own), "vec_id"))
             .withColumn(other, each_below(F.lit(n_other)))
             # A cell's work is far greater than its bytes, so Spark must not merge small ones.
-            .repartition(blocks * shards, "block", "shard")
+            .repartition(tasks, "block", "shard")
             .groupBy("block", "shard")
         )
 
