@@ -3,7 +3,7 @@
 1. Every document is signed by PartEnum, and only signatures are shuffled.
 2. The holders of a shared signature join the *cell* of one of them. All signatures with the same
    such holder make one cell, so a group of copies fills a few cells and not one for each signature.
-3. The texts in a cell are compared in tiles of bounded size, which return spanning links and never
+3. The texts in a cell are compared in tiles of bounded size, which return one link a member, never
    all pairs. A large cell is first dealt into overlapping tiles, which connect a group of copies in
    linear time. Only the members outside its largest group then need to meet all the others.
 4. The connected components of the links are the groups.
@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import run_starts, scramble, text_bytes, to_binary, windows
-from tillhouse.llm.columns import deal, each_below, text_or_empty
+from tillhouse.llm.columns import as_lookup, deal, each_below, text_or_empty
 from tillhouse.llm.partenum import signatures
-from tillhouse.llm.shingles import shingle_sets, spanning_links
+from tillhouse.llm.shingles import merge_similar, shingle_sets
 from tillhouse.operators.graphs import connected_components
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.files import Steps
@@ -73,9 +73,8 @@ def find_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
         cells = steps.store(_cells(texts.select("row", "text"), settings, steps))
         # The share of a block that a member takes.
         load = F.greatest(F.octet_length("text") / _BLOCK_BYTES, F.lit(1 / settings.block_rows))
-        members = steps.store(
-            texts.join(cells, "row").distinct().withColumn("load", F.least(load, F.lit(1.0)))
-        )
+        members = texts.join(as_lookup(cells), "row").distinct()
+        members = steps.store(members.withColumn("load", F.least(load, F.lit(1.0))))
         sizes = steps.store(members.groupBy("cell").agg(_blocks(F.lit(True)).alias("n_blocks")))
         groups = connected_components(_links(_overlapping_tiles(members, sizes), settings))
 
@@ -249,15 +248,18 @@ def _remaining_tiles(members: DataFrame, groups: DataFrame, steps: Steps) -> Dat
 
 
 def _links(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Links between the `node`s of each `tile`: across its two `side`s, or within its one."""
+    """Links between the `node`s of each `tile`: across its two `side`s, or within its one.
+
+    They point straight at the smallest node reached, which leaves few steps to the components.
+    """
 
     def link(tile: pa.Table) -> pa.Table:
         nodes, sides = tile["node"].to_numpy(), tile["side"].to_numpy()
         if (sides == sides[0]).all():
             sides = np.arange(len(sides))
         sets = shingle_sets(tile["text"].combine_chunks(), settings.width)
-        pairs = list(spanning_links(sets, nodes, sides, settings.exact_threshold))
-        return pa.table(list(nodes[np.array(pairs, np.int64).reshape(-1, 2).T]), ["node", "other"])
+        roots = merge_similar(sets, nodes, sides, settings.exact_threshold)
+        return pa.table({"node": nodes, "other": roots}).filter(nodes != roots)
 
     return (
         tiles.select("cell", "tile", "side", "node", "text")

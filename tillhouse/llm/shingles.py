@@ -1,6 +1,5 @@
 """Sets of word shingles, and exact Jaccard comparisons among the few that one task holds."""
 
-from collections.abc import Iterator
 from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
@@ -53,10 +52,10 @@ def max_difference(total_size: np.ndarray, threshold: Fraction) -> np.ndarray:
     return total_size * ratio.numerator // ratio.denominator
 
 
-def spanning_links(
+def merge_similar(
     sets: ShingleSets, groups: np.ndarray, sides: np.ndarray, threshold: Fraction
-) -> Iterator[tuple[int, int]]:
-    """Enough similar pairs, by index, to connect the `groups` that all similar pairs would.
+) -> np.ndarray:
+    """For each set, the smallest of the `groups` that a chain of similar pairs joins with its own.
 
     Only sets on different `sides` are compared, and none whose groups are already connected.
     """
@@ -73,9 +72,10 @@ def spanning_links(
             other = others[best]
             shared = len(np.intersect1d(sets.members(one), sets.members(other), assume_unique=True))
             if sizes[one] + sizes[other] - 2 * shared <= allowed[best]:
-                groups[groups == groups[one]] = groups[other]
-                yield one, other
+                smaller, larger = sorted((groups[one], groups[other]))
+                groups[groups == larger] = smaller
             hopeful = hopeful[(hopeful != best) & (groups[others[hopeful]] != groups[one])]
+    return groups
 
 
 def _parity_sketches(sets: ShingleSets, difference: int) -> np.ndarray:
