@@ -42,8 +42,9 @@ def refresh(work: Workspace, spec: TableSpec) -> DaySet:
 
 
 def is_behind(mart: Table, raw: Table) -> bool:
-    """Whether the raw table has had a write that the mart doesn't include. This lists no files."""
-    return not _renamed(raw.progress()).items() <= mart.progress().items()
+    """Whether the mart is new or lacks one of the raw table's writes. This lists no files."""
+    included = mart.progress()
+    return not (included and _renamed(raw.progress()).items() <= included.items())
 
 
 def _summed_from(raw: Committed) -> Progress:

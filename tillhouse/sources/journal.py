@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 from tillhouse.sources import files
 
+_ALREADY_OVER = "already over"
+
 
 @dataclass(frozen=True)
 class Write:
@@ -34,7 +36,8 @@ class Journal:
 
     def finished(self) -> Write | None:
         """The last write that completed."""
-        return self._read("finished")
+        started = self._read("started")
+        return started if started and started.id == _ALREADY_OVER else self._read("finished")
 
     def unfinished(self) -> Write | None:
         """The write that started but did not complete, if there is one."""
@@ -48,8 +51,9 @@ class Journal:
         yield
         self._write("finished", write)
 
-    def record(self, write: Write) -> None:
-        """Note a write that is already complete."""
+    def record_completed(self, progress: dict[str, int]) -> None:
+        """Note a write that is already over, so that nothing is left to rerun after a stop here."""
+        write = Write(_ALREADY_OVER, progress)
         self._write("started", write)
         self._write("finished", write)
 

@@ -87,7 +87,7 @@ class ParquetTable(Table):
             if batch is None:
                 self._unfinished()
                 self._insert(self._arrange(rows))
-                self._journal.record(Write(uuid4().hex, self._progress_after()))
+                self._journal.record_completed(self._progress_after())
             elif not self.holds(batch):
                 write_id = f"{batch.stream_id}-{batch.number}"
                 earlier_attempt = self._unfinished(allowed_id=write_id)
@@ -149,13 +149,13 @@ class ParquetTable(Table):
     def committed(self) -> Iterator[Committed]:
         """Appends wait only while the files are listed, and rewrites until the block ends."""
         with self._using(Access.READ):
-            with self._lock.hold(Access.APPEND):
+            with self._markers_at_rest():
                 scan = self.spark.read.schema(self._stored_schema()).parquet(self.path)
                 listed, progress, torn = self._files(), self.progress(), self._journal.unfinished()
             if torn:
                 is_torn = F.col("path").contains(f"/{torn.id}-")
-                old_files_remain = torn.appended_columns or listed.where(is_torn).isEmpty()
-                if torn.staged_path or not old_files_remain:
+                # Half an append can be left out, but not half a swap of days.
+                if not torn.appended_columns and not listed.where(is_torn).isEmpty():
                     self._unfinished()
                 scan, listed = scan.where(~_written_by(torn.id)), listed.where(~is_torn)
             yield self._state(scan, listed, progress)
@@ -166,7 +166,7 @@ class ParquetTable(Table):
     def recover(self) -> None:
         if self._interrupted_update():
             with self._lock.hold(Access.REWRITE):
-                # What looked interrupted may have been another job's update in progress.
+                # Another job may have completed it while this one waited.
                 if write := self._interrupted_update():
                     log.warning("Completing an update of %s from %s.", self.name, write.staged_path)
                     self._catch_up()
@@ -180,17 +180,25 @@ class ParquetTable(Table):
         return self._read_staged(f"{staged}/*").withColumn("path", F.col("_metadata.file_path"))
 
     def progress(self) -> Progress:
-        write = self._journal.finished()
+        with self._markers_at_rest():
+            write = self._journal.finished()
         return write.progress if write else {}
 
     @contextmanager
     def _using(self, access: Access) -> Iterator[None]:
-        self.recover()
-        with self._lock.hold(access) as is_new:
-            if is_new and access == Access.REWRITE:
-                self.recover()
-                self._catch_up()
-            yield
+        """Hold a lease on the table, with no update left half done."""
+        while True:
+            with self._lock.hold(access) as is_new:
+                if not self._interrupted_update():
+                    if is_new and access == Access.REWRITE:
+                        self._catch_up()
+                    yield
+                    return
+            self.recover()
+
+    def _markers_at_rest(self) -> AbstractContextManager:
+        """Keeps writers off the journal, which may be read only while nobody rewrites it."""
+        return self._lock.hold(Access.APPEND)
 
     def _catch_up(self) -> None:
         """Tell this application's catalog of the days and columns that others have added."""
@@ -239,7 +247,8 @@ class ParquetTable(Table):
         self._commit(staged, days, self.progress(), wanted_files)
 
     def _interrupted_update(self) -> Write | None:
-        write = self._journal.unfinished()
+        with self._markers_at_rest():
+            write = self._journal.unfinished()
         return write if write and write.staged_path else None
 
     def _unfinished(self, allowed_id: str | None = None) -> Write | None:
