@@ -7,6 +7,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_partitions
+
 
 def text_or_empty(text: Column | str) -> Column:
     """The text, with null read as empty and bytes that are not UTF-8 as U+FFFD."""
@@ -41,6 +43,11 @@ def deal(count: Column, *keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), count).cast("int")
 
 
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """Mark the narrow side of a join to be hashed by partition, so the bulky side isn't sorted."""
-    return rows.hint("shuffle_hash")
+def as_lookup(rows: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
+    """Mark the narrow, stored side of a join to be hashed, so that the bulky side isn't sorted.
+
+    A hash table can't spill. So the rows are counted first, and if a shuffle partition would get
+    over `rows_per_task` of them, they stay unmarked and are joined by sorting.
+    """
+    fits = rows.count() <= rows_per_task * shuffle_partitions(rows.sparkSession)
+    return rows.hint("shuffle_hash") if fits else rows
