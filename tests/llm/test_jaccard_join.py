@@ -106,5 +106,12 @@ def test_null_and_repeated_ids_long_texts_and_extra_columns(spark):
     assert tuples(kept.select("doc_id", "component_id")) == [(n, "extra") for n in (None, 1, 4, 6)]
 
 
+def test_a_document_delivered_several_times_stays_once(spark):
+    staying = [(None, "a", "x"), (None, "a", "x"), (1, "a", "x"), (1, "b", "z"), (3, None, "x")]
+    going = [(1, "a", "y"), (1, "a", "x"), (2, "a", "x"), (2, "a", "x"), (3, None, "x")]
+    docs = spark.createDataFrame(going + staying, "doc_id long, text string, count string")
+    assert tuples(keep_one_of_each(docs.coalesce(2))) == staying
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jaccard_components(documents(spark, [])).collect() == []

@@ -25,7 +25,7 @@ from tillhouse.llm.partenum import signatures
 from tillhouse.llm.shingles import merge_similar, shingle_sets
 from tillhouse.operators.graphs import connected_components
 from tillhouse.session import shuffle_partitions
-from tillhouse.sources.files import Steps
+from tillhouse.sources.files import Steps, materialize
 
 _SHARD_SIGNATURES = 1_000_000
 _BLOCK_BYTES = 2 << 20
@@ -101,9 +101,24 @@ def jaccard_components(docs: DataFrame, settings: JoinSettings = JoinSettings())
 
 
 def keep_one_of_each(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """The rows, with all their columns, whose id is the smallest of its group."""
+    """The rows, with all their columns, whose id is the smallest of its group.
+
+    Of rows that repeat both id and text, only the one whose columns come first as JSON stays. Rows
+    with a null id all stay.
+    """
     later = find_near_duplicates(docs, settings)
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "anti")
+    kept = docs.join(later, docs["doc_id"] == later["doc_id"], "anti")
+    repeated = materialize(docs.groupBy("doc_id").count().where(F.col("count") > 1).dropna())
+    if repeated.isEmpty():
+        return kept
+    is_repeated = kept["doc_id"] == repeated["doc_id"]
+    once = (
+        kept.join(repeated, is_repeated, "semi")
+        .select(F.struct("*").alias("row"))
+        .groupBy("row.doc_id", "row.text")
+        .agg(F.min_by("row", F.to_json("row")).alias("row"))
+    )
+    return kept.join(repeated, is_repeated, "anti").union(once.select("row.*"))
 
 
 @dataclass(frozen=True)
