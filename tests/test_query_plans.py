@@ -98,6 +98,15 @@ def test_a_hot_key_of_consecutive_offsets_is_spread_over_tasks(spark):
     assert (hot.previous.fillna(-1) == hot.id - 1).all()
 
 
+@pytest.mark.parametrize("table", ["till_transactions", "inventory_updates"])
+def test_hot_keys_leave_one_scan_of_each_side_in_an_as_of_join(
+    spark, awkward_extract, hot_keys, explain, table
+):
+    with scoped_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = explain(stock.stock_at_sale_time(spark, awkward_extract))
+    assert "_slice" in plan and plan.count(f"{table}.parquet") == 1
+
+
 def test_the_whole_dashboard_scans_the_mart_once(spark, lake, explain):
     lake.table(DAILY_TILL_SALES)
     plan = explain(dashboard.refresh_sales_dashboard(spark, LiveWorkspace(lake), stores=[1]))

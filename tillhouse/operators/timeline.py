@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import all_present
 from tillhouse.session import shuffle_partitions
+from tillhouse.sources.files import materialize
 
 HOT_KEY_ROWS_SETTING = "spark.tillhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
@@ -64,11 +65,13 @@ class Timeline:
     def per_instant(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """Aggregate the rows that share a key and an `event_time`, which makes positions unique.
 
-        Without hot keys, one shuffle by key serves both this and the scans that follow.
+        Without hot keys, one shuffle by key serves both this and the scans that follow. With them
+        each scan reads its input twice, so the result is stored and the source is read only once.
         """
-        if not self.hot_buckets:
-            rows = rows.repartition(*self.keys)
-        return rows.groupBy(*self.keys, "event_time").agg(*aggregates)
+        instant = [*self.keys, "event_time"]
+        if self.hot_buckets:
+            return materialize(rows.groupBy(*instant).agg(*aggregates))
+        return rows.repartition(*self.keys).groupBy(*instant).agg(*aggregates)
 
     def greatest_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the greatest non-null value among the key's earlier rows.
@@ -137,13 +140,14 @@ def as_of_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], name: str
     if not timeline.hot_buckets:
         return ordinary
 
+    hot = materialize(both.where(timeline.is_hot))
     # A stuck clock can put most of a hot key on one instant, so each instant is looked up once.
-    hot = both.where(timeline.is_hot & all_present(*instant))
-    instants = timeline.per_instant(hot, F.max("_fact").alias("_fact"))
+    instants = timeline.per_instant(hot.where(all_present(*instant)), F.max("_fact").alias("_fact"))
     answers = timeline.greatest_before(instants, "_earlier", F.col("_fact")).select(
         *instant, F.coalesce("_fact", "_earlier").alias(name)
     )
-    return ordinary.unionByName(rows.where(timeline.is_hot).join(answers, instant, "left"))
+    hot_rows = hot.where(F.isnull("_fact")).select(*rows.columns)
+    return ordinary.unionByName(hot_rows.join(answers, instant, "left"))
 
 
 def _bucket(keys: Sequence[str]) -> Column:
