@@ -54,6 +54,17 @@ def test_ids_equal_those_of_the_tokenizer(name, texts):
     ]
 
 
+@pytest.mark.parametrize("cache_bytes", [0, 500, 1 << 20])
+def test_ids_do_not_depend_on_which_words_are_remembered(monkeypatch, cache_bytes):
+    monkeypatch.setattr("tillhouse.llm.tokens._MAX_CACHE_BYTES", cache_bytes)
+    encoder, tokenizer = encoders(BYTE_LEVEL)
+    rng = random.Random(13)
+    texts = [prose(rng, 30, language) for language in ["en", "de", "fr"] * 5]
+    for text in [*texts, "", texts[-1], texts[0]]:
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_small_instances_are_packed_optimally():
     rng, improved = np.random.default_rng(14), 0
     for number in range(400):

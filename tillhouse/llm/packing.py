@@ -20,7 +20,7 @@ from tillhouse.llm.tokens import TextEncoder
 from tillhouse.sources.files import materialize
 
 _PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids binary"
-_WINDOW_BYTES = 8 << 20
+_WINDOW_BYTES = 4 << 20
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:

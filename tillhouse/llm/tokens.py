@@ -63,10 +63,16 @@ class TextEncoder:
     def _ids_of(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes > _MAX_CACHE_BYTES:
             self._words = self._ids = pa.array([], pa.binary())
-        new = words.filter(pc.invert(pc.is_in(words, self._words)))
+        # The remembered words probe these, since a hash table of the whole cache would be large.
+        wanted_at = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[wanted_at.drop_null().to_numpy()] = pc.indices_nonzero(wanted_at.is_valid())
+        is_new = places < 0
+        new = words.filter(is_new)
+        places[is_new] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
         self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
-        return self._ids.take(pc.index_in(words, self._words))
+        return self._ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         strings = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
