@@ -53,6 +53,57 @@ def test_repeats_match_brute_force(spark, max_edits):
         assert source < place and edits == levenshtein(lines[place], lines[source]) <= max_edits
 
 
+def test_a_growing_threshold_matches_brute_force(spark):
+    # Made-up lines, with about as many typos as their lengths allow.
+    rng = random.Random(19)
+    originals = [prose(rng, 60)[:length] for length in (20, 29, 44, 69, 108, 170)] + ["ab" * 28]
+    lines = [
+        with_typos(rng, original, rng.randint(0, len(original) // 8 + 2))
+        for original in rng.choices(originals, k=200)
+    ]
+    table = spark.createDataFrame(list(enumerate(lines)), "place int, line string").coalesce(2)
+    found = tuples(find_repeats(table, 2, min_length=20, edit_percent=10, tile_lines=15))
+
+    def matches(line, earlier):
+        allowed = max(2, len(line) // 10)
+        if min(len(line), len(earlier)) < 20 or abs(len(line) - len(earlier)) > allowed:
+            return line == earlier
+        return levenshtein(line, earlier) <= allowed
+
+    assert [place for place, _, _ in found] == [
+        place
+        for place, line in enumerate(lines)
+        if any(matches(line, earlier) for earlier in lines[:place])
+    ]
+    for place, source, edits in found:
+        assert source < place and matches(lines[place], lines[source])
+        assert edits == levenshtein(lines[place], lines[source])
+
+
+def test_long_lines_go_with_a_word_replaced_or_up_to_a_tenth_edited(spark):
+    # Made-up lines, corrupted on purpose. The prose has no "#", so each one costs an edit.
+    rng, cases = random.Random(20), []
+    for length in (100, 162, 450, 3000):
+        tenth, ninth = length // 10, length // 9
+        a, b, c, d, e, f = (prose(rng, length)[: length - 1] + "." for _ in range(6))
+        words = a.split(" ")
+        replaced = " ".join([*words[:5], "#" * 6, *words[6:]])
+        spread = "".join("#" if at % 10 == 9 else letter for at, letter in enumerate(b))
+        cases += [
+            (a, replaced, max(6, len(words[5]))),
+            (b, spread, tenth),
+            (c, "#" * ninth + c, ninth),
+            ("#" * tenth + d, d, tenth),
+            ("#" * (tenth + 1) + e, e, None),
+            (f, "#" * (tenth + 1) + f[tenth + 1 :], None),
+        ]
+    docs = documents(spark, [(n, f"{line}\n{edited}") for n, (line, edited, _) in enumerate(cases)])
+    assert tuples(dedupe_lines(docs)) == [
+        (n, line, [(1, n, 0, edits)]) if edits else (n, f"{line}\n{edited}", [])
+        for n, (line, edited, edits) in enumerate(cases)
+    ]
+
+
 def test_documents_lose_only_their_repeats_and_keep_their_columns(spark):
     # The typos are deliberate.
     footer, long = "Subscribe to our newsletter today", prose(random.Random(18), 30_000)

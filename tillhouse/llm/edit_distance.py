@@ -16,19 +16,33 @@ def banded_edit_distance(left: Column, right: Column, max_edits: int) -> Column:
     if not 0 <= max_edits <= _WIDEST_THRESHOLD:
         raise ValueError(f"max_edits must be from 0 to {_WIDEST_THRESHOLD}.")
 
+    def characters(text: Column) -> Column:
+        return F.when(text != "", F.split(text, "")).otherwise(F.array())
+
+    cores = _cores(left, right)
+    distance = bind(F.transform(cores, characters), lambda c: _scan_band(c[0], c[1], max_edits))
+    return F.when(F.abs(F.length(left) - F.length(right)) <= max_edits, distance)
+
+
+def wide_edit_distance(left: Column, right: Column, max_edits: Column) -> Column:
+    """Like `banded_edit_distance`, for a threshold of any size that may differ from row to row."""
+    distance = bind(
+        _cores(left, right), lambda c: F.call_function("levenshtein", c[0], c[1], max_edits)
+    )
+    within = bind(distance, lambda edits: F.when(edits >= 0, edits))
+    return F.when(F.abs(F.length(left) - F.length(right)) <= max_edits, within)
+
+
+def _cores(left: Column, right: Column) -> Column:
+    """Both texts without their shared ends, which cost no edit and are most of a near copy."""
+
     def trim_and_reverse(pair: Column) -> Column:
         return bind(
             _common_prefix_length(pair[0], pair[1]),
             lambda common: F.transform(pair, lambda text: F.reverse(F.substr(text, common + 1))),
         )
 
-    def characters(text: Column) -> Column:
-        return F.when(text != "", F.split(text, "")).otherwise(F.array())
-
-    # What the texts share at either end costs no edit, and is most of a near copy.
-    cores = bind(bind(F.array(left, right), trim_and_reverse), trim_and_reverse)
-    distance = bind(F.transform(cores, characters), lambda c: _scan_band(c[0], c[1], max_edits))
-    return F.when(F.abs(F.length(left) - F.length(right)) <= max_edits, distance)
+    return bind(bind(F.array(left, right), trim_and_reverse), trim_and_reverse)
 
 
 def _common_prefix_length(left: Column, right: Column) -> Column:

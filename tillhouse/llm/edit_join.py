@@ -1,176 +1,272 @@
-"""Finding the lines within a few edits of an earlier one, in DataFrame functions only.
+"""Finding the lines within some edits of an earlier one, in DataFrame functions only.
 
-Of `max_edits` + 1 disjoint segments of a line, one survives that many edits, and it moves by no
-more than the edits on its nearer side. So each line is indexed by its segments, and probes the
-index with the few substrings that could be such a segment of a line of about its length (Li et al.,
-"Pass-Join", 2011). Only hashes are shuffled until two lines meet.
+An edit spoils at most one of a line's disjoint segments. So if a line has more segments than it is
+allowed edits, the surplus stands unchanged in any line that is near enough, moved by no more than
+the edits before it. Lines of about one length are indexed by segments of one width, and the others
+probe that index with each substring that could be such a segment (Li et al., "Pass-Join", 2011).
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
+from math import ceil
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import as_lookup, bind, deal, each_below
-from tillhouse.llm.edit_distance import banded_edit_distance
+from tillhouse.llm.columns import as_lookup, bind, deal, each_below, literal
+from tillhouse.llm.edit_distance import banded_edit_distance, wide_edit_distance
+from tillhouse.session import scoped_settings
 from tillhouse.sources.files import Steps
 
-# Segments from this width on are rounded down to a multiple of it, so that long lines of similar
-# lengths share one index and need fewer probes.
-_WIDTH_STEP = 16
+# A line is indexed in this many stretches, so that a probe meets only the segments near its place.
+_ZONES = 5
+# A tile's segments are held in a hash table, which can't spill.
+_TILE_SEGMENTS = 2_000_000
+# Bands are searched in passes of this share of the text, each of which frees its shuffle files.
+_PASS_SHARE, _LEAST_PASS_CHARACTERS = 0.2, 25_000_000
+# Lets a join on tile and segment use rows that were dealt by tile alone.
+_JOIN_WITHIN_TILES = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+
+@dataclass(frozen=True)
+class _Threshold:
+    min_edits: int
+    percent: int
+
+    def at(self, length: int) -> int:
+        return max(self.min_edits, length * self.percent // 100)
+
+    def of(self, length: Column) -> Column:
+        share = F.call_function("div", length.cast("long") * self.percent, F.lit(100))
+        return F.greatest(F.lit(self.min_edits), share.cast("int"))
+
+
+class _Band(NamedTuple):
+    """Lengths that share an index: their highest threshold, and the tiles on a zone's side."""
+
+    shortest: int
+    longest: int
+    max_edits: int
+    width: int
+    zone_width: int
+    blocks: int
 
 
 def find_repeats(
-    lines: DataFrame, max_edits: int, min_length: int, tile_lines: int = 1024
+    lines: DataFrame,
+    min_edits: int,
+    min_length: int,
+    edit_percent: int = 0,
+    tile_lines: int = 500_000,
 ) -> DataFrame:
-    """The lines that equal an earlier line or are within `max_edits` of one.
+    """The lines that equal an earlier line or are within their threshold of edits of one.
 
+    A line's threshold is `edit_percent` of its own length, rounded down, and at least `min_edits`.
     `lines` has a `line` and its `place`, of any ordered type; rows with one place must have one
     line. Returns the `place`, the `source` (the place of one such earlier line) and the `edits`
-    between them. Lines of under `min_length` characters match only exactly. Where many lines share
-    a segment, they are compared in tiles of about `tile_lines` a side.
+    between them. Lines of under `min_length` characters match only exactly. Lines of about one
+    length meet in tiles of up to about `tile_lines` a side.
     """
-    if min_length <= max_edits:
-        raise ValueError("min_length must exceed max_edits.")
+    if min_length <= min_edits:
+        raise ValueError("min_length must exceed min_edits.")
+    if not 0 <= edit_percent < 100:
+        raise ValueError("edit_percent must be from 0 to 99.")
+    threshold = _Threshold(min_edits, edit_percent)
     with Steps(lines.sparkSession) as steps:
-        exact, postings = _match_hashes(lines, max_edits, min_length, steps)
-        near = _near_repeats(lines, postings, max_edits, tile_lines, steps)
-        return steps.keep(exact.union(near))
+        exact, places = _match_hashes(lines, steps)
+        texts = steps.store(
+            lines.where(F.length("line") >= min_length)
+            .join(as_lookup(places), "place")
+            .distinct()
+            .select("id", "line", F.length("line").alias("length"))
+        )
+        near = (
+            _near_repeats(texts, threshold, tile_lines, steps)
+            .join(places, "id")
+            .join(places.toDF("source", "source_id"), "source_id")
+        )
+        return steps.keep(exact.union(near.select("place", "source", "edits")))
 
 
-def _match_hashes(
-    lines: DataFrame, max_edits: int, min_length: int, results: Steps
-) -> tuple[DataFrame, DataFrame]:
-    """The exact repeats, and the postings of the keys that several distinct lines share."""
+def _match_hashes(lines: DataFrame, results: Steps) -> tuple[DataFrame, DataFrame]:
+    """The exact repeats, and each distinct line's first `place` with an `id` in the same order."""
     with Steps(lines.sparkSession) as steps:
-        hashed = steps.store(
-            lines.select(
-                "place",
-                F.substring(F.unhex(F.sha2("line", 256)), 1, 16).alias("digest"),
-                _segment_keys(F.col("line"), max_edits, min_length).alias("keys"),
-            )
-        )
+        digest = F.substring(F.unhex(F.sha2("line", 256)), 1, 16)
+        hashed = steps.store(lines.select("place", digest.alias("digest")))
         distinct = steps.store(
-            hashed.groupBy("digest")
-            .agg(F.min(F.struct("place", "keys")).alias("first"), F.count("*").alias("n_copies"))
-            .select("digest", "first.*", "n_copies")
+            hashed.groupBy("digest").agg(F.min("place").alias("place"), F.count("*").alias("n"))
         )
-        repeated = distinct.where("n_copies > 1").select("digest", F.col("place").alias("source"))
+        repeated = distinct.where("n > 1").select("digest", F.col("place").alias("source"))
         exact = (
             hashed.join(as_lookup(repeated), "digest")
             .where(F.col("source") < F.col("place"))
             .select("place", "source", F.lit(0).alias("edits"))
         )
-        postings = distinct.select("place", F.posexplode("keys").alias("number", "key"))
-        postings = postings.select("key", "place", (F.col("number") <= max_edits).alias("indexed"))
-        shared = steps.store(
-            postings.groupBy("key")
-            .agg(F.count("*").alias("n_lines"), F.bool_or("indexed").alias("is_segment"))
-            .where((F.col("n_lines") > 1) & F.col("is_segment"))
-        )
-        return results.store(exact), results.store(postings.join(as_lookup(shared), "key"))
-
-
-def _segment_keys(line: Column, max_edits: int, min_length: int) -> Column:
-    """The hashes of the line's own segments, followed by those of its other probes."""
-
-    def width_for(length: Column) -> Column:
-        width = F.floor(F.greatest(length, F.lit(min_length)) / (max_edits + 1)).cast("int")
-        return F.when(width < _WIDTH_STEP, width).otherwise(width - width % _WIDTH_STEP)
-
-    def keys(length: Column) -> Column:
-        def key(width: Column, segment: int, shift: int) -> Column:
-            # The first half of the segments is counted from the start, the rest from the end.
-            from_end = length - (max_edits + 1 - segment) * width
-            start = segment * width if 2 * segment <= max_edits else from_end
-            return F.xxhash64(F.lit(segment), F.substr(line, start + (shift + 1), width))
-
-        probes = [(segment, 0) for segment in range(max_edits + 1)] + [
-            (segment, sign * shift)
-            for segment in range(max_edits + 1)
-            for shift in range(1, min(segment, max_edits - segment) + 1)
-            for sign in (-1, 1)
-        ]
-        lengths = F.array_prepend(F.sequence(length - max_edits, length + max_edits), length)
-        widths = F.array_distinct(F.transform(lengths, width_for))
-        hashes = F.transform(widths, lambda width: F.array(*(key(width, *p) for p in probes)))
-        return F.when(length >= min_length, F.array_distinct(F.flatten(hashes)))
-
-    return bind(F.length(line), keys)
+        places = distinct.select("place").orderBy("place")
+        places = places.withColumn("id", F.monotonically_increasing_id())
+        return results.store(exact), results.store(places)
 
 
 def _near_repeats(
-    lines: DataFrame, postings: DataFrame, max_edits: int, tile_lines: int, steps: Steps
+    texts: DataFrame, threshold: _Threshold, tile_lines: int, steps: Steps
 ) -> DataFrame:
-    """Match distinct lines that share a key, without pairing up the members of a large group.
+    """Match distinct lines, without pairing up the members of a large group.
 
-    Each line is first compared with the earliest holder of its keys, which settles a group of near
-    copies in linear time. Only the lines that are still unmatched meet the other holders.
+    Each line is first compared with the earliest lines that begin or end like it, which settles a
+    group of near copies in linear time. Only the lines still unmatched are searched for in full.
     """
-    suspects = lines.join(as_lookup(postings.select("place")), "place", "semi")
-    texts = steps.store(suspects.select("place", "line").distinct())
+    settled = _verified(_likely_pairs(texts, steps), texts, threshold, steps)
+    unsettled = texts.join(as_lookup(settled.select("id")), "id", "anti")
+    with scoped_settings(texts.sparkSession, _JOIN_WITHIN_TILES):
+        pairs = [
+            steps.store(_possible_pairs(unsettled, texts, bands, threshold))
+            for bands in _passes(texts, threshold, tile_lines)
+        ]
+    if not pairs:
+        return settled
+    every_pair = reduce(lambda union, more: union.union(more), pairs)
+    return settled.union(_verified(every_pair, texts, threshold, steps))
+
+
+def _likely_pairs(texts: DataFrame, steps: Steps) -> DataFrame:
+    """Each line with the earliest of about its length that shares a stretch near one end."""
+    width = F.least(F.ceil(F.col("length") / 3), F.lit(24)).cast("int")
+    size = F.floor(F.log(1.1, "length"))
+    starts = F.lit(1), width + 1, -2 * width, -width
+    keys = (F.xxhash64(size, F.substr("line", start, width)) for start in starts)
+    postings = steps.store(texts.select("id", F.explode(F.array(*keys)).alias("key")))
     earliest = steps.store(
-        postings.where("indexed").groupBy("key").agg(F.min("place").alias("source"))
+        postings.groupBy("key")
+        .agg(F.min("id").alias("source_id"), F.count("*").alias("n_lines"))
+        .where("n_lines > 1")
     )
-    later = postings.join(earliest, "key").where(F.col("source") < F.col("place"))
-    settled = steps.store(_verified(later, texts, max_edits))
+    pairs = postings.join(as_lookup(earliest), "key").where("source_id < id")
+    return steps.store(pairs.select("id", "source_id").distinct())
 
-    is_crowded = F.col("n_lines") > 2
-    sketches = texts.join(postings.where(is_crowded), "place", "semi").select(
-        "place", F.length("line").alias("length"), _bigram_parity(F.col("line")).alias("parity")
-    )
-    crowded = steps.store(later.where(is_crowded).drop("source").join(sketches, "place"))
-    pairs = _tiled_pairs(
-        crowded.join(settled, "place", "anti"), crowded.where("indexed"), max_edits, tile_lines
-    )
-    return settled.union(_verified(pairs, texts, max_edits))
 
+def _passes(texts: DataFrame, threshold: _Threshold, tile_lines: int) -> Iterator[list[_Band]]:
+    """Bands that cover every line's length, in groups to be searched together."""
+    sizes = (
+        texts.groupBy(F.floor(F.log(1.25, "length")))
+        .agg(F.min("length"), F.max("length"), F.count("*"), F.sum("length").alias("characters"))
+        .collect()
+    )
+    room = max(_LEAST_PASS_CHARACTERS, _PASS_SHARE * sum(size.characters for size in sizes))
+    bands, taken = [], 0
+    for _, shortest, longest, n_lines, characters in sorted(sizes):
+        if bands and taken + characters > room:
+            yield bands
+            bands, taken = [], 0
+        # Two segments more than edits, since unrelated lines often share one but seldom two. A
+        # width that suits some length also suits that length plus 100.
+        lengths = range(shortest, longest + 1)[:100]
+        width = max(1, min(length // (threshold.at(length) + 2) for length in lengths))
+        segments = ceil(longest // width / _ZONES)
+        blocks = ceil(max(n_lines / tile_lines, n_lines * segments / _TILE_SEGMENTS))
+        max_edits = threshold.at(longest)
+        bands.append(_Band(shortest, longest, max_edits, width, segments * width, blocks))
+        taken += characters
+    if bands:
+        yield bands
 
-def _bigram_parity(line: Column) -> Column:
-    """A sketch in which each pair of adjacent characters flips a bit, so an edit flips up to 4."""
 
-    def flips(characters: Column) -> Column:
-        def bit(character: Column, index: Column) -> Column:
-            pair = F.hash(character, F.get(characters, index + 1))
-            return F.call_function("shiftleft", F.lit(1).cast("long"), pair.bitwiseAND(63))
+def _possible_pairs(
+    lines: DataFrame, sources: DataFrame, bands: list[_Band], threshold: _Threshold
+) -> DataFrame:
+    """Each line in these bands with every earlier source that holds enough of its segments.
 
-        return F.transform(characters, bit)
+    Stretches of text are dealt to tiles, and only there cut into the far bulkier substrings.
+    """
+    *firsts, n_tiles = accumulate((_ZONES * band.blocks**2 for band in bands), initial=0)
+    fields = ", ".join(f"{name}: int" for name in (*_Band._fields, "first_tile"))
+    listed = [band._asdict() | {"first_tile": first} for band, first in zip(bands, firsts)]
+    length, width, blocks, edits = map(F.col, ("length", "width", "blocks", "max_edits"))
+    shortest, longest, zone_width = map(F.col, ("shortest", "longest", "zone_width"))
+    zone_start = F.col("zone") * zone_width
 
-    zero = F.lit(0).cast("long")
-    return F.aggregate(bind(F.split(line, ""), flips), zero, lambda a, b: a.bitwiseXOR(b))
+    def zones(texts: DataFrame, in_reach: Column) -> DataFrame:
+        slack = bands[-1].max_edits
+        return (
+            texts.where(length.between(bands[0].shortest - slack, bands[-1].longest + slack))
+            .select("*", F.inline(literal(listed, f"array<struct<{fields}>>")))
+            .where(in_reach)
+            .withColumn("zone", each_below(F.lit(_ZONES)))
+            .withColumn("other", each_below(blocks))
+        )
 
+    def substrings(
+        zoned: DataFrame, cell: Column, first: Column, last: Column, step: Column
+    ) -> DataFrame:
+        first, last = F.greatest(first, F.lit(0)), F.least(last, length - width)
+        tile = F.col("first_tile") + F.col("zone") * blocks * blocks + cell
+        stretch = F.substr("line", first + 1, last - first + width)
+        # At four bytes a character, a substring is found without walking through the text.
+        substring = F.substr("stretch", 4 * (F.col("start") - F.col("first")) + 1, 4 * width)
+        return (
+            zoned.where(first <= last)
+            .withColumns({"tile": tile, "first": first, "last": last, "stretch": stretch})
+            .repartitionById(n_tiles, "tile")
+            .withColumn("stretch", F.encode("stretch", "UTF-32"))
+            .withColumn("start", F.explode(F.sequence("first", "last", step)))
+            .select("tile", F.xxhash64(substring).alias("key"), "id", "length", "start")
+        )
 
-def _tiled_pairs(probes: DataFrame, index: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
-    """Each probing line with the earlier holders of its key that length and sketch allow."""
-    blocks = F.ceil(F.col("n_lines") / tile_lines)
-    probes = probes.withColumn("row", deal(blocks, "place"))
-    probes = probes.withColumn("column", each_below(blocks))
-    index = index.select(
-        "key",
-        each_below(blocks).alias("row"),
-        deal(blocks, "place").alias("column"),
-        F.col("place").alias("source"),
-        F.col("length").alias("source_length"),
-        F.col("parity").alias("source_parity"),
+    segments = substrings(
+        zones(lines, length.between(shortest, longest)),
+        cell=deal(blocks, "id") * blocks + F.col("other"),
+        first=zone_start,
+        last=zone_start + zone_width - width,
+        step=width,
     )
-    return probes.join(index, ["key", "row", "column"]).where(
-        (F.abs(F.col("length") - F.col("source_length")) <= max_edits)
-        & (F.bit_count(F.col("parity").bitwiseXOR(F.col("source_parity"))) <= 4 * max_edits)
-        & (F.col("source") < F.col("place"))
+    # A shift costs edits before the segment, and what is left of the gap in length after it.
+    least_shift = F.shiftright(F.greatest(length - longest, -edits) - edits, 1)
+    most_shift = F.shiftright(F.least(length - shortest, edits) + edits, 1)
+    probes = substrings(
+        zones(sources, length.between(shortest - threshold.of(shortest), longest + edits)),
+        cell=F.col("other") * blocks + deal(blocks, "id"),
+        first=zone_start + least_shift,
+        last=zone_start + zone_width - width + most_shift,
+        step=F.lit(1),
+    ).toDF("tile", "key", "source_id", "source_length", "source_start")
+
+    shift, gap = F.col("source_start") - F.col("start"), F.col("source_length") - length
+    widths = (F.when(length <= band.longest, band.width) for band in bands)
+    unspoiled = F.floor(length / F.coalesce(*widths)) - threshold.of(length)
+    return (
+        probes.join(segments.hint("shuffle_hash"), ["tile", "key"])
+        .where(F.col("source_id") < F.col("id"))
+        .where(F.abs(shift) + F.abs(gap - shift) <= threshold.of(length))
+        .groupBy("id", "source_id", "length")
+        .count()
+        .where(F.col("count") >= unspoiled)
+        .select("id", "source_id")
     )
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
-    """For each `place` among the pairs, its earliest `source` that really is near enough."""
-    match = bind(
-        banded_edit_distance(F.col("line"), F.col("source_line"), max_edits),
-        lambda edits: F.when(edits.isNotNull(), F.struct("source", edits.alias("edits"))),
+def _verified(
+    pairs: DataFrame, texts: DataFrame, threshold: _Threshold, results: Steps
+) -> DataFrame:
+    """For each `id` among the stored pairs, its earliest `source_id` that really is near enough."""
+    line, source = F.col("line"), F.col("source_line")
+    distance = F.coalesce(
+        banded_edit_distance(line, source, threshold.min_edits),
+        wide_edit_distance(line, source, threshold.of(F.length(line))),
     )
-    return (
-        pairs.select("place", "source")
-        .distinct()
-        .join(texts.toDF("source", "source_line"), "source")
-        .join(texts, "place")
-        .groupBy("place")
-        .agg(F.min(match).alias("match"))
-        .where(F.col("match").isNotNull())
-        .select("place", "match.*")
+    match = bind(
+        distance,
+        lambda edits: F.when(edits.isNotNull(), F.struct("source_id", edits.alias("edits"))),
     )
+    ids = pairs.select(F.explode(F.array("id", "source_id")).alias("id")).distinct()
+    with Steps(texts.sparkSession) as steps:
+        suspects = steps.store(texts.join(as_lookup(ids), "id", "semi").select("id", "line"))
+        return results.store(
+            pairs.join(suspects.toDF("source_id", "source_line"), "source_id")
+            .join(suspects, "id")
+            .groupBy("id")
+            .agg(F.min(match).alias("match"))
+            .where(F.col("match").isNotNull())
+            .select("id", "match.*")
+        )

@@ -13,8 +13,13 @@ _PADDING = " \t\r\v\f"
 _REMOVED_TYPE = "array<struct<position: int, source_id: long, source_position: int, edits: int>>"
 
 
-def dedupe_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
-    """Remove each line that is within `max_edits` of an earlier one, in any document.
+def dedupe_lines(
+    docs: DataFrame, min_edits: int = 2, min_length: int = 20, edit_percent: int = 10
+) -> DataFrame:
+    """Remove each line that is within its threshold of edits of an earlier one, in any document.
+
+    The threshold is `edit_percent` of the line's own length, rounded down, and at least
+    `min_edits`, so that a long line with a changed word still counts as a repeat.
 
     Lines end at line feeds, are compared without the white space at their ends, and are ordered by
     `doc_id` and position. Lines of under `min_length` characters must be equal to match, as a few
@@ -40,7 +45,7 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> D
     key, removed = f"document_{uuid4().hex}", f"removed_{uuid4().hex}"
     # Stored with its size known, so that the documents aren't shuffled for a few removals.
     removals = materialize(
-        find_repeats(lines, max_edits, min_length)
+        find_repeats(lines, min_edits, min_length, edit_percent)
         .groupBy(F.struct("place.doc_id", "place.version").alias(key))
         .agg(F.sort_array(F.collect_set(removal)).cast(_REMOVED_TYPE).alias(removed))
     )

@@ -88,7 +88,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without its lines that are within two edits of an earlier line."""
+    """Each document without its lines within 10% in edits (at least two) of an earlier line."""
     return dedupe_lines(read_table(spark, folder, "documents")).select(
         "doc_id", "text", F.size("removed_lines").alias("n_removed"), "removed_lines"
     )
