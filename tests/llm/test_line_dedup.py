@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tests.effort import metric_of_writes
 from tests.llm.corpus import (
     documents,
     levenshtein,
@@ -104,6 +105,37 @@ def test_long_lines_go_with_a_word_replaced_or_up_to_a_tenth_edited(spark):
     ]
 
 
+def numbered(spark, lines):
+    return spark.createDataFrame(list(enumerate(lines)), "place int, line string").coalesce(2)
+
+
+def letters(rng, count):
+    return "".join(rng.choices("abcdefghijklmnopqrstuvwxyzé中", k=count))
+
+
+def test_a_shared_passage_does_not_pair_lines_once_for_each_segment(spark):
+    # Made-up lines around one repetitive passage, too different to be repeats.
+    rng = random.Random(21)
+    lines = [letters(rng, 150) + "Buy now! " * 100 + letters(rng, 150) for _ in range(20)]
+    with metric_of_writes(spark, "Join", "numOutputRows") as joined:
+        assert find_repeats(numbered(spark, lines), 2, 20, edit_percent=10).isEmpty()
+    assert 0 < max(joined) < 20 * len(lines) ** 2
+
+
+def test_a_band_searched_in_several_passes_loses_no_repeat(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.edit_join._LEAST_PASS_BYTES", 500_000)
+    monkeypatch.setattr("tillhouse.llm.edit_join._TILE_SEGMENTS", 200)
+    # Made-up pairs near the threshold. Their ends differ, so that only the full search finds them.
+    rng, lines = random.Random(22), []
+    for _ in range(150):
+        line = letters(rng, 120)
+        marked = "".join("#" if at in (9, 36, 84, 110) else c for at, c in enumerate(line))
+        lines += [with_typos(rng, marked, rng.randint(6, 10)), line]
+    found = tuples(find_repeats(numbered(spark, lines), 2, 20, edit_percent=10, tile_lines=200))
+    pairs = [(n, n - 1, levenshtein(lines[n], lines[n - 1])) for n in range(1, len(lines), 2)]
+    assert found == [pair for pair in pairs if pair[2] <= 12]
+
+
 def test_documents_lose_only_their_repeats_and_keep_their_columns(spark):
     # The typos are deliberate.
     footer, long = "Subscribe to our newsletter today", prose(random.Random(18), 30_000)
