@@ -12,7 +12,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     with_typos,
 )
-from tillhouse.llm.edit_distance import banded_edit_distance
+from tillhouse.llm.edit_distance import banded_edit_distance, wide_edit_distance
 from tillhouse.llm.edit_join import find_repeats
 from tillhouse.llm.line_dedup import dedupe_lines
 
@@ -136,6 +136,22 @@ def test_a_band_searched_in_several_passes_loses_no_repeat(spark, monkeypatch):
     assert found == [pair for pair in pairs if pair[2] <= 12]
 
 
+def test_a_line_with_a_match_is_not_compared_with_its_later_candidates(spark, monkeypatch):
+    compared = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: compared.add(1) or text, useArrow=False)
+    monkeypatch.setattr(
+        "tillhouse.llm.edit_join.wide_edit_distance",
+        lambda line, source, edits: wide_edit_distance(line, counted(source), edits),
+    )
+    # Made-up near copies that neither begin nor end alike.
+    rng = random.Random(23)
+    parts = [letters(rng, count) for count in (10, 24, 160, 24, 10)]
+    lines = [chr(0x4E00 + number).join(parts) for number in range(60)]
+    found = tuples(find_repeats(numbered(spark, lines), 2, 20, edit_percent=10))
+    assert found == [(place, 0, 4) for place in range(1, 60)]
+    assert compared.value < 5 * len(lines)
+
+
 def test_documents_lose_only_their_repeats_and_keep_their_columns(spark):
     # The typos are deliberate.
     footer, long = "Subscribe to our newsletter today", prose(random.Random(18), 30_000)
