@@ -1,6 +1,7 @@
 import random
 from collections import defaultdict
 from functools import cache
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, prose, tuples, with_clashing_columns
+from tillhouse.llm import bin_completion
 from tillhouse.llm.bin_completion import assign_bins, best_fit, fewest_bins
 from tillhouse.llm.packing import cut_pieces, pack_pieces
 from tillhouse.llm.tokens import TextEncoder, read_tokenizer
@@ -65,6 +67,19 @@ def test_ids_do_not_depend_on_which_words_are_remembered(monkeypatch, cache_byte
         assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_plain_words_of_any_script_skip_the_splitter_and_keep_their_ids(monkeypatch):
+    encoder, tokenizer = TextEncoder(read_tokenizer(BYTE_LEVEL)), encoders(BYTE_LEVEL)[1]
+    texts = [f"a{letter}s {letter}the" for letter in map(chr, range(0xA000))]
+    ids, _ = encoder.encode(pa.array(texts))
+    expected = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert ids.tolist() == [number for text in expected for number in text.ids]
+
+    monkeypatch.setattr(encoder, "_tokenizer", None)
+    text = "Unseen Wörter λέξεις слова 词语"
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_small_instances_are_packed_optimally():
     rng, improved = np.random.default_rng(14), 0
     for number in range(400):
@@ -87,6 +102,22 @@ def test_a_large_instance_beats_best_fit_within_the_search_budget():
     assert len(loads) <= 1.003 * fewest_bins(counts) < len(best_fit(counts))
 
 
+def test_backtracking_does_not_list_the_fillings_of_a_bin_again(monkeypatch):
+    checked = Mock(wraps=bin_completion._is_dominated)
+    monkeypatch.setattr(bin_completion, "_is_dominated", checked)
+    assert assign_bins(np.arange(150, 300), 1024).max() + 1 == 33
+    assert checked.call_count < 11_000
+
+
+def test_each_shard_is_packed_by_a_task_of_its_own(spark):
+    pieces = spark.range(600, numPartitions=2).selectExpr(
+        "id AS doc_id", "0 AS piece", "0L AS start", "1L AS length", "X'02000000' AS ids"
+    )
+    packed = pack_pieces(pieces, capacity=600, shard_pieces=50)
+    placed = tuples(packed.selectExpr("spark_partition_id()", "sequence_id"))
+    assert len(set(placed)) == len({task for task, _ in placed}) == 12
+
+
 def test_sequences_are_gapless_and_give_the_documents_back(spark):
     rng = random.Random(16)
     texts = [prose(rng, rng.randint(1, 60), "de") for _ in range(300)]
