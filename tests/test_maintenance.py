@@ -1,10 +1,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.effort import metric_of_writes
 from tests.failures import Outage, fail_on_insert
 from tests.samples import at, files_by_day, frame, messages, tuples
 from tillhouse import maintenance
 from tillhouse.plans.marts import audit_sales_mart, build_wide_sales_mart
+from tillhouse.operators.lookups import KeyFilter
 from tillhouse.plans.quality import compact_table, merge_replayed_transactions
 from tillhouse.plans.warehouse import init_lakehouse_tables, table_load_check
 from tillhouse.schemas import NARROW, POS_TOPIC, POS_TRANSACTIONS, TILL_TRANSACTIONS, WIDE
@@ -67,6 +69,29 @@ def test_a_merge_reads_only_new_messages_and_rewrites_only_days_that_differ(spar
     assert rewritten == ["2024-03-03"]
 
 
+def test_a_merge_does_not_shuffle_the_untouched_rows_for_its_joins(spark, lake):
+    work, raw = LiveWorkspace(lake), lake.table(POS_TRANSACTIONS)
+    stored = [{"transaction_id": f"T{n}", "event_time": at("2024-03-01")} for n in range(2000)]
+    raw.append(frame(spark, WIDE.columns, stored))
+    sent = [{"transaction_id": name, "event_time": "2024-03-02"} for name in ("T7", "new")]
+    work.topic(POS_TOPIC).deliver(messages(spark, sent))
+    with metric_of_writes(spark, "Exchange", "shuffleRecordsWritten") as shuffled:
+        merged = merge_replayed_transactions(spark, work)
+        merged.write.save(format="noop", mode="append")
+    actions = tuples(merged.groupBy("merge_action").count(), "merge_action", "count")
+    assert actions == [("inserted", 1), ("kept", 1999), ("updated", 1)]
+    assert 0 < sum(shuffled) < len(stored) / 10
+
+
+@pytest.mark.parametrize("max_words", [1, 1000])
+def test_a_key_filter_passes_every_match_however_full_it_is(spark, max_words):
+    rows = spark.range(3000).selectExpr("id", "string(nullif(id % 1000, 999)) AS key")
+    sides = KeyFilter(rows.where("id < 40"), "key", max_words).split(rows)
+    candidates, others = ([row.id for row in side.collect()] for side in sides)
+    assert sorted(candidates + others) == list(range(3000))
+    assert all(number % 1000 >= 40 for number in others)
+
+
 def test_compaction_opens_only_the_scattered_days_of_its_range(spark, lake):
     raw = lake.table(POS_TRANSACTIONS)
     for days in (["01", "02", "03"], ["01", "03"]):

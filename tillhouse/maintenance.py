@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import has_text
 from tillhouse.functions.times import ALL_DAYS, UNDATED, Days, DaySet, parse_iso_time
+from tillhouse.operators.lookups import KeyFilter
 from tillhouse.operators.messages import decode_into
 from tillhouse.schemas import WIDE
 from tillhouse.sources.files import Steps, materialize
@@ -29,6 +30,7 @@ def merge_transactions(raw: Table, messages: DataFrame, batch: Batch | None = No
 
     An id's last message replaces all stored rows with that id, on whichever day they lie. Finding
     them reads two columns of the table. Only the days on which that changes a row are rewritten.
+    Stored rows that a filter of the ids rules out take part in no join.
     """
     key, day = "transaction_id", F.to_date("event_time").alias("day")
     with raw.exclusive(), Steps(raw.spark) as steps:
@@ -39,23 +41,28 @@ def merge_transactions(raw: Table, messages: DataFrame, batch: Batch | None = No
             .groupBy(key)
             .agg(F.max_by(row, "msg_offset").alias("new"))
         )
-        known = steps.store(raw.read().join(latest, key, "left_semi").select(key, day).distinct())
+        sent = KeyFilter(latest, key)
+        known = steps.store(
+            sent.candidates(raw.read()).join(latest, key, "left_semi").select(key, day).distinct()
+        )
         differs = (F.count("*") > 1) | F.bool_or(F.col("row") != F.col("new"))
         outdated = steps.store(
-            raw.read_all_columns(DaySet.of(known, "day"))
+            sent.candidates(raw.read_all_columns(DaySet.of(known, "day")))
             .select(key, row)
             .join(latest, key)
             .groupBy(key)
             .agg(differs.alias("differs"))
             .where("differs")
         )
-        unknown = latest.join(known, key, "left_anti")
-        incoming = unknown.union(latest.join(outdated, key, "left_semi"))
-        raw.update(
-            lambda stored: stored.join(outdated, key, "left_anti").union(incoming.select("new.*")),
-            DaySet.of(known.join(outdated, key, "left_semi"), "day"),
-            batch,
-        )
+        unchanged = known.join(outdated, key, "left_anti")
+        incoming = latest.join(unchanged, key, "left_anti").select("new.*")
+
+        def merged(stored: DataFrame) -> DataFrame:
+            candidates, others = sent.split(stored)
+            kept = others.unionByName(candidates.join(outdated, key, "left_anti"))
+            return kept.unionByName(incoming)
+
+        raw.update(merged, DaySet.of(known.join(outdated, key, "left_semi"), "day"), batch)
         updated = known.select(key, F.lit("updated").alias("merge_action")).distinct()
         actions = latest.select(key).join(updated, key, "left")
         return steps.keep(actions.fillna("inserted", "merge_action"))

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse import maintenance, schemas
 from tillhouse.functions.times import Period
 from tillhouse.operators import estimates, quality
+from tillhouse.operators.lookups import KeyFilter
 from tillhouse.operators.messages import decode, stack_topics
 from tillhouse.sources.tables import Batch
 from tillhouse.streaming.runner import StreamSettings, start_stream
@@ -108,8 +109,14 @@ def merge_replayed_transactions(spark: SparkSession, source: Source) -> DataFram
     work.follow("merged_transactions", [schemas.POS_TOPIC], start, once=True)
     # An id that one batch inserted and a later one updated is new to the table.
     first_action = F.min("merge_action").alias("merge_action")
-    actions = reduce(DataFrame.union, merged).groupBy("transaction_id").agg(first_action)
-    return raw.read().join(actions, "transaction_id", "left").fillna("kept", "merge_action")
+    every_action = reduce(DataFrame.union, merged)
+    actions = every_action.groupBy("transaction_id").agg(first_action)
+    candidates, others = KeyFilter(every_action, "transaction_id").split(raw.read())
+    return (
+        candidates.join(actions, "transaction_id", "left")
+        .unionByName(others, allowMissingColumns=True)
+        .fillna("kept", "merge_action")
+    )
 
 
 def compact_table(
