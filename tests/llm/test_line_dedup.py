@@ -12,9 +12,11 @@ from tests.llm.corpus import (
     with_clashing_columns,
     with_typos,
 )
+from tillhouse.llm import edit_join
 from tillhouse.llm.edit_distance import banded_edit_distance, wide_edit_distance
 from tillhouse.llm.edit_join import find_repeats
 from tillhouse.llm.line_dedup import dedupe_lines
+from tillhouse.session import scoped_settings
 
 
 @pytest.mark.parametrize("max_edits", [0, 1, 2, 5, 30])
@@ -152,6 +154,37 @@ def test_a_line_with_a_match_is_not_compared_with_its_later_candidates(spark, mo
     assert compared.value < 5 * len(lines)
 
 
+def test_the_segment_index_is_sorted_and_then_hashed(spark, capsys):
+    texts = spark.range(10).selectExpr("id", "sha2(string(id), 256) AS line", "64 AS length")
+    threshold = edit_join._Threshold(2, 10)
+    zones = list(edit_join._zones(64, 64, 10, threshold, 10))
+    with scoped_settings(spark, edit_join._JOIN_WITHIN_TILES):
+        edit_join._shared_segments(texts, texts, zones, threshold).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan
+    assert (plan.count("Sort [key"), plan.count("Exchange hashpartitioning(tile")) == (1, 0)
+
+
+def test_characters_of_any_size_count_once_and_are_told_apart(spark):
+    # Made-up lines. The two alphabets differ, but their letters end in the same UTF-8 bytes.
+    rng, alphabet = random.Random(24), "éñ中文😀😎"
+    twins = {ord(letter): ord(letter) + 64 for letter in alphabet}
+    line = "".join(rng.choices(alphabet, k=120))
+    edited = "".join("#" if at % 10 == 5 else letter for at, letter in enumerate(line))
+    lines = numbered(spark, [line.translate(twins), line, edited])
+    assert tuples(find_repeats(lines, 2, 20, edit_percent=10)) == [(2, 1, 12)]
+
+
+def test_a_pair_with_scattered_edits_is_not_scanned_for_two(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.edit_distance._scan_band", lambda *_: F.lit("scanned"))
+    # Made-up lines with two and three typos.
+    line = letters(random.Random(25), 100)
+    two = f"#{line[1:-1]}#"
+    pairs = spark.createDataFrame([(2, two), (3, f"{two[:50]}#{two[51:]}")], "n int, edited string")
+    found = pairs.select("n", banded_edit_distance(F.lit(line), F.col("edited"), 2))
+    assert tuples(found) == [(2, "scanned"), (3, None)]
+
+
 def test_documents_lose_only_their_repeats_and_keep_their_columns(spark):
     # The typos are deliberate.
     footer, long = "Subscribe to our newsletter today", prose(random.Random(18), 30_000)
