@@ -8,6 +8,7 @@ from string import ascii_lowercase
 import psutil
 import pyarrow as pa
 
+from tillhouse.llm.batches import split_words, windows
 from tillhouse.llm.tokens import TextEncoder, read_tokenizer
 
 
@@ -40,3 +41,17 @@ def growth_from_later_encoders():
 
 def test_a_worker_does_not_grow_with_each_encoder():
     assert in_new_worker(growth_from_later_encoders) < 40
+
+
+def growth_from_a_large_batch():
+    texts = pa.concat_arrays([random_texts(500, 1000)] * 3)
+    split_words(texts[:1])
+    pa.default_memory_pool().release_unused()
+    before = resident_mb()
+    for window in windows(texts, 4 << 20):
+        split_words(texts[window])
+    return resident_mb() - before
+
+
+def test_a_worker_gives_back_the_working_memory_of_a_batch():
+    assert in_new_worker(growth_from_a_large_batch) < 12
