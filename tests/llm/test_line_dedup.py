@@ -1,4 +1,5 @@
 import random
+from math import comb
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tillhouse.llm.edit_distance import banded_edit_distance, wide_edit_distance
 from tillhouse.llm.edit_join import find_repeats
 from tillhouse.llm.line_dedup import dedupe_lines
 from tillhouse.session import scoped_settings
+from tillhouse.sources.files import Steps
 
 
 @pytest.mark.parametrize("max_edits", [0, 1, 2, 5, 30])
@@ -124,6 +126,51 @@ def test_a_shared_passage_does_not_pair_lines_once_for_each_segment(spark):
     assert 0 < max(joined) < 20 * len(lines) ** 2
 
 
+def test_lines_that_share_only_a_few_words_make_no_joined_rows(spark):
+    # Made-up lines, unrelated but for one phrase in the middle.
+    rng = random.Random(26)
+    lines = [letters(rng, 90) + "on the other hand, " + letters(rng, 90) for _ in range(60)]
+    with metric_of_writes(spark, "Join", "numOutputRows") as joined:
+        assert find_repeats(numbered(spark, lines), 2, 20, edit_percent=10).isEmpty()
+    assert max(joined) == len(lines)
+
+
+def test_a_repetitive_passage_does_not_pair_lines_once_for_each_shift(spark):
+    # Made-up lines around one repetitive passage, too different to be repeats.
+    rng = random.Random(27)
+    lines = [letters(rng, 300) + "Buy now! " * 200 + letters(rng, 300) for _ in range(20)]
+    with metric_of_writes(spark, "Join", "numOutputRows") as joined:
+        assert find_repeats(numbered(spark, lines), 2, 20, edit_percent=10).isEmpty()
+    # The passage's beginning in each line meets its beginning and its middle in the other.
+    assert 0 < max(joined) <= 3 * comb(len(lines), 2)
+
+
+def test_the_search_loses_no_pair_at_the_threshold(spark):
+    # Made-up pairs, some repetitive, whose typos are scattered, evenly spread or in one burst.
+    rng, lines = random.Random(28), []
+    for _ in range(600):
+        unit = letters(rng, rng.randint(1, 12))
+        parts = [letters(rng, rng.randint(0, 50)), unit * rng.choice([0, 150 // len(unit)])]
+        line = "".join(rng.sample([*parts, letters(rng, 22)], 3))
+        allowed, at = len(line) // 10, rng.randrange(len(line))
+        scattered = with_typos(rng, line, allowed)
+        spread = "".join(with_typos(rng, line[10 * n : 10 * n + 10], 1) for n in range(allowed))
+        burst = line[:at] + "#" * allowed + line[at:]
+        edited = rng.choice([scattered, spread + line[10 * allowed :], burst])
+        lines += rng.sample([line, edited], 2)
+    texts = numbered(spark, lines).selectExpr("place AS id", "line", "length(line) AS length")
+    threshold = edit_join._Threshold(2, 10)
+    with Steps(spark) as steps:
+        parts = edit_join._possible_pairs(texts, texts, threshold, len(lines), steps)
+        found = {pair for part in parts for pair in tuples(part)}
+    near = {
+        (n, n - 1)
+        for n in range(1, len(lines), 2)
+        if levenshtein(lines[n], lines[n - 1]) <= threshold.at(len(lines[n]))
+    }
+    assert len(near) > 500 and near <= found
+
+
 def test_a_band_searched_in_several_passes_loses_no_repeat(spark, monkeypatch):
     monkeypatch.setattr("tillhouse.llm.edit_join._LEAST_PASS_BYTES", 500_000)
     monkeypatch.setattr("tillhouse.llm.edit_join._TILE_SEGMENTS", 200)
