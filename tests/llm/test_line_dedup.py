@@ -161,7 +161,7 @@ def test_the_search_loses_no_pair_at_the_threshold(spark):
     texts = numbered(spark, lines).selectExpr("place AS id", "line", "length(line) AS length")
     threshold = edit_join._Threshold(2, 10)
     with Steps(spark) as steps:
-        parts = edit_join._possible_pairs(texts, texts, threshold, len(lines), steps)
+        parts = edit_join._possible_pairs(texts, texts.limit(0), threshold, len(lines), steps)
         found = {pair for part in parts for pair in tuples(part)}
     near = {
         (n, n - 1)
@@ -171,6 +171,35 @@ def test_the_search_loses_no_pair_at_the_threshold(spark):
     assert len(near) > 500 and near <= found
 
 
+def test_the_search_for_long_lines_leaves_short_ones_alone(spark, tmp_path):
+    texts = spark.range(500).selectExpr("id", "sha2(string(id), 256) AS line", "64 AS length")
+    threshold = edit_join._Threshold(2, 10)
+    zones = [zone for n in (1000, 20_000) for zone in edit_join._zones(n, n, 1, threshold, 10)]
+    with metric_of_writes(spark, "Generate", "numOutputRows") as generated:
+        edit_join._shared_segments(texts, texts, zones, threshold).write.parquet(f"{tmp_path}/rows")
+    assert sum(generated) == 0
+
+
+def test_two_bands_of_lengths_meet_only_once(spark):
+    # Made-up pairs across two bands, in both orders. Their ends differ, so the search finds them.
+    rng, lines = random.Random(29), []
+    for number in range(100):
+        line = letters(rng, 410)
+        lines += [line, f"###{line}###"][:: 1 if number % 2 else -1]
+    with metric_of_writes(spark, "Generate", "numOutputRows") as generated:
+        found = tuples(find_repeats(numbered(spark, lines), 2, 20, edit_percent=10))
+    assert found == [(place, place - 1, 6) for place in range(1, len(lines), 2)]
+    assert max(generated) < 2.2 * sum(map(len, lines))
+
+
+def test_a_removed_line_is_still_a_source_for_the_band_below(spark):
+    # Made-up lines. The last is near enough only to the second, which repeats the first.
+    line = letters(random.Random(30), 440)
+    second = f"{line[:200]}{'#' * 40}{line[240:]}"
+    lines = numbered(spark, [line, second, second[15:-15]])
+    assert tuples(find_repeats(lines, 2, 20, edit_percent=10)) == [(1, 0, 40), (2, 1, 30)]
+
+
 def test_a_band_searched_in_several_passes_loses_no_repeat(spark, monkeypatch):
     monkeypatch.setattr("tillhouse.llm.edit_join._LEAST_PASS_BYTES", 500_000)
     monkeypatch.setattr("tillhouse.llm.edit_join._TILE_SEGMENTS", 200)
