@@ -1,4 +1,5 @@
 import random
+from itertools import islice
 from math import comb
 
 import pytest
@@ -34,6 +35,21 @@ def test_banded_distance_matches_the_full_table(spark, max_edits):
         assert distance == (expected if expected <= max_edits else None), (left, right)
 
 
+def test_wide_distance_matches_the_full_table(spark):
+    # Made-up pairs, some repetitive, with thresholds just below, at and above their distance.
+    rng, rows = random.Random(34), []
+    for _ in range(600):
+        alphabet = rng.choice(["a", "ab", "abé😀\ufeff\0", "abcdefghijklmnop"])
+        left = "".join(rng.choices(alphabet, k=rng.randint(0, rng.choice([8, 200]))))
+        right = with_typos(rng, left, rng.randint(0, rng.choice([5, 30])))
+        edits = levenshtein(left, right)
+        rows += [(left, right, max(0, edits + more), edits) for more in (-1, 0, 7)]
+    table = spark.createDataFrame(rows, "l string, r string, allowed int, edits int").coalesce(2)
+    found = table.withColumn("found", wide_edit_distance(*map(F.col, ("l", "r", "allowed"))))
+    for left, right, allowed, edits, distance in found.collect():
+        assert distance == (edits if edits <= allowed else None), (left, right, allowed)
+
+
 @pytest.mark.parametrize("max_edits", [1, 2, 3])
 def test_repeats_match_brute_force(spark, max_edits):
     # Made-up lines with typos. The lengths lie around those at which the segments' width changes.
@@ -145,6 +161,46 @@ def test_a_repetitive_passage_does_not_pair_lines_once_for_each_shift(spark):
     assert 0 < max(joined) <= 3 * comb(len(lines), 2)
 
 
+def test_lines_that_only_end_in_the_same_word_make_no_joined_rows(spark):
+    # Made-up lines, unrelated but for their last segment.
+    rng = random.Random(31)
+    lines = [letters(rng, 261) + " already." for _ in range(60)]
+    with metric_of_writes(spark, "Join", "numOutputRows") as joined:
+        assert find_repeats(numbered(spark, lines), 2, 20, edit_percent=10).isEmpty()
+    assert max(joined) == len(lines)
+
+
+NOTICE = ". This message is meant only for the person to whom it is addressed. Do not pass it on."
+
+
+def test_lines_with_a_common_notice_are_not_listed_pair_by_pair(spark):
+    # Made-up lines before one notice, too different to be repeats.
+    rng = random.Random(32)
+    lines = [letters(rng, 60) + NOTICE for _ in range(200)]
+    with metric_of_writes(spark, "Join", "numOutputRows") as joined:
+        assert find_repeats(numbered(spark, lines), 2, 20, edit_percent=10).isEmpty()
+    assert max(joined) <= 3 * len(lines)
+
+
+def test_a_crowded_line_gets_its_earliest_source_from_any_block_or_outside(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.crowds._BLOCK_CHARACTERS", 1000)
+    no_guesses = spark.createDataFrame([], "id long, source_id long")
+    monkeypatch.setattr("tillhouse.llm.edit_join._likely_pairs", lambda *_: no_guesses)
+    # Made-up lines with typos. Those with one in the notice are mostly outside the crowd.
+    rng = random.Random(33)
+    openings = [letters(rng, rng.randint(15, 50)) for _ in range(25)]
+    lines = [
+        with_typos(rng, opening, rng.randint(3, 9)) + with_typos(rng, NOTICE, rng.choice([0, 0, 3]))
+        for opening in rng.choices(openings, k=100)
+    ]
+    expected = []
+    for place, line in enumerate(lines):
+        pairs = ((place, source, levenshtein(line, lines[source])) for source in range(place))
+        expected += islice((pair for pair in pairs if pair[2] <= len(line) // 10), 1)
+    assert 20 < len(expected) < 80
+    assert tuples(find_repeats(numbered(spark, lines), 2, 20, edit_percent=10)) == expected
+
+
 def test_the_search_loses_no_pair_at_the_threshold(spark):
     # Made-up pairs, some repetitive, whose typos are scattered, evenly spread or in one burst.
     rng, lines = random.Random(28), []
