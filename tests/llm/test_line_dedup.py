@@ -50,6 +50,18 @@ def test_wide_distance_matches_the_full_table(spark):
         assert distance == (edits if edits <= allowed else None), (left, right, allowed)
 
 
+def test_a_long_near_copy_is_measured_without_a_table(spark, monkeypatch):
+    call = F.call_function
+    monkeypatch.setattr(
+        F, "call_function", lambda name, *c: F.lit(-1) if name == "levenshtein" else call(name, *c)
+    )
+    # A made-up line, corrupted on purpose from end to end.
+    line = letters(random.Random(35), 50_000)
+    edited = "".join("##" if at % 1000 == 5 else letter for at, letter in enumerate(line))
+    pair = spark.createDataFrame([(line, edited)], "l string, r string")
+    assert tuples(pair.select(wide_edit_distance(F.col("l"), F.col("r"), F.lit(5000)))) == [(100,)]
+
+
 @pytest.mark.parametrize("max_edits", [1, 2, 3])
 def test_repeats_match_brute_force(spark, max_edits):
     # Made-up lines with typos. The lengths lie around those at which the segments' width changes.
@@ -236,6 +248,13 @@ def test_the_search_for_long_lines_leaves_short_ones_alone(spark, tmp_path):
     assert sum(generated) == 0
 
 
+def test_a_line_is_indexed_by_one_segment_more_than_its_edits(spark):
+    line = letters(random.Random(36), 900)
+    texts = spark.createDataFrame([(0, line, 900)], "id long, line string, length int")
+    zones = list(edit_join._zones(900, 900, 1, edit_join._Threshold(2, 10), 10))
+    assert edit_join._segments(texts, zones).count() == 91
+
+
 def test_two_bands_of_lengths_meet_only_once(spark):
     # Made-up pairs across two bands, in both orders. Their ends differ, so the search finds them.
     rng, lines = random.Random(29), []
